@@ -1,100 +1,98 @@
 """The declared schema of an RSVP document, and its conversion to a flat record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headcount.functions.json_text import END_MARK, STRICT, is_object, using
-
-EVENT_FIELDS = {"event_id": "string", "event_name": "string", "time": "bigint"}
-GROUP_FIELDS = {
-    "group_id": "bigint",
-    "group_name": "string",
-    "group_city": "string",
-    "group_state": "string",
-    "group_country": "string",
+from headcount.functions.json_text import END_MARK, STRICT, is_object, using, with_end_key
+
+# Where each field of a record lies in the document, and its type in the record.
+RECORD_PATHS = {
+    "mtime": "bigint",
+    "event.event_id": "string",
+    "event.event_name": "string",
+    "event.time": "bigint",
+    "group.group_id": "bigint",
+    "group.group_name": "string",
+    "group.group_city": "string",
+    "group.group_state": "string",
+    "group.group_country": "string",
+    "group.group_topics": "array<string>",
 }
-RECORD_FIELDS = ["mtime", *EVENT_FIELDS, *GROUP_FIELDS, "group_topics"]
-DECLARED_PATHS = [
-    "mtime",
-    "event",
-    "group",
-    *(f"event.{name}" for name in EVENT_FIELDS),
-    *(f"group.{name}" for name in [*GROUP_FIELDS, "group_topics"]),
-]
+SECTIONS = ("event", "group")
+DECLARED_PATHS = [*SECTIONS, *RECORD_PATHS]
+RECORD_TYPES = {path.rpartition(".")[2]: kind for path, kind in RECORD_PATHS.items()}
+RECORD_FIELDS = tuple(RECORD_TYPES)
 
+_SECTION_OF = {field: path.rpartition(".")[0] for field, path in zip(RECORD_FIELDS, RECORD_PATHS)}
 
-def parse_record(document: Column, topics: bool = True) -> Column:
-    """A document as a flat struct of ``RECORD_FIELDS``; null unless it is one JSON object.
 
-    Missing and wrongly typed fields are null and leave the others standing; undeclared fields are
-    ignored. ``group_topics`` becomes a list of names. It is about half of the work, so callers
-    that don't need it should pass ``topics=False``.
+def parse_record(document: Column, fields: Sequence[str] = RECORD_FIELDS) -> Column:
+    """A document as a flat struct of ``fields``; null unless it is one well-formed JSON object.
 
-    A clean document is parsed once. One that Spark complains about gets a second, slower look,
-    which tells bad syntax from a wrongly typed field and copes with stray topic entries.
+    Missing and wrongly typed fields are null and leave the others standing. ``group_topics``
+    becomes a list of names. All other fields are skipped, so asking for fewer is faster.
+
+    A clean document is parsed once. Any other gets a second, slower look, which tells bad syntax
+    from a wrongly typed field and copes with topic entries that aren't objects.
     """
-    clean_schema = _schema("struct<topic_name:string>" if topics else None)
+
+    def flat(nested: Column, topic_names) -> Column:
+        values = {
+            name: (nested[_SECTION_OF[name]] if _SECTION_OF[name] else nested)[name]
+            for name in fields
+        }
+        if "group_topics" in values:
+            values["group_topics"] = topic_names(values["group_topics"])
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
     first_look = F.from_json(
-        F.concat(F.lit('{"items":['), document, F.lit(f',{{"mtime":{END_MARK}}}]}}')),
-        f"items array<{clean_schema}>, complaint string",
+        with_end_key(document),
+        f"{_schema(fields, 'struct<topic_name string>')}, `{END_MARK}` boolean, complaint string",
         {**STRICT, "columnNameOfCorruptRecord": "complaint"},
     )
-    second_look = F.from_json(document, _schema("variant" if topics else None))
-
-    def from_clean(nested: Column) -> Column:
-        return _flatten(nested, nested["group"]["group_topics"]["topic_name"] if topics else None)
-
-    def from_irregular(nested: Column) -> Column:
-        return _flatten(nested, _variant_names(nested["group"]["group_topics"]) if topics else None)
+    second_look = using(
+        F.from_json(document, _schema(fields, "variant")), lambda nested: flat(nested, _names_in)
+    )
 
-    def choose(parsed: Column) -> Column:
-        items = parsed["items"]
-        clean = (
-            parsed["complaint"].isNull()
-            & (F.size(items) == 2)
-            & F.get(items, 0).isNotNull()
-            & (F.get(items, 1)["mtime"] == END_MARK)
-        )
-        return F.when(clean, using(items[0], from_clean)).when(
-            is_object(document), using(second_look, from_irregular)
-        )
+    def choose(nested: Column) -> Column:
+        clean = nested[END_MARK] & nested["complaint"].isNull()
+        record = flat(nested, lambda entries: entries["topic_name"])
+        return F.when(clean, record).when(is_object(document), second_look)
 
     return using(first_look, choose)
 
 
 def field_paths(document: Column) -> Column:
-    """The distinct keys of a JSON object, and those of its ``event`` and ``group`` objects."""
-    sections = ("event", "group")
-    keys_only = ", ".join(f"`{name}` map<string,string>" for name in sections)
+    """The distinct keys of a document and of its ``SECTIONS``; null unless it is a JSON object."""
 
-    def keys_of(parsed: Column, section: str) -> Column:
-        keys = F.transform(F.map_keys(parsed[section]), lambda k: F.concat(F.lit(f"{section}."), k))
-        return F.coalesce(keys, F.array())
+    def top_level(keys: Column) -> Column:
+        proved = F.try_element_at(keys, F.lit(-1)) == END_MARK
+        return F.when(proved, F.array_remove(keys, END_MARK)).when(
+            is_object(document), F.json_object_keys(document)
+        )
 
-    nested = using(
-        F.from_json(document, keys_only),
-        lambda parsed: F.concat(*(keys_of(parsed, section) for section in sections)),
-    )
-    return F.array_union(F.json_object_keys(document), nested)
+    def within(parsed: Column, section: str) -> Column:
+        keys = F.coalesce(F.map_keys(parsed[section]), F.array())
+        return F.transform(keys, lambda key: F.concat(F.lit(f"{section}."), key))
 
+    sections = F.from_json(document, ", ".join(f"`{name}` map<string,string>" for name in SECTIONS))
+    return F.array_union(
+        using(F.json_object_keys(with_end_key(document)), top_level),
+        using(sections, lambda parsed: F.concat(*(within(parsed, name) for name in SECTIONS))),
+    )
 
-def _schema(topic_type: str | None) -> str:
-    def struct(fields: dict[str, str]) -> str:
-        return "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in fields.items()) + ">"
 
-    group = {**GROUP_FIELDS, "group_topics": f"array<{topic_type}>"} if topic_type else GROUP_FIELDS
-    return struct({"mtime": "bigint", "event": struct(EVENT_FIELDS), "group": struct(group)})
+def _schema(fields: Sequence[str], topic_entry: str) -> str:
+    types = {**RECORD_TYPES, "group_topics": f"array<{topic_entry}>"}
 
+    def members(section: str) -> list[str]:
+        return [f"`{name}` {types[name]}" for name in fields if _SECTION_OF[name] == section]
 
-def _variant_names(entries: Column) -> Column:
-    return F.transform(entries, lambda entry: F.try_variant_get(entry, "$.topic_name", "string"))
+    nested = [f"`{name}` struct<{', '.join(members(name))}>" for name in SECTIONS if members(name)]
+    return ", ".join([*members(""), *nested])
 
 
-def _flatten(nested: Column, topic_names: Column | None) -> Column:
-    event, group = nested["event"], nested["group"]
-    return F.struct(
-        nested["mtime"].alias("mtime"),
-        *(event[name].alias(name) for name in EVENT_FIELDS),
-        *(group[name].alias(name) for name in GROUP_FIELDS),
-        *([] if topic_names is None else [topic_names.alias("group_topics")]),
-    )
+def _names_in(entries: Column) -> Column:
+    return F.transform(entries, lambda entry: F.try_variant_get(entry, "$.topic_name", "string"))

@@ -26,11 +26,9 @@ def unwrap(value: Column) -> Column:
         return F.struct(F.lit(form).alias("form"), F.lit(document).cast("string").alias("document"))
 
     def classify(content: Column) -> Column:
-        # Bytes that aren't UTF-8 decode to U+FFFD, so only such content needs the slow check.
-        intact = content.isNotNull() & (~content.contains("\ufffd") | F.is_valid_utf8(text))
         return (
             F.when(value.isNull() | (F.length(value) == 0), opened("missing"))
-            .when(~intact, opened("broken"))
+            .when(content.isNull(), opened("broken"))
             .when(opens_with(text, '"'), opened("wrapped", content))
             .when(opens_with(text, "{"), opened("bare", text))
             .otherwise(opened("broken"))
@@ -50,15 +48,16 @@ def legacy_unwrap(value: Column) -> Column:
     )
 
 
-def may_hold_time(value: Column, start_ms: int, end_ms: int) -> Column:
+def may_hold_time(value: Column, start_ms: int, end_ms: int) -> Column | None:
     """False only if no integer from ``start_ms`` up to ``end_ms`` can be written in ``value``.
 
     Times in a short window share their leading digits, and searching for those costs a fraction
     of parsing. A value that writes any digit as an escape always passes, so nothing is missed.
+    Returns None for a window that is too long, or too close to 1970, for the search to pay.
     """
     steps = range(start_ms // _STEP_MS, (end_ms - 1) // _STEP_MS + 1)
     if steps.start < 100 or len(steps) > _MOST_STEPS:
-        return F.lit(True)
+        return None
     text = value.cast("string")
     found = text.rlike(r"\\u003")
     # A pattern that starts with plain text is searched much faster than an alternation.

@@ -1,9 +1,8 @@
 """Strict JSON on top of Spark's forgiving JSON functions.
 
 Left alone, ``from_json`` accepts single quotes and NaN and ignores whatever follows the first
-value. The options below turn the first two off. For the third, the text is parsed as the first
-item of a list whose second item is ``END_MARK``: the mark only comes back in second place if the
-text held exactly one value.
+value. The ``STRICT`` options turn the first two off. For the third, ``END_MARK`` is put behind the
+text in such a way that the parser only reaches it if the text held exactly one value.
 """
 
 from collections.abc import Callable
@@ -12,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = 7_310_575_183_467_344_229
+END_MARK = "7310575183467344229"
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -22,21 +21,23 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def opens_with(text: Column, character: str) -> Column:
     """Whether the first character after any JSON white space is ``character``."""
-    return text.rlike(rf"\A[ \t\r\n]*[{character}]")
+    return text.startswith(character) | text.rlike(rf"\A[ \t\r\n]+[{character}]")
 
 
 def sole_value(text: Column) -> Column:
-    """The one JSON value that ``text`` holds, or null if it is malformed.
+    """The one JSON value that ``text`` holds, or null if it is malformed or not UTF-8.
 
     A string literal gives its content; any other value gives its JSON text.
     """
+
+    def first_of(items: Column) -> Column:
+        value = F.get(items, 0)
+        # Bytes that aren't UTF-8 decode to U+FFFD, so only such values need the slow check.
+        is_utf8 = ~value.contains("\ufffd") | F.is_valid_utf8(text)
+        return F.when((F.size(items) == 2) & (F.get(items, 1) == END_MARK) & is_utf8, value)
+
     listed = F.concat(F.lit("["), text, F.lit(f",{END_MARK}]"))
-    return using(
-        F.from_json(listed, "array<string>", STRICT),
-        lambda items: F.when(
-            (F.size(items) == 2) & (F.get(items, 1) == str(END_MARK)), F.get(items, 0)
-        ),
-    )
+    return using(F.from_json(listed, "array<string>", STRICT), first_of)
 
 
 def is_object(text: Column) -> Column:
@@ -44,22 +45,49 @@ def is_object(text: Column) -> Column:
     return opens_with(text, "{") & sole_value(text).isNotNull()
 
 
+def with_end_key(text: Column) -> Column:
+    """``text`` with ``END_MARK`` as a further key before its closing brace; null if it has none.
+
+    A parse that finds the key has proved ``is_object`` for free. One that doesn't proves nothing:
+    the object may be empty or followed by white space.
+    """
+    reopened = F.concat(_without_bytes(text, 0, 1), F.lit(f',"{END_MARK}":true}}'))
+    return F.when(text.endswith("}"), reopened)
+
+
 def string_literal(text: Column, ascii_only: bool = False) -> Column:
     """``text`` as a JSON string literal, with short escapes and lower-case hex digits.
 
     With ``ascii_only``, every character outside U+0020 to U+007E is escaped.
     """
     listed = F.to_json(F.array(text), {"writeNonAsciiCharacterAsCodePoint": str(ascii_only)})
-    # Escaped backslashes are set aside so that they can't be taken for the start of a hex escape.
-    # The stand-in is a control character, which JSON text never holds unescaped.
-    backslash, stand_in = F.lit("\\\\"), F.lit("\x01")
-    pieces = F.transform(
-        F.split(F.replace(listed, backslash, stand_in), r"\\u"),
-        lambda piece, index: F.when(index == 0, piece).otherwise(
-            F.overlay(piece, F.lower(F.substring(piece, 1, 4)), 1)
-        ),
-    )
-    listed = F.replace(F.array_join(pieces, "\\u"), stand_in, backslash)
+    recased = using(F.split(listed, r"\\u"), _join_with_lower_case_hex)
     if ascii_only:
-        listed = F.replace(listed, F.lit("\x7f"), F.lit("\\u007f"))
-    return F.when(text.isNotNull(), F.btrim(listed, F.lit("[]")))
+        recased = using(recased, _escape_delete_character)
+    return F.when(text.isNotNull(), using(recased, lambda whole: _without_bytes(whole, 1, 1)))
+
+
+def _escape_delete_character(text: Column) -> Column:
+    escaped = F.replace(text, F.lit("\x7f"), F.lit("\\u007f"))
+    return F.when(text.contains("\x7f"), escaped).otherwise(text)
+
+
+def _join_with_lower_case_hex(pieces: Column) -> Column:
+    """Join JSON text that was split at every backslash and ``u``.
+
+    That was a hex escape unless the backslash was itself escaped, by an odd number before it.
+    """
+
+    def recased(piece: Column, index: Column) -> Column:
+        before = F.get(pieces, index - 1)
+        escaped = before.endswith("\\") & before.rlike(r"(?<!\\)(?:\\\\)*+\\\z")
+        digits = F.lower(F.substring(piece, 1, 4))
+        return F.when((index == 0) | escaped, piece).otherwise(F.overlay(piece, digits, 1))
+
+    return F.array_join(F.transform(pieces, recased), "\\u")
+
+
+def _without_bytes(text: Column, leading: int, trailing: int) -> Column:
+    """Cut ASCII characters off the ends. Cutting bytes spares counting all the characters."""
+    kept = F.octet_length(text) - (leading + trailing)
+    return F.substring(text.cast("binary"), leading + 1, kept).cast("string")

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from headcount.functions.clock import HOUR_MS
 from headcount.operators import records, reports
-from headcount.operators.reports import REPORTS, TOPICS, Report
+from headcount.operators.reports import REPORTS, Report
 from headcount.sources.report_store import ReportStore
 from headcount.sources.scratch import settle
 
 
-def run_hourly_reports(run_time: datetime | str, log: DataFrame, store: ReportStore) -> None:
+def run_hourly_reports(
+    run_time: datetime | str, log: DataFrame, store: ReportStore, which: Sequence[Report] = REPORTS
+) -> None:
     """The hourly job: store the three reports of ``run_time``'s hour, as rows and as JSON."""
-    store_run(run_time, log, store)
-    store.write_documents(reports.run_at(run_time))
+    store_run(run_time, log, store, which)
+    store.write_documents(reports.run_at(run_time), which)
 
 
 def compute_run(
@@ -51,23 +53,22 @@ def backfill(archive: DataFrame, report: Report, store: ReportStore) -> None:
 
     After a stop, run it again: reports that were already stored are replaced, not doubled.
     """
-    needed = {reports.STATES: ["group_name"], TOPICS: ["group_topics"]}.get(report, [])
     usable = records.having(records.from_archive(archive), "mtime", report.place)
-    messages = records.each_message_once(usable, "mtime", report.place, *needed)
+    messages = records.each_message_once(usable, *report.fields)
     rows = settle(reports.for_every_run(messages, [report]))
     store.write(rows, rows.select("question", "run_ms").distinct())
 
 
 def store_clock_hour(run_hour: int, log: DataFrame, store: ReportStore) -> None:
     """Store the three reports of an hour of the day, over every date that the log holds."""
-    rows = reports.for_clock_hour(records.from_log(log), run_hour)
+    rows = reports.for_clock_hour(records.from_log(log, reports.fields_of()), run_hour)
     slots = _slots(store.spark, "run_hour", range(run_hour, run_hour + 1), REPORTS)
     store.write_by_clock_hour(settle(rows), slots)
 
 
 def _records_for(log: DataFrame, first_ms: int, last_ms: int, which: Sequence[Report]) -> DataFrame:
     start_ms, end_ms = reports.covered_by(first_ms, last_ms, which)
-    return records.from_log_between(log, start_ms, end_ms, topics=TOPICS in which)
+    return records.from_log_between(log, start_ms, end_ms, reports.fields_of(which))
 
 
 def _slots(spark: SparkSession, name: str, runs: range, which: Sequence[Report]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.functions.clock import in_calendar, utc_date
-from headcount.functions.document import EVENT_FIELDS, GROUP_FIELDS, RECORD_FIELDS
+from headcount.functions.document import RECORD_FIELDS, RECORD_TYPES
 from headcount.operators import records
 from headcount.sources import files
 from headcount.sources.log import LOG_COLUMNS
@@ -16,9 +16,8 @@ _FOLDERS = ["status", "message_date"]
 _SCHEMA = ", ".join(
     [
         SCHEMAS["rsvp_log"],
-        "mtime bigint",
-        *(f"{name} {kind}" for name, kind in {**EVENT_FIELDS, **GROUP_FIELDS}.items()),
-        "group_topics array<string>, status string, message_date date",
+        *(f"{name} {kind}" for name, kind in RECORD_TYPES.items()),
+        "status string, message_date date",
     ]
 )
 

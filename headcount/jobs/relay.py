@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 
 from headcount.operators import feed
 from headcount.sources.log import MessageLog
+from headcount.sources.tables import on_all_cores
 
 
 def publish(lines: DataFrame, log: MessageLog) -> int:
     """Append the lines as messages after all that the log holds, and return their first offset."""
     first_offset = log.end_offset()
-    log.append(feed.as_messages(lines, feed.shift_to_start_at(lines, first_offset)))
+    shift = feed.shift_to_start_at(lines, first_offset)
+    log.append(feed.as_messages(on_all_cores(lines, ["line_id"]), shift))
     return first_offset

@@ -16,7 +16,7 @@ def merge_log(table: ServingTable, stored: DataFrame, log: DataFrame, path: str)
     The files hold exactly the table's columns. They lie in subfolders by ``outcome``, so that a
     consumer of changes can skip the rows that were kept.
     """
-    changes = records.from_log(log, topics="group_topics" in table.values)
+    changes = records.from_log(log, table.fields)
     merged = table.upsert(stored, changes).sortWithinPartitions("outcome", *table.keys)
     merged.write.partitionBy("outcome").parquet(path)
     return stored.sparkSession.read.schema(merged.schema).parquet(path)
@@ -24,8 +24,7 @@ def merge_log(table: ServingTable, stored: DataFrame, log: DataFrame, path: str)
 
 def seed(store: FileStore, table: ServingTable, stored: DataFrame) -> None:
     """Load rows left by earlier runs into a store. Any message wins over them."""
-    before_all = records.arrival(records.STORED_ERA, None, None, None)
-    store.table(table).load(table.as_writes(stored.withColumn("arrival", before_all)))
+    store.table(table).load(table.stored_writes(stored))
 
 
 def load_daily_batches(store: FileStore, table: ServingTable, archive: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from headcount.functions.document import DECLARED_PATHS, field_paths, parse_record
 from headcount.functions.envelope import legacy_unwrap
 from headcount.functions.fields import numeric_id
-from headcount.functions.json_text import is_object
 from headcount.operators import serving
 from headcount.operators.records import having, open_envelopes, parse_log, with_costly_column
 from headcount.operators.skew import salted_join
@@ -94,7 +93,7 @@ def _join_stretches(stretches: DataFrame, *by: str) -> DataFrame:
 
 def fields_sent(log: DataFrame) -> DataFrame:
     """Every field path in the readable messages, how often and when, and whether it is declared."""
-    documents = open_envelopes(log).where(is_object(F.col("document")))
+    documents = open_envelopes(log)
     seen_ms = F.unix_millis("timestamp")
     return (
         documents.select(F.explode(field_paths(F.col("document"))).alias("path"), "timestamp")
@@ -113,14 +112,15 @@ def legacy_damage(log: DataFrame) -> DataFrame:
 
     Only messages on whose text the two decoders disagree need to be parsed.
     """
-    old_text = legacy_unwrap(F.col("value"))
-    suspects = open_envelopes(log).where(F.col("document") != old_text)
-    readable = having(with_costly_column(suspects, "new", parse_record(F.col("document"))), "new")
-    both = with_costly_column(readable, "old", parse_record(old_text))
+    compared = ["event_name", "group_name", "group_city", "group_topics"]
+    document, old_text = F.col("document"), F.col("old_text")
+    texts = with_costly_column(open_envelopes(log), "old_text", legacy_unwrap(F.col("value")))
+    suspects = texts.where(document != old_text)
+    parsed = with_costly_column(suspects, "new", parse_record(document, ["event_id", *compared]))
+    both = with_costly_column(having(parsed, "new"), "old", parse_record(old_text, compared))
 
     def names(record: str) -> Column:
-        fields = ("event_name", "group_name", "group_city", "group_topics")
-        return F.struct(*(f"{record}.{name}" for name in fields))
+        return F.struct(*(f"{record}.{name}" for name in compared))
 
     damage = F.when(F.col("old").isNull(), "lost").when(names("old") != names("new"), "garbled")
     judged = both.select("partition", "offset", damage.alias("damage"), "new.event_id")

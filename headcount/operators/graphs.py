@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.operators.records import having, servable_events
-from headcount.operators.skew import hot_key_test, join_split, salted_join, vertex_joiner
+from headcount.operators.skew import (
+    hot_key_rows,
+    hot_key_test,
+    join_split,
+    salted_join,
+    vertex_joiner,
+)
 from headcount.operators.topics import group_topic_sets, groups_per_topic, listed_together
-from headcount.sources.scratch import settle
+from headcount.sources.scratch import new_folder, save, settle
 
 # What one group adds to the ties of each of its topics. Whole numbers make the sums exact.
 _TIE_PER_GROUP = 720_720
@@ -20,24 +26,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     only logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component
     analysis", ICDE 2020).
     """
+    spark = links.sparkSession
     edges = settle(_both_ways(links))
     passes = []
-    while not edges.isEmpty():
-        is_hot = hot_key_test(edges, ["vertex"])
+    while count := edges.count():
+        is_hub = hot_key_test(edges, ["vertex"]) if count > hot_key_rows(spark) else None
         choices = edges.withColumn("choice", F.explode(F.array("vertex", "neighbour")))
-        lowest = F.min_by("choice", F.xxhash64("choice", F.lit(len(passes))))
-        joined = settle(choices.groupBy("vertex").agg(lowest.alias("component")))
-        passes.append(joined)
+        lowest = F.min_by("choice", F.xxhash64("choice", F.lit(len(passes)))).alias("component")
+        # A written table has a known size; estimates would be multiplied from pass to pass.
+        joined = save(choices.groupBy("vertex").agg(lowest), new_folder(spark, "contraction"))
+        passes.append((joined, is_hub))
         for _ in range(2):
-            renamed = join_split(edges, joined, ["vertex"], is_hot, spread_by="neighbour")
+            renamed = join_split(edges, joined, ["vertex"], is_hub, spread_by="neighbour")
             edges = renamed.select("neighbour", "component").toDF("vertex", "neighbour")
         edges = settle(edges.where(F.col("vertex") != F.col("neighbour")).distinct())
 
-    components = passes.pop() if passes else edges.toDF("vertex", "component")
-    for joined in reversed(passes):
-        later = components.toDF("component", "final")
-        followed = salted_join(joined, later, ["component"], spread_by="vertex", how="left")
-        components = followed.select("vertex", F.coalesce("final", "component").alias("component"))
+    components = passes.pop()[0] if passes else edges.toDF("vertex", "component")
+    for joined, is_hub in reversed(passes):
+        members = joined.toDF("member", "vertex")
+        followed = join_split(members, components, ["vertex"], is_hub, "member", how="left")
+        components = followed.select("member", F.coalesce("component", "vertex"))
+        components = components.toDF("vertex", "component")
     return components
 
 

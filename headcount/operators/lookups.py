@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from headcount.functions.clock import hour_start
 from headcount.functions.fields import numeric_id
 from headcount.operators import serving
-from headcount.operators.records import LOG_ERA, STORED_ERA, arrival, having, servable_events
+from headcount.operators.records import (
+    LOG_ERA,
+    arrival,
+    before_all_messages,
+    having,
+    servable_events,
+)
 from headcount.operators.reports import REPORTS, window_labels
 from headcount.operators.skew import fill_forward, salted_join
 from headcount.sources.scratch import settle
 
+REPLAYED_DETAILS = ["event_name", "time", "group_name", "group_city"]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -82,17 +90,15 @@ def replay_event_requests(requests: DataFrame, stored: DataFrame, records: DataF
     Stored rows, later writes and requests are laid on one timeline per event, and each request
     takes the last answer before it. No request is ever paired with more than one write.
     """
-    details = ["event_name", "time", "group_name", "group_city"]
 
     def answer(source: str) -> Column:
-        return F.struct(F.lit(source).alias("source"), *details).alias("answer")
+        return F.struct(F.lit(source).alias("source"), *REPLAYED_DETAILS).alias("answer")
 
     # A request sees the messages of its own instant, so it takes the last position in it.
-    moment = arrival(LOG_ERA, F.col("requested_at"), F.lit(2**31 - 1), F.lit(2**63 - 1))
+    moment = arrival(LOG_ERA, F.col("requested_at"), 2**31 - 1, 2**63 - 1)
     asked = having(EVENT_BY_ID.asked(requests, "requested_at"), "event_id")
-    before_all = arrival(STORED_ERA, None, None, None).alias("arrival")
     timeline = settle(
-        stored.select("event_id", before_all, answer("stored"))
+        stored.select("event_id", before_all_messages().alias("arrival"), answer("stored"))
         .unionByName(servable_events(records).select("event_id", "arrival", answer("log")))
         .unionByName(asked.select("event_id", moment.alias("arrival"), "request_id"), True)
     )
@@ -101,7 +107,7 @@ def replay_event_requests(requests: DataFrame, stored: DataFrame, records: DataF
         "request_id",
         "event_id",
         F.coalesce("answer.source", F.lit("none")).alias("source"),
-        *(f"answer.{name}" for name in details),
+        *(f"answer.{name}" for name in REPLAYED_DETAILS),
     )
 
 

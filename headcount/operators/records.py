@@ -5,24 +5,33 @@ names, plus ``arrived_at`` and ``arrival``. The latter is a struct that sorts in
 settles which write wins: stored rows come first, then the archive, then the log.
 """
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headcount.functions.document import parse_record
+from headcount.functions.document import RECORD_FIELDS, parse_record
 from headcount.functions.envelope import may_hold_time, unwrap
 from headcount.functions.fields import numeric_id
-from headcount.functions.json_text import using
+from headcount.functions.json_text import sole_value, using
+from headcount.operators.skew import task_count
 
 STORED_ERA, ARCHIVE_ERA, LOG_ERA = range(3)
 ARRIVAL_TYPE = "struct<era:int,at:timestamp,partition:int,offset:bigint>"
 
 
-def arrival(era: int, at: Column | None, partition: Column | None, offset: Column | None) -> Column:
-    """The sort key of a write. Parts that an era doesn't have are None."""
+def arrival(era: int, at: Column | None, partition: Column | int, offset: Column | int) -> Column:
+    """The sort key of a write."""
     parts = {"era": era, "at": at, "partition": partition, "offset": offset}
     return F.struct(*(F.lit(part).alias(name) for name, part in parts.items())).cast(ARRIVAL_TYPE)
 
 
+def before_all_messages() -> Column:
+    """The ``arrival`` of a row that earlier runs left in a table."""
+    return arrival(STORED_ERA, None, 0, 0)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however many later filters refer to it.
 
@@ -38,14 +47,20 @@ def open_envelopes(log: DataFrame) -> DataFrame:
     return opened.select(*log.columns, "envelope.*")
 
 
-def parse_log(log: DataFrame, topics: bool = True) -> DataFrame:
-    """Add the record columns to every message, and ``readable`` to say whether it has a record."""
-    record = using(unwrap(F.col("value"))["document"], lambda text: parse_record(text, topics))
-    parsed = with_costly_column(log, "record", record)
+def parse_log(log: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Add the record's ``fields`` to every message, and ``readable`` to say whether it has one."""
+    parsed = with_costly_column(log, "record", _record_of_value(tuple(fields)))
     readable = F.col("record").isNotNull().alias("readable")
     return with_log_arrival(parsed.select(*log.columns, readable, "record.*"))
 
 
+@cache
+def _record_of_value(fields: tuple[str, ...]) -> Column:
+    """A value is the document or a literal of it. This is slow to put together, so it is kept."""
+    document = sole_value(F.col("value").cast("string"))
+    return using(document, lambda text: parse_record(text, fields))
+
+
 def with_log_arrival(messages: DataFrame) -> DataFrame:
     """Add ``arrived_at`` and ``arrival`` to rows that have a log's timestamp and position."""
     at = F.col("timestamp")
@@ -53,15 +68,26 @@ def with_log_arrival(messages: DataFrame) -> DataFrame:
     return messages.withColumns({"arrived_at": at, "arrival": order})
 
 
-def from_log(log: DataFrame, topics: bool = True) -> DataFrame:
-    """The records of a log's readable messages. The log can be a batch or a stream."""
-    return parse_log(log, topics).where("readable").drop("readable", "value", "timestamp")
+def from_log(log: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """The records of a log's readable messages. The log can be a batch or a stream.
+
+    Catalyst can't prune columns inside a JSON parse, so name the ``fields`` that are needed.
+    """
+    return parse_log(log, fields).where("readable").drop("readable", "value", "timestamp")
 
 
-def from_log_between(log: DataFrame, start_ms: int, end_ms: int, topics: bool = True) -> DataFrame:
-    """The records with ``start_ms <= mtime < end_ms``. Most other messages are never parsed."""
-    candidates = log.where(may_hold_time(F.col("value"), start_ms, end_ms))
-    return made_between(from_log(candidates, topics), start_ms, end_ms)
+def from_log_between(
+    log: DataFrame, start_ms: int, end_ms: int, fields: Sequence[str] = RECORD_FIELDS
+) -> DataFrame:
+    """The records with ``start_ms <= mtime < end_ms``.
+
+    For a short window most other messages are never parsed. Those that remain lie together in a few
+    files, so they are dealt out to all cores first.
+    """
+    candidate = may_hold_time(F.col("value"), start_ms, end_ms)
+    if candidate is not None:
+        log = log.where(candidate).repartition(task_count(log.sparkSession), "partition", "offset")
+    return made_between(from_log(log, fields), start_ms, end_ms)
 
 
 def from_archive(archive: DataFrame) -> DataFrame:
@@ -69,7 +95,7 @@ def from_archive(archive: DataFrame) -> DataFrame:
     return archive.withColumns(
         {
             "group_topics": F.col("group_topics.topic_name"),
-            "arrival": arrival(ARCHIVE_ERA, F.col("arrived_at"), None, F.col("msg_id")),
+            "arrival": arrival(ARCHIVE_ERA, F.col("arrived_at"), 0, F.col("msg_id")),
         }
     )
 

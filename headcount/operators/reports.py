@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headcount.functions.clock import HOUR_MS, hour_label, hour_number, to_ms
+from headcount.functions.clock import HOUR_MS, hour_label, hour_number, hour_of_day, to_ms
 from headcount.functions.fields import topic_list
 
 GRACE_HOURS = 1
@@ -24,11 +24,16 @@ GRACE_HOURS = 1
 
 @dataclass(frozen=True, order=True)
 class Report:
-    """A report's question number, the length of its window, and the field it is broken down by."""
+    """A report's question number, the length of its window, and the fields it is made from."""
 
     question: int
     hours: int
     place: str
+    item: str | None = None
+
+    @property
+    def fields(self) -> list[str]:
+        return ["mtime", self.place, *filter(None, [self.item])]
 
     def window(self, run_ms: int) -> tuple[int, int]:
         """The first ``mtime`` that a run covers, and the first after that which it doesn't."""
@@ -37,8 +42,8 @@ class Report:
 
 
 COUNTRIES = Report(question=1, hours=6, place="group_country")
-STATES = Report(question=2, hours=3, place="group_state")
-TOPICS = Report(question=3, hours=6, place="group_country")
+STATES = Report(question=2, hours=3, place="group_state", item="group_name")
+TOPICS = Report(question=3, hours=6, place="group_country", item="group_topics")
 REPORTS = (COUNTRIES, STATES, TOPICS)
 
 
@@ -50,6 +55,11 @@ def report_numbered(question: int | str) -> Report:
     raise ValueError(f"there is no question {question!r}; ask for 1, 2 or 3")
 
 
+def fields_of(reports: Sequence[Report] = REPORTS) -> list[str]:
+    """The record fields that ``reports`` need."""
+    return sorted({field for report in reports for field in report.fields})
+
+
 def run_at(moment: datetime | str) -> int:
     """The run that ``moment`` belongs to: the start of its hour, in epoch milliseconds."""
     return to_ms(moment) // HOUR_MS * HOUR_MS
@@ -63,8 +73,8 @@ def covered_by(first_run_ms: int, last_run_ms: int, reports: Sequence[Report]) -
 
 def for_run(records: DataFrame, run_ms: int, reports: Sequence[Report] = REPORTS) -> DataFrame:
     """The reports of one run, all from a single pass over ``records``."""
-    totals = totals_for_run(records, run_ms, reports)
-    return _finish(totals, reports).withColumn("run_ms", F.lit(run_ms).cast("long"))
+    covered = mentions(records, reports).where(in_run_window(run_ms, _window_hours()))
+    return keep_top_topics(totals(covered), reports).withColumn("run_ms", F.lit(run_ms).cast("long"))
 
 
 def for_every_run(records: DataFrame, reports: Sequence[Report] = REPORTS) -> DataFrame:
@@ -72,13 +82,13 @@ def for_every_run(records: DataFrame, reports: Sequence[Report] = REPORTS) -> Da
 
     Messages are counted by the hour first, so only those counts are copied to several runs.
     """
-    hourly = _count(mentions(records, reports), "hour")
-    totals = (
+    hourly = totals(mentions(records, reports), "hour")
+    by_run = (
         spread_over_runs(hourly, _window_hours())
         .groupBy("question", "run_ms", "place", "item")
         .agg(F.sum("total").alias("total"))
     )
-    return _finish(totals, reports)
+    return keep_top_topics(by_run, reports)
 
 
 def for_clock_hour(
@@ -88,17 +98,22 @@ def for_clock_hour(
 
     The rows have ``run_hour`` in place of ``run_ms``.
     """
-    if run_hour not in range(24):
-        raise ValueError(f"the run hour must be 0 to 23, not {run_hour!r}")
-    hours_ago = F.pmod(run_hour - F.col("hour"), F.lit(24))
-    totals = _count(mentions(records, reports).where(_in_window(hours_ago)))
-    return _finish(totals, reports).withColumn("run_hour", F.lit(run_hour))
+    covered = mentions(records, reports).where(in_clock_window(run_hour, _window_hours()))
+    return keep_top_topics(totals(covered), reports).withColumn("run_hour", F.lit(run_hour))
+
+
+def in_run_window(run_ms: int, window_hours: Column | int) -> Column:
+    """Whether ``mtime`` lies in the window of one run."""
+    hours_ago = run_ms // HOUR_MS - hour_number(F.col("mtime"))
+    return (hours_ago - GRACE_HOURS).between(1, window_hours)
 
 
-def totals_for_run(records: DataFrame, run_ms: int, reports: Sequence[Report]) -> DataFrame:
-    """One run's totals per question, place and item, with every topic and not just the top one."""
-    hours_ago = run_ms // HOUR_MS - F.col("hour")
-    return _count(mentions(records, reports).where(_in_window(hours_ago)))
+def in_clock_window(run_hour: int, window_hours: Column | int) -> Column:
+    """Whether ``mtime`` lies in the window of some day's run at ``run_hour``."""
+    if run_hour not in range(24):
+        raise ValueError(f"the run hour must be 0 to 23, not {run_hour!r}")
+    hours_ago = F.pmod(run_hour - hour_of_day(F.col("mtime")), F.lit(24))
+    return (hours_ago - GRACE_HOURS).between(1, window_hours)
 
 
 def mentions(records: DataFrame, reports: Sequence[Report]) -> DataFrame:
@@ -128,6 +143,21 @@ def mentions(records: DataFrame, reports: Sequence[Report]) -> DataFrame:
     )
 
 
+def totals(mentioned: DataFrame, *also_by: str) -> DataFrame:
+    """Count mentions per question, place and item."""
+    groups = mentioned.groupBy("question", *also_by, "place", "item")
+    return groups.agg(F.count("*").alias("total"))
+
+
+def keep_top_topics(counted: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """Of each country's topics keep only the top one. Items of the other reports have no rival."""
+    if TOPICS not in reports:
+        return counted
+    alone = F.when(F.col("question") != TOPICS.question, F.col("item")).alias("alone")
+    by = [name for name in counted.columns if name not in ("item", "total")]
+    return leaders(counted, [*by, alone]).drop("alone")
+
+
 def first_run_hour(hour: Column) -> Column:
     """The hour number of the first run whose window holds ``hour``."""
     return hour + (GRACE_HOURS + 1)
@@ -146,11 +176,11 @@ def with_run_ms(rows: DataFrame, run_hour: Column) -> DataFrame:
     return runs.where(F.col("run_ms").isNotNull())
 
 
-def leaders(totals: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+def leaders(counted: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     """Per group, the ``item`` with the highest ``total``. Ties go to the smallest item."""
     best = F.min(F.struct((-F.col("total")).alias("behind"), "item")).alias("best")
     return (
-        totals.groupBy(*by)
+        counted.groupBy(*by)
         .agg(best)
         .withColumns({"item": F.col("best.item"), "total": -F.col("best.behind")})
         .drop("best")
@@ -168,21 +198,3 @@ def _window_hours() -> Column:
     for report in REPORTS:
         hours = F.when(F.col("question") == report.question, report.hours).otherwise(hours)
     return hours
-
-
-def _in_window(hours_ago: Column) -> Column:
-    return (hours_ago - GRACE_HOURS).between(1, _window_hours())
-
-
-def _count(mentioned: DataFrame, *also_by: str) -> DataFrame:
-    groups = mentioned.groupBy("question", *also_by, "place", "item")
-    return groups.agg(F.count("*").alias("total"))
-
-
-def _finish(totals: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """Keep only each country's top topic. Items of the other reports have no rival."""
-    if TOPICS not in reports:
-        return totals
-    alone = F.when(F.col("question") != TOPICS.question, F.col("item")).alias("alone")
-    by = [name for name in totals.columns if name not in ("item", "total")]
-    return leaders(totals, [*by, alone]).drop("alone")

@@ -6,11 +6,17 @@ a property of the message, so it doesn't matter in which order or how often writ
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headcount.functions.fields import topic_list
-from headcount.operators.records import ARRIVAL_TYPE, having, latest, servable_events
+from headcount.operators.records import (
+    ARRIVAL_TYPE,
+    before_all_messages,
+    having,
+    latest,
+    servable_events,
+)
 from headcount.sources.tables import SCHEMAS
 
 EVENT_DETAILS = ["event_name", "time", "group_name", "group_country", "group_city", "group_topics"]
@@ -29,6 +35,11 @@ class ServingTable:
     def columns(self) -> list[str]:
         return [*self.keys, *self.values]
 
+    @property
+    def fields(self) -> list[str]:
+        """The record fields that ``writes`` needs. An event is only stored if it has a group."""
+        return sorted({*self.columns, *(["group_id"] if "event_id" in self.keys else [])})
+
     @property
     def write_schema(self) -> str:
         """The schema of ``writes``. A table of nothing but keys has no use for ``arrival``."""
@@ -39,17 +50,17 @@ class ServingTable:
         if "event_id" in self.keys:
             topics = topic_list(F.col("group_topics"))
             records = servable_events(records).withColumn("group_topics", topics)
-        return self.as_writes(having(records, *self.keys))
+        return self._as_writes(having(records, *self.keys))
 
-    def as_writes(self, rows: DataFrame) -> DataFrame:
-        """Just the columns of ``write_schema``."""
-        return rows.select(*self.columns, *(["arrival"] if self.values else []))
+    def stored_writes(self, stored: DataFrame) -> DataFrame:
+        """Rows left by earlier runs, as writes that lose to any message."""
+        return self._as_writes(stored.withColumn("arrival", before_all_messages()))
 
-    def merge(self, writes: DataFrame) -> DataFrame:
-        """The winning write of each key."""
-        if not self.values:
-            return writes.distinct()
-        return latest(writes, self.keys, [*self.values, "arrival"])
+    def merge(self, writes: DataFrame, *aggregates: Column) -> DataFrame:
+        """The winning write of each key, with any ``aggregates`` over all of the key's writes."""
+        if self.values:
+            return latest(writes, self.keys, [*self.values, "arrival"], *aggregates)
+        return writes.groupBy(*self.keys).agg(*aggregates) if aggregates else writes.distinct()
 
     def build(self, records: DataFrame) -> DataFrame:
         """The table that ``records`` alone would give."""
@@ -57,18 +68,18 @@ class ServingTable:
 
     def upsert(self, stored: DataFrame, records: DataFrame) -> DataFrame:
         """``stored`` with ``records`` applied. ``outcome`` is kept, replaced or inserted."""
-        old = stored.select(*self.keys, F.struct(*self.columns).alias("old"))
-        new = self.build(records).select(*self.keys, F.struct(*self.columns).alias("new"))
+        old = self.stored_writes(stored).withColumn("old", F.lit(True))
+        new = self.writes(records).withColumn("old", F.lit(False))
         outcome = (
-            F.when(F.col("new").isNull(), "kept")
-            .when(F.col("old").isNull(), "inserted")
-            .otherwise("replaced")
-        )
-        return (
-            old.join(new, self.keys, "full")
-            .select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
-            .select("row.*", "outcome")
+            F.when(F.bool_and("old"), "kept")
+            .when(F.bool_or("old"), "replaced")
+            .otherwise("inserted")
         )
+        merged = self.merge(old.unionByName(new), outcome.alias("outcome"))
+        return merged.select(*self.columns, "outcome")
+
+    def _as_writes(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, *(["arrival"] if self.values else []))
 
 
 CITIES = ServingTable("cities", "stored_cities", ["group_country", "group_city"], [])

@@ -16,6 +16,8 @@ from headcount.sources.scratch import settle
 
 HOT_KEY_ROWS_SETTING = "spark.headcount.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_BYTES_SETTING = "spark.headcount.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 UNSLICED = -1
 
 # Only this many of the hottest keys are split; any other has less than one part in so many.
@@ -30,18 +32,23 @@ def task_count(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, measured now, are within the session's limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether ``rows`` are small enough to broadcast, measured by their size as JSON."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= limit
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_key_test(rows: DataFrame, keys: list[str], paired: bool = False) -> Column | None:
     """A condition that holds for the rows of the hot keys, or None if no key is hot.
 
     With ``paired``, a key's rows will meet each other, so far fewer of them make it hot.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_key_rows(rows.sparkSession)
     if paired:
         hot_rows = math.isqrt(hot_rows)
     sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)

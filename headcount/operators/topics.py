@@ -14,9 +14,9 @@ _POSITIONS_PER_TASK = 64
 _DAYS_FROM_MONDAY_TO_EPOCH = 3
 
 
-def ranking(records: DataFrame, run_ms: int) -> DataFrame:
-    """Every topic of every country in a run's window, with its rank and share."""
-    totals = reports.totals_for_run(records, run_ms, [reports.TOPICS])
+def ranking(records: DataFrame) -> DataFrame:
+    """Every topic of every country, with its rank and its share of the country's occurrences."""
+    totals = reports.totals(reports.mentions(records, [reports.TOPICS]))
     country = Window.partitionBy("place")
     return totals.select(
         F.col("place").alias("group_country"),

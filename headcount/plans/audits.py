@@ -134,7 +134,7 @@ SEMI JOIN stored_group_events USING (event_id)
 def stale_city_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups that the city lookup still lists in a city they have left."""
     stored = read_table(spark, folder, "stored_city_groups")
-    return audits.stale_listings(stored, logged(spark, folder, topics=False))
+    return audits.stale_listings(stored, logged(spark, folder, "group_id", "group_city"))
 
 
 STALE_LISTINGS_SQL = f"""

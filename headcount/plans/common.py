@@ -28,18 +28,18 @@ def log_in(spark: SparkSession, folder: str) -> FileLog:
     return FileLog(spark, table_path(folder, "rsvp_log"))
 
 
-def logged(spark: SparkSession, folder: str, topics: bool = True) -> DataFrame:
-    """The records of the folder's log."""
-    return records.from_log(log_in(spark, folder).read(), topics)
+def logged(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """The records of the folder's log, with the given ``fields``."""
+    return records.from_log(log_in(spark, folder).read(), fields)
 
 
 def logged_in_window(
-    spark: SparkSession, folder: str, report: reports.Report, run_time: str
+    spark: SparkSession, folder: str, report: reports.Report, run_time: str, *more_fields: str
 ) -> DataFrame:
     """The records of the folder's log that one run of ``report`` covers."""
     start_ms, end_ms = report.window(reports.run_at(run_time))
     log = log_in(spark, folder).read()
-    return records.from_log_between(log, start_ms, end_ms, topics=report == reports.TOPICS)
+    return records.from_log_between(log, start_ms, end_ms, [*report.fields, *more_fields])
 
 
 def archived(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,8 @@ def shown(rows: DataFrame) -> DataFrame:
 
 
 def report_rows(rows: DataFrame, report: reports.Report, labels: bool = False) -> DataFrame:
-    """A report's long form as ``run_ms`` and its own column names, without unnamed items."""
+    """A report's long form under its own column names, without markers and unnamed items."""
+    run = [name for name in rows.columns if name == "run_ms"]
     named = [F.col(old).alias(new) for old, new in _REPORT_COLUMNS[report].items()]
     extra = reports.window_labels() if labels else []
-    return records.having(rows, "item").select("run_ms", *named, *extra)
+    return records.having(rows, "item").select(*run, *named, *extra)

@@ -17,6 +17,14 @@ envelopes AS (
            CASE form WHEN 'wrapped' THEN text ->> '$' WHEN 'bare' THEN text END AS document
     FROM forms)"""
 
+WRAPPED_LINE = r"""('"' || array_to_string([
+    CASE WHEN c IN ('"', '\') THEN '\' || c
+         WHEN c = '' OR unicode(c) BETWEEN 32 AND 126 THEN c
+         WHEN unicode(c) IN (8, 9, 10, 12, 13) THEN '\' || substr('btn.fr', unicode(c) - 7, 1)
+         WHEN unicode(c) < 65536 THEN printf('\u%04x', unicode(c))
+         ELSE printf('\u%04x\u%04x', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024)
+    END FOR c IN string_split(line, '')], '') || '"')"""
+
 NEWEST_LOGGED = "arrived_at DESC, log_partition DESC, log_offset DESC"
 NEWEST_ARCHIVED = "arrived_at DESC, msg_id DESC"
 JOINED_TOPICS = "coalesce(array_to_string(group_topics, '|'), '')"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.functions.clock import hour_of_day, in_calendar, utc_text
-from headcount.functions.document import GROUP_FIELDS
 from headcount.functions.fields import numeric_id
 from headcount.jobs.record_table import RecordTable
 from headcount.operators import records
@@ -40,7 +39,11 @@ def log_to_records(spark: SparkSession, folder: str) -> DataFrame:
         numeric_id(F.col("event_id")).alias("event_id"),
         "event_name",
         "time",
-        *GROUP_FIELDS,
+        "group_id",
+        "group_name",
+        "group_city",
+        "group_state",
+        "group_country",
         "group_topics",
     )
     rest = table.quarantine().select("partition", "offset", F.lit("quarantined").alias("status"))

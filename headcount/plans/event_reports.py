@@ -40,7 +40,7 @@ GROUP BY 1, 2, 3
 
 def us_state_groups_report(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
     """Each US state under its display name, with its active groups listed once each."""
-    active = logged_in_window(spark, folder, STATES, run_time)
+    active = logged_in_window(spark, folder, STATES, run_time, "group_country")
     return event_reports.state_directories(active, read_table(spark, folder, "place_names"), "us")
 
 
@@ -56,7 +56,8 @@ WHERE {sql.THREE_HOURS} AND group_country = 'us' AND group_state IS NOT NULL GRO
 
 def event_topic_report(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
     """Each country's top topic when every event counts once, however many messages it has."""
-    return event_reports.top_event_topics(logged_in_window(spark, folder, TOPICS, run_time))
+    covered = logged_in_window(spark, folder, TOPICS, run_time, "event_id")
+    return event_reports.top_event_topics(covered)
 
 
 EVENT_TOPIC_SQL = f"""

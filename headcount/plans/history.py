@@ -53,7 +53,8 @@ FROM archived WHERE group_id IS NOT NULL GROUP BY 1
 
 def upcoming_events_by_city(spark: SparkSession, folder: str, now: str = RUN_TIME) -> DataFrame:
     """The ten upcoming events with the most messages in each city."""
-    return shown(history.busiest_upcoming_events(logged(spark, folder, topics=False), to_ms(now)))
+    fields = ["event_id", "event_name", "time", "group_id", "group_country", "group_city"]
+    return shown(history.busiest_upcoming_events(logged(spark, folder, *fields), to_ms(now)))
 
 
 UPCOMING_EVENTS_SQL = f"""

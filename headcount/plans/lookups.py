@@ -90,7 +90,8 @@ JOIN {_demand_sql("q5", sql.numeric("argument"), "group_id")} USING (group_id)
 
 def event_details_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """What each event request would have been told at the moment it was made."""
-    stored, writes = read_table(spark, folder, "stored_events"), logged(spark, folder, topics=False)
+    stored = read_table(spark, folder, "stored_events")
+    writes = logged(spark, folder, "event_id", "group_id", *lookups.REPLAYED_DETAILS)
     return shown(lookups.replay_event_requests(_requests(spark, folder), stored, writes))
 
 
@@ -116,7 +117,7 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _city_sightings(spark: SparkSession, folder: str) -> DataFrame:
-    from_log = CITIES.writes(logged(spark, folder, topics=False))
+    from_log = CITIES.writes(logged(spark, folder, *CITIES.fields))
     return read_table(spark, folder, CITIES.stored_as).unionByName(from_log)
 
 

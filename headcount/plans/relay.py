@@ -23,16 +23,7 @@ def feed_relay(spark: SparkSession, folder: str) -> DataFrame:
     return log.scan().select("line_id", F.col("value").cast("string"))
 
 
-FEED_RELAY_SQL = r"""
-SELECT line_id, '"' || array_to_string([
-    CASE WHEN c IN ('"', '\') THEN '\' || c
-         WHEN unicode(c) BETWEEN 32 AND 126 THEN c
-         WHEN unicode(c) IN (8, 9, 10, 12, 13) THEN '\' || substr('btn.fr', unicode(c) - 7, 1)
-         WHEN unicode(c) < 65536 THEN printf('\u%04x', unicode(c))
-         ELSE printf('\u%04x\u%04x', 55296 + (unicode(c) - 65536) // 1024, 56320 + unicode(c) % 1024)
-    END FOR c IN string_split(line, '')], '') || '"' AS value
-FROM feed_lines WHERE line <> ''
-"""
+FEED_RELAY_SQL = f"SELECT line_id, {sql.WRAPPED_LINE} AS value FROM feed_lines WHERE line <> ''"
 
 
 def feed_relay_resume(spark: SparkSession, folder: str) -> DataFrame:

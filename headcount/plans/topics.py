@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headcount.operators import graphs, topics
-from headcount.operators.reports import TOPICS, run_at
+from headcount.operators.reports import TOPICS
 from headcount.plans import common_sql as sql
 from headcount.plans.common import RUN_TIME, archived, logged_in_window
 
 
 def topic_ranking(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
     """The full counts behind the topic report: every topic of every country, ranked."""
-    return topics.ranking(logged_in_window(spark, folder, TOPICS, run_time), run_at(run_time))
+    return topics.ranking(logged_in_window(spark, folder, TOPICS, run_time))
 
 
 TOPIC_RANKING_SQL = f"""

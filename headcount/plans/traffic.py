@@ -10,7 +10,7 @@ from headcount.plans.common import archived, logged
 
 def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late messages arrive in each hour, and how many miss the reports' grace period."""
-    return traffic.lateness(logged(spark, folder, topics=False))
+    return traffic.lateness(logged(spark, folder, "mtime"))
 
 
 LATENESS_SQL = f"""
@@ -31,7 +31,7 @@ FROM delays GROUP BY 1, 2
 
 def late_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly country counts that late messages have made wrong, published and corrected."""
-    return traffic.late_corrections(logged(spark, folder, topics=False))
+    return traffic.late_corrections(logged(spark, folder, "mtime", "group_country"))
 
 
 LATE_CORRECTIONS_SQL = f"""

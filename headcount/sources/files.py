@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it doesn't exist."""
     return [status.getPath().getName() for status in _matches(spark, f"{folder}/*")]

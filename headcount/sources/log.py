@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from headcount.sources import files
-from headcount.sources.tables import SCHEMAS, stream_files
+from headcount.sources.tables import SCHEMAS, on_all_cores, stream_files
 
 LOG_COLUMNS = ["offset", "partition", "timestamp", "value"]
+_POSITION = ["partition", "offset"]
 
 
 class MessageLog(Protocol):
@@ -44,12 +45,11 @@ class FileLog:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        messages = self.scan()
-        return self._on_all_cores(messages, messages)
+        return on_all_cores(self.scan(), _POSITION)
 
     def stream(self) -> DataFrame:
-        messages = stream_files(self.spark, self.path, SCHEMAS["rsvp_log"], self.files_per_batch)
-        return self._on_all_cores(messages, self.scan())
+        schema = SCHEMAS["rsvp_log"]
+        return stream_files(self.spark, self.path, schema, self.files_per_batch, _POSITION)
 
     def end_offset(self) -> int:
         if not files.exists(self.spark, self.path):
@@ -75,13 +75,6 @@ class FileLog:
         """A file sink lists the files it commits, and readers then see no others."""
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
 
-    def _on_all_cores(self, messages: DataFrame, scan: DataFrame) -> DataFrame:
-        """Decoding costs far more than reading, so a log of very few files is dealt out first."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if 2 * scan.rdd.getNumPartitions() > cores:
-            return messages
-        return messages.repartition(cores, "partition", "offset")
-
 
 @dataclass(frozen=True)
 class KafkaLog:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.functions.clock import HOUR_MS, hour_of_day, utc_date
-from headcount.operators.report_documents import LINE_ORDER, approximate_bytes, document_lines
+from headcount.operators import report_documents
+from headcount.operators.report_documents import LINE_ORDER, approximate_bytes
 from headcount.operators.reports import REPORTS, Report
 from headcount.operators.skew import task_count
 from headcount.sources import files
@@ -57,14 +58,14 @@ class ReportStore:
         rows = self.read_run(run_ms, reports)
         parts = max(1, math.ceil(approximate_bytes(rows) / self.part_bytes))
         order = [*_SLOT, *LINE_ORDER]
-        lines = _with_slot(document_lines(rows)).repartitionByRange(parts, *order)
+        lines = _with_slot(report_documents.document_lines(rows)).repartitionByRange(parts, *order)
         ordered = lines.sortWithinPartitions(*order).select(*_SLOT, "text")
         _replacing(ordered, _SLOT).text(f"{self.root}/documents")
 
     def read_documents(self, run_ms: int, reports: Sequence[Report] = REPORTS) -> DataFrame:
         """A run's ``question``, ``run_ms`` and compact ``document``; no row for a missing report.
 
-        Each document comes as one value. Where one is too large for that, use ``read_run``.
+        Each document comes as one value. Where one is too large for that, use ``document_lines``.
         """
         schema = f"value string, {_SLOT_SCHEMA}"
         parts = self._scan("documents", _folders(run_ms, reports), "text", schema, wholetext=True)
@@ -74,6 +75,11 @@ class ReportStore:
             F.replace(F.concat_ws("", in_order), F.lit("\n")).alias("document"),
         )
 
+    def document_lines(self, run_ms: int, report: Report) -> DataFrame:
+        """Any stored report, backfilled ones too, rendered as the sorted lines of its document."""
+        lines = report_documents.document_lines(self.read_run(run_ms, [report]))
+        return lines.orderBy(*LINE_ORDER).select("text")
+
     def write_by_clock_hour(self, rows: DataFrame, slots: DataFrame) -> None:
         """Replace the reports that ``slots`` lists by ``question`` and ``run_hour``."""
         self._write_rows("by_clock_hour", _with_markers(rows, slots), ["question", "run_hour"])

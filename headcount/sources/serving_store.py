@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,14 @@ class Releases:
         return FileStore(self.spark, marker.removesuffix(f"/{_READY}")) if marker else None
 
 
+def open_store(spark: SparkSession, location: str) -> ServingStore:
+    """The store at ``cassandra://keyspace`` or in a folder; of several releases, the current one."""
+    address = urlsplit(location)
+    if address.scheme == "cassandra":
+        return ConnectorStore(spark, {"keyspace": address.netloc, **dict(parse_qsl(address.query))})
+    return Releases(spark, location).current() or FileStore(spark, location)
+
+
 def for_each_table(
     spark: SparkSession,
     action: Callable[[ServingTable], None],

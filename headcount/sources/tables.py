@@ -1,10 +1,11 @@
 """The input tables and their declared schemas. Nothing is inferred from the files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from headcount.sources import files
+
 _BATCH_BYTES_PER_CORE = 128 << 20
+_BUSY_ENOUGH = 0.8
 _EVENT_DETAILS = (
     "event_name string, time bigint, group_name string, group_country string, "
     "group_city string, group_topics array<string>"
@@ -42,11 +43,16 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    deal_by: list[str] | None = None,
 ) -> DataFrame:
     """A Parquet file, or a growing folder of them, as a stream.
 
-    Unless told otherwise, a backlog is taken in batches that give each core about one split.
+    Unless told otherwise, a backlog is taken in batches that give each core about one split. With
+    ``deal_by``, batches that look too small for that are dealt out like in ``on_all_cores``.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -55,4 +61,23 @@ def stream_files(
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # The file source takes folders and patterns but no single file, so one is named by a pattern.
-    return reader.parquet(re.sub(r"\.parquet$", "[.]parquet", path))
+    is_single_file = files.is_file(spark, path)
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_single_file else path)
+    if not deal_by:
+        return stream
+    present = spark.read.schema(schema).parquet(path)
+    share = min(1, files_per_batch / max(1, len(present.inputFiles()))) if files_per_batch else 1
+    return _dealt_out(stream, deal_by, share * present.rdd.getNumPartitions())
+
+
+def on_all_cores(scan: DataFrame, deal_by: list[str]) -> DataFrame:
+    """Deal out a scan that has too few splits to keep the cores busy; leave any other alone.
+
+    This pays where the work on a row, such as encoding or decoding JSON, dwarfs moving it.
+    """
+    return _dealt_out(scan, deal_by, scan.rdd.getNumPartitions())
+
+
+def _dealt_out(rows: DataFrame, by: list[str], splits: float) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if splits < _BUSY_ENOUGH * cores else rows

@@ -56,7 +56,8 @@ def relay_with_a_stop(spark: SparkSession, lines_path: str, folder: str) -> File
     """
     schema = SCHEMAS["feed_lines"]
     path, files_per_batch = _in_batches(spark, lines_path, schema, f"{folder}/input")
-    lines, log = stream_files(spark, path, schema, files_per_batch), FileLog(spark, f"{folder}/log")
+    lines = stream_files(spark, path, schema, files_per_batch, deal_by=["line_id"])
+    log = FileLog(spark, f"{folder}/log")
 
     query = start_relay(lines, log, f"{folder}/progress", interval="1 day")
     try:

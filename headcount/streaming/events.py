@@ -26,7 +26,8 @@ class EventTallies(LiveResult):
         self.stored_events = stored_events
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return records.servable_events(records.from_log(stream, topics=False)).select(
+        readable = records.from_log(stream, [*self.keys, "event_name"])
+        return records.servable_events(readable).select(
             *self.keys,
             "event_name",
             "arrival",
@@ -79,8 +80,8 @@ class EventBursts(LiveResult):
     keys = ["event_id", "start_ms"]
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        timed = records.having(records.from_log(stream, topics=False), "mtime", "event_id")
-        return timed.select(
+        fields = ["mtime", "event_id"]
+        return records.having(records.from_log(stream, fields), *fields).select(
             "event_id",
             F.col("mtime").alias("start_ms"),
             F.col("mtime").alias("end_ms"),

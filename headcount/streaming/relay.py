@@ -1,4 +1,4 @@
-"""The relay job: publish feed lines to the message log as they are captured."""
+"""Jobs that feed a message log: from the captured feed, or from another log."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,3 +13,10 @@ def start_relay(
 ) -> StreamingQuery:
     """Publish a stream of lines. A log in files commits each batch once, even if it is replayed."""
     return launch(log.stream_writer(feed.as_messages(lines)), progress, interval)
+
+
+def start_mirror(
+    source: MessageLog, copy: MessageLog, progress: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Copy one log to another unchanged, such as a topic with short retention to files."""
+    return launch(copy.stream_writer(source.stream()), progress, interval)

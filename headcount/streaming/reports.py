@@ -59,7 +59,7 @@ class StateWindows(_LiveReport):
 
 
 def _mentions_by_run(stream: DataFrame, report: reports.Report) -> DataFrame:
-    readable = records.from_log(stream, topics=report == reports.TOPICS)
+    readable = records.from_log(stream, report.fields)
     return reports.spread_over_runs(reports.mentions(readable, [report]), report.hours)
 
 

@@ -1,7 +1,8 @@
 """How every streaming job is started, and how its batches reach a stored result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,14 @@ from headcount.sources.batch_table import BatchTable
 
 DEFAULT_INTERVAL = "1 second"
 
+# State that is never dropped must not live on the executors' heaps.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def launch(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
     """Start a query that keeps its progress in the folder ``progress`` and resumes from there.
@@ -22,6 +31,19 @@ def launch(writer: DataStreamWriter, progress: str, interval: str | None) -> Str
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started meanwhile keep their state in RocksDB, unless the session says otherwise."""
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def in_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands ``apply`` each batch that has rows, computed only once, and its id."""
 
@@ -83,7 +105,8 @@ class LiveResult(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped."""
-        return launch(in_batches(self.changes(stream), self.store), self.progress, interval)
+        with _state_on_disk(stream.sparkSession):
+            return launch(in_batches(self.changes(stream), self.store), self.progress, interval)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that ``stream`` holds now, fold the table into one folder, and read it."""
