@@ -98,9 +98,9 @@ class ReportStore:
     def _scan(self, area: str, folders: list[str], kind: str, schema: str, **options) -> DataFrame:
         base = f"{self.root}/{area}"
         paths = [f"{base}/{name}" for name in folders if files.exists(self.spark, f"{base}/{name}")]
-        if paths:
-            options["basePath"] = base
-        return self.spark.read.load(paths, kind, schema, **options)
+        if not paths:
+            return self.spark.read.schema(schema).parquet()
+        return self.spark.read.load(paths, kind, schema, basePath=base, **options)
 
 
 def _with_markers(rows: DataFrame, slots: DataFrame) -> DataFrame:
