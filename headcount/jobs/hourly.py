@@ -10,7 +10,6 @@ from headcount.functions.clock import HOUR_MS
 from headcount.operators import records, reports
 from headcount.operators.reports import REPORTS, Report
 from headcount.sources.report_store import ReportStore
-from headcount.sources.scratch import settle
 
 
 def run_hourly_reports(
@@ -35,7 +34,7 @@ def store_run(
     """Store one run's rows."""
     run_ms = reports.run_at(run_time)
     slots = _slots(store.spark, "run_ms", range(run_ms, run_ms + 1), which)
-    store.write(settle(compute_run(run_time, log, which)), slots)
+    store.write(compute_run(run_time, log, which), slots)
 
 
 def store_runs(
@@ -45,7 +44,7 @@ def store_runs(
     first_ms, last_ms = reports.run_at(first), reports.run_at(last)
     rows = reports.for_every_run(_records_for(log, first_ms, last_ms, REPORTS))
     slots = _slots(store.spark, "run_ms", range(first_ms, last_ms + 1, HOUR_MS), REPORTS)
-    store.write(settle(rows.where(F.col("run_ms").between(first_ms, last_ms))), slots)
+    store.write_many(rows.where(F.col("run_ms").between(first_ms, last_ms)), slots)
 
 
 def backfill(archive: DataFrame, report: Report, store: ReportStore) -> None:
@@ -55,15 +54,14 @@ def backfill(archive: DataFrame, report: Report, store: ReportStore) -> None:
     """
     usable = records.having(records.from_archive(archive), "mtime", report.place)
     messages = records.each_message_once(usable, *report.fields)
-    rows = settle(reports.for_every_run(messages, [report]))
-    store.write(rows, rows.select("question", "run_ms").distinct())
+    store.write_many(reports.for_every_run(messages, [report]))
 
 
 def store_clock_hour(run_hour: int, log: DataFrame, store: ReportStore) -> None:
     """Store the three reports of an hour of the day, over every date that the log holds."""
     rows = reports.for_clock_hour(records.from_log(log, reports.fields_of()), run_hour)
     slots = _slots(store.spark, "run_hour", range(run_hour, run_hour + 1), REPORTS)
-    store.write_by_clock_hour(settle(rows), slots)
+    store.write_by_clock_hour(rows, slots)
 
 
 def _records_for(log: DataFrame, first_ms: int, last_ms: int, which: Sequence[Report]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headcount.operators.records import having
-from headcount.operators.skew import hot_key_test, join_split
+from headcount.operators.skew import HotKeys, salted_join
 
 FIELDS = ["group_city", "group_state", "group_name"]
 CLUES = [
@@ -52,13 +52,12 @@ def predict_country(archived: DataFrame, rules: DataFrame) -> DataFrame:
     clues = rows.select("profile", *FIELDS).distinct().select("profile", _clues().alias("clue"))
     best = F.min_by("country", F.struct(-F.col("confidence"), "country"))
     verdicts = (
-        join_split(clues, rules, ["clue"], hot_key_test(clues, ["clue"]), spread_by="profile")
+        salted_join(clues, rules, ["clue"], deal_by="profile")
         .groupBy("profile")
         .agg(best.alias("predicted_country"))
     )
     messages = rows.select("msg_id", "group_country", "profile").distinct()
-    is_hot = hot_key_test(rows, ["profile"])
-    return join_split(messages, verdicts, ["profile"], is_hot, "msg_id", "left").drop("profile")
+    return HotKeys.of(rows, ["profile"]).join(messages, verdicts, "msg_id", "left").drop("profile")
 
 
 def _clues() -> Column:

@@ -41,7 +41,7 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
     members = F.col("count")
     distance = 1 - 2 * F.col("product") / members + F.col("squared_sum") / members / members
     return (
-        salted_join(entries, sums, ["segment", "topic"], spread_by="group_id")
+        salted_join(entries, sums, ["segment", "topic"], deal_by="group_id")
         .groupBy("group_id", "topic_count", "segment")
         .agg(F.sum(F.col("entry") * F.col("summed")).alias("product"))
         .join(F.broadcast(one_row_per_segment), "segment")

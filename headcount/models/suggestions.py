@@ -5,11 +5,11 @@ A candidate gets the best score that any of the group's topics gives it. Popular
 and fills the list when the rules run out.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headcount.operators.skew import salted_join
-from headcount.operators.topics import listed_together
+from headcount.operators.skew import vertex_joiner
+from headcount.operators.topics import both_ways, groups_per_topic, listed_together
 from headcount.sources.scratch import settle
 
 # Added to every topic's number of groups, so that a rule seen once or twice isn't taken for certain.
@@ -30,62 +30,49 @@ def hide_last_topic(sets: DataFrame, min_topics: int = 3) -> DataFrame:
 def suggest(sets: DataFrame, wanting: DataFrame, count: int = 5) -> DataFrame:
     """``count`` ranked topics for each group in ``wanting``, learned from all of ``sets``.
 
-    ``wanting`` is part of ``sets``; its other columns are passed through. A group with n topics
-    can reject at most n candidates, so its best ones are among the first ``count + n`` rules of
-    each of its topics. Looking no further than that gives exactly the result of using all rules.
+    Other columns of ``wanting`` are passed through. A group with n topics can reject at most n
+    candidates, so its best ones are among the first ``count + n`` rules of each of its topics.
+    Looking no further than that gives exactly the result of using all rules.
     """
     reach = F.size("topics") + count
-    topics = settle(
-        sets.select(F.explode("topics").alias("topic"), reach.alias("reach"))
-        .groupBy("topic")
-        .agg(F.count("*").alias("groups"), F.max("reach").alias("reach"))
-    )
-    # Rules that start from no topic at all stand for plain popularity, and apply to every group.
-    premises = F.explode(F.array_append(F.transform("topics", lambda t: F.array(t)), F.array()))
-    listings = wanting.withColumn("premise", premises)
-    rules = _best_rules(sets, topics).unionByName(_most_popular(topics))
+    rules = settle(_best_rules(sets, wanting.agg(F.max(reach)).first()[0] or count))
+    own_or_none = F.explode(F.array_append("topics", F.lit(None)))
+    listings = wanting.withColumn("given", own_or_none).withColumn("given", _premise("given"))
     kept = [name for name in wanting.columns if name != "topics"]
-    best_first = Window.partitionBy("group_id").orderBy("doubt", "rarity", "topic")
     return (
-        salted_join(listings, rules, ["premise"], spread_by="group_id")
+        vertex_joiner(listings, rules, "given", gather_by="group_id")(rules)
         .where((F.col("position") <= reach) & ~F.array_contains("topics", F.col("topic")))
-        .groupBy(*kept, "topic", "rarity")
-        .agg(F.min("doubt").alias("doubt"))
-        .withColumn("suggestion_rank", F.row_number().over(best_first))
+        .groupBy(*kept, "topic", "groups")
+        .agg(F.max("score").alias("score"))
+        .withColumn("suggestion_rank", _rank_within("group_id"))
         .where(F.col("suggestion_rank") <= count)
         .select(*kept, "suggestion_rank", "topic")
     )
 
 
-def _best_rules(sets: DataFrame, topics: DataFrame) -> DataFrame:
-    ends = [("topic_a", "topic_b"), ("topic_b", "topic_a")]
-    directions = [F.struct(F.col(a).alias("given"), F.col(b).alias("topic")) for a, b in ends]
-    best_first = Window.partitionBy("given").orderBy("doubt", "rarity", "topic")
+def _best_rules(sets: DataFrame, per_topic: int) -> DataFrame:
+    """Rules from no ``given`` topic at all stand for plain popularity, and fit every group."""
+    counts = groups_per_topic(sets)
+    learned = (
+        both_ways(listed_together(sets), "given", "topic")
+        .join(counts.toDF("given", "given_groups"), "given")
+        .join(counts, "topic")
+        .withColumn("score", F.col("weight") / (F.col("given_groups") + _DOUBT))
+        .select("given", "topic", "groups", "score")
+    )
     return (
-        listed_together(sets)
-        .select(F.inline(F.array(*directions)), "weight")
-        .join(topics.select("topic", (-F.col("groups")).alias("rarity")), "topic")
-        .join(topics.withColumnRenamed("topic", "given"), "given")
-        .withColumn("doubt", 1 - F.col("weight") / (F.col("groups") + _DOUBT))
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= F.col("reach"))
-        .select(F.array("given").alias("premise"), "topic", "doubt", "rarity", "position")
+        learned.unionByName(counts.withColumn("score", F.lit(0.0)), allowMissingColumns=True)
+        .withColumn("given", _premise("given"))
+        .withColumn("position", _rank_within("given"))
+        .where(F.col("position") <= per_topic)
     )
 
 
-def _most_popular(topics: DataFrame) -> DataFrame:
-    longest_reach = topics.agg(F.max("reach")).first()[0] or 0
-    ranked = topics.select((-F.col("groups")).alias("rarity"), "topic")
-    return (
-        ranked.orderBy("rarity", "topic")
-        .limit(longest_reach)
-        .agg(F.sort_array(F.collect_list(F.struct("rarity", "topic"))).alias("ranked"))
-        .select(F.posexplode("ranked").alias("index", "entry"))
-        .select(
-            F.array().cast("array<string>").alias("premise"),
-            "entry.topic",
-            F.lit(1.0).alias("doubt"),
-            "entry.rarity",
-            (F.col("index") + 1).alias("position"),
-        )
-    )
+def _premise(topic: str) -> Column:
+    """A join key for a topic or for none, which no name can be mistaken for."""
+    return F.coalesce(F.concat(F.lit("if "), topic), F.lit("always"))
+
+
+def _rank_within(key: str) -> Column:
+    best_first = Window.partitionBy(key).orderBy(F.desc("score"), F.desc("groups"), "topic")
+    return F.row_number().over(best_first)

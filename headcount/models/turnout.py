@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from headcount.functions.clock import DAY_MS, WEEK_MS
 from headcount.operators.records import each_message_once, having
-from headcount.operators.skew import hot_key_test, join_split
+from headcount.operators.skew import HotKeys
 
 _USUAL_NOTICE_DAYS = 7.0
 _LONGEST_NOTICE_DAYS = 60.0
@@ -23,13 +23,13 @@ def first_weeks(archived: DataFrame) -> DataFrame:
     rows = having(archived, "event_id").withColumn("at_us", F.unix_micros("arrived_at"))
     first_seen = rows.groupBy("event_id").agg(F.min("at_us").alias("first_seen_us"))
     messages = each_message_once(rows, "event_id", "at_us", "time")
-    is_hot = hot_key_test(rows, ["event_id"])
 
     def within(ms: int) -> Column:
         return F.col("at_us") - F.col("first_seen_us") < ms * 1000
 
     return (
-        join_split(messages, first_seen, ["event_id"], is_hot, spread_by="msg_id")
+        HotKeys.of(rows, ["event_id"])
+        .join(messages, first_seen, deal_by="msg_id")
         .groupBy("event_id", F.floor(F.col("first_seen_us") / 1000).alias("first_seen_ms"))
         .agg(
             F.count_if(within(DAY_MS)).alias("first_day"),
@@ -43,29 +43,30 @@ def first_weeks(archived: DataFrame) -> DataFrame:
 def predict_first_week(training: DataFrame, scored: DataFrame) -> DataFrame:
     """Add ``predicted`` to ``scored``. Both are rows of ``first_weeks``.
 
-    It is never below ``first_day``, and equals it if there is nothing to learn from.
+    It lies between ``first_day`` and the largest growth seen in training, so it equals
+    ``first_day`` if there is nothing to learn from.
     """
+    label = F.log(F.col("first_week") / F.col("first_day")).alias("label")
     growth = F.lit(0.0)
-    if not training.isEmpty():
-        examples = training.select(
-            array_to_vector(F.array(*_features())).alias("features"),
-            F.log(F.col("first_week") / F.col("first_day")).alias("label"),
-        )
+    if largest := training.agg(F.max(label)).first()[0]:
+        features = _features()
+        examples = training.select(array_to_vector(F.array(*features)).alias("features"), label)
         model = LinearRegression(regParam=_RIDGE, solver="normal").fit(examples)
-        terms = (float(weight) * value for weight, value in zip(model.coefficients, _features()))
-        growth = F.greatest(growth, sum(terms, F.lit(model.intercept)))
+        terms = (float(weight) * value for weight, value in zip(model.coefficients, features))
+        growth = _clamp(sum(terms, F.lit(model.intercept)), 0.0, largest)
     return scored.withColumn("predicted", F.col("first_day") * F.exp(growth))
 
 
 def _features() -> list[Column]:
-    def clamp(value: Column, low: float, high: float) -> Column:
-        return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
     notice = (F.col("announced_time").cast("double") - F.col("first_seen_ms")) / DAY_MS
     notice = F.coalesce(notice, F.lit(_USUAL_NOTICE_DAYS))
     return [
         F.log("first_day"),
         F.log1p("second_half_day"),
-        F.log1p(clamp(notice, 0.0, _LONGEST_NOTICE_DAYS)),
-        F.log(clamp(notice, 1.0, WEEK_MS / DAY_MS)),
+        F.log1p(_clamp(notice, 0.0, _LONGEST_NOTICE_DAYS)),
+        F.log(_clamp(notice, 1.0, WEEK_MS / DAY_MS)),
     ]
+
+
+def _clamp(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

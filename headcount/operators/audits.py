@@ -132,8 +132,8 @@ def serving_disagreements(
 ) -> DataFrame:
     """One row per stored event row and ``problem``: what it implies that another table lacks."""
 
-    def lacking(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-        return salted_join(having(rows, *keys), table.select(*keys), keys, spread_by, "anti")
+    def lacking(rows: DataFrame, table: DataFrame, keys: list[str], deal_by: str) -> DataFrame:
+        return salted_join(having(rows, *keys), table.select(*keys), keys, deal_by, "anti")
 
     unmatched = {
         "event_missing": lacking(events_by_group, events_by_id, ["event_id"], "group_id"),

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.operators.records import having, servable_events
-from headcount.operators.skew import (
-    hot_key_rows,
-    hot_key_test,
-    join_split,
-    salted_join,
-    vertex_joiner,
+from headcount.operators.skew import HotKeys, hot_key_rows, salted_join, vertex_joiner
+from headcount.operators.topics import (
+    both_ways,
+    group_topic_sets,
+    groups_per_topic,
+    listed_together,
 )
-from headcount.operators.topics import group_topic_sets, groups_per_topic, listed_together
 from headcount.sources.scratch import new_folder, save, settle
 
 # What one group adds to the ties of each of its topics. Whole numbers make the sums exact.
@@ -26,46 +25,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     only logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component
     analysis", ICDE 2020).
     """
-    spark = links.sparkSession
-    edges = settle(_both_ways(links))
+    spark, between_two = links.sparkSession, F.col("vertex") != F.col("neighbour")
+    edges = settle(both_ways(links, "vertex", "neighbour").where(between_two).distinct())
     passes = []
     while count := edges.count():
-        is_hub = hot_key_test(edges, ["vertex"]) if count > hot_key_rows(spark) else None
+        hubs = HotKeys.of(edges, ["vertex"]) if count > hot_key_rows(spark) else HotKeys(["vertex"])
         choices = edges.withColumn("choice", F.explode(F.array("vertex", "neighbour")))
         lowest = F.min_by("choice", F.xxhash64("choice", F.lit(len(passes)))).alias("component")
         # A written table has a known size; estimates would be multiplied from pass to pass.
         joined = save(choices.groupBy("vertex").agg(lowest), new_folder(spark, "contraction"))
-        passes.append((joined, is_hub))
+        passes.append((joined, hubs))
         for _ in range(2):
-            renamed = join_split(edges, joined, ["vertex"], is_hub, spread_by="neighbour")
+            renamed = hubs.join(edges, joined, deal_by="neighbour")
             edges = renamed.select("neighbour", "component").toDF("vertex", "neighbour")
-        edges = settle(edges.where(F.col("vertex") != F.col("neighbour")).distinct())
+        edges = settle(edges.where(between_two).distinct())
 
     components = passes.pop()[0] if passes else edges.toDF("vertex", "component")
-    for joined, is_hub in reversed(passes):
-        members = joined.toDF("member", "vertex")
-        followed = join_split(members, components, ["vertex"], is_hub, "member", how="left")
+    for joined, hubs in reversed(passes):
+        followed = hubs.join(joined.toDF("member", "vertex"), components, "member", how="left")
         components = followed.select("member", F.coalesce("component", "vertex"))
         components = components.toDF("vertex", "component")
     return components
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    one, other = (F.col(name) for name in links.columns)
-    ends = [(one, other), (other, one)]
-    edges = F.array(*(F.struct(a.alias("vertex"), b.alias("neighbour")) for a, b in ends))
-    return links.where(one != other).select(F.inline(edges)).distinct()
-
-
 def cohosting_networks(records: DataFrame) -> DataFrame:
     """Each group's network of groups that are linked by chains of shared events.
 
     An event links its groups to the smallest of them, not each to each.
     """
-    hostings = servable_events(records).select("event_id", "group_id").distinct()
+    hostings = settle(servable_events(records).select("event_id", "group_id").distinct())
     first_hosts = hostings.groupBy("event_id").agg(F.min("group_id").alias("first_host"))
     links = settle(
-        salted_join(hostings, first_hosts, ["event_id"], spread_by="group_id")
+        salted_join(hostings, first_hosts, ["event_id"], deal_by="group_id")
         .groupBy("group_id", "first_host")
         .agg(F.count_if(F.col("group_id") == F.col("first_host")).alias("events"))
     )
@@ -136,9 +127,8 @@ def topic_families(sets: DataFrame, most_passes: int = 8, tolerance: float = 0.0
     sets = settle(sets)
     counts = groups_per_topic(sets)
     ties = settle(_topic_ties(sets, counts))
-    members = settle(
-        ties.groupBy("topic").agg(F.sum("weight").alias("strength"), F.col("topic").alias("family"))
-    )
+    strengths = ties.groupBy("topic").agg(F.sum("weight").alias("strength"))
+    members = settle(strengths.withColumn("family", F.xxhash64("topic")))
     topics, all_strength = members.agg(F.count("*"), F.sum("strength")).first()
     with_neighbours = vertex_joiner(ties, members, "neighbour", gather_by="topic")
     for number in range(most_passes if all_strength else 0):
@@ -161,10 +151,8 @@ def topic_families(sets: DataFrame, most_passes: int = 8, tolerance: float = 0.0
 def _topic_ties(sets: DataFrame, counts: DataFrame) -> DataFrame:
     """Weighted edges in both directions, and one of no weight from each topic to itself."""
     pairs = listed_together(sets, F.ceil(_TIE_PER_GROUP / (F.size("topics") - 1)))
-    ends = [("topic_a", "topic_b"), ("topic_b", "topic_a")]
-    edges = [F.struct(F.col(a).alias("topic"), F.col(b).alias("neighbour")) for a, b in ends]
     loops = counts.select("topic", F.col("topic").alias("neighbour"), F.lit(0).alias("weight"))
-    return pairs.select(F.inline(F.array(*edges)), "weight").unionByName(loops)
+    return both_ways(pairs, "topic", "neighbour").unionByName(loops)
 
 
 def _as_neighbours(members: DataFrame) -> DataFrame:

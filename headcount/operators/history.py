@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from headcount.functions.fields import numeric_id
 from headcount.operators.records import having, latest, servable_events
-from headcount.operators.skew import UNSLICED, with_slices
+from headcount.operators.skew import UNSLICED, HotKeys
 
 
 def event_versions(records: DataFrame) -> DataFrame:
@@ -14,12 +14,10 @@ def event_versions(records: DataFrame) -> DataFrame:
     A hot event is cut into slices. Runs are found within each slice, and a run that crosses into
     the next slice is put together again by giving both halves the same version number.
     """
-    messages = (
-        servable_events(records)
-        .select("event_id", "arrival", F.struct("event_name", "time").alias("details"))
-        .distinct()
-    )
-    runs = _runs_within_slices(with_slices(messages, ["event_id"], ["arrival"]))
+    details = F.struct("event_name", "time").alias("details")
+    rows = servable_events(records).select("event_id", "arrival", details)
+    sliced = HotKeys.of(rows, ["event_id"]).with_slices(rows.distinct(), ["arrival"])
+    runs = _runs_within_slices(sliced)
     version = F.col("run") + F.coalesce("versions_before", F.lit(0))
     return (
         runs.join(F.broadcast(_seams(runs)), ["event_id", "slice"], "left")

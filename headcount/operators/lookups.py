@@ -20,7 +20,7 @@ from headcount.operators.records import (
     servable_events,
 )
 from headcount.operators.reports import REPORTS, window_labels
-from headcount.operators.skew import fill_forward, salted_join
+from headcount.operators.skew import HotKeys, salted_join
 from headcount.sources.scratch import settle
 
 REPLAYED_DETAILS = ["event_name", "time", "group_name", "group_city"]
@@ -48,19 +48,18 @@ class Lookup:
         return rows.where(wanted).select(*self.table.columns)
 
     def asked(self, requests: DataFrame, *columns: str) -> DataFrame:
-        """Each request on this route once: ``request_id``, the key it asks for, and ``columns``."""
+        """This route's requests, copies included: ``request_id``, the key, and ``columns``."""
         key = self.key_of(F.col("argument")).alias(self.key)
-        routed = requests.where(F.col("route") == self.route)
-        return routed.select("request_id", key, *columns).distinct()
+        return requests.where(F.col("route") == self.route).select("request_id", key, *columns)
 
     def demand(self, requests: DataFrame) -> DataFrame:
         """Each requested key with its number of ``requests``."""
         asked = having(self.asked(requests), self.key)
-        return asked.groupBy(self.key).agg(F.count("*").alias("requests"))
+        return asked.groupBy(self.key).agg(F.count_distinct("request_id").alias("requests"))
 
     def all_requested(self, rows: DataFrame, requests: DataFrame) -> DataFrame:
         """The stored rows of every requested key, once, with the key's number of ``requests``."""
-        return salted_join(rows, self.demand(requests), [self.key], spread_by=self.table.keys[-1])
+        return salted_join(rows, self.demand(requests), [self.key], deal_by=self.table.keys[-1])
 
 
 CITIES_OF_COUNTRY = Lookup("q2", serving.CITIES)
@@ -78,7 +77,7 @@ def countries(cities: DataFrame) -> DataFrame:
 def answer_event_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Each event request with the stored details. ``status`` is found, not_found or bad_request."""
     found = events.withColumn("status", F.lit("found"))
-    answered = salted_join(EVENT_BY_ID.asked(requests), found, ["event_id"], "request_id", "left")
+    answered = _each_with_its_match(EVENT_BY_ID.asked(requests), found, ["event_id"])
     missed = F.when(F.col("event_id").isNull(), "bad_request").otherwise("not_found")
     status = F.coalesce("status", missed).alias("status")
     return answered.select("request_id", status, *serving.EVENTS_BY_ID.columns)
@@ -96,13 +95,14 @@ def replay_event_requests(requests: DataFrame, stored: DataFrame, records: DataF
 
     # A request sees the messages of its own instant, so it takes the last position in it.
     moment = arrival(LOG_ERA, F.col("requested_at"), 2**31 - 1, 2**63 - 1)
-    asked = having(EVENT_BY_ID.asked(requests, "requested_at"), "event_id")
+    asked = having(EVENT_BY_ID.asked(requests, "requested_at"), "event_id").distinct()
     timeline = settle(
         stored.select("event_id", before_all_messages().alias("arrival"), answer("stored"))
         .unionByName(servable_events(records).select("event_id", "arrival", answer("log")))
         .unionByName(asked.select("event_id", moment.alias("arrival"), "request_id"), True)
     )
-    answered = fill_forward(timeline, ["event_id"], ["arrival", "request_id"], "answer")
+    hot = HotKeys.of(timeline, ["event_id"])
+    answered = hot.fill_forward(timeline, ["arrival", "request_id"], "answer")
     return having(answered, "request_id").select(
         "request_id",
         "event_id",
@@ -117,14 +117,10 @@ def answer_report_requests(requests: DataFrame, stored_reports: DataFrame) -> Da
     ``status`` is ok, missing (that hour has no report) or wrong_question.
     """
     is_question = F.col("argument").isin([str(report.question) for report in REPORTS])
-    asked = (
-        requests.where(F.col("route") == "report")
-        .select(
-            "request_id",
-            hour_start(F.unix_millis("requested_at")).alias("run_ms"),
-            F.when(is_question, F.col("argument").try_cast("int")).alias("question"),
-        )
-        .distinct()
+    asked = requests.where(F.col("route") == "report").select(
+        "request_id",
+        hour_start(F.unix_millis("requested_at")).alias("run_ms"),
+        F.when(is_question, F.col("argument").try_cast("int")).alias("question"),
     )
     summaries = (
         stored_reports.groupBy("question", "run_ms")
@@ -136,6 +132,11 @@ def answer_report_requests(requests: DataFrame, stored_reports: DataFrame) -> Da
         .when(F.col("entries").isNull(), "missing")
         .otherwise("ok")
     )
-    return salted_join(asked, summaries, ["question", "run_ms"], "request_id", "left").select(
+    return _each_with_its_match(asked, summaries, ["question", "run_ms"]).select(
         "request_id", "run_ms", status.alias("status"), "time_start", "time_end", "entries"
     )
+
+
+def _each_with_its_match(asked: DataFrame, answers: DataFrame, keys: list[str]) -> DataFrame:
+    """Each request once, with the answer for its key if there is one. Popular keys are split."""
+    return HotKeys.of(asked, keys).join(asked.distinct(), answers, "request_id", "left")

@@ -15,7 +15,6 @@ from headcount.functions.document import RECORD_FIELDS, parse_record
 from headcount.functions.envelope import may_hold_time, unwrap
 from headcount.functions.fields import numeric_id
 from headcount.functions.json_text import sole_value, using
-from headcount.operators.skew import task_count
 
 STORED_ERA, ARCHIVE_ERA, LOG_ERA = range(3)
 ARRIVAL_TYPE = "struct<era:int,at:timestamp,partition:int,offset:bigint>"
@@ -86,7 +85,7 @@ def from_log_between(
     """
     candidate = may_hold_time(F.col("value"), start_ms, end_ms)
     if candidate is not None:
-        log = log.where(candidate).repartition(task_count(log.sparkSession), "partition", "offset")
+        log = log.where(candidate).repartition("partition", "offset")
     return made_between(from_log(log, fields), start_ms, end_ms)
 
 

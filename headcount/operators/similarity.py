@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from headcount.functions.fields import topic_set
 from headcount.operators.records import having, latest
-from headcount.operators.skew import hot_key_test, join_split, salted_join
+from headcount.operators.skew import HotKeys, salted_join
 from headcount.operators.topics import groups_per_topic
 from headcount.sources.scratch import settle
 
@@ -50,7 +50,7 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     may_lack = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
     after_first = F.slice("rarest", F.col("position") + 2, F.size("rarest"))
     return (
-        salted_join(listings, groups_per_topic(sets), ["topic"], spread_by="set_id")
+        salted_join(listings, groups_per_topic(sets), ["topic"], deal_by="set_id")
         .groupBy("set_id", *_PLACE)
         .agg(rarest_first.alias("topics"))
         .withColumn("rarest", F.slice("topics", 1, may_lack.cast("int") + 2))
@@ -64,7 +64,7 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     signed = settle(_signatures(sets, threshold))
     others = signed.withColumnsRenamed({"set_id": "other_id", "topics": "other_topics"})
     keys = ["signature", *_PLACE]
-    candidates = join_split(signed, others, keys, hot_key_test(signed, keys, paired=True), "set_id")
+    candidates = HotKeys.of(signed, keys, paired=True).join(signed, others, deal_by="set_id")
     shared = F.size(F.array_intersect("topics", "other_topics")).cast("long")
     both = (F.size("topics") + F.size("other_topics")).cast("long")
     # shared / (both - shared) >= threshold, rearranged to stay in integers.
@@ -77,8 +77,8 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _pairs_of_members(members: DataFrame, links: DataFrame) -> DataFrame:
-    is_hot = hot_key_test(members, ["set_id"], paired=True)
-    one_side = join_split(members.drop("topics"), links, ["set_id"], is_hot, "group_id").select(
+    crowded = HotKeys.of(members, ["set_id"], paired=True)
+    one_side = crowded.join(members.drop("topics"), links, deal_by="group_id").select(
         "group_id",
         *_PLACE,
         "similarity",
@@ -87,7 +87,7 @@ def _pairs_of_members(members: DataFrame, links: DataFrame) -> DataFrame:
     )
     partners = members.select("set_id", F.col("group_id").alias("partner"))
     return (
-        join_split(one_side, partners, ["set_id"], is_hot, "group_id")
+        crowded.join(one_side, partners, deal_by="group_id")
         .where(~F.col("same_set") | (F.col("group_id") < F.col("partner")))
         .select(
             F.least("group_id", "partner").alias("group_a"),

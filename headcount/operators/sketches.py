@@ -67,6 +67,7 @@ def heavy_topics(records: DataFrame, share: float = 0.005, error: float = 0.001)
             F.expr(f"approx_top_k_accumulate(topic, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        .groupBy(F.lit("any occurrences"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),

@@ -7,7 +7,9 @@ the work is divided, never the result.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ UNSLICED = -1
 # Only this many of the hottest keys are split; any other has less than one part in so many.
 _MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_FEWEST_SHARES = 16
+_MOST_SHARES_PER_TASK = 4
 
 
 def task_count(spark: SparkSession) -> int:
@@ -31,6 +35,11 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are small enough to broadcast, measured by their size as JSON."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -38,110 +47,129 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is hot."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def hot_key_test(rows: DataFrame, keys: list[str], paired: bool = False) -> Column | None:
-    """A condition that holds for the rows of the hot keys, or None if no key is hot.
-
-    With ``paired``, a key's rows will meet each other, so far fewer of them make it hot.
-    """
-    hot_rows = hot_key_rows(rows.sparkSession)
-    if paired:
-        hot_rows = math.isqrt(hot_rows)
-    sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-    fingerprint = F.xxhash64(*keys)
-    hottest = (
-        rows.select(fingerprint.alias("key"))
-        .sample(sampled_rows / hot_rows, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") >= sampled_rows)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
-    )
-    return fingerprint.isin([row.key for row in hottest]) if hottest else None
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of the columns ``keys``, as hashes, by the number of shares they need."""
+
+    keys: list[str]
+    hashes_by_shares: dict[int, list[int]] = field(default_factory=dict)
+    paired: bool = False
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: list[str], paired: bool = False) -> "HotKeys":
+        """Sample ``rows``. With ``paired`` a key's rows will meet each other, so pairs count."""
+        spark, power = rows.sparkSession, 2 if paired else 1
+        hot_rows = hot_key_rows(spark) ** (1 / power)
+        sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+        hottest = (
+            rows.select(F.xxhash64(*keys).alias("hash"))
+            .sample(sampled_rows / hot_rows, seed=0)
+            .groupBy("hash")
+            .count()
+            .where(F.col("count") >= sampled_rows)
+            .orderBy(F.desc("count"))
+            .take(_MOST_HOT_KEYS)
+        )
+        most_shares, found = _MOST_SHARES_PER_TASK * task_count(spark), defaultdict(list)
+        for key_hash, count in hottest:
+            doublings = math.floor(power * math.log2(count / sampled_rows))
+            found[min(max(_FEWEST_SHARES, 2 << doublings), most_shares)].append(key_hash)
+        return cls(keys, dict(found), paired)
+
+    def join(self, rows: DataFrame, other: DataFrame, deal_by: str, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` to ``other``, which can be of any size.
+
+        A hot key's ``rows`` are dealt out by ``deal_by``, and its ``other`` rows go to every share.
+        """
+        if not self.hashes_by_shares:
+            return rows.join(other, self.keys, how)
+        salted_keys = [*self.keys, "salt"]
+        dealt = rows.withColumn("salt", F.pmod(F.xxhash64(deal_by), self._shares()))
+        copied = other.withColumn("salt", F.explode(F.sequence(F.lit(0), self._shares() - 1)))
+        if self.paired:
+            # Left to size the tasks by their small input, Spark would put the shares together again.
+            dealt = dealt.repartition(task_count(rows.sparkSession), *salted_keys)
+        return dealt.join(copied, salted_keys, how).drop("salt")
+
+    def with_slices(self, rows: DataFrame, order: list[str]) -> DataFrame:
+        """Add ``slice``, which cuts each hot key into stretches of like size along ``order``.
+
+        Slice numbers rise with ``order``; other keys get ``UNSLICED``. There are at most as many
+        slices as hot keys and tasks together, so one small row per slice can be broadcast.
+        """
+        whole = rows.withColumn("slice", F.lit(UNSLICED))
+        if not self.hashes_by_shares:
+            return whole
+        is_hot, tasks = self._shares() > 1, task_count(rows.sparkSession)
+        ranged = rows.where(is_hot).repartitionByRange(tasks, *self.keys, *order)
+        # Range bounds are sampled anew for every use of a plan, so the slices are fixed in storage.
+        sliced = settle(ranged.withColumn("slice", F.spark_partition_id()))
+        return whole.where(~is_hot).unionByName(sliced)
+
+    def fill_forward(self, rows: DataFrame, order: list[str], column: str) -> DataFrame:
+        """Replace each null in ``column`` with the key's last value before it along ``order``."""
+        last_known = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order)))
+        scanned = self._scan(rows, order, column, lambda name: F.last(name, True), last_known)
+        return scanned.withColumn(column, F.coalesce("within", "before")).select(*rows.columns)
+
+    def with_row_numbers(self, rows: DataFrame, order: list[str], name: str) -> DataFrame:
+        """Number each key's rows from 1 along ``order``."""
+        scanned = self._scan(rows.withColumn(name, F.lit(1)), order, name, F.sum, F.count("*"))
+        number = F.col("within") + F.coalesce("before", F.lit(0))
+        return scanned.select(*rows.columns, number.alias(name))
+
+    def _scan(
+        self,
+        rows: DataFrame,
+        order: list[str],
+        column: str,
+        running: Callable[[str], Column],
+        of_slice: Column,
+    ) -> DataFrame:
+        """A ``running`` aggregate in two parts: ``within`` the row's slice, and ``before`` it.
+
+        The parts are matched by key, so no key may be null.
+        """
+        sliced, slice_key = self.with_slices(rows, order), [*self.keys, "slice"]
+        first = Window.unboundedPreceding
+        earlier = Window.partitionBy(*self.keys).orderBy("slice").rowsBetween(first, -1)
+        so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(first, Window.currentRow)
+        one_row_per_slice = (
+            sliced.where(F.col("slice") != UNSLICED)
+            .groupBy(*slice_key)
+            .agg(of_slice.alias("before"))
+            .withColumn("before", running("before").over(earlier))
+        )
+        within = sliced.withColumn("within", running(column).over(so_far))
+        return within.join(F.broadcast(one_row_per_slice), slice_key, "left")
+
+    def _shares(self) -> Column:
+        """Written as SQL, because thousands of literals are slow to hand over one by one."""
+        key_hash = "xxhash64(" + ", ".join(f"`{name}`" for name in self.keys) + ")"
+        cases = [
+            f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {shares}L"
+            for shares, hashes in self.hashes_by_shares.items()
+        ]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, other: DataFrame, keys: list[str], deal_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to ``other`` of any size: inner, left, semi or anti."""
-    return join_split(rows, other, keys, hot_key_test(rows, keys), spread_by, how)
-
-
-def join_split(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: list[str],
-    is_hot: Column | None,
-    spread_by: str,
-    how: str = "inner",
-) -> DataFrame:
-    """``salted_join`` for hot keys that are already known.
-
-    A hot key's ``rows`` are dealt out by ``spread_by``, and its ``other`` rows go to every share.
-    """
-    if is_hot is None:
-        return rows.join(other, keys, how)
-    shares = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1).cast("long")
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), shares))
-    copied = other.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    """Find the hot keys of ``rows`` and join. This reads ``rows`` twice, so they should be stored."""
+    return HotKeys.of(rows, keys).join(rows, other, deal_by, how)
 
 
 def vertex_joiner(
     edges: DataFrame, vertices: DataFrame, key: str, gather_by: str
 ) -> Callable[[DataFrame], DataFrame]:
-    """Prepare ``edges`` for being joined on ``key``, again and again, to tables like ``vertices``.
+    """Prepare ``edges`` for being joined on ``key`` to any table of the size of ``vertices``.
 
-    If those are small enough they are broadcast, and the edges stay partitioned by ``gather_by``
-    so that grouping by it needs no shuffle. Otherwise the join is salted.
+    If that is small enough it is broadcast, and the edges stay partitioned by ``gather_by`` so that
+    grouping by it needs no shuffle. Otherwise the join is salted.
     """
     if fits_broadcast(vertices):
         gathered = edges.repartition(gather_by)
         return lambda values: gathered.join(F.broadcast(values), key)
-    is_hot = hot_key_test(edges, [key])
-    return lambda values: join_split(edges, values, [key], is_hot, gather_by)
-
-
-def with_slices(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Add ``slice``, which cuts each hot key into stretches of about equal size along ``order``.
-
-    Slice numbers rise with ``order``; other keys get ``UNSLICED``. There are at most as many
-    slices as hot keys and tasks together, so one small row per slice can be broadcast.
-    """
-    is_hot = hot_key_test(rows, keys)
-    whole = rows.withColumn("slice", F.lit(UNSLICED))
-    if is_hot is None:
-        return whole
-    ranged = rows.where(is_hot).repartitionByRange(task_count(rows.sparkSession), *keys, *order)
-    # Range bounds are sampled anew for every use of a plan, so the slices are fixed in storage.
-    sliced = settle(ranged.withColumn("slice", F.spark_partition_id()))
-    return whole.where(~is_hot).unionByName(sliced)
-
-
-def fill_forward(rows: DataFrame, keys: list[str], order: list[str], column: str) -> DataFrame:
-    """Replace each null in ``column`` with the key's last value before it along ``order``."""
-    sliced = with_slices(rows, keys, order)
-    last_known = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order)))
-    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.where(F.col("slice") != UNSLICED)
-        .groupBy(*keys, "slice")
-        .agg(last_known.alias("carried"))
-        .withColumn("carried", F.last("carried", ignorenulls=True).over(earlier))
-    )
-    so_far = (
-        Window.partitionBy(*keys, "slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        sliced.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
-        .join(F.broadcast(carried), [*keys, "slice"], "left")
-        .withColumn(column, F.coalesce(column, "carried"))
-        .select(*rows.columns)
-    )
+    hot = HotKeys.of(edges, [key])
+    return lambda values: hot.join(edges, values, gather_by)

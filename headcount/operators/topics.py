@@ -7,7 +7,7 @@ from headcount.functions.clock import DAY_MS, floor_div
 from headcount.functions.fields import topic_set
 from headcount.operators import reports
 from headcount.operators.records import each_message_once, having, latest
-from headcount.operators.skew import task_count
+from headcount.operators.skew import HotKeys
 from headcount.sources.scratch import settle
 
 _POSITIONS_PER_TASK = 64
@@ -16,14 +16,16 @@ _DAYS_FROM_MONDAY_TO_EPOCH = 3
 
 def ranking(records: DataFrame) -> DataFrame:
     """Every topic of every country, with its rank and its share of the country's occurrences."""
-    totals = reports.totals(reports.mentions(records, [reports.TOPICS]))
-    country = Window.partitionBy("place")
-    return totals.select(
+    counts = settle(reports.totals(reports.mentions(records, [reports.TOPICS])))
+    sums = counts.groupBy("place").agg(F.sum("total").alias("country_total"))
+    hot = HotKeys.of(counts, ["place"])
+    ranked = hot.with_row_numbers(counts.withColumn("less", -F.col("total")), ["less", "item"], "rank")
+    return hot.join(ranked, sums, deal_by="item").select(
         F.col("place").alias("group_country"),
         F.col("item").alias("topic"),
         F.col("total").alias("occurrences"),
-        F.row_number().over(country.orderBy(F.desc("total"), "item")).alias("topic_rank"),
-        (F.col("total") / F.sum("total").over(country)).alias("share"),
+        F.col("rank").cast("int").alias("topic_rank"),
+        (F.col("total") / F.col("country_total")).alias("share"),
     )
 
 
@@ -81,7 +83,7 @@ def listed_together(sets: DataFrame, weight: Column | int = 1) -> DataFrame:
         sets.where(F.size("topics") > 1)
         .withColumns({"topics": F.sort_array("topics"), "weight": F.lit(weight)})
         .withColumn("start", F.explode(starts))
-        .repartition(task_count(sets.sparkSession), "group_id", "start")
+        .repartition("group_id", "start")
         .select("*", F.posexplode(stretch).alias("position", "topic_a"))
         .select("topic_a", F.explode(later).alias("topic_b"), "weight")
         .groupBy("topic_a", "topic_b")
@@ -89,12 +91,21 @@ def listed_together(sets: DataFrame, weight: Column | int = 1) -> DataFrame:
     )
 
 
+def both_ways(pairs: DataFrame, start: str, end: str) -> DataFrame:
+    """Each pair, given by the first two columns, once in either direction from ``start`` to ``end``."""
+    one, other, *rest = pairs.columns
+    directions = [(one, other), (other, one)]
+    edges = [F.struct(F.col(a).alias(start), F.col(b).alias(end)) for a, b in directions]
+    return pairs.select(F.inline(F.array(*edges)), *rest)
+
+
 def pair_lifts(sets: DataFrame, min_groups: int = 2) -> DataFrame:
     """Pairs of topics that ``min_groups`` groups share, and how much more often than by chance."""
     sets = settle(sets)
     counts = groups_per_topic(sets)
     together = F.col("weight")
-    lift = together.cast("double") * sets.count() / F.col("groups_a") / F.col("groups_b")
+    by_chance = F.col("groups_a").cast("double") * F.col("groups_b")
+    lift = together.cast("double") * sets.count() / by_chance
     return (
         listed_together(sets)
         .where(together >= min_groups)

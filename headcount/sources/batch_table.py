@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headcount.sources import files
 
 FAN_IN = 8
+VERSIONS_PER_SHELF = 1000
 _UNMERGED, _COMPACTED = -2, -1
 
 
@@ -112,14 +113,23 @@ class BatchTable:
 
     def version(self) -> Version:
         """The latest committed state."""
-        newest = files.last_match(self.spark, f"{self.path}/_versions/*.json")
-        return Version(**json.loads(files.read_text(self.spark, newest))) if newest else Version()
+        shelf = files.last_match(self.spark, f"{self.path}/_versions/*")
+        last_shelf = int(shelf.rpartition("/")[2]) if shelf else -1
+        # A stop can leave the newest shelf empty.
+        for number in range(last_shelf, -1, -1):
+            if newest := files.last_match(self.spark, f"{self._shelf(number)}/*.json"):
+                return Version(**json.loads(files.read_text(self.spark, newest)))
+        return Version()
 
     def _commit(self, changed: Version) -> None:
         version = replace(changed, number=changed.number + 1)
-        path = f"{self.path}/_versions/{version.number:012d}.json"
+        path = f"{self._shelf(version.number // VERSIONS_PER_SHELF)}/{version.number:012d}.json"
         files.create_text(self.spark, path, json.dumps(asdict(version)))
 
+    def _shelf(self, number: int) -> str:
+        """Versions lie in numbered folders, so that finding the newest never lists them all."""
+        return f"{self.path}/_versions/{number:09d}"
+
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders))

@@ -20,9 +20,10 @@ from headcount.functions.clock import HOUR_MS, hour_of_day, utc_date
 from headcount.operators import report_documents
 from headcount.operators.report_documents import LINE_ORDER, approximate_bytes
 from headcount.operators.reports import REPORTS, Report
-from headcount.operators.skew import task_count
 from headcount.sources import files
+from headcount.sources.scratch import settle
 
+_FEW_ROWS = 1_000_000
 _SLOT = ["question", "run_date", "run_hour"]
 _SLOT_SCHEMA = "question int, run_date date, run_hour int"
 _ENTRY_SCHEMA = "place string, item string, total bigint"
@@ -42,8 +43,25 @@ class ReportStore:
     part_bytes: int = 128 << 20
 
     def write(self, rows: DataFrame, slots: DataFrame) -> None:
-        """Replace the reports that ``slots`` lists by ``question`` and ``run_ms`` with ``rows``."""
-        self._write_rows("rows", _with_slot(_with_markers(rows, slots)), _SLOT)
+        """Replace the few reports that ``slots`` lists by ``question`` and ``run_ms``.
+
+        A small report becomes one file, and a large one is split over many tasks.
+        """
+        filed = _with_slot(_with_markers(rows, slots))
+        self._write_rows("rows", filed.hint("rebalance", *_SLOT), _SLOT)
+
+    def write_many(self, rows: DataFrame, slots: DataFrame | None = None) -> None:
+        """Like ``write``, for hundreds of reports. Without ``slots``, those that have rows."""
+        rows = settle(rows)
+        if slots is None:
+            slots = rows.select("question", "run_ms").distinct()
+        if rows.count() > _FEW_ROWS:
+            self.write(rows, slots)
+            return
+        # Here the time goes into opening files, which Spark doesn't weigh when it sizes tasks.
+        cores = self.spark.sparkContext.defaultParallelism
+        filed = _with_slot(_with_markers(rows, slots))
+        self._write_rows("rows", filed.repartition(cores, *_SLOT), _SLOT)
 
     def read(self) -> DataFrame:
         """The rows of all stored reports."""
@@ -82,7 +100,8 @@ class ReportStore:
 
     def write_by_clock_hour(self, rows: DataFrame, slots: DataFrame) -> None:
         """Replace the reports that ``slots`` lists by ``question`` and ``run_hour``."""
-        self._write_rows("by_clock_hour", _with_markers(rows, slots), ["question", "run_hour"])
+        slot = ["question", "run_hour"]
+        self._write_rows("by_clock_hour", _with_markers(rows, slots).hint("rebalance", *slot), slot)
 
     def read_by_clock_hour(self) -> DataFrame:
         """The rows of all reports that are stored by hour of day."""
@@ -90,10 +109,8 @@ class ReportStore:
         return self._scan("by_clock_hour", [""], "parquet", schema)
 
     def _write_rows(self, area: str, rows: DataFrame, slot: list[str]) -> None:
-        """Ranges keep a small report in one file and split a large one over many tasks."""
-        order = [*slot, "place", "item"]
-        ranged = rows.repartitionByRange(task_count(self.spark), *order)
-        _replacing(ranged.sortWithinPartitions(*order), slot).parquet(f"{self.root}/{area}")
+        ordered = rows.sortWithinPartitions(*slot, "place", "item")
+        _replacing(ordered, slot).parquet(f"{self.root}/{area}")
 
     def _scan(self, area: str, folders: list[str], kind: str, schema: str, **options) -> DataFrame:
         base = f"{self.root}/{area}"

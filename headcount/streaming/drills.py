@@ -61,7 +61,7 @@ def relay_with_a_stop(spark: SparkSession, lines_path: str, folder: str) -> File
 
     query = start_relay(lines, log, f"{folder}/progress", interval="1 day")
     try:
-        while query.lastProgress is None:
+        while query.isActive and query.lastProgress is None:
             query.awaitTermination(0.02)
     finally:
         query.stop()

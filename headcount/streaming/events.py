@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from headcount.functions.clock import MINUTE_MS, floor_div
 from headcount.operators import records
 from headcount.operators.records import ARRIVAL_TYPE
-from headcount.streaming.runner import LiveResult, mark_known
+from headcount.streaming.runner import LiveResult, cached, mark_known
 
 
 class EventTallies(LiveResult):
@@ -37,8 +37,8 @@ class EventTallies(LiveResult):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        tallies = self.merge(batch).drop("known")
-        super().store(mark_known(tallies, self.stored_events, ["event_id"]), batch_id)
+        with cached(self.merge(batch).drop("known")) as tallies:
+            super().store(mark_known(tallies, self.stored_events, ["event_id"]), batch_id)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return self._add_up(rows, self.keys).drop("parts")

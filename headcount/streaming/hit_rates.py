@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.functions.clock import hour_start
 from headcount.operators.lookups import KEYED_LOOKUPS
 from headcount.operators.serving import ServingTable
-from headcount.streaming.runner import LiveResult, mark_known
+from headcount.streaming.runner import LiveResult, cached, mark_known
 
 _OUTCOMES = ["hits", "misses", "bad_requests"]
 
@@ -17,7 +17,8 @@ _OUTCOMES = ["hits", "misses", "bad_requests"]
 class LookupHitRates(LiveResult):
     """Hits, misses and bad requests per route and hour, from a stream of requests.
 
-    Spark's state remembers every request id, so a copy is dropped however late it comes.
+    Spark's state remembers every request with the first and last batch that held it, so a copy is
+    dropped however late it comes. Unlike ``dropDuplicates`` this folds copies before the shuffle.
     """
 
     schema = "route string, hour_ms bigint, " + ", ".join(f"{name} bigint" for name in _OUTCOMES)
@@ -41,26 +42,23 @@ class LookupHitRates(LiveResult):
             F.when(route == lookup.route, lookup.key_of(argument).cast("string"))
             for lookup in KEYED_LOOKUPS
         ]
+        hour = hour_start(F.unix_millis("requested_at"))
         return (
             stream.where(route.isin([lookup.route for lookup in KEYED_LOOKUPS]))
-            .dropDuplicates(["request_id"])
-            .select(
-                route,
-                hour_start(F.unix_millis("requested_at")).alias("hour_ms"),
-                F.coalesce(*keys).alias("key"),
-            )
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("request_id", route, hour.alias("hour_ms"), F.coalesce(*keys).alias("key"))
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def requests_if(condition: Column) -> Column:
-            return F.when(condition, F.col("count")).otherwise(0)
-
-        asked = batch.groupBy(*self.keys, "key").count()
         known, bad = F.col("known"), F.col("key").isNull()
-        judged = mark_known(asked, self.stored_keys, ["route", "key"]).withColumns(
-            dict(zip(_OUTCOMES, map(requests_if, (known, ~known & ~bad, bad))))
-        )
-        super().store(judged, batch_id)
+        outcomes = {
+            name: F.when(condition, F.col("count")).otherwise(0)
+            for name, condition in zip(_OUTCOMES, (known, ~known & ~bad, bad))
+        }
+        with cached(batch.where("is_new").groupBy(*self.keys, "key").count()) as asked:
+            marked = mark_known(asked, self.stored_keys, ["route", "key"])
+            super().store(marked.withColumns(outcomes), batch_id)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in _OUTCOMES))

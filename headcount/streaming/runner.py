@@ -1,7 +1,7 @@
 """How every streaming job is started, and how its batches reach a stored result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,7 @@ from headcount.operators.skew import fits_broadcast
 from headcount.sources.batch_table import BatchTable
 
 DEFAULT_INTERVAL = "1 second"
-
-# State that is never dropped must not live on the executors' heaps.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def launch(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
@@ -32,11 +25,22 @@ def launch(writer: DataStreamWriter, progress: str, interval: str | None) -> Str
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started meanwhile keep their state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the queries started meanwhile, wherever the session has none of its own.
+
+    State that is never dropped must not live on the executors' heaps. Its partitions are fixed at
+    the first start and every batch visits all of them, so there is one per core if that is known.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -44,18 +48,13 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def in_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands ``apply`` each batch that has rows, computed only once, and its id."""
-
-    def apply_unless_empty(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return stream.writeStream.outputMode("update").foreachBatch(apply_unless_empty)
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that is used several times from being computed each time."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
 
 def mark_known(batch: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
@@ -105,8 +104,9 @@ class LiveResult(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped."""
-        with _state_on_disk(stream.sparkSession):
-            return launch(in_batches(self.changes(stream), self.store), self.progress, interval)
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
+        with _stream_defaults(stream.sparkSession):
+            return launch(writer, self.progress, interval)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that ``stream`` holds now, fold the table into one folder, and read it."""

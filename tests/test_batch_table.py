@@ -1,6 +1,7 @@
 """Replays, folding and stops in a table that is written in batches."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -65,6 +66,14 @@ def test_a_stop_before_the_commit_leaves_no_trace(table, batch, monkeypatch):
     assert len(table.unused_folders()) == 1
 
 
+def test_the_newest_version_is_found_across_shelves(table, batch, monkeypatch):
+    monkeypatch.setattr(batch_table, "VERSIONS_PER_SHELF", 2)
+    for batch_id in range(3):
+        table.apply(batch, batch_id)
+    Path(table.path, "_versions/000000002").mkdir()
+    assert table.version().last_batch == 2
+
+
 def test_readers_are_not_disturbed_by_a_compaction_whether_it_fails_or_not(table, batch):
     table.load_batches(batch.withColumn("day", F.explode(F.lit([1, 2]))), "day")
     table.apply(batch, 0)

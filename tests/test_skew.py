@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from headcount.operators import audits, history, records, skew
+from headcount.operators.skew import HotKeys
 from tests.builders import archive_of, bag, moment, rows_of
 
 
@@ -24,8 +25,9 @@ def hot_from_500_rows(configure):
 
 
 def test_only_hot_keys_are_found(rows):
-    assert rows.where(skew.hot_key_test(rows, ["key"])).count() == 1000
-    assert skew.hot_key_test(rows, ["id"]) is None
+    hot_hash = rows.select(F.xxhash64("key")).first()[0]
+    assert list(HotKeys.of(rows, ["key"]).hashes_by_shares.values()) == [[hot_hash]]
+    assert HotKeys.of(rows, ["id"]).hashes_by_shares == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -44,7 +46,7 @@ def test_a_salted_join_shares_out_the_hot_key(spark, rows, configure):
 
 
 def test_slices_are_even_and_follow_the_order(rows):
-    sliced = skew.with_slices(rows, ["key"], ["id"])
+    sliced = HotKeys.of(rows, ["key"]).with_slices(rows, ["id"])
     extents = sliced.where("key = 0").groupBy("slice").agg(F.min("id"), F.max("id"), F.count("*"))
     _, firsts, lasts, sizes = zip(*sorted(extents.collect()))
     assert all(last < first for last, first in zip(lasts, firsts[1:]))
@@ -54,10 +56,16 @@ def test_slices_are_even_and_follow_the_order(rows):
 
 def test_values_are_carried_across_slices_that_have_none(rows):
     plain = F.last("value", ignorenulls=True).over(Window.partitionBy("key").orderBy("id"))
-    filled = skew.fill_forward(rows, ["key"], ["id"], "value")
+    filled = HotKeys.of(rows, ["key"]).fill_forward(rows, ["id"], "value")
     assert rows_of(filled) == rows_of(rows.withColumn("value", plain))
 
 
+def test_row_numbers_run_on_across_slices(rows):
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    numbered = HotKeys.of(rows, ["key"]).with_row_numbers(rows, ["id"], "number")
+    assert rows_of(numbered) == rows_of(rows.withColumn("number", plain))
+
+
 def test_the_size_check_follows_its_setting(rows, configure):
     assert skew.fits_broadcast(rows)
     configure(skew.BROADCAST_BYTES_SETTING, 10_000)
