@@ -55,15 +55,15 @@ class BatchTable:
         rows = self._scan(list(version.folders))
         return self.merge(rows) if version.needs_merging else rows
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a stream's batch into the table, unless it is a replay of the last one.
+    def apply(self, rows: DataFrame, batch_id: int) -> bool:
+        """Merge a stream's batch into the table. A replay of the last one is skipped: False.
 
         Whenever ``FAN_IN`` folders have been folded equally often they are folded into one. The
         number of folders, and of times a row is rewritten, thus grows only logarithmically.
         """
         version = self.version()
         if batch_id == version.last_batch:
-            return
+            return False
         if batch_id < version.last_batch:
             raise ValueError(
                 f"{self.path} already holds batch {version.last_batch} and can't take {batch_id}: "
@@ -76,6 +76,7 @@ class BatchTable:
             folders = {name: count for name, count in folders.items() if name not in peers}
             folders[self._write(self.merge(self._scan(peers)))] = folds
         self._commit(replace(version, last_batch=batch_id, folders=folders))
+        return True
 
     def load(self, rows: DataFrame) -> None:
         """Merge rows into the table in bulk, outside of any stream."""

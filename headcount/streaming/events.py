@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from headcount.functions.clock import MINUTE_MS, floor_div
 from headcount.operators import records
 from headcount.operators.records import ARRIVAL_TYPE
-from headcount.streaming.runner import LiveResult, cached, mark_known
+from headcount.streaming.runner import CheckedResult, LiveResult
 
 
-class EventTallies(LiveResult):
+class EventTallies(CheckedResult):
     """Each event's messages, hosts and latest name, and whether ``stored_events`` lacked it.
 
     The table has a row per event and host, so the hosts are counted exactly and no row grows.
@@ -22,8 +22,7 @@ class EventTallies(LiveResult):
     keys = ["event_id", "group_id"]
 
     def __init__(self, spark: SparkSession, destination: str, stored_events: DataFrame):
-        super().__init__(spark, destination)
-        self.stored_events = stored_events
+        super().__init__(spark, destination, stored_events.select("event_id"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         readable = records.from_log(stream, [*self.keys, "event_name"])
@@ -36,9 +35,8 @@ class EventTallies(LiveResult):
             F.lit(None).cast("boolean").alias("known"),
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.merge(batch).drop("known")) as tallies:
-            super().store(mark_known(tallies, self.stored_events, ["event_id"]), batch_id)
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return self.mark_known(self.merge(batch).drop("known"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return self._add_up(rows, self.keys).drop("parts")

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from headcount.functions.clock import hour_start
 from headcount.operators.lookups import KEYED_LOOKUPS
 from headcount.operators.serving import ServingTable
-from headcount.streaming.runner import LiveResult, cached, mark_known
+from headcount.streaming.runner import CheckedResult
 
 _OUTCOMES = ["hits", "misses", "bad_requests"]
 
 
-class LookupHitRates(LiveResult):
+class LookupHitRates(CheckedResult):
     """Hits, misses and bad requests per route and hour, from a stream of requests.
 
     Spark's state remembers every request with the first and last batch that held it, so a copy is
@@ -27,14 +27,13 @@ class LookupHitRates(LiveResult):
     def __init__(
         self, spark: SparkSession, destination: str, read: Callable[[ServingTable], DataFrame]
     ):
-        super().__init__(spark, destination)
         per_route = [
             read(lookup.table).select(
                 F.lit(lookup.route).alias("route"), F.col(lookup.key).cast("string").alias("key")
             )
             for lookup in KEYED_LOOKUPS
         ]
-        self.stored_keys = reduce(DataFrame.unionByName, per_route)
+        super().__init__(spark, destination, reduce(DataFrame.unionByName, per_route))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         route, argument = F.col("route"), F.col("argument")
@@ -50,15 +49,14 @@ class LookupHitRates(LiveResult):
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def prepare(self, batch: DataFrame) -> DataFrame:
         known, bad = F.col("known"), F.col("key").isNull()
         outcomes = {
             name: F.when(condition, F.col("count")).otherwise(0)
             for name, condition in zip(_OUTCOMES, (known, ~known & ~bad, bad))
         }
-        with cached(batch.where("is_new").groupBy(*self.keys, "key").count()) as asked:
-            marked = mark_known(asked, self.stored_keys, ["route", "key"])
-            super().store(marked.withColumns(outcomes), batch_id)
+        asked = batch.where("is_new").groupBy(*self.keys, "key").count()
+        return self.mark_known(asked).withColumns(outcomes)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in _OUTCOMES))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headcount.operators import records
 from headcount.sources.log import MessageLog
 from headcount.sources.serving_store import ServingStore, for_each_table
-from headcount.streaming.runner import DEFAULT_INTERVAL, cached, launch
+from headcount.streaming.runner import DEFAULT_INTERVAL, launch
 
 
 def start_ingest(
@@ -22,12 +22,15 @@ def start_ingest(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        batch.persist()
+        try:
             if batch.count():
                 for_each_table(
                     batch.sparkSession,
                     lambda table: destination.apply(table, table.writes(batch), batch_id),
                 )
+        finally:
+            batch.unpersist()
 
     readable = records.from_log(source.stream())
     return launch(readable.writeStream.foreachBatch(upsert), progress, interval)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from headcount.operators.skew import fits_broadcast
 from headcount.sources.batch_table import BatchTable
 
 DEFAULT_INTERVAL = "1 second"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -24,54 +24,6 @@ def launch(writer: DataStreamWriter, progress: str, interval: str | None) -> Str
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the queries started meanwhile, wherever the session has none of its own.
-
-    State that is never dropped must not live on the executors' heaps. Its partitions are fixed at
-    the first start and every batch visits all of them, so there is one per core if that is known.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    }
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is used several times from being computed each time."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
-def mark_known(batch: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``known``: whether ``table`` has the row's key.
-
-    A batch is usually tiny beside the table. Its keys are then broadcast, so that the table is only
-    scanned; a large batch is joined by a shuffle.
-    """
-    wanted = batch.select(*keys).distinct()
-    if fits_broadcast(wanted):
-        found = table.select(*keys).join(F.broadcast(wanted), keys, "semi").distinct()
-    else:
-        found = table.select(*keys).distinct()
-    marked = batch.join(found.withColumn("known", F.lit(True)), keys, "left")
-    return marked.withColumn("known", F.col("known").isNotNull())
-
-
 class LiveResult(ABC):
     """A result under ``destination`` that a stream updates after every batch.
 
@@ -90,21 +42,21 @@ class LiveResult(ABC):
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose batches are stored."""
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """Bring a batch of ``changes`` to ``schema``, where that takes more than a stream can do."""
+        return batch
+
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
         """Combine rows of ``schema`` from one or more batches."""
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one batch of ``changes`` to the table."""
-        self.table.apply(batch, batch_id)
-
     def read(self) -> DataFrame:
         """The result as of the last batch."""
         return self.table.read()
 
     def start(self, stream: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped."""
-        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._store)
         with _stream_defaults(stream.sparkSession):
             return launch(writer, self.progress, interval)
 
@@ -113,3 +65,60 @@ class LiveResult(ABC):
         self.start(stream, interval=None).awaitTermination()
         self.table.compact()
         return self.read()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.table.apply(self.prepare(batch), batch_id):
+            # Spark's state only moves on when a batch is computed, even if its rows aren't needed.
+            batch.write.format("noop").mode("append").save()
+
+
+class CheckedResult(LiveResult, ABC):
+    """A live result whose batches are checked against ``stored_keys`` as of the stream's start.
+
+    The keys are partitioned, sorted and cached once, so that a batch shuffles only its own rows.
+    """
+
+    def __init__(self, spark: SparkSession, destination: str, stored_keys: DataFrame):
+        super().__init__(spark, destination)
+        self._checked = stored_keys.columns
+        known = stored_keys.distinct().withColumn("known", F.lit(True))
+        self._known = known.sortWithinPartitions(*self._checked)
+
+    def mark_known(self, rows: DataFrame) -> DataFrame:
+        """Add ``known``: whether the row's key is stored."""
+        marked = rows.join(self._known, self._checked, "left")
+        return marked.withColumn("known", F.col("known").isNotNull())
+
+    def start(self, stream: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        with _stream_defaults(stream.sparkSession):
+            self._known.persist()
+        return super().start(stream, interval)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        try:
+            return super().catch_up(stream)
+        finally:
+            self._known.unpersist()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the queries started meanwhile, wherever the session has none of its own.
+
+    State that is never dropped must not live on the executors' heaps. Its partitions are fixed at
+    the first start and every batch visits all of them, so there is one per core if that is known.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
