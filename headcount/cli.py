@@ -43,6 +43,7 @@ _LOCATIONS = {
     "lines": "captured feed lines, in Parquet",
     "log": "the message log: a Parquet path or kafka://host:port/topic",
     "copy": "the log to copy to",
+    "records": "the record table's folder",
     "archive": "archived messages, in Parquet",
     "reports": "the report store's folder",
     "tables": "the serving tables: a folder or cassandra://keyspace",
@@ -61,7 +62,8 @@ def _publish(spark: SparkSession, given: Arguments) -> None:
 def _relay(spark: SparkSession, given: Arguments) -> None:
     """Publish feed lines to the log as they are captured."""
     lines = stream_files(spark, given.lines, SCHEMAS["feed_lines"], deal_by=["line_id"])
-    start_relay(lines, open_log(spark, given.log), given.progress, given.interval).awaitTermination()
+    log = open_log(spark, given.log)
+    start_relay(lines, log, given.progress, given.interval).awaitTermination()
 
 
 def _mirror(spark: SparkSession, given: Arguments) -> None:
@@ -72,13 +74,13 @@ def _mirror(spark: SparkSession, given: Arguments) -> None:
 
 def _decode(spark: SparkSession, given: Arguments) -> None:
     """Add the log's new messages to a typed record table, or to its quarantine."""
-    RecordTable(spark, given.destination).add(open_log(spark, given.log).read())
+    RecordTable(spark, given.records).add(open_log(spark, given.log).read())
 
 
 def _report(spark: SparkSession, given: Arguments) -> None:
-    """Compute and store the three reports of one hour."""
-    log, store = open_log(spark, given.log).read(), ReportStore(spark, given.reports)
-    hourly.run_hourly_reports(given.run_time, log, store)
+    """Compute and store the three reports of one hour, from the log or from a record table."""
+    source = open_log(spark, given.log).read() if given.log else RecordTable(spark, given.records)
+    hourly.run_hourly_reports(given.run_time, source, ReportStore(spark, given.reports))
 
 
 def _backfill(spark: SparkSession, given: Arguments) -> None:
@@ -105,9 +107,8 @@ def _ingest(spark: SparkSession, given: Arguments) -> None:
 def _seed(spark: SparkSession, given: Arguments) -> None:
     """Load the stored tables of earlier runs into the serving tables."""
     store = FileStore(spark, given.tables)
-    for_each_table(
-        spark, lambda table: upkeep.seed(store, table, read_table(spark, given.data, table.stored_as))
-    )
+    for table in SERVING_TABLES:
+        upkeep.seed(store, table, read_table(spark, given.data, table.stored_as))
 
 
 def _rebuild(spark: SparkSession, given: Arguments) -> None:
@@ -178,9 +179,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_publish, "lines", "log")
     streams = [add(_relay, "lines", "log", "progress"), add(_mirror, "log", "copy", "progress")]
-    add(_decode, "log", "destination")
-    report, backfill = add(_report, "log", "reports"), add(_backfill, "archive", "reports")
-    fetch = add(_fetch, "reports")
+    add(_decode, "log", "records")
+    report = add(_report, "reports")
+    report_source = report.add_mutually_exclusive_group(required=True)
+    for location in ("log", "records"):
+        report_source.add_argument(f"--{location}", help=_LOCATIONS[location])
+    backfill, fetch = add(_backfill, "archive", "reports"), add(_fetch, "reports")
     streams.append(add(_ingest, "log", "tables", "progress"))
     add(_seed, "data", "tables")
     add(_rebuild, "archive", "log", "releases")

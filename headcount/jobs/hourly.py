@@ -1,4 +1,4 @@
-"""Compute reports and store them. Each job replaces only its own reports, so it can be repeated."""
+"""Compute reports and store them. A job replaces only its own reports, so it can be repeated."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,42 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.functions.clock import HOUR_MS
+from headcount.jobs.record_table import RecordTable
 from headcount.operators import records, reports
 from headcount.operators.reports import REPORTS, Report
 from headcount.sources.report_store import ReportStore
 
+# The raw log is scanned from its start. Of a record table only the window's dates are read.
+Source = DataFrame | RecordTable
+
 
 def run_hourly_reports(
-    run_time: datetime | str, log: DataFrame, store: ReportStore, which: Sequence[Report] = REPORTS
+    run_time: datetime | str, source: Source, store: ReportStore, which: Sequence[Report] = REPORTS
 ) -> None:
     """The hourly job: store the three reports of ``run_time``'s hour, as rows and as JSON."""
-    store_run(run_time, log, store, which)
+    store_run(run_time, source, store, which)
     store.write_documents(reports.run_at(run_time), which)
 
 
 def compute_run(
-    run_time: datetime | str, log: DataFrame, which: Sequence[Report] = REPORTS
+    run_time: datetime | str, source: Source, which: Sequence[Report] = REPORTS
 ) -> DataFrame:
-    """One run's rows. The log is read once, so all reports see the same messages."""
+    """One run's rows. The source is read once, so all reports see the same messages."""
     run_ms = reports.run_at(run_time)
-    return reports.for_run(_records_for(log, run_ms, run_ms, which), run_ms, which)
+    return reports.for_run(_records_for(source, run_ms, run_ms, which), run_ms, which)
 
 
 def store_run(
-    run_time: datetime | str, log: DataFrame, store: ReportStore, which: Sequence[Report] = REPORTS
+    run_time: datetime | str, source: Source, store: ReportStore, which: Sequence[Report] = REPORTS
 ) -> None:
     """Store one run's rows."""
     run_ms = reports.run_at(run_time)
     slots = _slots(store.spark, "run_ms", range(run_ms, run_ms + 1), which)
-    store.write(compute_run(run_time, log, which), slots)
+    store.write(compute_run(run_time, source, which), slots)
 
 
 def store_runs(
-    first: datetime | str, last: datetime | str, log: DataFrame, store: ReportStore
+    first: datetime | str, last: datetime | str, source: Source, store: ReportStore
 ) -> None:
     """Store the three reports of every hour from ``first`` through ``last``, empty ones too."""
     first_ms, last_ms = reports.run_at(first), reports.run_at(last)
-    rows = reports.for_every_run(_records_for(log, first_ms, last_ms, REPORTS))
+    rows = reports.for_every_run(_records_for(source, first_ms, last_ms, REPORTS))
     slots = _slots(store.spark, "run_ms", range(first_ms, last_ms + 1, HOUR_MS), REPORTS)
     store.write_many(rows.where(F.col("run_ms").between(first_ms, last_ms)), slots)
 
@@ -64,11 +68,14 @@ def store_clock_hour(run_hour: int, log: DataFrame, store: ReportStore) -> None:
     store.write_by_clock_hour(rows, slots)
 
 
-def _records_for(log: DataFrame, first_ms: int, last_ms: int, which: Sequence[Report]) -> DataFrame:
+def _records_for(source: Source, first_ms: int, last_ms: int, which: Sequence[Report]) -> DataFrame:
     start_ms, end_ms = reports.covered_by(first_ms, last_ms, which)
-    return records.from_log_between(log, start_ms, end_ms, reports.fields_of(which))
+    if isinstance(source, RecordTable):
+        return source.between(start_ms, end_ms)
+    return records.from_log_between(source, start_ms, end_ms, reports.fields_of(which))
 
 
 def _slots(spark: SparkSession, name: str, runs: range, which: Sequence[Report]) -> DataFrame:
-    questions = F.explode(F.lit([report.question for report in which])).alias("question")
-    return spark.range(runs.start, runs.stop, runs.step, 1).select(questions, F.col("id").alias(name))
+    questions = F.explode(F.lit([report.question for report in which]))
+    numbered = spark.range(runs.start, runs.stop, runs.step, numPartitions=1).toDF(name)
+    return numbered.withColumn("question", questions)

@@ -39,7 +39,7 @@ class RecordTable:
         Nothing is replaced, so a rerun adds no rows and a log that has been trimmed loses none.
         """
         if files.exists(self.spark, self.root):
-            log = log.join(self._read(), ["partition", "offset"], "anti")
+            log = self._new_messages(log)
         readable, mtime = F.col("readable"), F.col("mtime")
         rows = records.parse_log(log).withColumns(
             {
@@ -48,17 +48,32 @@ class RecordTable:
                 "message_date": F.when(in_calendar(mtime), utc_date(mtime)),
             }
         )
-        by_folder = rows.select(*LOG_COLUMNS, *RECORD_FIELDS, *_FOLDERS).hint("rebalance", *_FOLDERS)
-        by_folder.write.partitionBy(*_FOLDERS).mode("append").parquet(self.root)
+        filed = rows.select(*LOG_COLUMNS, *RECORD_FIELDS, *_FOLDERS).hint("rebalance", *_FOLDERS)
+        filed.write.partitionBy(*_FOLDERS).mode("append").parquet(self.root)
 
     def records(self) -> DataFrame:
         """The readable messages as records. A filter on ``message_date`` skips other folders."""
         rows = self._read().where(F.col("status") == "record").drop("status", "value")
         return records.with_log_arrival(rows).drop("timestamp")
 
+    def between(self, start_ms: int, end_ms: int) -> DataFrame:
+        """The records with ``start_ms <= mtime < end_ms``, from the folders of those dates only."""
+        first, last, day = F.lit(start_ms), F.lit(end_ms - 1), F.col("message_date")
+        all_dated = in_calendar(first) & in_calendar(last)
+        nearby = self.records().where(day.between(utc_date(first), utc_date(last)) | ~all_dated)
+        return records.made_between(nearby, start_ms, end_ms)
+
     def quarantine(self) -> DataFrame:
         """The unreadable messages, as the log held them."""
         return self._read().where(F.col("status") == "quarantined").select(*LOG_COLUMNS)
 
+    def _new_messages(self, log: DataFrame) -> DataFrame:
+        """Positions alone show when the first new message came, so older values aren't shuffled."""
+        position, known = ["partition", "offset"], self._read()
+        new = log.join(known, position, "anti")
+        first_us = new.agg(F.min(F.unix_micros("timestamp"))).first()[0]
+        recent = F.col("timestamp") >= F.timestamp_micros(F.lit(first_us).cast("long"))
+        return log.where(recent).join(known.where(recent), position, "anti")
+
     def _read(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(self.root)

@@ -1 +1 @@
-"""Models that are trained and applied on Spark, each with a held-out part to judge it by."""
+"""Models that are trained and applied on Spark, and measured on data that they haven't seen."""

@@ -20,7 +20,7 @@ _MESSAGES_FOR_EQUAL_BLEND = 100
 def next_week(archived: DataFrame, start_ms: int, weeks: int = 4) -> DataFrame:
     """``predicted`` messages per country and hour of the week from ``start_ms``, a whole hour.
 
-    Only the ``weeks`` before it are learned from. ``actual`` and ``week_before`` are for judging.
+    It learns from the ``weeks`` before alone; ``actual`` and ``week_before`` are for comparison.
     """
     if start_ms % HOUR_MS or weeks < 1:
         raise ValueError("the forecast starts on a whole hour and needs at least one week")
@@ -47,7 +47,7 @@ def next_week(archived: DataFrame, start_ms: int, weeks: int = 4) -> DataFrame:
 
 
 def _hours_of_the_week(archived: DataFrame, start_ms: int, weeks: int) -> DataFrame:
-    """Per country and ``slot``: the ``actual`` count, the ``past`` ones, newest first, and their sum."""
+    """Per country and ``slot``: the ``actual`` count, ``past`` ones (newest first), their sum."""
     hour = F.floor((F.col("hour_ms") - start_ms) / HOUR_MS)
     counts = hourly_counts(archived, start_ms - weeks * WEEK_MS, start_ms + WEEK_MS)
     series = counts.groupBy("group_country").agg(

@@ -12,7 +12,9 @@ from headcount.sources.scratch import settle
 _HASHED_TOPICS = 1 << 13
 
 
-def segment_groups(sets: DataFrame, segments: int = 16, passes: int = 10, seed: int = 7) -> DataFrame:
+def segment_groups(
+    sets: DataFrame, segments: int = 16, passes: int = 10, seed: int = 7
+) -> DataFrame:
     """Each group's ``segment`` and its squared ``distance`` from the segment's mean.
 
     A group is a unit vector with equal entries for its topics. Clustering works on hashed topics,
@@ -45,5 +47,6 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
         .groupBy("group_id", "topic_count", "segment")
         .agg(F.sum(F.col("entry") * F.col("summed")).alias("product"))
         .join(F.broadcast(one_row_per_segment), "segment")
-        .select("group_id", "topic_count", "segment", F.greatest(distance, F.lit(0.0)).alias("distance"))
+        .withColumn("distance", F.greatest(distance, F.lit(0.0)))
+        .select("group_id", "topic_count", "segment", "distance")
     )

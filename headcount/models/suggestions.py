@@ -12,7 +12,7 @@ from headcount.operators.skew import vertex_joiner
 from headcount.operators.topics import both_ways, groups_per_topic, listed_together
 from headcount.sources.scratch import settle
 
-# Added to every topic's number of groups, so that a rule seen once or twice isn't taken for certain.
+# Added to every topic's number of groups, so that a rule seen once or twice isn't taken as sure.
 _DOUBT = 3
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.document import DECLARED_PATHS, field_paths, parse_record
-from headcount.functions.envelope import legacy_unwrap
+from headcount.functions.envelope import legacy_unwrap, wrap
 from headcount.functions.fields import numeric_id
 from headcount.operators import serving
 from headcount.operators.records import having, open_envelopes, parse_log, with_costly_column
 from headcount.operators.skew import salted_join
 
 OFFSETS_PER_BLOCK = 1 << 15
+NAME_FIELDS = ["event_name", "group_name", "group_city"]
 
 
 def dropped_messages(log: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def legacy_damage(log: DataFrame) -> DataFrame:
 
     Only messages on whose text the two decoders disagree need to be parsed.
     """
-    compared = ["event_name", "group_name", "group_city", "group_topics"]
+    compared = [*NAME_FIELDS, "group_topics"]
     document, old_text = F.col("document"), F.col("old_text")
     texts = with_costly_column(open_envelopes(log), "old_text", legacy_unwrap(F.col("value")))
     suspects = texts.where(document != old_text)
@@ -127,8 +128,35 @@ def legacy_damage(log: DataFrame) -> DataFrame:
     return having(judged, "damage")
 
 
+def name_repairs(stored: dict[str, DataFrame], records: DataFrame) -> DataFrame:
+    """Names in the ``stored`` tables that are the old decoder's version of a name in ``records``.
+
+    One row per table, field and garbled name, with its ``stored_rows`` and the ``proper`` name. If
+    several names garble alike the most frequent is taken, and if that is the stored one, no repair.
+    """
+
+    def names_in(rows: DataFrame) -> DataFrame:
+        fields = [name for name in NAME_FIELDS if name in rows.columns]
+        named = having(rows.unpivot([], fields, "field", "name"), "name")
+        return named.groupBy("field", "name").count()
+
+    commonest = F.min_by("name", F.struct(-F.col("count"), "name")).alias("proper")
+    spellings = (
+        names_in(records)
+        .groupBy("field", legacy_unwrap(wrap(F.col("name"))).alias("garbled"))
+        .agg(commonest)
+        .where(F.col("proper") != F.col("garbled"))
+    )
+    per_table = [names_in(rows).select(F.lit(name), "*") for name, rows in stored.items()]
+    found = reduce(DataFrame.union, per_table).toDF("table_name", "field", "garbled", "stored_rows")
+    return found.join(spellings, ["field", "garbled"]).select(*found.columns, "proper")
+
+
 def serving_disagreements(
-    cities: DataFrame, groups_by_city: DataFrame, events_by_id: DataFrame, events_by_group: DataFrame
+    cities: DataFrame,
+    groups_by_city: DataFrame,
+    events_by_id: DataFrame,
+    events_by_group: DataFrame,
 ) -> DataFrame:
     """One row per stored event row and ``problem``: what it implies that another table lacks."""
 
@@ -168,7 +196,10 @@ def _events_without_twin(events_by_id: DataFrame, events_by_group: DataFrame) ->
 
 
 def stale_listings(groups_by_city: DataFrame, records: DataFrame) -> DataFrame:
-    """The cities that list a group whose latest message names another one."""
+    """The cities that list a group whose latest message names another one.
+
+    Messages are reduced to listings first, so a busy group has just one row per city it was in.
+    """
     listing = ["group_id", "group_city"]
     listings = (
         having(records, *listing)

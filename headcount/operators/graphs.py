@@ -144,7 +144,10 @@ def topic_families(sets: DataFrame, most_passes: int = 8, tolerance: float = 0.0
         F.count("*").alias("family_topics"),
     )
     return listed.join(families, "family").select(
-        "topic", F.col("name").alias("family"), F.col("groups").alias("topic_groups"), "family_topics"
+        "topic",
+        F.col("name").alias("family"),
+        F.col("groups").alias("topic_groups"),
+        "family_topics",
     )
 
 
@@ -162,10 +165,12 @@ def _as_neighbours(members: DataFrame) -> DataFrame:
 
 
 def _move_topics(ties: DataFrame, all_strength: int, upwards_only: bool) -> DataFrame:
+    """Each topic's best family, given its ties with each neighbour's present family."""
     topic, own = Window.partitionBy("topic"), F.col("own")
+    is_loop = F.col("topic") == F.col("neighbour")
     options = (
         ties.groupBy("topic", "family", "family_strength")
-        .agg(F.sum("weight").alias("tie"), F.bool_or(F.col("topic") == F.col("neighbour")).alias("own"))
+        .agg(F.sum("weight").alias("tie"), F.bool_or(is_loop).alias("own"))
         .withColumn("strength", F.sum("tie").over(topic))
     )
     if upwards_only:

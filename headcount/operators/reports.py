@@ -74,7 +74,8 @@ def covered_by(first_run_ms: int, last_run_ms: int, reports: Sequence[Report]) -
 def for_run(records: DataFrame, run_ms: int, reports: Sequence[Report] = REPORTS) -> DataFrame:
     """The reports of one run, all from a single pass over ``records``."""
     covered = mentions(records, reports).where(in_run_window(run_ms, _window_hours()))
-    return keep_top_topics(totals(covered), reports).withColumn("run_ms", F.lit(run_ms).cast("long"))
+    rows = keep_top_topics(totals(covered), reports)
+    return rows.withColumn("run_ms", F.lit(run_ms).cast("long"))
 
 
 def for_every_run(records: DataFrame, reports: Sequence[Report] = REPORTS) -> DataFrame:
@@ -190,7 +191,8 @@ def leaders(counted: DataFrame, by: Sequence[str | Column]) -> DataFrame:
 def window_labels() -> list[Column]:
     """``time_start`` and ``time_end``, like ``22:00`` and ``4:00``, for a question and run."""
     end = hour_number(F.col("run_ms")) - GRACE_HOURS
-    return [hour_label(end - _window_hours()).alias("time_start"), hour_label(end).alias("time_end")]
+    start = end - _window_hours()
+    return [hour_label(start).alias("time_start"), hour_label(end).alias("time_end")]
 
 
 def _window_hours() -> Column:

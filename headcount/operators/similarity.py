@@ -21,7 +21,7 @@ _PLACE = ["group_country", "group_city"]
 
 
 def similar_groups(records: DataFrame, threshold: float = 0.8, min_topics: int = 5) -> DataFrame:
-    """All pairs ``group_a < group_b`` of one city whose Jaccard ``similarity`` reaches the threshold.
+    """All pairs ``group_a < group_b`` of a city whose Jaccard ``similarity`` reaches ``threshold``.
 
     A group is described by its latest message that has a country, a city and a topic list. Groups
     with equal sets take part in the search as one, and are only told apart again in the result.
@@ -38,12 +38,12 @@ def similar_groups(records: DataFrame, threshold: float = 0.8, min_topics: int =
         .drop("group_topics")
     )
     sets = members.drop("group_id").distinct()
-    itself = sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity"))
-    return _pairs_of_members(members, _similar_sets(sets, exact).unionByName(itself))
+    each_with_itself = sets.select("set_id", "set_id", F.lit(1.0))
+    return _pairs_of_members(members, _similar_sets(sets, exact).union(each_with_itself))
 
 
 def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per set and ``signature``: a hash of its place and two of its rarest topics."""
+    """One row per set and ``signature``: a hash of two of its rarest topics."""
     listings = sets.select("set_id", *_PLACE, F.explode("topics").alias("topic"))
     rarest_first = F.sort_array(F.collect_list(F.struct("groups", "topic")))["topic"]
     size = F.size("topics").cast("long")
@@ -56,7 +56,7 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("rarest", F.slice("topics", 1, may_lack.cast("int") + 2))
         .select("*", F.posexplode("rarest").alias("position", "first"))
         .withColumn("second", F.explode(after_first))
-        .select(F.xxhash64(*_PLACE, "first", "second").alias("signature"), "set_id", "topics", *_PLACE)
+        .select(*_PLACE, F.xxhash64("first", "second").alias("signature"), "set_id", "topics")
     )
 
 

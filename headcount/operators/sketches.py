@@ -58,7 +58,8 @@ def heavy_topics(records: DataFrame, share: float = 0.005, error: float = 0.001)
     if not 0 < error < share <= 1:
         raise ValueError("need 0 < error < share <= 1")
     cut = share - error / 2
-    tracked, reported = math.ceil(8 / error), math.ceil(1 / (share - error))
+    tracked = math.ceil(8 / error)
+    reported = min(tracked, math.ceil(1 / (share - error)))
     occurrences = records.select(F.explode("group_topics").alias("topic"))
     return (
         _in_lanes(having(occurrences, "topic"))
@@ -67,12 +68,13 @@ def heavy_topics(records: DataFrame, share: float = 0.005, error: float = 0.001)
             F.expr(f"approx_top_k_accumulate(topic, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
-        .groupBy(F.lit("any occurrences"))
+        # Unlike a global aggregate, this gives no row when there is no sketch to combine.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),
         )
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(reported, tracked)})")), "total")
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total")
         .toDF("topic", "occurrences", "total")
         .where(F.col("occurrences") >= cut * F.col("total"))
     )

@@ -76,7 +76,9 @@ class HotKeys:
             found[min(max(_FEWEST_SHARES, 2 << doublings), most_shares)].append(key_hash)
         return cls(keys, dict(found), paired)
 
-    def join(self, rows: DataFrame, other: DataFrame, deal_by: str, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, other: DataFrame, deal_by: str, how: str = "inner"
+    ) -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to ``other``, which can be of any size.
 
         A hot key's ``rows`` are dealt out by ``deal_by``, and its ``other`` rows go to every share.
@@ -87,7 +89,7 @@ class HotKeys:
         dealt = rows.withColumn("salt", F.pmod(F.xxhash64(deal_by), self._shares()))
         copied = other.withColumn("salt", F.explode(F.sequence(F.lit(0), self._shares() - 1)))
         if self.paired:
-            # Left to size the tasks by their small input, Spark would put the shares together again.
+            # Sizing tasks by their small input, Spark would put the shares together again.
             dealt = dealt.repartition(task_count(rows.sparkSession), *salted_keys)
         return dealt.join(copied, salted_keys, how).drop("salt")
 
@@ -131,9 +133,9 @@ class HotKeys:
         The parts are matched by key, so no key may be null.
         """
         sliced, slice_key = self.with_slices(rows, order), [*self.keys, "slice"]
-        first = Window.unboundedPreceding
+        first, this = Window.unboundedPreceding, Window.currentRow
         earlier = Window.partitionBy(*self.keys).orderBy("slice").rowsBetween(first, -1)
-        so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(first, Window.currentRow)
+        so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(first, this)
         one_row_per_slice = (
             sliced.where(F.col("slice") != UNSLICED)
             .groupBy(*slice_key)
@@ -156,7 +158,7 @@ class HotKeys:
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: list[str], deal_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Find the hot keys of ``rows`` and join. This reads ``rows`` twice, so they should be stored."""
+    """Find the hot keys of ``rows`` and join. ``rows`` are read twice and should be cheap."""
     return HotKeys.of(rows, keys).join(rows, other, deal_by, how)
 
 

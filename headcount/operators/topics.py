@@ -19,7 +19,8 @@ def ranking(records: DataFrame) -> DataFrame:
     counts = settle(reports.totals(reports.mentions(records, [reports.TOPICS])))
     sums = counts.groupBy("place").agg(F.sum("total").alias("country_total"))
     hot = HotKeys.of(counts, ["place"])
-    ranked = hot.with_row_numbers(counts.withColumn("less", -F.col("total")), ["less", "item"], "rank")
+    sortable = counts.withColumn("behind", -F.col("total"))
+    ranked = hot.with_row_numbers(sortable, ["behind", "item"], "rank")
     return hot.join(ranked, sums, deal_by="item").select(
         F.col("place").alias("group_country"),
         F.col("item").alias("topic"),
@@ -29,6 +30,24 @@ def ranking(records: DataFrame) -> DataFrame:
     )
 
 
+def family_shares(records: DataFrame, families: DataFrame) -> DataFrame:
+    """Per country and topic family: its occurrences, distinct topics and leading topic.
+
+    ``families`` gives each ``topic`` a ``family``. A topic that it lacks is a family of its own.
+    """
+    counts = reports.totals(reports.mentions(records, [reports.TOPICS]))
+    return (
+        counts.join(families, F.col("item") == F.col("topic"), "left")
+        .withColumns({"group_country": F.col("place"), "family": F.coalesce("family", "item")})
+        .groupBy("group_country", "family")
+        .agg(
+            F.sum("total").alias("occurrences"),
+            F.count("*").alias("topics"),
+            F.min_by("item", F.struct(-F.col("total"), "item")).alias("top_topic"),
+        )
+    )
+
+
 def weekly_risers(archived: DataFrame, per_week: int = 5) -> DataFrame:
     """Per country and week from Monday, the topics that gained most on the week before."""
     week = floor_div(floor_div(F.col("mtime"), DAY_MS) + _DAYS_FROM_MONDAY_TO_EPOCH, 7)
@@ -92,7 +111,7 @@ def listed_together(sets: DataFrame, weight: Column | int = 1) -> DataFrame:
 
 
 def both_ways(pairs: DataFrame, start: str, end: str) -> DataFrame:
-    """Each pair, given by the first two columns, once in either direction from ``start`` to ``end``."""
+    """The pair in the first two columns as ``start`` and ``end``, once in either direction."""
     one, other, *rest = pairs.columns
     directions = [(one, other), (other, one)]
     edges = [F.struct(F.col(a).alias(start), F.col(b).alias(end)) for a, b in directions]

@@ -103,10 +103,34 @@ WHERE before.document IS NULL
 """
 
 
+def stored_name_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored names that the old decoder garbled, each with its proper spelling from the archive."""
+    return audits.name_repairs(_stored_tables(spark, folder), archived(spark, folder))
+
+
+NAME_REPAIRS_SQL = f"""
+WITH stored AS (
+    SELECT 'cities' AS table_name, * FROM stored_cities
+    UNION ALL BY NAME SELECT 'groups_by_city' AS table_name, * FROM stored_city_groups
+    UNION ALL BY NAME SELECT 'events_by_id' AS table_name, * FROM stored_events
+    UNION ALL BY NAME SELECT 'events_by_group' AS table_name, * FROM stored_group_events),
+seen AS (
+    SELECT field, line, count(*) AS times
+    FROM (UNPIVOT rsvp_archive ON event_name, group_name, group_city INTO NAME field VALUE line)
+    GROUP BY 1, 2),
+spellings AS (
+    SELECT field, replace({sql.WRAPPED_LINE}, chr(92), '')[2:-2] AS garbled,
+           first(line ORDER BY times DESC, line) AS proper
+    FROM seen GROUP BY 1, 2)
+SELECT table_name, field, garbled, count(*) AS stored_rows, proper
+FROM (UNPIVOT stored ON event_name, group_name, group_city INTO NAME field VALUE garbled)
+JOIN spellings USING (field, garbled) WHERE proper <> garbled GROUP BY 1, 2, 3, 5
+"""
+
+
 def serving_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where the four stored serving tables disagree."""
-    stored = {table.name: read_table(spark, folder, table.stored_as) for table in SERVING_TABLES}
-    return audits.serving_disagreements(**stored)
+    return audits.serving_disagreements(**_stored_tables(spark, folder))
 
 
 SERVING_DISAGREEMENTS_SQL = f"""
@@ -167,3 +191,7 @@ names AS (
 SELECT group_city, group_country, countries, count(*) AS country_groups, listed_groups
 FROM seen JOIN names USING (group_city) GROUP BY 1, 2, 3, 5
 """
+
+
+def _stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {table.name: read_table(spark, folder, table.stored_as) for table in SERVING_TABLES}

@@ -120,5 +120,6 @@ latest_lists AS (
     QUALIFY row_number() OVER (PARTITION BY group_id ORDER BY {NEWEST_ARCHIVED}) = 1),
 listings AS (SELECT DISTINCT group_id, topic FROM {occurrences("latest_lists")})"""
 
+MADE_AT = f"CASE WHEN mtime >= 0 AND mtime < {at('10000-01-01')} THEN epoch_ms(mtime) END"
 SIX_HOURS = f"mtime >= {at('2024-01-15 22:00')} AND mtime < {at('2024-01-16 04:00')}"
 THREE_HOURS = f"mtime >= {at('2024-01-16 01:00')} AND mtime < {at('2024-01-16 04:00')}"

@@ -53,8 +53,7 @@ def log_to_records(spark: SparkSession, folder: str) -> DataFrame:
 LOG_TO_RECORDS_SQL = f"""
 WITH {sql.LOGGED},
 timed AS (
-    SELECT *, CASE WHEN mtime >= 0 AND mtime < {sql.at("10000-01-01")} THEN epoch_ms(mtime) END AS made
-    FROM logged)
+    SELECT *, {sql.MADE_AT} AS made FROM logged)
 SELECT log_partition, log_offset, 'record' AS status, mtime,
        strftime(made, '%Y-%m-%d %H:%M:%S.%g') AS message_time, hour(made)::INT AS message_hour,
        event_id AS event_id_text, {sql.numeric("timed.event_id")} AS event_id, event_name,

@@ -11,7 +11,9 @@ from headcount.plans.common import archived
 from headcount.sources.scratch import settle
 
 
-def country_traffic_forecast(spark: SparkSession, folder: str, week: str = "2024-01-05") -> DataFrame:
+def country_traffic_forecast(
+    spark: SparkSession, folder: str, week: str = "2024-01-05"
+) -> DataFrame:
     """Each country's hourly messages in the week from ``week``, forecast from the four before."""
     return forecast.next_week(archived(spark, folder), to_ms(week))
 
@@ -30,7 +32,7 @@ def event_turnout_model(spark: SparkSession, folder: str, week: str = "2023-12-2
 
 
 def missing_country_model(spark: SparkSession, folder: str, since: str = "2024-01-05") -> DataFrame:
-    """The predicted country of each message that arrived from ``since``, learned from older ones."""
+    """The country of each message that arrived from ``since``, predicted from older ones."""
     rows = archived(spark, folder)
     is_old = F.col("arrived_at") < F.timestamp_millis(F.lit(to_ms(since)))
     return country.predict_country(rows.where(~is_old), country.learn_rules(rows.where(is_old)))
@@ -42,7 +44,7 @@ def group_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """Five further topics for each group, beside the one of its own that was hidden from the model."""
+    """Five further topics for each group, beside one of its own that the model never saw."""
     sets = settle(suggestions.hide_last_topic(group_topic_sets(archived(spark, folder))))
     suggested = suggestions.suggest(sets, having(sets, "hidden_topic"))
     return suggested.select("group_id", "suggestion_rank", "topic", "hidden_topic")

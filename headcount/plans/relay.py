@@ -46,8 +46,10 @@ FROM feed_lines WHERE line <> '' GROUP BY 1
 """
 
 
-def feed_catch_up(spark: SparkSession, folder: str, run_time: str = "2024-01-16 10:00") -> DataFrame:
-    """Append the waiting lines to a copy of the log and run the hourly job over old and new.
+def feed_catch_up(
+    spark: SparkSession, folder: str, run_time: str = "2024-01-16 10:00"
+) -> DataFrame:
+    """Append the waiting lines to a copy of the log, and store a run's reports over old and new.
 
     Returns each country's stored count and top topic, and how many of its messages are new.
     """
@@ -61,10 +63,11 @@ def feed_catch_up(spark: SparkSession, folder: str, run_time: str = "2024-01-16
         return report_rows(store.read_run(run_ms, [report]), report).drop("run_ms")
 
     new_messages = log.read().where(F.col("offset") >= first_new)
-    from_feed = hourly.compute_run(run_time, new_messages, [reports.COUNTRIES])
+    new_counts = hourly.compute_run(run_time, new_messages, [reports.COUNTRIES])
+    from_feed = new_counts.select("place", "total").toDF("group_country", "from_feed")
     return (
         stored(reports.COUNTRIES)
-        .join(from_feed.select("place", "total").toDF("group_country", "from_feed"), "group_country", "left")
+        .join(from_feed, "group_country", "left")
         .join(stored(reports.TOPICS), "group_country", "left")
         .fillna(0, ["from_feed", "occurrences"])
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.jobs import hourly
+from headcount.jobs.record_table import RecordTable
 from headcount.operators import lookups
 from headcount.operators.records import having
 from headcount.operators.reports import COUNTRIES, STATES, TOPICS, Report, run_at
@@ -83,6 +84,22 @@ LEFT JOIN entries USING (question) GROUP BY question, time_start
 """
 
 
+def reports_from_records(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
+    """Decode the log into a record table, and compute a run's reports from its dates alone."""
+    table = RecordTable(spark, new_folder(spark, "records"))
+    table.add(log_in(spark, folder).read())
+    rows = hourly.compute_run(run_time, table)
+    return having(rows, "item").select("question", "place", "item", "total")
+
+
+ONE_RUN_SQL = f"""
+SELECT 1 AS question, group_country AS place, '' AS item, messages AS total
+FROM ({COUNTRY_REPORT_SQL})
+UNION ALL SELECT 2, group_state, group_name, messages FROM ({STATE_GROUPS_REPORT_SQL})
+UNION ALL SELECT 3, group_country, topic, occurrences FROM ({TOP_TOPIC_REPORT_SQL})
+"""
+
+
 def clock_hour_reports(spark: SparkSession, folder: str, run_hour: int = 5) -> DataFrame:
     """Store and return the three reports by hour of day, over every date that the log holds."""
     store = _new_store(spark)
@@ -144,7 +161,9 @@ FROM asked LEFT JOIN sizes USING (argument, run_ms)
 """
 
 
-def report_slot_rerun(spark: SparkSession, folder: str, rerun: str = "2024-01-13 19:00") -> DataFrame:
+def report_slot_rerun(
+    spark: SparkSession, folder: str, rerun: str = "2024-01-13 19:00"
+) -> DataFrame:
     """Store three punctual runs of the country report, then repeat the middle one in hindsight."""
     log, store = log_in(spark, folder).read(), _new_store(spark)
     for hours_later in (-1, 0, 1):

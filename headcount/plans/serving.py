@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.jobs import upkeep
+from headcount.operators.records import LOG_ERA
 from headcount.operators.serving import (
     CITIES,
     EVENTS_BY_GROUP,
@@ -14,7 +15,6 @@ from headcount.operators.serving import (
     SERVING_TABLES,
     ServingTable,
 )
-from headcount.operators.records import LOG_ERA
 from headcount.plans import common_sql as sql
 from headcount.plans.common import log_in, shown
 from headcount.sources.scratch import new_folder
@@ -71,8 +71,12 @@ SELECT DISTINCT 'cities' AS table_name, group_country, group_city FROM {_PLACED}
 def stream_ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the log with a stop in mid-batch, and return the events by group with their source."""
     store = ingest_with_a_stop(spark, table_path(folder, "rsvp_log"), new_folder(spark, "ingest"))
-    position = [F.col(f"arrival.{name}").alias(f"source_{name}") for name in ("partition", "offset")]
-    return shown(store.read(EVENTS_BY_GROUP).select(*EVENTS_BY_GROUP.columns, *position))
+    events = store.read(EVENTS_BY_GROUP).select(
+        *EVENTS_BY_GROUP.columns,
+        F.col("arrival.partition").alias("source_partition"),
+        F.col("arrival.offset").alias("source_offset"),
+    )
+    return shown(events)
 
 
 SOURCED_GROUP_EVENTS_SQL = f"""
@@ -159,7 +163,8 @@ def serving_compaction(spark: SparkSession, folder: str) -> DataFrame:
     store.table(GROUPS_BY_CITY).compact()
     dropped = versions.groupBy(*keys).agg((F.count("*") - 1).alias("versions_dropped"))
     written_ms = F.unix_millis("arrival.at").alias("written_ms")
-    return store.read(GROUPS_BY_CITY).select(*GROUPS_BY_CITY.columns, written_ms).join(dropped, keys)
+    compacted = store.read(GROUPS_BY_CITY).select(*GROUPS_BY_CITY.columns, written_ms)
+    return compacted.join(dropped, keys)
 
 
 COMPACTED_GROUPS_SQL = f"""

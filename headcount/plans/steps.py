@@ -112,7 +112,9 @@ def nested_project(spark: SparkSession, folder: str) -> DataFrame:
     return shown(flat.select("partition", "offset", *RECORD_FIELDS))
 
 
-FLAT_RECORDS_SQL = f"WITH {sql.LOGGED} SELECT log_partition, log_offset, {_SHOWN_RECORD} FROM logged"
+FLAT_RECORDS_SQL = f"""
+WITH {sql.LOGGED} SELECT log_partition, log_offset, {_SHOWN_RECORD} FROM logged
+"""
 
 
 def id_cast(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +133,8 @@ def topic_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TOPIC_LISTS_SQL = """
-SELECT msg_id, to_json(coalesce([entry.topic_name FOR entry IN group_topics], []))::VARCHAR AS topics
+SELECT msg_id,
+       to_json(coalesce([entry.topic_name FOR entry IN group_topics], []))::VARCHAR AS topics
 FROM rsvp_archive
 """
 
@@ -142,8 +145,7 @@ def message_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MESSAGE_TIMES_SQL = f"""
-SELECT msg_id, mtime, CASE WHEN mtime >= 0 AND mtime < {sql.at("10000-01-01")}
-    THEN strftime(epoch_ms(mtime), '%Y-%m-%d %H:%M:%S.%g') END AS message_time
+SELECT msg_id, mtime, strftime({sql.MADE_AT}, '%Y-%m-%d %H:%M:%S.%g') AS message_time
 FROM rsvp_archive
 """
 
@@ -346,7 +348,7 @@ def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Seed a store with the stored events, apply the log as one batch, and read it merged."""
     store, table = FileStore(spark, new_folder(spark, "tables")), serving.EVENTS_BY_ID
     upkeep.seed(store, table, read_table(spark, folder, table.stored_as))
-    store.apply(table, table.writes(logged(spark, folder, *table.fields)), batch_id=0)
+    store.upsert(table, table.writes(logged(spark, folder, *table.fields)))
     return shown(store.read(table).select(*table.columns))
 
 
@@ -354,13 +356,14 @@ UPSERTED_EVENTS_SQL = f"SELECT * EXCLUDE (outcome) FROM ({EVENTS_BY_ID_UPSERT_SQ
 
 
 def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the log with a stop, and return a table that was offered the broken batch twice."""
+    """Ingest the log with a stop, and return a table that took the broken batch twice."""
     store = ingest_with_a_stop(spark, table_path(folder, "rsvp_log"), new_folder(spark, "ingest"))
     return shown(store.read(serving.EVENTS_BY_ID).select(*serving.EVENTS_BY_ID.columns))
 
 
 RESUMED_EVENTS_SQL = f"""
-SELECT * EXCLUDE (table_name, group_id) FROM ({SERVING_TABLES_SQL}) WHERE table_name = 'events_by_id'
+SELECT * EXCLUDE (table_name, group_id) FROM ({SERVING_TABLES_SQL})
+WHERE table_name = 'events_by_id'
 """
 
 

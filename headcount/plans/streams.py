@@ -57,7 +57,7 @@ QUALIFY row_number() OVER (PARTITION BY run_ms, group_country ORDER BY occurrenc
 
 
 def stream_drop_resends(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a copy of the log without resends, and return each kept message's position and copies."""
+    """Keep a copy of the log without resends, and return each message's position and copies."""
     result = DistinctMessages(spark, new_folder(spark, "distinct-messages"))
     kept = result.catch_up(stream_table(spark, folder, "rsvp_log"))
     arrived_ms = F.unix_millis("timestamp").alias("arrived_ms")

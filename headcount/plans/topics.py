@@ -63,5 +63,11 @@ GROUP BY 1, 2, 4, 5 HAVING pair_groups >= 2
 
 
 def topic_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Each topic's family of topics that groups list together, so that reports can rank families."""
+    """Topics folded into families that groups list together, each named after its top topic."""
     return graphs.topic_families(topics.group_topic_sets(archived(spark, folder)))
+
+
+def topic_family_report(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
+    """A run's topic counts by family, so that a theme spread over many small topics shows."""
+    covered = logged_in_window(spark, folder, TOPICS, run_time)
+    return topics.family_shares(covered, topic_communities(spark, folder))

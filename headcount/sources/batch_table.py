@@ -1,4 +1,4 @@
-"""A Parquet table that takes numbered batches and merges them, for results that outlive a job.
+"""A Parquet table that takes rows in batches and merges them, for results that streams keep.
 
 Parquet files can't be updated, so each batch goes to a new folder and readers combine the folders
 with the table's ``merge`` query: the latest row per key, a sum per key, and so on. A batch thus
@@ -19,6 +19,8 @@ from headcount.sources import files
 
 FAN_IN = 8
 VERSIONS_PER_SHELF = 1000
+
+# In place of a fold count, for folders that only a compaction touches.
 _UNMERGED, _COMPACTED = -2, -1
 
 
@@ -55,12 +57,13 @@ class BatchTable:
         rows = self._scan(list(version.folders))
         return self.merge(rows) if version.needs_merging else rows
 
-    def apply(self, rows: DataFrame, batch_id: int) -> bool:
-        """Merge a stream's batch into the table. A replay of the last one is skipped: False.
+    def add(self, rows: DataFrame) -> None:
+        """Merge a batch into a table whose ``merge`` doesn't mind getting the same rows twice."""
+        version = self.version()
+        self._commit(replace(version, folders=self._with_batch(version.folders, rows)))
 
-        Whenever ``FAN_IN`` folders have been folded equally often they are folded into one. The
-        number of folders, and of times a row is rewritten, thus grows only logarithmically.
-        """
+    def add_once(self, rows: DataFrame, batch_id: int) -> bool:
+        """Merge a stream's batch into the table. A replay of the last one is skipped: False."""
         version = self.version()
         if batch_id == version.last_batch:
             return False
@@ -69,17 +72,12 @@ class BatchTable:
                 f"{self.path} already holds batch {version.last_batch} and can't take {batch_id}: "
                 "the stream's progress was lost or belongs to another table"
             )
-        folders = {**version.folders, self._write(self.merge(rows)): 0}
-        folds = 0
-        while len(peers := [name for name in folders if folders[name] == folds]) >= FAN_IN:
-            folds += 1
-            folders = {name: count for name, count in folders.items() if name not in peers}
-            folders[self._write(self.merge(self._scan(peers)))] = folds
+        folders = self._with_batch(version.folders, rows)
         self._commit(replace(version, last_batch=batch_id, folders=folders))
         return True
 
     def load(self, rows: DataFrame) -> None:
-        """Merge rows into the table in bulk, outside of any stream."""
+        """Merge rows in bulk. Unlike a batch, they aren't rewritten until the next compaction."""
         version = self.version()
         folder = self._write(self.merge(rows))
         self._commit(replace(version, folders={**version.folders, folder: _COMPACTED}))
@@ -122,6 +120,18 @@ class BatchTable:
                 return Version(**json.loads(files.read_text(self.spark, newest)))
         return Version()
 
+    def _with_batch(self, folders: dict[str, int], rows: DataFrame) -> dict[str, int]:
+        """Write a batch, and fold any ``FAN_IN`` folders that have been folded equally often.
+
+        The number of folders, and of times a row is rewritten, thus grows only logarithmically.
+        """
+        folders, folds = {**folders, self._write(self.merge(rows)): 0}, 0
+        while len(peers := [name for name in folders if folders[name] == folds]) >= FAN_IN:
+            folds += 1
+            folders = {name: count for name, count in folders.items() if name not in peers}
+            folders[self._write(self.merge(self._scan(peers)))] = folds
+        return folders
+
     def _commit(self, changed: Version) -> None:
         version = replace(changed, number=changed.number + 1)
         path = f"{self._shelf(version.number // VERSIONS_PER_SHELF)}/{version.number:012d}.json"

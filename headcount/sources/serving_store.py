@@ -2,7 +2,7 @@
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -24,8 +24,8 @@ class ServingStore(Protocol):
     def read(self, table: ServingTable) -> DataFrame:
         """The table's rows, one per key."""
 
-    def apply(self, table: ServingTable, writes: DataFrame, batch_id: int) -> None:
-        """Upsert a stream's batch. Applying the same batch again changes nothing."""
+    def upsert(self, table: ServingTable, writes: DataFrame) -> None:
+        """Apply a batch of writes. Applying the same batch again changes no row."""
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,8 @@ class FileStore:
     def read(self, table: ServingTable) -> DataFrame:
         return self.table(table).read()
 
-    def apply(self, table: ServingTable, writes: DataFrame, batch_id: int) -> None:
-        self.table(table).apply(writes, batch_id)
+    def upsert(self, table: ServingTable, writes: DataFrame) -> None:
+        self.table(table).add(writes)
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class ConnectorStore:
     def read(self, table: ServingTable) -> DataFrame:
         return self.spark.read.load(format=self.connector, table=table.name, **self.options)
 
-    def apply(self, table: ServingTable, writes: DataFrame, batch_id: int) -> None:
+    def upsert(self, table: ServingTable, writes: DataFrame) -> None:
         rows = table.merge(writes).select(*table.columns)
         rows.write.save(format=self.connector, mode="append", table=table.name, **self.options)
 
@@ -89,20 +89,17 @@ class Releases:
 
 
 def open_store(spark: SparkSession, location: str) -> ServingStore:
-    """The store at ``cassandra://keyspace`` or in a folder; of several releases, the current one."""
+    """The store at ``cassandra://keyspace`` or in a folder; of releases, the current one."""
     address = urlsplit(location)
     if address.scheme == "cassandra":
         return ConnectorStore(spark, {"keyspace": address.netloc, **dict(parse_qsl(address.query))})
     return Releases(spark, location).current() or FileStore(spark, location)
 
 
-def for_each_table(
-    spark: SparkSession,
-    action: Callable[[ServingTable], None],
-    tables: Sequence[ServingTable] = SERVING_TABLES,
-) -> None:
-    """Run ``action`` for the tables as concurrent Spark jobs; wait for all, then raise any error."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), table) for table in tables]
+def for_each_table(spark: SparkSession, action: Callable[[ServingTable], None]) -> None:
+    """Run ``action`` for all tables at once; wait for them, then raise any error."""
+    in_this_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(SERVING_TABLES)) as pool:
+        started = [pool.submit(in_this_job_group(action), table) for table in SERVING_TABLES]
     for job in started:
         job.result()

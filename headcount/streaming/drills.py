@@ -28,10 +28,10 @@ class PlannedStop(Exception):
 class _StoppingStore(FileStore):
     """Lets the second batch reach only two of the four tables."""
 
-    def apply(self, table: ServingTable, writes: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and table not in (CITIES, EVENTS_BY_ID):
-            raise PlannedStop(f"stopping before batch {batch_id} reaches {table.name}")
-        super().apply(table, writes, batch_id)
+    def upsert(self, table: ServingTable, writes: DataFrame) -> None:
+        if self.table(table).version().folders and table not in (CITIES, EVENTS_BY_ID):
+            raise PlannedStop(f"stopping before the second batch reaches {table.name}")
+        super().upsert(table, writes)
 
 
 def ingest_with_a_stop(spark: SparkSession, log_path: str, folder: str) -> FileStore:

@@ -21,13 +21,13 @@ def start_ingest(
     tables that have it are unchanged, and the others catch up.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()
         try:
             if batch.count():
                 for_each_table(
                     batch.sparkSession,
-                    lambda table: destination.apply(table, table.writes(batch), batch_id),
+                    lambda table: destination.upsert(table, table.writes(batch)),
                 )
         finally:
             batch.unpersist()

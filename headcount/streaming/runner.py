@@ -43,7 +43,7 @@ class LiveResult(ABC):
         """The streaming query whose batches are stored."""
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        """Bring a batch of ``changes`` to ``schema``, where that takes more than a stream can do."""
+        """Bring a batch of ``changes`` to ``schema``, where a streaming query can't."""
         return batch
 
     @abstractmethod
@@ -67,7 +67,7 @@ class LiveResult(ABC):
         return self.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.apply(self.prepare(batch), batch_id):
+        if not self.table.add_once(self.prepare(batch), batch_id):
             # Spark's state only moves on when a batch is computed, even if its rows aren't needed.
             batch.write.format("noop").mode("append").save()
 

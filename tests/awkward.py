@@ -12,6 +12,7 @@ from tests.builders import document, moment, record, wrapped, write_file
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
 NAMES = ["Chess", "chess", "Chess ", "", 'Say "hi"', "a\\b\tc\n", "Café", "Café", "～", "😀"]
+GARBLED = ["Cafu00e9", "ud83dude00", "abtcn"]
 TOPICS = [*NAMES, "Go", "Tea", "Maps", "a|b"]
 COUNTRIES = ["us", "us", "us", "US", "", "fr"]
 STATES = ["NV", "NV", "", "QT", "nv"]
@@ -32,10 +33,8 @@ def write_tables(folder: Path, seed: int) -> None:
 
 def tables(seed: int) -> dict[str, list[dict]]:
     dice = random.Random(seed)
-    group_events = {
-        (dice.choice([1, 1, dice.randrange(40)]), dice.choice([7, dice.randrange(60)])): _details(dice)
-        for _ in range(90)
-    }
+    hosts = [dice.choice([1, 1, dice.randrange(40)]) for _ in range(90)]
+    group_events = {(host, dice.choice([7, dice.randrange(60)])): _details(dice) for host in hosts}
     events = {event: details for (_, event), details in group_events.items() if dice.random() < 0.8}
     events.update({dice.randrange(70): _details(dice) for _ in range(12)})
     listings = {(dice.randrange(40), dice.choice(CITIES)) for _ in range(70)}
@@ -51,14 +50,15 @@ def tables(seed: int) -> dict[str, list[dict]]:
             for (group, event), details in group_events.items()
         ],
         "stored_city_groups": [
-            {"group_id": group, "group_city": city, "group_name": _maybe(dice, NAMES)}
+            {"group_id": group, "group_city": city, "group_name": _maybe(dice, NAMES + GARBLED)}
             for group, city in sorted(listings)
         ],
         "stored_cities": _with_copies(
-            dice, [{"group_country": country, "group_city": city} for country, city in sorted(cities)]
+            dice, [{"group_country": code, "group_city": city} for code, city in sorted(cities)]
         ),
         "place_names": [
-            {"place_code": code, "place_name": f"Land of {code}"} for code in ("us", "us-NV", "us-", "")
+            {"place_code": code, "place_name": f"Land of {code}"}
+            for code in ("us", "us-NV", "us-", "")
         ],
     }
 

@@ -75,8 +75,8 @@ def table(spark, name: str, rows):
 def log_rows(values, first_offset: int = 0) -> list[dict]:
     """Messages in one partition that arrive a millisecond apart."""
     return [
-        {"offset": offset, "partition": 0, "timestamp": moment(IN_WINDOW_MS + offset), "value": value}
-        for offset, value in enumerate(values, first_offset)
+        {"offset": n, "partition": 0, "timestamp": moment(IN_WINDOW_MS + n), "value": value}
+        for n, value in enumerate(values, first_offset)
     ]
 
 

@@ -34,20 +34,20 @@ def test_a_new_table_is_empty(table):
 
 def test_a_replayed_batch_counts_once(table, batch):
     for batch_id in (0, 0, 3, 3):
-        table.apply(batch, batch_id)
+        table.add_once(batch, batch_id)
     assert rows_of(table.read()) == bag(("a", 4), ("b", 10))
 
 
 def test_a_stream_that_lost_its_progress_is_refused(table, batch):
-    table.apply(batch, 7)
+    table.add_once(batch, 7)
     with pytest.raises(ValueError, match="progress was lost"):
-        table.apply(batch, 0)
+        table.add_once(batch, 0)
 
 
 def test_folders_are_folded_like_the_digits_of_a_counter(table, batch, monkeypatch):
     monkeypatch.setattr(batch_table, "FAN_IN", 2)
     for batches in range(1, 10):
-        table.apply(batch, batches)
+        table.add(batch)
         assert len(table.version().folders) == batches.bit_count()
     assert rows_of(table.read()) == bag(("a", 18), ("b", 45))
 
@@ -56,12 +56,12 @@ def test_a_stop_before_the_commit_leaves_no_trace(table, batch, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
-    table.apply(batch, 0)
+    table.add_once(batch, 0)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(files, "create_text", stop)
-        table.apply(batch, 1)
+        table.add_once(batch, 1)
     assert rows_of(table.read()) == bag(("a", 2), ("b", 5))
-    table.apply(batch, 1)
+    table.add_once(batch, 1)
     assert rows_of(table.read()) == bag(("a", 4), ("b", 10))
     assert len(table.unused_folders()) == 1
 
@@ -69,17 +69,18 @@ def test_a_stop_before_the_commit_leaves_no_trace(table, batch, monkeypatch):
 def test_the_newest_version_is_found_across_shelves(table, batch, monkeypatch):
     monkeypatch.setattr(batch_table, "VERSIONS_PER_SHELF", 2)
     for batch_id in range(3):
-        table.apply(batch, batch_id)
+        table.add_once(batch, batch_id)
     Path(table.path, "_versions/000000002").mkdir()
     assert table.version().last_batch == 2
 
 
 def test_readers_are_not_disturbed_by_a_compaction_whether_it_fails_or_not(table, batch):
     table.load_batches(batch.withColumn("day", F.explode(F.lit([1, 2]))), "day")
-    table.apply(batch, 0)
+    table.add_once(batch, 0)
     earlier_reader, expected = table.read(), bag(("a", 6), ("b", 15))
 
-    failing = replace(table, merge=lambda rows: rows.where(F.assert_true(F.col("total") < 5).isNull()))
+    fails_half_way = F.assert_true(F.col("key") == "a").isNull()
+    failing = replace(table, merge=lambda rows: rows.where(fails_half_way))
     with pytest.raises(PySparkException):
         failing.compact()
     assert rows_of(table.read()) == expected
@@ -91,7 +92,7 @@ def test_readers_are_not_disturbed_by_a_compaction_whether_it_fails_or_not(table
 
 def test_a_second_writer_is_noticed(table, batch):
     def meanwhile(rows):
-        table.apply(batch, 0)
+        table.add_once(batch, 0)
         return summed(rows)
 
     with pytest.raises(FileExistsError):

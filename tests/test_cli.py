@@ -11,7 +11,7 @@ from tests.builders import RUN, document, moment, write_file
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Run a command in which ``@name`` is a path in the test's folder, and return what it prints."""
+    """Run a command in which ``@name`` is a path in the test's folder; return its output."""
 
     def run_command(*words: str) -> str:
         assert main([str(tmp_path / w[1:]) if w.startswith("@") else w for w in words]) is None
@@ -43,7 +43,8 @@ def test_from_the_feed_to_the_lookups(run):
     run("relay", "--lines", "@lines", "--log", "@log", "--progress", "@relayed", "--once")
     run("mirror", "--log", "@log", "--copy", "@copy", "--progress", "@mirrored", "--once")
     run("ingest", "--log", "@copy", "--tables", "@tables", "--progress", "@ingested", "--once")
-    assert parsed(run("lookup", "countries", "--tables", "@tables"), "group_country") == ["fr", "us"]
+    countries = run("lookup", "countries", "--tables", "@tables")
+    assert parsed(countries, "group_country") == ["fr", "us"]
     assert parsed(run("lookup", "cities", "fr", "--tables", "@tables"), "group_city") == ["Reno"]
     assert parsed(run("lookup", "event", "80", "--tables", "@tables"), "group_name") == ["Café"]
     assert parsed(run("lookup", "groups", "Reno", "--tables", "@tables"), "group_id") == [8]
@@ -64,14 +65,15 @@ def test_ingest_carries_on_from_a_rebuild_or_from_stored_tables(run, awkward_tab
 
 def test_other_jobs_leave_their_results(run, spark, tmp_path, awkward_tables):
     run("publish", "--lines", "@lines", "--log", "@log")
-    run("decode", "--log", "@log", "--destination", "@records")
+    run("decode", "--log", "@log", "--records", "@records")
+    run("report", "--records", "@records", "--reports", "@reports", "--run-time", RUN)
     run("follow", "countries", "--log", "@log", "--destination", "@live", "--once")
     run("query", "list_countries", "--data", awkward_tables, "--output", "@countries")
-    written = {"records": 2, "live/result/rows-*": 12, "countries": 4}
+    written = {"records": 2, "reports/rows": 9, "live/result/rows-*": 12, "countries": 4}
     assert {path: spark.read.parquet(f"{tmp_path}/{path}").count() for path in written} == written
 
 
-@pytest.mark.parametrize("words", [["fetch", "4", "--reports", "x"], ["query", "no", "--data", "x"]])
+@pytest.mark.parametrize("words", ["fetch 4 --reports x", "query nothing --data x"])
 def test_wrong_arguments_are_refused(words):
     with pytest.raises(SystemExit):
-        main(words)
+        main(words.split())

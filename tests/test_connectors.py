@@ -55,7 +55,7 @@ def test_locations_choose_the_adapter(spark):
     log = open_log(spark, "kafka://one:9092,two:9092/rsvps?minPartitions=64")
     assert log == KafkaLog(spark, "one:9092,two:9092", "rsvps", {"minPartitions": "64"})
     assert open_log(spark, "hdfs://cluster/log") == FileLog(spark, "hdfs://cluster/log")
-    assert open_store(spark, "cassandra://serving") == ConnectorStore(spark, {"keyspace": "serving"})
+    assert open_store(spark, "cassandra://rsvps") == ConnectorStore(spark, {"keyspace": "rsvps"})
     assert open_store(spark, "tables") == FileStore(spark, "tables")
 
 
@@ -81,7 +81,7 @@ def test_a_keyed_store_gets_one_write_per_key(spark, connector, tmp_path):
     notes = tmp_path / "notes"
     batch = records.from_log(log_of(spark, [message(), message(group_name="Renamed")]))
     store = ConnectorStore(spark, {"notes": str(notes)}, connector)
-    store.apply(GROUPS_BY_CITY, GROUPS_BY_CITY.writes(batch), 0)
+    store.upsert(GROUPS_BY_CITY, GROUPS_BY_CITY.writes(batch))
     sent = json.loads(notes.read_text())
     assert sent["options"]["table"] == "groups_by_city"
     assert sent["row"] == {"group_city": "Reno", "group_id": 8, "group_name": "Renamed"}

@@ -84,12 +84,13 @@ def expected_record(value: bytes | None) -> tuple | None:
 def damaged_messages(count: int) -> list[bytes]:
     """Messages with a few bytes cut, dropped or added, inside or outside the envelope."""
     dice = random.Random(5)
-    splinters = [*b"{ } [ ] \" \\ , : ' 0 - . e null NaN /**/ \xff \xc3".split(), b" ", b"\n", b"\0"]
+    splinters = b"{ } [ ] \" \\ , : ' 0 - . e null NaN /**/ \xff \xc3 \0".split() + [b" ", b"\n"]
 
     def damage(data: bytes) -> bytes:
-        at = dice.choice([0, len(data), len(data) - 1, dice.randrange(len(data))] + [dice.randrange(len(data))] * 3)
-        rest = dice.choice([b"", data[at + 1 :], dice.choice(splinters) + data[at:], data[at:] + data])
-        return data[:at] + rest
+        anywhere = dice.randrange(len(data))
+        at = dice.choice([0, len(data) - 1, len(data), anywhere, anywhere, anywhere])
+        rest = data[at:]
+        return data[:at] + dice.choice([b"", rest[1:], dice.choice(splinters) + rest, rest + data])
 
     intact = document(group_name='Café "Ü"\t\\', group_topics=["a", None, "b"])
     ways = [

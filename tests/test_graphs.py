@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from headcount.operators import graphs, records, similarity, topics
+from headcount.plans.topics import topic_family_report, topic_ranking
 from tests.builders import archive_of, bag, rows_of
 
 
@@ -69,23 +70,41 @@ def test_families_recover_planted_themes(spark, request, large):
         assert (row.topic_groups, row.family_topics) == (listed[row.topic], len(family))
 
 
+def test_a_family_report_adds_up_its_topics_and_keeps_unknown_ones(spark):
+    families = spark.createDataFrame([("a", "b"), ("b", "b"), ("c", "c")], ["topic", "family"])
+    lists = [["a", "a", "b", None], ["b", "new"], None]
+    rows = [{"group_topics": names} for names in lists] + [{"group_country": None}]
+    found = topics.family_shares(records.from_archive(archive_of(spark, rows)), families)
+    assert rows_of(found) == bag(("us", "b", 4, 2, "a"), ("us", "new", 1, 1, "new"))
+
+
+def test_the_family_report_loses_no_occurrence(spark, awkward_tables):
+    by_family, by_topic = (
+        query(spark, awkward_tables).groupBy("group_country").sum("occurrences")
+        for query in (topic_family_report, topic_ranking)
+    )
+    assert rows_of(by_family) == rows_of(by_topic)
+
+
 @pytest.mark.parametrize(("threshold", "min_topics"), [(0.8, 5), (0.5, 3), (1.0, 2)])
 def test_no_similar_pair_is_missed(spark, threshold, min_topics):
     dice = random.Random(3)
     names = [f"t{n}" for n in range(90)]
     bases = [dice.sample(names, size) for size in (4, 5, 8, 9, 10, 20, 45)]
-    groups = [
-        (dice.choice("AB"), {*base[dice.randrange(len(base) // 4 + 1) :], *dice.sample(names, extra)})
-        for base in bases
-        for extra in [0, 0, 0, 1, 1, 2, 5] * 5
-    ]
+
+    def variant(base: list[str], extra: int) -> set[str]:
+        return {*base[dice.randrange(len(base) // 4 + 1) :], *dice.sample(names, extra)}
+
+    extras = [0, 0, 0, 1, 1, 2, 5] * 5
+    groups = [(dice.choice("AB"), variant(base, extra)) for base in bases for extra in extras]
+    all_pairs = itertools.combinations(enumerate(groups), 2)
     changes = [
         {"group_id": number, "group_city": city, "group_topics": [*sorted(listed), None]}
         for number, (city, listed) in enumerate(groups)
     ]
     expected = [
         (a, b, "us", city, len(one & other) / len(one | other))
-        for (a, (city, one)), (b, (other_city, other)) in itertools.combinations(enumerate(groups), 2)
+        for (a, (city, one)), (b, (other_city, other)) in all_pairs
         if city == other_city
         and min(len(one), len(other)) >= min_topics
         and len(one & other) / len(one | other) >= threshold

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
-from pyspark.sql import functions as F
 
 from headcount.functions.clock import DAY_MS, HOUR_MS, WEEK_MS, to_ms
 from headcount.models import country, forecast, turnout
@@ -31,8 +30,11 @@ def messages(folder: str, columns: str) -> list[tuple]:
 
 
 def topic_lists(folder: str) -> dict[int, list[str]]:
-    latest = duck(folder).sql(f"WITH {sql.GROUP_TOPICS} SELECT group_id, group_topics FROM latest_lists")
-    lists = {group: [t for t in dict.fromkeys(names) if t is not None] for group, names in latest.fetchall()}
+    statement = f"WITH {sql.GROUP_TOPICS} SELECT group_id, group_topics FROM latest_lists"
+    lists = {
+        group: [name for name in dict.fromkeys(names) if name is not None]
+        for group, names in duck(folder).sql(statement).fetchall()
+    }
     return {group: names for group, names in lists.items() if names}
 
 
@@ -42,7 +44,7 @@ def test_forecast(spark, folder, sample_tables):
         for place, mtime in messages(folder, "group_country, mtime")
         if None not in (place, mtime)
     )
-    trained = Counter(place for place, hour in counts.elements() if WEEK - 4 * WEEK_MS <= hour < WEEK)
+    trained = Counter(place for place, hour in counts.elements() if 0 < WEEK - hour <= 4 * WEEK_MS)
     found = predictions.country_traffic_forecast(spark, folder).collect()
     assert bag(*(row[:4] for row in found)) == bag(
         *(
@@ -117,7 +119,8 @@ def test_missing_countries(spark, folder, sample_tables):
     if folder == sample_tables:
         known = [row for row in found if row.group_country is not None]
         wrong = sum(row.predicted_country != row.group_country for row in known)
-        assert wrong < 0.2 * sum(row.group_country != max(trained, key=trained.get) for row in known)
+        commonest = max(trained, key=trained.get)
+        assert wrong < 0.2 * sum(row.group_country != commonest for row in known)
 
 
 def test_a_messages_own_country_does_not_sway_its_prediction(spark):
@@ -138,12 +141,11 @@ def test_segments(spark, folder, sample_tables):
     lists = topic_lists(folder)
 
     def distances(groups) -> dict[int, float]:
-        mean = Counter()
-        for group in groups:
-            mean.update(dict.fromkeys(lists[group], len(lists[group]) ** -0.5 / len(groups)))
+        vectors = {g: Counter(dict.fromkeys(lists[g], len(lists[g]) ** -0.5)) for g in groups}
+        summed = sum(vectors.values(), Counter())
         return {
-            group: sum(((t in lists[group]) / len(lists[group]) ** 0.5 - m) ** 2 for t, m in mean.items())
-            for group in groups
+            group: sum((vector[topic] - summed[topic] / len(groups)) ** 2 for topic in summed)
+            for group, vector in vectors.items()
         }
 
     found = predictions.group_segments(spark, folder).collect()
@@ -162,7 +164,7 @@ def test_suggestions_are_those_of_all_rules(spark, folder, sample_tables):
     lists = topic_lists(folder)
     hidden = {group: names.pop() for group, names in lists.items() if len(names) >= 3}
     popularity = Counter(itertools.chain(*lists.values()))
-    together = Counter(pair for names in lists.values() for pair in itertools.permutations(names, 2))
+    together = Counter(pair for own in lists.values() for pair in itertools.permutations(own, 2))
 
     def best(own: list[str], rules: bool) -> list[str]:
         def rank(topic: str):

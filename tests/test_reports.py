@@ -28,7 +28,8 @@ def files_under(folder) -> dict[Path, bytes]:
 @pytest.mark.parametrize("report", reports.REPORTS)
 def test_a_window_holds_its_start_but_not_its_end(spark, report):
     start, end = RUN_MS - (report.hours + 1) * HOUR_MS, RUN_MS - HOUR_MS
-    times = {"early": start - 1, "first": start, "last": end - 1, "late": end, "old": start - DAY_MS}
+    times = {"early": start - 1, "first": start, "last": end - 1, "late": end}
+    times["yesterday"] = start - DAY_MS
     values = [message(mtime=t, group_country=name, group_state=name) for name, t in times.items()]
     rows = hourly.compute_run("2024-01-16 05:59:59", log_of(spark, values), [report])
     assert rows_of(rows.select("place", "run_ms")) == bag(("first", RUN_MS), ("last", RUN_MS))
@@ -60,7 +61,8 @@ def test_every_run_at_once_equals_each_run_alone(spark, awkward_tables):
 
 
 def test_times_at_the_ends_of_the_range_do_not_fail_a_backfill(spark, tmp_path):
-    archive = archive_of(spark, [{"mtime": time} for time in (2**63 - 1, -(2**63), 17 * 10**14, -1)])
+    times = [2**63 - 1, -(2**63), 17 * 10**14, -1]
+    archive = archive_of(spark, [{"mtime": time} for time in times])
     store = ReportStore(spark, str(tmp_path))
     hourly.backfill(archive, COUNTRIES, store)
     assert entries(store.read()) == bag(*[(1, "us", "", 1)] * 18)
@@ -101,7 +103,8 @@ def test_a_large_document_is_written_in_short_lines_and_several_parts(spark, tmp
     store = ReportStore(spark, str(tmp_path), part_bytes=8000)
     hourly.run_hourly_reports(RUN, log, store)
 
-    parts = [content for _, content in sorted(files_under(tmp_path / "documents/question=2").items())]
+    written = files_under(tmp_path / "documents/question=2")
+    parts = [written[path] for path in sorted(written)]
     statistics = [{"AA": sorted(names)}, {"BB": sorted(names[1500:])}]
     assert len(parts) > 3
     assert json.loads(b"".join(parts))["statistics"] == statistics

@@ -22,16 +22,16 @@ from tests.builders import IN_WINDOW_MS, archive_of, bag, log_of, message, momen
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     """Two batches, the newer one applied first."""
-    older = [message(), message(event_id="abc", group_id=9, group_city="Ely", group_name="Ely Club")]
+    older = [message(), message(event_id="x", group_id=9, group_city="Ely", group_name="Ely Club")]
     newer = [
         message(event_id=" 080", group_id=9, event_name=None, group_topics=None, mtime=None),
         message(event_id="81", group_id=None, group_country="fr"),
         message(event_id="82", group_city=None, group_country="de", group_topics=["a", None, "a"]),
     ]
     files = FileStore(spark, str(tmp_path_factory.mktemp("tables")))
-    for batch_id, log in enumerate([log_of(spark, newer, 10), log_of(spark, older)]):
+    for log in (log_of(spark, newer, 10), log_of(spark, older)):
         for table in SERVING_TABLES:
-            files.apply(table, table.writes(records.from_log(log)), batch_id)
+            files.upsert(table, table.writes(records.from_log(log)))
     return files
 
 
@@ -55,8 +55,8 @@ def test_a_group_that_moved_is_listed_in_both_cities(store):
 
 
 def test_an_event_of_two_groups_is_listed_under_both(store):
-    found = [look_up(store, lookups.EVENTS_OF_GROUP, key, "event_id", "event_name") for key in (8, 9)]
-    assert found == [bag((80, "Hike"), (82, "Hike")), bag((80, None))]
+    for group, events in {8: bag((80, "Hike"), (82, "Hike")), 9: bag((80, None))}.items():
+        assert look_up(store, lookups.EVENTS_OF_GROUP, group, "event_id", "event_name") == events
 
 
 @pytest.mark.parametrize("lookup", lookups.KEYED_LOOKUPS, ids=lambda lookup: lookup.route)
@@ -130,7 +130,8 @@ def test_readers_see_a_rebuild_only_when_all_four_tables_are_there(spark, tmp_pa
 
 
 def test_a_rebuild_gives_each_table_what_all_records_give(spark, awkward_tables, tmp_path):
-    archive, log = (read_table(spark, awkward_tables, name) for name in ("rsvp_archive", "rsvp_log"))
+    archive = read_table(spark, awkward_tables, "rsvp_archive")
+    log = read_table(spark, awkward_tables, "rsvp_log")
     releases = Releases(spark, str(tmp_path))
     upkeep.rebuild(archive, log, releases)
     everything = records.from_archive(archive).unionByName(records.from_log(log), True)

@@ -62,7 +62,9 @@ def test_weekly_reach(spark, folder):
 
 
 def test_reach_sketches_stay_small_and_close(many):
-    rows = many.selectExpr("*", "id * 1000 AS mtime", "string(id) AS event_id", "bigint(NULL) group_id")
+    rows = many.selectExpr(
+        "*", "id * 1000 AS mtime", "string(id) AS event_id", "bigint(NULL) AS group_id"
+    )
     daily = sketches.daily_reach_sketches(rows)
     assert daily.agg(F.max(F.length("events"))).first()[0] < 20_000
     whole = sketches.trailing_reach(daily).where(F.col("end_ms") == 6 * DAY_MS).first()
@@ -78,8 +80,8 @@ def test_heavy_topics(spark, folder):
 def test_heavy_topics_at_the_edge_among_countless_rare_ones(many):
     topic = "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 251 = 0 THEN 'out' ELSE string(id) END"
     counts = Counter("in" if n % 200 == 0 else "out" if n % 251 == 0 else n for n in range(400_000))
-    found = sketches.heavy_topics(many.selectExpr(f"array({topic}, NULL) AS group_topics")).collect()
-    assert_heavy(found, counts)
+    rows = many.selectExpr(f"array({topic}, NULL) AS group_topics")
+    assert_heavy(sketches.heavy_topics(rows).collect(), counts)
 
 
 def test_lead_time_quantiles(spark, folder):

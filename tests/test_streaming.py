@@ -22,14 +22,14 @@ from tests.builders import assert_matches_sql, bag, log_rows, message, rows_of,
 
 STREAMED = ("rsvp_log", "api_requests")
 CASES = [
-    (serving, serving.stream_ingest, serving.SERVING_TABLES_SQL),
-    (streams, streams.stream_country_windows, streams.COUNTRY_WINDOWS_SQL),
-    (streams, streams.stream_state_windows, streams.STATE_WINDOWS_SQL),
-    (streams, streams.stream_top_topics, streams.TOP_TOPICS_SQL),
-    (streams, streams.stream_drop_resends, streams.DISTINCT_MESSAGES_SQL),
-    (streams, streams.stream_event_tallies, streams.EVENT_TALLIES_SQL),
-    (streams, streams.stream_event_bursts, streams.EVENT_BURSTS_SQL),
-    (streams, streams.stream_lookup_hit_rates, streams.HIT_RATES_SQL),
+    (serving.stream_ingest, serving.SERVING_TABLES_SQL),
+    (streams.stream_country_windows, streams.COUNTRY_WINDOWS_SQL),
+    (streams.stream_state_windows, streams.STATE_WINDOWS_SQL),
+    (streams.stream_top_topics, streams.TOP_TOPICS_SQL),
+    (streams.stream_drop_resends, streams.DISTINCT_MESSAGES_SQL),
+    (streams.stream_event_tallies, streams.EVENT_TALLIES_SQL),
+    (streams.stream_event_bursts, streams.EVENT_BURSTS_SQL),
+    (streams.stream_lookup_hit_rates, streams.HIT_RATES_SQL),
 ]
 
 
@@ -59,12 +59,12 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "log")
 
 
-@pytest.mark.parametrize(("module", "query", "statement"), CASES, ids=[c[1].__name__ for c in CASES])
+@pytest.mark.parametrize(("query", "statement"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_shuffled_batches_with_restarts_and_a_replay(
-    spark, awkward_tables, tmp_path, monkeypatch, module, query, statement
+    spark, awkward_tables, tmp_path, monkeypatch, query, statement
 ):
     folder, work = tmp_path / "tables", tmp_path / "work"
-    monkeypatch.setattr(module, "new_folder", lambda *_: str(work))
+    monkeypatch.setattr(f"{query.__module__}.new_folder", lambda *_: str(work))
     for wave in range(3):
         for name in SCHEMAS if wave == 0 else STREAMED:
             rows = pq.read_table(table_path(awkward_tables, name)).to_pylist()
@@ -91,25 +91,22 @@ def test_ingest_follows_a_growing_log_and_skips_empty_batches(spark, inbox, tmp_
         query.stop()
 
 
-def test_the_ingest_drill_breaks_a_batch_and_the_restart_completes_it(
-    spark, awkward_tables, tmp_path, monkeypatch
-):
-    offered, apply = [], FileStore.apply
-
-    def recording(store, table, writes, batch_id):
-        offered.append((table.name, batch_id))
-        apply(store, table, writes, batch_id)
-
-    monkeypatch.setattr(FileStore, "apply", recording)
+def test_the_ingest_drill_breaks_a_batch_and_completes_it(spark, awkward_tables, tmp_path):
     path = table_path(awkward_tables, "rsvp_log")
     store = drills.ingest_with_a_stop(spark, path, str(tmp_path))
-
-    once = [(table.name, batch_id) for table in SERVING_TABLES for batch_id in range(3)]
-    assert bag(*offered) == bag(*once, ("cities", 1), ("events_by_id", 1))
+    taken = {table.name: store.table(table).version().number for table in SERVING_TABLES}
+    assert taken == {"cities": 4, "events_by_id": 4, "groups_by_city": 3, "events_by_group": 3}
     readable = records.from_log(spark.read.parquet(path))
     for table in SERVING_TABLES:
         assert rows_of(store.read(table).select(*table.columns)) == rows_of(table.build(readable))
-        assert store.table(table).version().number == 3
+
+
+def test_ingest_can_start_over_on_tables_that_it_has_filled(spark, inbox, tmp_path):
+    store = FileStore(spark, str(tmp_path / "tables"))
+    for city in ("Reno", "Ely"):
+        inbox.send(message(group_city=city))
+        start_ingest(inbox.log, store, str(tmp_path / f"progress-{city}"), None).awaitTermination()
+    assert rows_of(store.read(CITIES)) == bag(("us", "Reno"), ("us", "Ely"))
 
 
 def test_the_relay_drill_stops_with_input_left_and_replays(spark, awkward_tables, tmp_path):
@@ -140,7 +137,8 @@ def test_an_overtaken_leader_leaves_no_row(spark, inbox, tmp_path):
     top = TopTopics(spark, str(tmp_path / "top"))
 
     def after(*topics: str):
-        return rows_of(top.catch_up(inbox.send(message(group_topics=topics))).select("item", "total"))
+        leaders = top.catch_up(inbox.send(message(group_topics=topics)))
+        return rows_of(leaders.select("item", "total"))
 
     assert after("b", "b", "a") == bag(*[("b", 2)] * 6)
     assert after("a", "c") == bag(*[("a", 2)] * 6)
