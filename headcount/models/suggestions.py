@@ -8,7 +8,7 @@ and fills the list when the rules run out.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headcount.operators.skew import vertex_joiner
+from headcount.operators.skew import repeated_join
 from headcount.operators.topics import both_ways, groups_per_topic, listed_together
 from headcount.sources.scratch import settle
 
@@ -39,8 +39,9 @@ def suggest(sets: DataFrame, wanting: DataFrame, count: int = 5) -> DataFrame:
     own_or_none = F.explode(F.array_append("topics", F.lit(None)))
     listings = wanting.withColumn("given", own_or_none).withColumn("given", _premise("given"))
     kept = [name for name in wanting.columns if name != "topics"]
+    with_rules = repeated_join(listings, rules, "given", "group_id", gather=True)
     return (
-        vertex_joiner(listings, rules, "given", gather_by="group_id")(rules)
+        with_rules(rules)
         .where((F.col("position") <= reach) & ~F.array_contains("topics", F.col("topic")))
         .groupBy(*kept, "topic", "groups")
         .agg(F.max("score").alias("score"))

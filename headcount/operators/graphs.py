@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.operators.records import having, servable_events
-from headcount.operators.skew import HotKeys, hot_key_rows, salted_join, vertex_joiner
+from headcount.operators.skew import HotKeys, hot_key_rows, repeated_join, salted_join
 from headcount.operators.topics import (
     both_ways,
     group_topic_sets,
     groups_per_topic,
     listed_together,
 )
-from headcount.sources.scratch import new_folder, save, settle
+from headcount.sources.scratch import settle
 
 # What one group adds to the ties of each of its topics. Whole numbers make the sums exact.
 _TIE_PER_GROUP = 720_720
@@ -32,8 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         hubs = HotKeys.of(edges, ["vertex"]) if count > hot_key_rows(spark) else HotKeys(["vertex"])
         choices = edges.withColumn("choice", F.explode(F.array("vertex", "neighbour")))
         lowest = F.min_by("choice", F.xxhash64("choice", F.lit(len(passes)))).alias("component")
-        # A written table has a known size; estimates would be multiplied from pass to pass.
-        joined = save(choices.groupBy("vertex").agg(lowest), new_folder(spark, "contraction"))
+        joined = settle(choices.groupBy("vertex").agg(lowest))
         passes.append((joined, hubs))
         for _ in range(2):
             renamed = hubs.join(edges, joined, deal_by="neighbour")
@@ -96,7 +95,7 @@ def related_to(
         return scored.groupBy("topic").agg(F.avg(F.col("score") / F.col("size")).alias("offer"))
 
     scored = listings.withColumn("score", restart)
-    with_offers = vertex_joiner(listings, offers(scored), "topic", gather_by="group_id")
+    with_offers = repeated_join(listings, offers(scored), "topic", "group_id", gather=True)
     received = F.sum("offer").over(Window.partitionBy("group_id"))
     for _ in range(steps):
         offered = with_offers(offers(scored))
@@ -126,11 +125,11 @@ def topic_families(sets: DataFrame, most_passes: int = 8, tolerance: float = 0.0
     """
     sets = settle(sets)
     counts = groups_per_topic(sets)
-    ties = settle(_topic_ties(sets, counts))
+    ties = settle(_topic_ties(sets, counts).hint("rebalance", "topic"))
     strengths = ties.groupBy("topic").agg(F.sum("weight").alias("strength"))
     members = settle(strengths.withColumn("family", F.xxhash64("topic")))
     topics, all_strength = members.agg(F.count("*"), F.sum("strength")).first()
-    with_neighbours = vertex_joiner(ties, members, "neighbour", gather_by="topic")
+    with_neighbours = repeated_join(ties, members, "neighbour", deal_by="topic")
     for number in range(most_passes if all_strength else 0):
         # At first topics only join stronger families, so that two of them can't just swap.
         moved = _move_topics(with_neighbours(_as_neighbours(members)), all_strength, number < 2)

@@ -162,16 +162,16 @@ def salted_join(
     return HotKeys.of(rows, keys).join(rows, other, deal_by, how)
 
 
-def vertex_joiner(
-    edges: DataFrame, vertices: DataFrame, key: str, gather_by: str
+def repeated_join(
+    rows: DataFrame, example: DataFrame, key: str, deal_by: str, gather: bool = False
 ) -> Callable[[DataFrame], DataFrame]:
-    """Prepare ``edges`` for being joined on ``key`` to any table of the size of ``vertices``.
+    """A function that joins ``rows`` on ``key`` to any table of the size of ``example``.
 
-    If that is small enough it is broadcast, and the edges stay partitioned by ``gather_by`` so that
-    grouping by it needs no shuffle. Otherwise the join is salted.
+    If that is small enough it is broadcast; ``gather`` then partitions the rows by ``deal_by``
+    first, so that grouping the result by it needs no shuffle. Otherwise the join is salted.
     """
-    if fits_broadcast(vertices):
-        gathered = edges.repartition(gather_by)
-        return lambda values: gathered.join(F.broadcast(values), key)
-    hot = HotKeys.of(edges, [key])
-    return lambda values: hot.join(edges, values, gather_by)
+    if fits_broadcast(example):
+        placed = rows.repartition(deal_by) if gather else rows
+        return lambda other: placed.join(F.broadcast(other), key)
+    hot = HotKeys.of(rows, [key])
+    return lambda other: hot.join(rows, other, deal_by)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headcount.operators import sketches
 from headcount.plans.common import archived
-from headcount.sources.scratch import new_folder, save
+from headcount.sources.scratch import settle
 
 
 def approx_weekly_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily sketches, and estimate from them each country's events and groups per week."""
     daily = sketches.daily_reach_sketches(archived(spark, folder))
-    return sketches.trailing_reach(save(daily, new_folder(spark, "daily-reach")))
+    return sketches.trailing_reach(settle(daily, "daily-reach"))
 
 
 def approx_heavy_topics(spark: SparkSession, folder: str) -> DataFrame:

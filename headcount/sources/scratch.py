@@ -11,18 +11,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    A local session without one gets a temporary folder. On a cluster that would lie on a single
+    A local session without one is given a temporary folder. On a cluster that would lie on a single
     machine, so there the setting is required.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="headcount-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="headcount-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,13 +28,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def settle(rows: DataFrame, purpose: str = "step") -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, and return that table.
 
-
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return it as read back. Never overwrites."""
+    Like a checkpoint this cuts the lineage and survives the loss of executors. Unlike one it has a
+    measured size for the planner, and its readers can skip columns.
+    """
+    path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

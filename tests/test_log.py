@@ -1,7 +1,6 @@
 """Publishing to a log, decoding it into a record table, and the shared working folder."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -71,9 +70,9 @@ def test_the_record_table_takes_each_message_once_and_is_read_by_date(spark, tmp
 
 def test_work_goes_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
-    before = set(Path(shared).rglob("rdd-*"))
-    assert scratch.settle(spark.range(3)).count() == 3
-    assert len(set(Path(shared).rglob("rdd-*")) - before) == 1
+    settled = scratch.settle(spark.range(3))
+    assert settled.count() == 3
+    assert {path.startswith(f"file://{shared}/") for path in settled.inputFiles()} == {True}
     assert scratch.new_folder(spark, "sets").startswith(f"{shared}/sets-")
 
 
