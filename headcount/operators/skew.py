@@ -62,7 +62,7 @@ class HotKeys:
         hot_rows = hot_key_rows(spark) ** (1 / power)
         sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
         hottest = (
-            rows.select(F.xxhash64(*keys).alias("hash"))
+            rows.selectExpr(f"{_hash_of(keys)} AS hash")
             .sample(sampled_rows / hot_rows, seed=0)
             .groupBy("hash")
             .count()
@@ -147,7 +147,7 @@ class HotKeys:
 
     def _shares(self) -> Column:
         """Written as SQL, because thousands of literals are slow to hand over one by one."""
-        key_hash = "xxhash64(" + ", ".join(f"`{name}`" for name in self.keys) + ")"
+        key_hash = _hash_of(self.keys)
         cases = [
             f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {shares}L"
             for shares, hashes in self.hashes_by_shares.items()
@@ -175,3 +175,8 @@ def repeated_join(
         return lambda other: placed.join(F.broadcast(other), key)
     hot = HotKeys.of(rows, [key])
     return lambda other: hot.join(rows, other, deal_by)
+
+
+def _hash_of(keys: list[str]) -> str:
+    """Keys are hashed as text, so both sides of a join agree even if their integer types differ."""
+    return "xxhash64(" + ", ".join(f"string(`{name}`)" for name in keys) + ")"

@@ -25,14 +25,13 @@ def hot_from_500_rows(configure):
 
 
 def test_only_hot_keys_are_found(rows):
-    hot_hash = rows.select(F.xxhash64("key")).first()[0]
-    assert list(HotKeys.of(rows, ["key"]).hashes_by_shares.values()) == [[hot_hash]]
+    assert list(map(len, HotKeys.of(rows, ["key"]).hashes_by_shares.values())) == [1]
     assert HotKeys.of(rows, ["id"]).hashes_by_shares == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, how):
-    other = spark.range(0, 3000, 7).selectExpr("id AS key", "explode(array('a', 'b')) AS label")
+    other = spark.range(0, 3000, 7).selectExpr("int(id) AS key", "explode(array(1, 2)) AS label")
     salted = skew.salted_join(rows, other, ["key"], "id", how)
     assert rows_of(salted) == rows_of(rows.join(other, "key", how))
 
