@@ -26,7 +26,8 @@ def segment_groups(
     stages = [
         HashingTF(inputCol="topics", outputCol="listed", numFeatures=_HASHED_TOPICS, binary=True),
         Normalizer(inputCol="listed", outputCol="features"),
-        KMeans(k=segments, maxIter=passes, seed=seed, predictionCol="segment"),
+        # The block solver fails when there are fewer distinct sets than segments.
+        KMeans(k=segments, maxIter=passes, seed=seed, solver="row", predictionCol="segment"),
     ]
     assigned = Pipeline(stages=stages).fit(sets).transform(sets)
     return _with_distances(settle(assigned.select(*sets.columns, "segment")))

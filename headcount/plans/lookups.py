@@ -97,11 +97,14 @@ def event_details_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 EVENT_DETAILS_AS_OF_SQL = f"""
 WITH {sql.LOGGED_EVENTS}, {_EVENT_REQUESTS},
+last_of_instant AS (
+    FROM logged_events QUALIFY row_number() OVER (
+        PARTITION BY event_id, arrived_at ORDER BY {sql.NEWEST_LOGGED}) = 1),
 from_log AS (
-    SELECT request_id, event_id, 'log' AS source, event_name, "time" AS event_time,
+    SELECT request_id, asked.event_id, 'log' AS source, event_name, "time" AS event_time,
            group_name, group_city
-    FROM asked JOIN logged_events USING (event_id) WHERE arrived_at <= requested_at
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY {sql.NEWEST_LOGGED}) = 1)
+    FROM asked ASOF JOIN last_of_instant AS written
+      ON written.event_id = asked.event_id AND requested_at >= arrived_at)
 FROM from_log
 UNION ALL
 SELECT request_id, asked.event_id, if(stored_events.event_id IS NULL, 'none', 'stored'),

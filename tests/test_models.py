@@ -8,7 +8,7 @@ from statistics import fmean
 import pytest
 
 from headcount.functions.clock import DAY_MS, HOUR_MS, WEEK_MS, to_ms
-from headcount.models import country, forecast, turnout
+from headcount.models import country, forecast, segments, turnout
 from headcount.operators import records
 from headcount.plans import common_sql as sql
 from headcount.plans import predictions
@@ -160,6 +160,14 @@ def test_segments(spark, folder, sample_tables):
         assert sum(row.distance for row in found) < 0.85 * sum(distances(lists).values())
 
 
+def test_fewer_distinct_sets_than_segments(spark):
+    lists = [["a", "b"], ["b", "a"], [""]]
+    sets = spark.createDataFrame(list(enumerate(lists)), ["group_id", "topics"])
+    found = sorted(segments.segment_groups(sets).collect())
+    assert found[0].segment == found[1].segment != found[2].segment
+    assert [row.distance for row in found] == pytest.approx([0, 0, 0])
+
+
 def test_suggestions_are_those_of_all_rules(spark, folder, sample_tables):
     lists = topic_lists(folder)
     hidden = {group: names.pop() for group, names in lists.items() if len(names) >= 3}
