@@ -11,18 +11,19 @@ from headcount.jobs import hourly, relay, upkeep
 from headcount.jobs.record_table import RecordTable
 from headcount.operators import lookups
 from headcount.operators.reports import report_numbered, run_at
-from headcount.operators.serving import CITIES, SERVING_TABLES
+from headcount.operators.serving import CITIES, EVENTS_BY_ID, SERVING_TABLES
 from headcount.plans.catalog import all_queries
 from headcount.sources.log import open_log
 from headcount.sources.report_store import ReportStore
 from headcount.sources.serving_store import FileStore, Releases, for_each_table, open_store
 from headcount.sources.tables import SCHEMAS, read_table, stream_files
-from headcount.streaming.events import EventBursts
+from headcount.streaming.events import EventBursts, EventTallies
+from headcount.streaming.hit_rates import LookupHitRates
 from headcount.streaming.ingest import start_ingest
 from headcount.streaming.relay import start_mirror, start_relay
 from headcount.streaming.reports import CountryWindows, StateWindows, TopTopics
 from headcount.streaming.resends import DistinctMessages
-from headcount.streaming.runner import DEFAULT_INTERVAL
+from headcount.streaming.runner import DEFAULT_INTERVAL, LiveResult
 
 Arguments = argparse.Namespace
 
@@ -45,6 +46,7 @@ _LOCATIONS = {
     "copy": "the log to copy to",
     "records": "the record table's folder",
     "archive": "archived messages, in Parquet",
+    "requests": "lookup requests, in Parquet",
     "reports": "the report store's folder",
     "tables": "the serving tables: a folder or cassandra://keyspace",
     "releases": "the folder that holds complete sets of serving tables",
@@ -140,7 +142,20 @@ def _lookup(spark: SparkSession, given: Arguments) -> str | None:
 def _follow(spark: SparkSession, given: Arguments) -> None:
     """Keep a report, the bursts or a log without resends current from the log."""
     result = _LIVE_RESULTS[given.what](spark, given.destination)
-    result.start(open_log(spark, given.log).stream(), given.interval).awaitTermination()
+    _keep_current(result, open_log(spark, given.log).stream(), given)
+
+
+def _tally(spark: SparkSession, given: Arguments) -> None:
+    """Keep a running count per event, marking the events that the serving tables lack."""
+    stored = open_store(spark, given.tables).read(EVENTS_BY_ID)
+    result = EventTallies(spark, given.destination, stored)
+    _keep_current(result, open_log(spark, given.log).stream(), given)
+
+
+def _watch(spark: SparkSession, given: Arguments) -> None:
+    """Keep hourly hit rates of the lookup requests against the serving tables."""
+    result = LookupHitRates(spark, given.destination, open_store(spark, given.tables).read)
+    _keep_current(result, stream_files(spark, given.requests, SCHEMAS["api_requests"]), given)
 
 
 def _query(spark: SparkSession, given: Arguments) -> None:
@@ -152,6 +167,12 @@ def _query(spark: SparkSession, given: Arguments) -> None:
         _print(_as_json(rows))
 
 
+def _keep_current(result: LiveResult, stream: DataFrame, given: Arguments) -> None:
+    result.start(stream, given.interval).awaitTermination()
+    if given.show:
+        _print(_as_json(result.read()))
+
+
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
@@ -190,9 +211,13 @@ def _parser() -> argparse.ArgumentParser:
     add(_rebuild, "archive", "log", "releases")
     add(_compact, "tables")
     lookup, follow = add(_lookup, "tables"), add(_follow, "log", "destination")
+    tally = add(_tally, "log", "tables", "destination")
+    live_results = [follow, tally, add(_watch, "requests", "tables", "destination")]
     query = add(_query, "data")
 
-    for command in [*streams, follow]:
+    for command in live_results:
+        command.add_argument("--show", action="store_true", help="print the result at the end")
+    for command in streams + live_results:
         command.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches")
         command.add_argument(
             "--once",

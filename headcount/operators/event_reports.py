@@ -71,8 +71,8 @@ def state_directories(records: DataFrame, place_names: DataFrame, country: str)
     names = (
         having(records, "group_state")
         .where(F.col("group_country") == country)
-        .groupBy("group_state", "group_name")
-        .agg(F.lit(True))
+        .select("group_state", "group_name")
+        .distinct()
         .groupBy("group_state")
         .agg(F.sort_array(F.collect_list("group_name")).alias("names"))
     )

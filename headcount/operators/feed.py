@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from headcount.functions.clock import floor_div
 from headcount.functions.envelope import wrap
 
+# For a log in files. A broker assigns partitions itself.
 LOG_PARTITIONS = 10
 
 

@@ -62,6 +62,7 @@ class Lookup:
         return salted_join(rows, self.demand(requests), [self.key], deal_by=self.table.keys[-1])
 
 
+# The routes that take a key, as requests name them. The route q1 is ``countries``.
 CITIES_OF_COUNTRY = Lookup("q2", serving.CITIES)
 EVENT_BY_ID = Lookup("q3", serving.EVENTS_BY_ID, numeric=True)
 GROUPS_OF_CITY = Lookup("q4", serving.GROUPS_BY_CITY)

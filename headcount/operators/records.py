@@ -78,15 +78,18 @@ def from_log(log: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame
 def from_log_between(
     log: DataFrame, start_ms: int, end_ms: int, fields: Sequence[str] = RECORD_FIELDS
 ) -> DataFrame:
-    """The records with ``start_ms <= mtime < end_ms``.
+    """The records with ``start_ms <= mtime < end_ms``. Most other messages are never parsed."""
+    candidates = messages_near(log, start_ms, end_ms)
+    return made_between(from_log(candidates, fields), start_ms, end_ms)
 
-    For a short window most other messages are never parsed. Those that remain lie together in a few
-    files, so they are dealt out to all cores first.
+
+def messages_near(log: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+    """All messages of a window and few others, found without parsing; for a long window, all.
+
+    They lie together in a few files, so they are dealt out to be parsed on all cores.
     """
     candidate = may_hold_time(F.col("value"), start_ms, end_ms)
-    if candidate is not None:
-        log = log.where(candidate).repartition("partition", "offset")
-    return made_between(from_log(log, fields), start_ms, end_ms)
+    return log if candidate is None else log.where(candidate).repartition("partition", "offset")
 
 
 def from_archive(archive: DataFrame) -> DataFrame:
@@ -123,9 +126,7 @@ def servable_events(records: DataFrame) -> DataFrame:
     return having(numbered, "event_id", "group_id")
 
 
-def latest(
-    rows: DataFrame, keys: list[str], columns: list[str], *aggregates: Column
-) -> DataFrame:
+def latest(rows: DataFrame, keys: list[str], columns: list[str], *aggregates: Column) -> DataFrame:
     """Per key: ``columns`` of the last row to arrive, nulls included, and any ``aggregates``.
 
     Each task reduces its own rows before the shuffle, so a hot key costs no more than a cold one.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from headcount.functions.clock import HOUR_MS, hour_label, hour_number, hour_of_day, to_ms
 from headcount.functions.fields import topic_list
 
+# Full hours between the end of a window and its run.
 GRACE_HOURS = 1
 
 
@@ -41,6 +42,7 @@ class Report:
         return end_ms - self.hours * HOUR_MS, end_ms
 
 
+# The three questions as clients number them, with their windows in hours.
 COUNTRIES = Report(question=1, hours=6, place="group_country")
 STATES = Report(question=2, hours=3, place="group_state", item="group_name")
 TOPICS = Report(question=3, hours=6, place="group_country", item="group_topics")

@@ -14,6 +14,7 @@ from headcount.functions.clock import (
 from headcount.operators import reports
 from headcount.operators.records import each_message_once, having, made_between
 
+# Each band with the delay that it stays below.
 DELAY_BANDS = {"ahead": 0, "under_1m": MINUTE_MS, "under_1h": HOUR_MS, "under_1d": DAY_MS}
 USUAL_DAYS = 7
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from headcount.jobs import hourly
 from headcount.jobs.record_table import RecordTable
 from headcount.operators import lookups
-from headcount.operators.records import having
-from headcount.operators.reports import COUNTRIES, STATES, TOPICS, Report, run_at
+from headcount.operators.records import having, messages_near
+from headcount.operators.reports import COUNTRIES, STATES, TOPICS, Report, covered_by, run_at
 from headcount.plans import common_sql as sql
 from headcount.plans.common import RUN_TIME, log_in, report_rows
 from headcount.sources.report_store import ReportStore
-from headcount.sources.scratch import new_folder
+from headcount.sources.scratch import new_folder, settle
 from headcount.sources.tables import read_table
 
 
@@ -165,9 +165,10 @@ def report_slot_rerun(
     spark: SparkSession, folder: str, rerun: str = "2024-01-13 19:00"
 ) -> DataFrame:
     """Store three punctual runs of the country report, then repeat the middle one in hindsight."""
-    log, store = log_in(spark, folder).read(), _new_store(spark)
-    for hours_later in (-1, 0, 1):
-        run_time = datetime.fromisoformat(rerun) + timedelta(hours=hours_later)
+    run_times = [datetime.fromisoformat(rerun) + timedelta(hours=hours) for hours in (-1, 0, 1)]
+    covered = covered_by(run_at(run_times[0]), run_at(run_times[-1]), [COUNTRIES])
+    log, store = settle(messages_near(log_in(spark, folder).scan(), *covered)), _new_store(spark)
+    for run_time in run_times:
         arrived = log.where(F.col("timestamp") < F.timestamp_millis(F.lit(run_at(run_time))))
         hourly.store_run(run_time, arrived, store, [COUNTRIES])
     hourly.store_run(rerun, log, store, [COUNTRIES])

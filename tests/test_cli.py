@@ -63,13 +63,23 @@ def test_ingest_carries_on_from_a_rebuild_or_from_stored_tables(run, awkward_tab
         assert parsed(run("lookup", "event", "7", "--tables", tables), "event_id") == [7]
 
 
+def test_live_results(run, awkward_tables):
+    run("publish", "--lines", "@lines", "--log", "@log")
+    shown = ["--once", "--show", "--destination"]
+    assert parsed(run("follow", "countries", "--log", "@log", *shown, "@a"), "total") == [1] * 12
+    tallies = run("tally", "--log", "@log", "--tables", "@empty", *shown, "@b")
+    assert parsed(tallies, "is_new") == [True, True]
+    requests = table_path(awkward_tables, "api_requests")
+    rates = run("watch", "--requests", requests, "--tables", "@empty", *shown, "@c")
+    assert sum(parsed(rates, "hits")) == 0 < sum(parsed(rates, "misses"))
+
+
 def test_other_jobs_leave_their_results(run, spark, tmp_path, awkward_tables):
     run("publish", "--lines", "@lines", "--log", "@log")
     run("decode", "--log", "@log", "--records", "@records")
     run("report", "--records", "@records", "--reports", "@reports", "--run-time", RUN)
-    run("follow", "countries", "--log", "@log", "--destination", "@live", "--once")
     run("query", "list_countries", "--data", awkward_tables, "--output", "@countries")
-    written = {"records": 2, "reports/rows": 9, "live/result/rows-*": 12, "countries": 4}
+    written = {"records": 2, "reports/rows": 9, "countries": 4}
     assert {path: spark.read.parquet(f"{tmp_path}/{path}").count() for path in written} == written
 
 

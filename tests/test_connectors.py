@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceStreamWriter,
     DataSourceWriter,
+    InputPartition,
     WriterCommitMessage,
 )
 
@@ -15,6 +18,7 @@ from headcount.operators import records
 from headcount.operators.serving import GROUPS_BY_CITY
 from headcount.sources.log import LOG_COLUMNS, FileLog, KafkaLog, open_log
 from headcount.sources.serving_store import ConnectorStore, FileStore, open_store
+from headcount.streaming.relay import start_mirror
 from tests.builders import log_of, message, moment, table
 
 
@@ -36,6 +40,19 @@ def connector(spark) -> str:
                     print(json.dumps(note, default=lambda value: value.decode()), file=notes)
             return WriterCommitMessage()
 
+    class EchoStream(Echo, DataSourceStreamReader, DataSourceStreamWriter):
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def latestOffset(self):
+            return {"offset": 1}
+
+        def partitions(self, start, end):
+            return [InputPartition(0)]
+
+        def commit(self, *_):
+            pass
+
     class StandIn(DataSource):
         def schema(self):
             return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
@@ -47,6 +64,12 @@ def connector(spark) -> str:
             assert not overwrite
             return Echo(self.options)
 
+        def streamReader(self, schema):
+            return EchoStream(self.options)
+
+        def streamWriter(self, schema, overwrite):
+            return EchoStream(self.options)
+
     spark.dataSource.register(StandIn)
     return StandIn.name()
 
@@ -77,6 +100,17 @@ def test_a_topic_is_sent_unkeyed_values(spark, connector, tmp_path):
     assert (sent["options"]["topic"], sent["row"]) == ("rsvps", {"value": '"\\u00e9"'})
 
 
+def test_one_topic_is_streamed_into_another(spark, connector, tmp_path):
+    notes = tmp_path / "notes"
+    source = KafkaLog(spark, "broker:9092", "rsvps", connector=connector)
+    copy = KafkaLog(spark, "broker:9092", "copy", {"notes": str(notes)}, connector)
+    start_mirror(source, copy, str(tmp_path / "progress"), None).awaitTermination()
+    sent = json.loads(notes.read_text())
+    assert sent["options"]["topic"] == "copy"
+    assert json.loads(sent["row"].pop("value"))["subscribe"] == "rsvps"
+    assert sent["row"] == {}
+
+
 def test_a_keyed_store_gets_one_write_per_key(spark, connector, tmp_path):
     notes = tmp_path / "notes"
     batch = records.from_log(log_of(spark, [message(), message(group_name="Renamed")]))
