@@ -14,6 +14,7 @@ from headcount.sources.scratch import settle
 
 # Added to every topic's number of groups, so that a rule seen once or twice isn't taken as sure.
 _DOUBT = 3
+_RULES_PER_PAGE = 16
 
 
 def hide_last_topic(sets: DataFrame, min_topics: int = 3) -> DataFrame:
@@ -36,10 +37,13 @@ def suggest(sets: DataFrame, wanting: DataFrame, count: int = 5) -> DataFrame:
     """
     reach = F.size("topics") + count
     rules = settle(_best_rules(sets, wanting.agg(F.max(reach)).first()[0] or count))
-    own_or_none = F.explode(F.array_append("topics", F.lit(None)))
-    listings = wanting.withColumn("given", own_or_none).withColumn("given", _premise("given"))
+    listings = (
+        wanting.withColumn("given", F.explode(F.array_append("topics", F.lit(None))))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), reach, F.lit(_RULES_PER_PAGE))))
+        .select(*wanting.columns, _page("given", "first"))
+    )
     kept = [name for name in wanting.columns if name != "topics"]
-    with_rules = repeated_join(listings, rules, "given", "group_id", gather=True)
+    with_rules = repeated_join(listings, rules, "page", "group_id", gather=True)
     return (
         with_rules(rules)
         .where((F.col("position") <= reach) & ~F.array_contains("topics", F.col("topic")))
@@ -63,15 +67,19 @@ def _best_rules(sets: DataFrame, per_topic: int) -> DataFrame:
     )
     return (
         learned.unionByName(counts.withColumn("score", F.lit(0.0)), allowMissingColumns=True)
-        .withColumn("given", _premise("given"))
         .withColumn("position", _rank_within("given"))
         .where(F.col("position") <= per_topic)
+        .select(_page("given", "position"), "position", "topic", "groups", "score")
     )
 
 
-def _premise(topic: str) -> Column:
-    """A join key for a topic or for none, which no name can be mistaken for."""
-    return F.coalesce(F.concat(F.lit("if "), topic), F.lit("always"))
+def _page(topic: str, position: str) -> Column:
+    """A join key for a stretch of the rules from a topic, or from none.
+
+    A few groups with long lists need many rules; by pages, the others don't meet them all.
+    """
+    number = F.ceil(F.col(position) / _RULES_PER_PAGE)
+    return F.concat_ws(" of ", number.cast("string"), topic).alias("page")
 
 
 def _rank_within(key: str) -> Column:

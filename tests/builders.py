@@ -30,6 +30,7 @@ DEFAULT_RECORD = {
     "group_topics": ["Outdoors"],
 }
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -125,7 +126,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(frame, folder: str, statement: str) -> None:
     expected = duck(folder).sql(statement)
-    assert frame.columns == list(expected.columns)
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert frame.dtypes == list(zip(expected.columns, types))
     got, wanted = _in_order(frame.collect()), _in_order(expected.fetchall())
     assert len(got) == len(wanted)
     for row, other in zip(got, wanted):

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
 from headcount.functions.clock import DAY_MS
 from headcount.jobs import relay
@@ -52,6 +51,7 @@ def test_batch_and_stream_writers_do_not_share_a_folder(spark, tmp_path):
 
 def test_the_record_table_takes_each_message_once_and_is_read_by_date(spark, tmp_path):
     decoded = RecordTable(spark, str(tmp_path / "records"))
+    # The unreadable values are made up for the test.
     values = [message(), b"\xff", message(mtime=-1), None, message(mtime=IN_WINDOW_MS - DAY_MS)]
     decoded.add(log_of(spark, values[:3]))
     decoded.add(log_of(spark, values[:3]))
@@ -62,10 +62,11 @@ def test_the_record_table_takes_each_message_once_and_is_read_by_date(spark, tmp
     assert rows_of(decoded.quarantine().select("offset", "value")) == bag((1, b"\xff"), (3, None))
     direct = records.from_log(log_of(spark, values))
     assert rows_of(decoded.records().select(*direct.columns)) == rows_of(direct)
+    assert rows_of(decoded.between(-5, IN_WINDOW_MS).select("offset")) == bag((2,), (4,))
 
     for other_day in tmp_path.glob("records/*/message_date=2024-01-15/*.parquet"):
         other_day.write_bytes(b"never opened")
-    assert decoded.records().where(F.col("message_date") == date(2024, 1, 16)).count() == 1
+    assert rows_of(decoded.between(IN_WINDOW_MS, IN_WINDOW_MS + 1).select("offset")) == bag((0,))
 
 
 def test_work_goes_to_the_sessions_shared_folder(spark):

@@ -147,6 +147,7 @@ def test_an_overtaken_leader_leaves_no_row(spark, inbox, tmp_path):
 
 def test_distinct_messages_keep_their_bytes(spark, inbox, tmp_path):
     distinct = DistinctMessages(spark, str(tmp_path / "distinct"))
+    # Made-up values that aren't UTF-8, and would look alike if they were decoded.
     distinct.catch_up(inbox.send(b"\xff", b"\xfe", b"", b"\xff"))
     kept = distinct.catch_up(inbox.send(b"\xff", None)).select("offset", "value", "copies")
     assert rows_of(kept) == bag((0, b"\xff", 3), (1, b"\xfe", 1))
