@@ -15,38 +15,58 @@ from headcount.sources.scratch import settle
 
 # What one group adds to the ties of each of its topics. Whole numbers make the sums exact.
 _TIE_PER_GROUP = 720_720
+_LINKS_PER_PASS = 4
+_STEPS_PER_PLAN = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``vertex`` of the two-column ``links`` a ``component``: one of its members.
 
-    In each pass every vertex joins whichever of itself and its neighbours hashes lowest, and the
+    In each pass every vertex joins the one that hashes lowest within a few links of it, and the
     graph is contracted. A constant share of the vertices goes each time, so even a long chain needs
     only logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component
     analysis", ICDE 2020).
     """
-    spark, between_two = links.sparkSession, F.col("vertex") != F.col("neighbour")
+    between_two = F.col("vertex") != F.col("neighbour")
     edges = settle(both_ways(links, "vertex", "neighbour").where(between_two).distinct())
     passes = []
     while count := edges.count():
-        hubs = HotKeys.of(edges, ["vertex"]) if count > hot_key_rows(spark) else HotKeys(["vertex"])
-        choices = edges.withColumn("choice", F.explode(F.array("vertex", "neighbour")))
-        lowest = F.min_by("choice", F.xxhash64("choice", F.lit(len(passes)))).alias("component")
-        joined = settle(choices.groupBy("vertex").agg(lowest))
-        passes.append((joined, hubs))
+        hubs = _hot_vertices(edges, count)
+        joined = settle(_lowest_nearby(edges, hubs, seed=len(passes)))
+        passes.append((joined, count))
         for _ in range(2):
             renamed = hubs.join(edges, joined, deal_by="neighbour")
             edges = renamed.select("neighbour", "component").toDF("vertex", "neighbour")
         edges = settle(edges.where(between_two).distinct())
 
     components = passes.pop()[0] if passes else edges.toDF("vertex", "component")
-    for joined, hubs in reversed(passes):
-        followed = hubs.join(joined.toDF("member", "vertex"), components, "member", how="left")
+    for joined, count in reversed(passes):
+        members = joined.toDF("member", "vertex")
+        followed = _hot_vertices(members, count).join(members, components, "member", how="left")
         components = followed.select("member", F.coalesce("component", "vertex"))
         components = components.toDF("vertex", "component")
     return components
 
 
+def _lowest_nearby(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    def pass_on(labelled: DataFrame) -> DataFrame:
+        both_ends = labelled.withColumn("vertex", F.explode(F.array("vertex", "neighbour")))
+        lowest = F.min_by("component", F.xxhash64("component", F.lit(seed)))
+        return both_ends.groupBy("vertex").agg(lowest.alias("component"))
+
+    labels = pass_on(edges.withColumn("component", F.col("vertex")))
+    for _ in range(_LINKS_PER_PASS - 1):
+        labels = pass_on(hubs.join(edges, labels, deal_by="neighbour"))
+    return labels
+
+
+def _hot_vertices(rows: DataFrame, most_rows: int) -> HotKeys:
+    """The late passes are too small for any key to be hot, and needn't be sampled."""
+    if most_rows < hot_key_rows(rows.sparkSession):
+        return HotKeys(["vertex"])
+    return HotKeys.of(rows, ["vertex"])
+
+
 def cohosting_networks(records: DataFrame) -> DataFrame:
     """Each group's network of groups that are linked by chains of shared events.
 
@@ -97,8 +117,9 @@ def related_to(
     scored = listings.withColumn("score", restart)
     with_offers = repeated_join(listings, offers(scored), "topic", "group_id", gather=True)
     received = F.sum("offer").over(Window.partitionBy("group_id"))
-    for _ in range(steps):
-        offered = with_offers(offers(scored))
+    for step in range(1, steps + 1):
+        latest = offers(scored) if step % _STEPS_PER_PLAN else settle(offers(scored))
+        offered = with_offers(latest)
         scored = offered.withColumn("score", damping * received + (1 - damping) * restart)
     return scored.groupBy("group_id").agg(origin.alias("origin_id"), F.max("score").alias("score"))
 
