@@ -140,14 +140,17 @@ def name_repairs(stored: dict[str, DataFrame], records: DataFrame) -> DataFrame:
         named = having(rows.unpivot([], fields, "field", "name"), "name")
         return named.groupBy("field", "name").count()
 
+    name = F.col("name")
+    needs_escapes = name.rlike(r'[^ -~]|["\\]')
+    garbled = F.when(needs_escapes, legacy_unwrap(wrap(name))).otherwise(name)
     commonest = F.min_by("name", F.struct(-F.col("count"), "name")).alias("proper")
     spellings = (
         names_in(records)
-        .groupBy("field", legacy_unwrap(wrap(F.col("name"))).alias("garbled"))
+        .groupBy("field", garbled.alias("garbled"))
         .agg(commonest)
         .where(F.col("proper") != F.col("garbled"))
     )
-    per_table = [names_in(rows).select(F.lit(name), "*") for name, rows in stored.items()]
+    per_table = [names_in(rows).select(F.lit(table), "*") for table, rows in stored.items()]
     found = reduce(DataFrame.union, per_table).toDF("table_name", "field", "garbled", "stored_rows")
     return found.join(spellings, ["field", "garbled"]).select(*found.columns, "proper")
 

@@ -15,6 +15,8 @@ from headcount.sources.scratch import settle
 
 # What one group adds to the ties of each of its topics. Whole numbers make the sums exact.
 _TIE_PER_GROUP = 720_720
+
+# How much of an iteration goes into one plan before its result is written and the lineage cut.
 _LINKS_PER_PASS = 4
 _STEPS_PER_PLAN = 4
 
@@ -107,21 +109,21 @@ def related_to(
         origin_id = _busiest_group(archived, sets)
     origin = F.lit(origin_id).cast("long")
     restart = (F.col("group_id") == origin).cast("double")
-    listings = sets.select(
-        "group_id", F.size("topics").alias("size"), F.explode("topics").alias("topic")
-    )
+    listings = sets.select("group_id", F.explode("topics").alias("topic"))
 
-    def offers(scored: DataFrame) -> DataFrame:
-        return scored.groupBy("topic").agg(F.avg(F.col("score") / F.col("size")).alias("offer"))
+    def offers(scored_sets: DataFrame) -> DataFrame:
+        """What each topic gives to each of its groups: the mean of what they gave to it."""
+        shares = scored_sets.withColumn("share", F.col("score") / F.size("topics"))
+        given = shares.select(F.explode("topics").alias("topic"), "share")
+        return given.groupBy("topic").agg(F.avg("share").alias("offer"))
 
-    scored = listings.withColumn("score", restart)
-    with_offers = repeated_join(listings, offers(scored), "topic", "group_id", gather=True)
-    received = F.sum("offer").over(Window.partitionBy("group_id"))
+    scored = sets.withColumn("score", restart)
+    with_offers = repeated_join(listings, offers(scored), "topic", deal_by="group_id")
+    score = (damping * F.sum("offer") + (1 - damping) * restart).alias("score")
     for step in range(1, steps + 1):
         latest = offers(scored) if step % _STEPS_PER_PLAN else settle(offers(scored))
-        offered = with_offers(latest)
-        scored = offered.withColumn("score", damping * received + (1 - damping) * restart)
-    return scored.groupBy("group_id").agg(origin.alias("origin_id"), F.max("score").alias("score"))
+        scored = with_offers(latest).groupBy("group_id").agg(score).join(sets, "group_id")
+    return scored.select("group_id", origin.alias("origin_id"), "score")
 
 
 def _busiest_group(archived: DataFrame, among: DataFrame) -> int | None:
