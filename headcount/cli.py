@@ -160,7 +160,7 @@ def _watch(spark: SparkSession, given: Arguments) -> None:
 
 def _query(spark: SparkSession, given: Arguments) -> None:
     """Run a ready-made query, and print its rows or write them to a new folder."""
-    rows = all_queries()[given.name](spark, given.data)
+    rows = all_queries()[given.name](spark, given.data, **dict(given.set))
     if given.output:
         rows.write.parquet(given.output)
     else:
@@ -186,6 +186,11 @@ def _print(lines: DataFrame) -> None:
         print(line)
 
 
+def _parameter(text: str) -> tuple[str, str | int]:
+    name, value = text.split("=", 1)
+    return name, int(value) if value.removeprefix("-").isdigit() else value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="headcount", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -241,6 +246,14 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("what", choices=list(_LIVE_RESULTS))
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("--output", help="a new folder for the result, in Parquet")
+    query.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="one of the query's further arguments, such as run_time",
+    )
     return parser
 
 

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from headcount.cli import main
+from headcount.functions.clock import HOUR_MS
 from headcount.sources.tables import table_path
 from tests.builders import RUN, document, moment, write_file
 
@@ -83,6 +84,14 @@ def test_other_jobs_leave_their_results(run, spark, tmp_path, awkward_tables):
     assert {path: spark.read.parquet(f"{tmp_path}/{path}").count() for path in written} == written
 
 
+def test_a_query_takes_further_arguments(run, awkward_tables):
+    given = ["--data", awkward_tables, "--set"]
+    report = run("query", "country_report", *given, "run_time=2024-01-13T19:45")
+    assert set(parsed(report, "time_end")) == {"18:00"}
+    covered = run("query", "clock_hours", *given, "run_hour=7")
+    assert {mtime // HOUR_MS % 24 for mtime in parsed(covered, "mtime")} == set(range(6))
+
+
 @pytest.mark.parametrize("words", ["fetch 4 --reports x", "query nothing --data x"])
 def test_wrong_arguments_are_refused(words):
     with pytest.raises(SystemExit):
