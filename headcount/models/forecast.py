@@ -5,17 +5,22 @@ outage or rush. A quiet country has too few messages for that, and gets its week
 its own rhythm of weekdays and of hours. The two are blended by how many messages the hour sees.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.clock import HOUR_MS, WEEK_MS
 from headcount.operators.traffic import hourly_counts
 
 _WEEK_HOURS = WEEK_MS // HOUR_MS
+
+# Imagined messages, spread evenly, that keep the rhythm of a quiet country from being erratic.
 _EVEN_MESSAGES_PER_WEEKDAY = 20
 _EVEN_MESSAGES_PER_HOUR = 1
 _MESSAGES_FOR_EQUAL_BLEND = 100
 
+# A count beyond this factor of the median, plus the margin, is a one-off rush and not the rhythm.
+_RUSH_FACTOR, _RUSH_MARGIN = 3, 5
+
 
 def next_week(archived: DataFrame, start_ms: int, weeks: int = 4) -> DataFrame:
     """``predicted`` messages per country and hour of the week from ``start_ms``, a whole hour.
@@ -24,30 +29,41 @@ def next_week(archived: DataFrame, start_ms: int, weeks: int = 4) -> DataFrame:
     """
     if start_ms % HOUR_MS or weeks < 1:
         raise ValueError("the forecast starts on a whole hour and needs at least one week")
-    hours = _hours_of_the_week(archived, start_ms, weeks)
-
-    def seen(*alike):
-        return F.sum("seen").over(Window.partitionBy("group_country", *alike))
-
-    slot = F.col("slot")
-    hours = hours.withColumn("total", seen()).where(F.col("total") > 0)
-    total, per_day, per_hour = F.col("total"), _EVEN_MESSAGES_PER_WEEKDAY, _EVEN_MESSAGES_PER_HOUR
-    day_share = (seen(F.floor(slot / 24)) + per_day) / (total + 7 * per_day)
-    hour_share = (seen(slot % 24) + per_hour) / (total + 24 * per_hour)
-    expected, past = F.col("expected"), F.sort_array("past")
-    median = (past[(weeks - 1) // 2] + past[weeks // 2]) / 2
+    past, median, expected = F.sort_array("past"), F.col("median"), F.col("expected")
+    usual_at_most = F.ceil(_RUSH_FACTOR * median + _RUSH_MARGIN)
     trust = expected / (expected + _MESSAGES_FOR_EQUAL_BLEND)
-    return hours.withColumn("expected", total * day_share * hour_share).select(
-        "group_country",
-        (start_ms + slot.cast("long") * HOUR_MS).alias("hour_ms"),
-        "actual",
-        F.col("past")[0].alias("week_before"),
-        (trust * median + (1 - trust) * expected / weeks).alias("predicted"),
+    return (
+        _hours_of_the_week(archived, start_ms, weeks)
+        .withColumn("median", (past[(weeks - 1) // 2] + past[weeks // 2]) / 2)
+        .withColumn("usual", sum(F.least(past[week], usual_at_most) for week in range(weeks)))
+        .withColumn("expected", _by_rhythm("usual"))
+        .where(expected > 0)
+        .select(
+            "group_country",
+            (start_ms + F.col("slot") * HOUR_MS).alias("hour_ms"),
+            "actual",
+            F.col("past")[0].alias("week_before"),
+            (trust * median + (1 - trust) * expected / weeks).alias("predicted"),
+        )
     )
 
 
+def _by_rhythm(count: str) -> Column:
+    """The country's total ``count``, times the shares of the row's weekday and hour of day."""
+
+    def summed(*alike: Column) -> Column:
+        return F.sum(count).over(Window.partitionBy("group_country", *alike))
+
+    def share(part: Column, parts: int, even: int) -> Column:
+        return (summed(part) + even) / (summed() + parts * even)
+
+    weekday = share(F.floor(F.col("slot") / 24), 7, _EVEN_MESSAGES_PER_WEEKDAY)
+    hour = share(F.col("slot") % 24, 24, _EVEN_MESSAGES_PER_HOUR)
+    return summed() * weekday * hour
+
+
 def _hours_of_the_week(archived: DataFrame, start_ms: int, weeks: int) -> DataFrame:
-    """Per country and ``slot``: the ``actual`` count, ``past`` ones (newest first), their sum."""
+    """168 rows per country: the ``slot``, its ``actual`` count and ``past`` ones, newest first."""
     hour = F.floor((F.col("hour_ms") - start_ms) / HOUR_MS)
     counts = hourly_counts(archived, start_ms - weeks * WEEK_MS, start_ms + WEEK_MS)
     series = counts.groupBy("group_country").agg(
@@ -59,9 +75,5 @@ def _hours_of_the_week(archived: DataFrame, start_ms: int, weeks: int) -> DataFr
     )
     slots = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_WEEK_HOURS - 1)))
     return series.withColumn("slot", slots).select(
-        "group_country",
-        "slot",
-        actual.alias("actual"),
-        F.array(*past).alias("past"),
-        sum(past).alias("seen"),
+        "group_country", "slot", actual.alias("actual"), F.array(*past).alias("past")
     )

@@ -67,6 +67,13 @@ def test_the_forecast_learns_only_from_its_four_weeks(spark, awkward_tables):
     assert rows_of(one) == rows_of(other)
 
 
+def test_a_single_rush_does_not_sway_the_forecast(spark):
+    steady = [{"mtime": hour} for hour in range(WEEK - 4 * WEEK_MS, WEEK, HOUR_MS)] * 2
+    archive = archive_of(spark, steady + [{"mtime": WEEK - 10 * DAY_MS}] * 700)
+    predicted = [row.predicted for row in forecast.next_week(archive, WEEK).collect()]
+    assert predicted == pytest.approx([2] * 168, rel=0.2)
+
+
 def test_turnout(spark, sample_tables):
     arrivals = defaultdict(list)
     for event, at in messages(sample_tables, f"event_id, {sql.ms('arrived_at')}"):
