@@ -57,7 +57,10 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], paired: bool = False) -> "HotKeys":
-        """Sample ``rows``. With ``paired`` a key's rows will meet each other, so pairs count."""
+        """Find the hot keys in a sample of ``rows``, and give each shares to match its work.
+
+        The work is the key's rows; with ``paired`` they meet each other, so it is their square.
+        """
         spark, power = rows.sparkSession, 2 if paired else 1
         hot_rows = hot_key_rows(spark) ** (1 / power)
         sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)

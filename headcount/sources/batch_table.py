@@ -63,7 +63,7 @@ class BatchTable:
         self._commit(replace(version, folders=self._with_batch(version.folders, rows)))
 
     def add_once(self, rows: DataFrame, batch_id: int) -> bool:
-        """Merge a stream's batch into the table. A replay of the last one is skipped: False."""
+        """Merge a stream's batch. Returns False, and does nothing, for a replay of the last one."""
         version = self.version()
         if batch_id == version.last_batch:
             return False

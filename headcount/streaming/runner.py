@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from headcount.sources import files
 from headcount.sources.batch_table import BatchTable
 
 DEFAULT_INTERVAL = "1 second"
@@ -56,6 +57,8 @@ class LiveResult(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped."""
+        if self.table.version().folders and not files.exists(stream.sparkSession, self.progress):
+            raise ValueError(f"{self.progress} is gone; starting over would count messages twice")
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._store)
         with _stream_defaults(stream.sparkSession):
             return launch(writer, self.progress, interval)

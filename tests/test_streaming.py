@@ -153,6 +153,14 @@ def test_distinct_messages_keep_their_bytes(spark, inbox, tmp_path):
     assert rows_of(kept) == bag((0, b"\xff", 3), (1, b"\xfe", 1))
 
 
+def test_a_result_whose_progress_is_gone_is_not_counted_into_again(spark, inbox, tmp_path):
+    distinct = DistinctMessages(spark, str(tmp_path / "distinct"))
+    distinct.catch_up(inbox.send(message()))
+    distinct.progress = str(tmp_path / "elsewhere")
+    with pytest.raises(ValueError, match="count messages twice"):
+        distinct.start(inbox.send(message()))
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, inbox, tmp_path):
     before = spark.conf.getAll
     query = CountryWindows(spark, str(tmp_path / "windows")).start(inbox.send(message()), None)
