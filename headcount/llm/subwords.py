@@ -1,10 +1,11 @@
 """Subword ids from a vocabulary file of the ``tokenizers`` library."""
 
-import json
 import os
+import re
+import struct
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ DEFAULT_FILE = "word_bpe_49k.json"
 
 _REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 140
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 512
 
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
@@ -66,9 +67,12 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0
-        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        apart = self._encode_by_word(pa.array([_PROBE])).values.tobytes()
-        self.by_word = marks_word_ends and apart == self._pack_text(_PROBE)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.by_word = (
+            bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
+            and all(re.fullmatch(r"[<\[]\S+", token.content) for token in added)
+            and self._encode_by_word(pa.array([_PROBE])).packed() == [self._pack_text(_PROBE)]
+        )
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self.by_word:
@@ -89,17 +93,29 @@ class _Encoder:
         if self.known_bytes > _REMEMBERED_BYTES:
             # The words met first are mostly the common ones.
             self.known = dict(islice(self.known.items(), len(self.known) * 3 // 4))
-            content = sum(map(len, self.known)) + sum(map(len, self.known.values()))
-            self.known_bytes = _BYTES_PER_ENTRY * len(self.known) + content
+            self.known_bytes = _size_of(self.known)
         found = list(map(self.known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._pack_words([words[place] for place in places])):
-                found[place] = self.known[words[place]] = ids
-                self.known_bytes += _BYTES_PER_ENTRY + len(words[place]) + len(ids)
+        new = self._pack_new([words[place] for place in missing])
+        for place in missing:
+            found[place] = new[words[place]]
+        self.known |= new
+        self.known_bytes += _size_of(new)
         return found
 
+    def _pack_new(self, words: list[str]) -> dict[str, bytes]:
+        """A word of only a to z needs no normalising or splitting, and goes to the model as is."""
+        packed, others, model, kind = {}, [], self.tokenizer.model, self.dtype.char
+        for word in words:
+            if word.isascii() and word.isalpha() and word.islower():
+                ids = [token.id for token in model.tokenize(word)]
+                packed[word] = struct.pack(f"<{len(ids)}{kind}", *ids)
+            else:
+                others.append(word)
+        for some in batched(others, _WORDS_PER_CALL):
+            packed.update(zip(some, self._pack_words(list(some))))
+        return packed
+
     def _pack_text(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, self.dtype).tobytes()
@@ -110,4 +126,8 @@ class _Encoder:
         return Ragged(np.array(encoded.ids, self.dtype), offsets).packed()
 
 
+def _size_of(entries: dict[str, bytes]) -> int:
+    return sum(map(len, entries)) + sum(map(len, entries.values())) + _BYTES_PER_ENTRY * len(entries)
+
+
 _encoder = lru_cache(maxsize=1)(_Encoder)
