@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headcount.llm.chat_template import Template
-from headcount.llm.workers import Batches, in_slices, map_batches
+from headcount.llm.workers import in_slices
+from headcount.sources.tasks import Batches, map_batches
 
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "

@@ -28,8 +28,8 @@ from headcount.llm.links import (
     link_classes,
     with_blocks,
 )
-from headcount.llm.workers import Batches, map_batches
 from headcount.sources.scratch import settle
+from headcount.sources.tasks import Batches, map_batches
 
 # Half the width of a window, in units of the distance between two vectors at the threshold.
 _WINDOW = 1.5

@@ -17,8 +17,9 @@ from headcount.llm.joins import look_up, with_ids, without_ids
 from headcount.llm.links import compare_in_tiles, fold_copies, link_classes, with_blocks
 from headcount.llm.lsh_forest import Forest
 from headcount.llm.tables import texts_by_id
-from headcount.llm.workers import Batches, in_slices, map_batches
+from headcount.llm.workers import in_slices
 from headcount.sources.scratch import settle
+from headcount.sources.tasks import Batches, map_batches
 
 _SKETCHES = "id long, digest binary, shingles long, subtrees array<long>"
 _SHINGLES_PER_BLOCK_ROW = 768

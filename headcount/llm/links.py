@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headcount.llm.joins import look_up
-from headcount.llm.workers import supply_library
 from headcount.operators.graphs import connected_components
 from headcount.operators.skew import task_count
 from headcount.sources.scratch import settle
+from headcount.sources.tasks import release_memory, supply_library
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
+_LARGE_TILE_BYTES = 1 << 18
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -82,6 +84,8 @@ def compare_in_tiles(
         right = left if low == high else np.flatnonzero(blocks == high.as_py())
         has_pairs = len(left) and len(right) and len(rows) > 1
         pairs = find_links(Tile(rows, left, right)) if has_pairs else (left[:0], right[:0])
+        if rows.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
         return _summary(rows["id"].to_numpy(), rows["copies"].to_numpy(), *pairs)
 
     supply_library(rows.sparkSession)

@@ -19,9 +19,10 @@ from headcount.llm.attention import Model, Shape, Trainer
 from headcount.llm.subwords import Vocabulary
 from headcount.llm.tables import texts_by_id
 from headcount.llm.words import Ragged
-from headcount.llm.workers import Batches, in_slices, map_batches
+from headcount.llm.workers import in_slices
 from headcount.operators.skew import task_count
 from headcount.sources.scratch import settle
+from headcount.sources.tasks import Batches, map_batches
 
 # Each stage's range of 64ths of the documents, and its learning rate. Averaging works once the
 # tasks agree on what each weight means, so the first stages are short.

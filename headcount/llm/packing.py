@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from headcount.llm.subwords import Vocabulary
 from headcount.llm.tables import texts_by_id
 from headcount.llm.words import Ragged, offsets_of, ranges
-from headcount.llm.workers import Batches, in_slices, map_batches
+from headcount.llm.workers import in_slices
 from headcount.operators.skew import task_count
 from headcount.sources.scratch import settle
+from headcount.sources.tasks import Batches, map_batches
 
 _SEQUENCES = "doc_id long, piece int, n_tokens int, token_ids binary"
 

@@ -19,8 +19,8 @@ from headcount.llm import (
 from headcount.llm.subwords import Vocabulary
 from headcount.llm.tables import in_fold, read_table
 from headcount.llm.words import Ragged, offsets_of
-from headcount.llm.workers import Batches, map_batches
 from headcount.sources.scratch import new_folder
+from headcount.sources.tasks import Batches, map_batches
 
 
 def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,17 +24,10 @@ from headcount.llm.crc32c import masked_crc32c
 from headcount.llm.subwords import Vocabulary
 from headcount.llm.tables import texts_by_id
 from headcount.llm.words import offsets_of
-from headcount.llm.workers import (
-    Batches,
-    attempt_name,
-    create_file,
-    in_slices,
-    map_batches,
-    open_file,
-    spans,
-)
+from headcount.llm.workers import attempt_name, in_slices, spans
 from headcount.operators.skew import task_count
 from headcount.sources import files
+from headcount.sources.tasks import Batches, create_file, map_batches, open_file
 
 INDEX = "doc_id long, shard int, file string, offset long, length long, n_tokens long"
 

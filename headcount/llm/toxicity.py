@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.llm.compression_classifier import Classifier
-from headcount.llm.workers import supply_library
 from headcount.sources.scratch import settle
 from headcount.sources.tables import on_all_cores
+from headcount.sources.tasks import release_memory, supply_library
 
 CUTOFF = 0.5
 
@@ -59,6 +59,7 @@ def toxicity(spark: SparkSession, classifier: Classifier, text: Column | str = "
     def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(classifier.score(texts))
+            release_memory()
 
     return chance(text)
 

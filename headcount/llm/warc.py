@@ -19,16 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headcount.llm.words import offsets_of
-from headcount.llm.workers import (
-    Batches,
-    attempt_name,
-    create_file,
-    in_slices,
-    map_batches,
-    open_file,
-)
+from headcount.llm.workers import attempt_name, in_slices
 from headcount.operators.skew import task_count
 from headcount.sources import files
+from headcount.sources.tasks import Batches, create_file, map_batches, open_file
 
 Fields = list[tuple[str, str]]
 

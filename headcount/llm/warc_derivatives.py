@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from headcount.llm import web_pages
 from headcount.llm.warc import Fields, Record, digest, field, split_message
-from headcount.llm.workers import Batches, in_slices, map_batches
+from headcount.llm.workers import in_slices
+from headcount.sources.tasks import Batches, map_batches
 
 _MARKUP_TYPES = ("", "text/html", "application/xhtml+xml")
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headcount.llm.words import Ragged, split_words
-from headcount.llm.workers import Batches, in_slices, map_batches
+from headcount.llm.workers import in_slices
 from headcount.sources.scratch import settle
+from headcount.sources.tasks import Batches, map_batches
 
 # The end of a text counts as a token. No word is empty, so this can stand for it.
 _END = ""

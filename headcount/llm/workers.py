@@ -1,51 +1,15 @@
-"""What the Python side of a task needs: this library, batches of bounded size and shared files."""
+"""Slices of bounded size for the Python side of a task, and names for the files it writes."""
 
-import io
 import uuid
-import weakref
-import zipfile
-from collections.abc import Callable, Iterator
-from importlib import resources
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
 
-from headcount.sources import files
-from headcount.sources.scratch import new_folder
+from headcount.sources.tasks import Batches, release_memory
 
-Batches = Iterator[pa.RecordBatch]
-
-_SLICE_BYTES = 8 << 20
-_supplied = weakref.WeakSet()
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        pending = [("headcount", resources.files("headcount"))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    path = f"{new_folder(spark, 'library')}.zip"
-    files.create_bytes(spark, path, packed.getvalue())
-    context.addPyFile(files.qualified(spark, path))
-    _supplied.add(context)
-
-
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
-    """``mapInArrow`` for work that calls into this library."""
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+_SLICE_BYTES = 4 << 20
 
 
 def spans(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -64,6 +28,7 @@ def in_slices(batches: Batches, column: str) -> Batches:
     for batch in batches:
         for span in value_spans(batch[column]):
             yield batch[span]
+        release_memory()
 
 
 def attempt_name(shard: int, suffix: str) -> str:
@@ -73,21 +38,3 @@ def attempt_name(shard: int, suffix: str) -> str:
     lost executor leaves behind is never read.
     """
     return f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}{suffix}"
-
-
-def create_file(uri: str) -> pa.NativeFile:
-    """A new file in shared storage, which receives exactly the bytes written."""
-    system, path = _locate(uri)
-    system.create_dir(path.rpartition("/")[0])
-    return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """A file in shared storage, for reading at any offset."""
-    system, path = _locate(uri)
-    return system.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
