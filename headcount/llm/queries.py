@@ -1,10 +1,7 @@
 """The corpus operators applied to a folder of tables, some with the same result stated in SQL."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headcount.llm import (
     decontamination,
@@ -18,9 +15,7 @@ from headcount.llm import (
 )
 from headcount.llm.subwords import Vocabulary
 from headcount.llm.tables import in_fold, read_table
-from headcount.llm.words import Ragged, offsets_of
 from headcount.sources.scratch import new_folder
-from headcount.sources.tasks import Batches, map_batches
 
 
 def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,17 +62,12 @@ def token_record_digests(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "token-records")
     documents = read_table(spark, folder, "documents")
     token_records.write_records(documents, target, Vocabulary.load(end_id=1))
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return map_batches(token_records.read_records(spark, target), _digest_ids, schema)
-
-
-def _digest_ids(batches: Batches) -> Batches:
-    for batch in batches:
-        lengths = batch["ids"].value_lengths().to_numpy().astype(np.int64)
-        ids = Ragged(batch["ids"].flatten().to_numpy().astype("<u4"), offsets_of(lengths))
-        sums = pa.array(map(zlib.crc32, ids.packed()), pa.int64())
-        counted = batch.drop_columns("ids").append_column("n_tokens", pa.array(lengths))
-        yield counted.append_column("ids_crc32", sums)
+    return token_records.read_records(spark, target).select(
+        "doc_id",
+        "start",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ only the files that it names belong to the data set.
 import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +66,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Scan the shards frame by frame: ``doc_id``, ``start`` (the ids before it) and ``ids``.
 
-    A damaged or shortened shard fails the job.
+    The ids come packed as little-endian uint32. A damaged or shortened shard fails the job.
     """
     shards = read_index(spark, folder).groupBy("shard", "file")
     shards = shards.agg(F.sum("length").alias("size"), F.sum("n_tokens").alias("tokens"))
@@ -74,7 +74,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     start = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
     dealt = shards.select("file", "size", start.alias("start")).repartition(task_count(spark))
     scan = partial(_scan_shards, files.qualified(spark, folder))
-    return map_batches(dealt, scan, "doc_id long, start long, ids array<int>")
+    return map_batches(dealt, scan, "doc_id long, start long, ids binary")
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
@@ -89,7 +89,7 @@ def read_at(entries: DataFrame, folder: str) -> DataFrame:
     """The ``doc_id`` and ``ids`` of these rows of the index, in their order."""
     fetch = partial(_fetch, files.qualified(entries.sparkSession, folder))
     wanted = entries.select("file", "offset", "length")
-    return map_batches(wanted, fetch, "doc_id long, ids array<int>")
+    return map_batches(wanted, fetch, "doc_id long, ids binary")
 
 
 def frame(payloads: list[bytes]) -> list[bytes]:
@@ -113,11 +113,11 @@ def unframe(frames: list[bytes]) -> list[bytes]:
 def _write_shard(folder: str, vocabulary: Vocabulary, batches: Batches) -> Batches:
     shard = TaskContext.get().partitionId()
     name, slices = attempt_name(shard, ".records"), in_slices(batches, "text")
-    batch, written = next(slices, None), 0
-    if batch is None:
+    first, written = next(slices, None), 0
+    if first is None:
         return
     with create_file(f"{folder}/{name}") as file:
-        while batch is not None:
+        for batch in chain([first], slices):
             ids, width = vocabulary.encode(batch["text"]), vocabulary.dtype.itemsize
             documents = zip(batch["doc_id"].to_pylist(), ids.packed())
             frames = frame([_PREAMBLE.pack(key, width) + row for key, row in documents])
@@ -133,7 +133,6 @@ def _write_shard(folder: str, vocabulary: Vocabulary, batches: Batches) -> Batch
                     "n_tokens": ids.lengths,
                 }
             )
-            batch = next(slices, None)
 
 
 def _scan_shards(folder: str, batches: Batches) -> Batches:
@@ -144,7 +143,7 @@ def _scan_shards(folder: str, batches: Batches) -> Batches:
                 raise CorruptRecordError(f"{shard['file']} doesn't have the size in the index")
             for frames in _runs_of_frames(file):
                 doc_ids, ids = _decode(unframe(frames))
-                starts = start + ids.offsets.to_numpy().astype(np.int64)
+                starts = start + offsets_of([len(packed) // 4 for packed in ids])
                 yield pa.record_batch({"doc_id": doc_ids, "start": starts[:-1], "ids": ids})
                 start = starts[-1]
 
@@ -175,12 +174,11 @@ def _fetch(folder: str, batches: Batches) -> Batches:
             yield pa.record_batch(list(_decode(unframe(frames))), ["doc_id", "ids"])
 
 
-def _decode(payloads: Iterable[bytes]) -> tuple[pa.Array, pa.ListArray]:
+def _decode(payloads: Iterable[bytes]) -> tuple[list[int], list[bytes]]:
     doc_ids, rows = [], []
     for payload in payloads:
         doc_id, width = _PREAMBLE.unpack_from(payload)
+        ids = np.frombuffer(payload, f"<u{width}", offset=_PREAMBLE.size)
         doc_ids.append(doc_id)
-        rows.append(np.frombuffer(payload, f"<u{width}", offset=_PREAMBLE.size))
-    offsets = offsets_of([len(row) for row in rows]).astype(np.int32)
-    ids = pa.ListArray.from_arrays(offsets, np.concatenate(rows).astype(np.int32))
-    return pa.array(doc_ids, pa.int64()), ids
+        rows.append(ids.astype("<u4").tobytes())
+    return doc_ids, rows
