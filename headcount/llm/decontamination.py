@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headcount.llm.joins import look_up, without_ids
-from headcount.llm.shingles import shingles_of
+from headcount.llm.shingles import hash_of, hashed_shingles, shingles_of
 from headcount.llm.tables import texts_by_id
 from headcount.sources.scratch import settle
 
@@ -86,10 +86,8 @@ def find_leaks(
         .select(F.xxhash64("item_id", "item").alias("item_key"), "item_id", "item")
     )
     sketches = settle(_sketches(sets, threshold, recall))
-    probes = texts.select("doc_id", F.explode(shingles_of("text", width)).alias("shingle"))
-    probes = probes.select("doc_id", F.xxhash64("shingle").alias("hash"))
     candidates = settle(
-        look_up(probes, sketches, ["hash"], deal_by="doc_id")
+        look_up(hashed_shingles(texts, width), sketches, ["hash"], deal_by="doc_id")
         .groupBy("doc_id", "item_key", "required_hits")
         .agg(F.size(F.collect_set("hash")).alias("hits"))
         .where(F.col("hits") >= F.col("required_hits"))
@@ -114,7 +112,7 @@ def _sketches(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     def setting(name: str) -> Column:
         return F.array(*(F.lit(getattr(partition, name)) for partition in partitions))[number]
 
-    hashes = F.sort_array(F.transform("item", lambda shingle: F.xxhash64(shingle)))
+    hashes = F.sort_array(F.transform("item", hash_of))
     return sets.select(
         "item_key",
         setting("required_hits").alias("required_hits"),

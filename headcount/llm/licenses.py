@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headcount.llm.joins import look_up
 from headcount.llm.license_notices import NOTICES
-from headcount.llm.shingles import shingles_of
+from headcount.llm.shingles import hash_of, hashed_shingles, shingles_of
 from headcount.llm.tables import texts_by_id
 from headcount.sources.scratch import settle
 
@@ -112,15 +112,12 @@ def _bands_by_stride(known: DataFrame, threshold: float, collision_chance: float
 
 def _windows(texts: DataFrame, known: DataFrame, width: int) -> DataFrame:
     """Each window's shingles that a template of its stride has, as a set and as placed ``hits``."""
-    vocabulary = settle(known.select(F.explode("wanted").alias("shingle"), "stride").distinct())
-    shingles = texts.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_key"),
-        shingles_of("text", width).alias("shingles"),
-    ).select("doc_id", "text_key", F.posexplode_outer("shingles").alias("position", "shingle"))
+    vocabulary = known.select(F.explode("wanted").alias("shingle"), "stride").distinct()
+    vocabulary = settle(vocabulary.withColumn("hash", hash_of("shingle")))
+    shingles = hashed_shingles(texts.withColumn("text_key", F.xxhash64("text")), width)
     half = F.floor(F.col("position") / F.col("stride"))
     return (
-        look_up(shingles, vocabulary, ["shingle"], deal_by="doc_id")
+        look_up(shingles, vocabulary, ["hash"], deal_by="doc_id")
         .withColumn("number", F.explode(F.array(half, half - 1)))
         .groupBy("doc_id", "text_key", "stride", "number")
         .agg(F.collect_set(F.struct("position", "shingle")).alias("hits"))

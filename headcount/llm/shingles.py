@@ -1,9 +1,10 @@
 """Word shingles as column expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+_SHINGLES_PER_STRETCH = 128
 
 
 def words_of(text: Column | str) -> Column:
@@ -22,3 +23,31 @@ def shingles_of(text: Column | str, width: int) -> Column:
 
     # As a lambda's argument the words are split once, wherever the optimizer moves the expression.
     return F.coalesce(F.transform(F.array(words_of(text)), runs)[0], F.array())
+
+
+def hash_of(shingle: Column | str) -> Column:
+    """The hash that ``hashed_shingles`` gives this shingle."""
+    return F.xxhash64(F.split(shingle, " "))
+
+
+def hashed_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Replace each ``text`` with a row for the ``position`` and 64-bit ``hash`` of every shingle.
+
+    This is the scan of a whole corpus. It has no lambdas, so Spark compiles it into one loop with
+    the join that follows, and it builds no strings. No row refers to more than a stretch of words.
+    """
+    others = texts.drop("text").columns
+
+    def starts(step: int) -> Column:
+        last = F.size("words") - width
+        return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))))
+
+    stretch = F.slice("words", F.col("start") + 1, _SHINGLES_PER_STRETCH + width - 1)
+    hashed = F.xxhash64(*(F.col("words")[F.col("offset") + step] for step in range(width)))
+    return (
+        texts.select(*others, words_of("text").alias("words"))
+        .withColumn("start", starts(_SHINGLES_PER_STRETCH))
+        .withColumn("words", stretch)
+        .withColumn("offset", starts(1))
+        .select(*others, (F.col("start") + F.col("offset")).alias("position"), hashed.alias("hash"))
+    )
