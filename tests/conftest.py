@@ -2,11 +2,16 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from headcount.operators import skew
 from tests import awkward
 
+COSTLY_NODES = {
+    "python": ["EvalPython", "InPandas", "InArrow"],
+    "cross join": ["CartesianProduct", "NestedLoopJoin"],
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -64,3 +69,21 @@ def as_if_large(configure):
     configure(skew.HOT_KEY_ROWS_SETTING, 9)
     configure(skew.BROADCAST_BYTES_SETTING, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """Tells which ``COSTLY_NODES`` were in any plan that the test has collected or stored."""
+    found = set()
+
+    def watch(owner: type, action: str, frame_of) -> None:
+        def run(self, *arguments, act=getattr(owner, action), **options):
+            plan = frame_of(self)._jdf.queryExecution().sparkPlan().toString()
+            found.update(kind for kind, nodes in COSTLY_NODES.items() for n in nodes if n in plan)
+            return act(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, run)
+
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    watch(type(spark.range(0)), "collect", lambda frame: frame)
+    return lambda: found
