@@ -20,46 +20,49 @@ RECORD_PATHS = {
     "group.group_country": "string",
     "group.group_topics": "array<string>",
 }
+# A member's answer isn't part of the record, but its fields can be asked for in the same way.
+ANSWER_PATHS = {"response": "string", "guests": "bigint", "member.member_id": "bigint"}
+
 SECTIONS = ("event", "group")
 DECLARED_PATHS = [*SECTIONS, *RECORD_PATHS]
 RECORD_TYPES = {path.rpartition(".")[2]: kind for path, kind in RECORD_PATHS.items()}
 RECORD_FIELDS = tuple(RECORD_TYPES)
 
-_SECTION_OF = {field: path.rpartition(".")[0] for field, path in zip(RECORD_FIELDS, RECORD_PATHS)}
+_PATHS = RECORD_PATHS | ANSWER_PATHS
+_TYPE_OF = {path.rpartition(".")[2]: kind for path, kind in _PATHS.items()}
+_SECTION_OF = {field: path.rpartition(".")[0] for field, path in zip(_TYPE_OF, _PATHS)}
+
+# Spark reads any JSON value into a text field. These are the starts of those that don't belong.
+_MAY_BE_NO_TEXT = r"\n(?:[\[{]|true|false|-?[0-9]+[.eE])"
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
+_TAG = "_"
 
 
 def parse_record(document: Column, fields: Sequence[str] = RECORD_FIELDS) -> Column:
     """A document as a flat struct of ``fields``; null unless it is one well-formed JSON object.
 
-    Missing and wrongly typed fields are null and leave the others standing. ``group_topics``
-    becomes a list of names. All other fields are skipped, so asking for fewer is faster.
+    Missing and wrongly typed fields are null and leave the others standing; only an integer can
+    stand for a text. ``group_topics`` becomes a list of names. All other fields are skipped, so
+    asking for fewer is faster.
 
     A clean document is parsed once. Any other gets a second, slower look, which tells bad syntax
-    from a wrongly typed field and copes with topic entries that aren't objects.
+    from a wrongly typed field, and a text from a value that reads like one.
     """
-
-    def flat(nested: Column, topic_names) -> Column:
-        values = {
-            name: (nested[_SECTION_OF[name]] if _SECTION_OF[name] else nested)[name]
-            for name in fields
-        }
-        if "group_topics" in values:
-            values["group_topics"] = topic_names(values["group_topics"])
-        return F.struct(*(value.alias(name) for name, value in values.items()))
-
     first_look = F.from_json(
         with_end_key(document),
         f"{_schema(fields, 'struct<topic_name string>')}, `{END_MARK}` boolean, complaint string",
         {**STRICT, "columnNameOfCorruptRecord": "complaint"},
     )
-    second_look = using(
-        F.from_json(document, _schema(fields, "variant")), lambda nested: flat(nested, _names_in)
-    )
 
     def choose(nested: Column) -> Column:
+        values = _values(nested, fields)
+        if "group_topics" in values:
+            values["group_topics"] = values["group_topics"]["topic_name"]
         clean = nested[END_MARK] & nested["complaint"].isNull()
-        record = flat(nested, lambda entries: entries["topic_name"])
-        return F.when(clean, record).when(is_object(document), second_look)
+        if texts := [value for name, value in values.items() if "string" in _TYPE_OF[name]]:
+            clean &= ~F.concat_ws("\n", F.lit(""), *texts).rlike(_MAY_BE_NO_TEXT)
+        second_look = _parse_with_tagged_strings(document, fields)
+        return F.when(clean, _struct(values)).when(is_object(document), second_look)
 
     return using(first_look, choose)
 
@@ -69,7 +72,7 @@ def field_paths(document: Column) -> Column:
 
     def top_level(keys: Column) -> Column:
         proved = F.try_element_at(keys, F.lit(-1)) == END_MARK
-        return F.when(proved, F.array_remove(keys, END_MARK)).when(
+        return F.when(proved, F.slice(keys, 1, F.size(keys) - 1)).when(
             is_object(document), F.json_object_keys(document)
         )
 
@@ -84,15 +87,45 @@ def field_paths(document: Column) -> Column:
     )
 
 
-def _schema(fields: Sequence[str], topic_entry: str) -> str:
-    types = {**RECORD_TYPES, "group_topics": f"array<{topic_entry}>"}
+def _parse_with_tagged_strings(document: Column, fields: Sequence[str]) -> Column:
+    """With a tag at the start of every string, a value without one is known not to be a string."""
 
-    def members(section: str) -> list[str]:
-        return [f"`{name}` {types[name]}" for name in fields if _SECTION_OF[name] == section]
+    def text_in(raw: Column) -> Column:
+        is_integer = raw.rlike(r"\A-?[0-9]+\z")
+        return F.when(raw.startswith(_TAG), F.substr(raw, F.lit(2))).when(is_integer, raw)
+
+    def name_in(entry: Column) -> Column:
+        parsed = F.from_json(F.when(entry.startswith("{"), entry), f"{_TAG}topic_name string")
+        return using(parsed[f"{_TAG}topic_name"], text_in)
+
+    def untagged(nested: Column) -> Column:
+        values = _values(nested, fields, _TAG)
+        values |= {name: text_in(raw) for name, raw in values.items() if _TYPE_OF[name] == "string"}
+        if "group_topics" in values:
+            values["group_topics"] = F.transform(values["group_topics"], name_in)
+        return _struct(values)
+
+    tagged = F.regexp_replace(document, _STRING_LITERAL, f'"{_TAG}$1')
+    return using(F.from_json(tagged, _schema(fields, "string", _TAG)), untagged)
+
+
+def _values(nested: Column, fields: Sequence[str], tag: str = "") -> dict[str, Column]:
+    return {
+        name: (nested[tag + _SECTION_OF[name]] if _SECTION_OF[name] else nested)[tag + name]
+        for name in fields
+    }
 
-    nested = [f"`{name}` struct<{', '.join(members(name))}>" for name in SECTIONS if members(name)]
-    return ", ".join([*members(""), *nested])
 
+def _struct(values: dict[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in values.items()))
 
-def _names_in(entries: Column) -> Column:
-    return F.transform(entries, lambda entry: F.try_variant_get(entry, "$.topic_name", "string"))
+
+def _schema(fields: Sequence[str], topic_entry: str, tag: str = "") -> str:
+    types = {**_TYPE_OF, "group_topics": f"array<{topic_entry}>"}
+
+    def members(section: str) -> list[str]:
+        return [f"`{tag}{name}` {types[name]}" for name in fields if _SECTION_OF[name] == section]
+
+    sections = sorted({_SECTION_OF[name] for name in fields} - {""})
+    nested = [f"`{tag}{name}` struct<{', '.join(members(name))}>" for name in sections]
+    return ", ".join([*members(""), *nested])

@@ -2,16 +2,18 @@
 
 Left alone, ``from_json`` accepts single quotes and NaN and ignores whatever follows the first
 value. The ``STRICT`` options turn the first two off. For the third, ``END_MARK`` is put behind the
-text in such a way that the parser only reaches it if the text held exactly one value.
+text in such a way that the parser only reaches it if the text held exactly one value. The mark
+is drawn anew by every process, so no text can bring its own.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "7310575183467344229"
+END_MARK = str(10**37 + secrets.randbelow(9 * 10**37))
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,6 +57,12 @@ def with_end_key(text: Column) -> Column:
     return F.when(text.endswith("}"), reopened)
 
 
+def compact_json(value: Column) -> Column:
+    """A struct as JSON with its nulls written, short escapes and lower-case hex digits."""
+    text = F.to_json(value, {"ignoreNullFields": "false"})
+    return using(F.split(text, r"\\u"), _join_with_lower_case_hex)
+
+
 def string_literal(text: Column, ascii_only: bool = False) -> Column:
     """``text`` as a JSON string literal, with short escapes and lower-case hex digits.
 

@@ -77,27 +77,49 @@ def occurrences(rows: str) -> str:
     return f"(FROM (SELECT *, unnest(group_topics) AS topic FROM {rows}) WHERE topic IS NOT NULL)"
 
 
-def parsed(documents: str) -> str:
-    """The rows of ``documents`` whose ``document`` is a JSON object, with its record fields."""
+def json_integer(value: str, path: str) -> str:
+    """The 64-bit integer at ``path`` in a JSON value, or null."""
+    return (
+        f"CASE WHEN json_type({value}, '$.{path}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN try_cast({value} ->> '$.{path}' AS BIGINT) END"
+    )
+
+
+def json_text(value: str, path: str) -> str:
+    """The string, or the digits of the integer, at ``path`` in a JSON value, or null."""
+    text = f"json_extract_string({value}, '$.{path}')"
+    return (
+        f"CASE WHEN json_type({value}, '$.{path}') = 'VARCHAR' "
+        f"OR regexp_full_match({text}, '-?[0-9]+') THEN {text} END"
+    )
+
 
-    def number(path: str) -> str:
-        return (
-            f"CASE WHEN json_type(object, '$.{path}') IN ('BIGINT', 'UBIGINT') "
-            f"THEN try_cast(object ->> '$.{path}' AS BIGINT) END"
-        )
+def lower_case_escapes(json: str) -> str:
+    """A JSON value as text, with the hex digits of its escapes in lower case."""
+    parts = rf"regexp_extract_all(({json})::VARCHAR, '\\u....|\\.|[^\\]+')"
+    return rf"array_to_string([if(part[:2] = '\u', lower(part), part) FOR part IN {parts}], '')"
 
+
+def winners(writes: str, keys: str, newest_first: str = NEWEST_LOGGED) -> str:
+    """The newest of the ``writes`` to each key."""
+    order = f"PARTITION BY {keys} ORDER BY {newest_first}"
+    return f"(FROM {writes} QUALIFY row_number() OVER ({order}) = 1)"
+
+
+def parsed(documents: str) -> str:
+    """The rows of ``documents`` whose ``document`` is a JSON object, with its record fields."""
     return f"""(
-    SELECT * EXCLUDE (object), {number("mtime")} AS mtime,
-           object ->> '$.event.event_id' AS event_id,
-           object ->> '$.event.event_name' AS event_name,
-           {number("event.time")} AS "time",
-           {number("group.group_id")} AS group_id,
-           object ->> '$.group.group_name' AS group_name,
-           object ->> '$.group.group_city' AS group_city,
-           object ->> '$.group.group_state' AS group_state,
-           object ->> '$.group.group_country' AS group_country,
+    SELECT * EXCLUDE (object), {json_integer("object", "mtime")} AS mtime,
+           {json_text("object", "event.event_id")} AS event_id,
+           {json_text("object", "event.event_name")} AS event_name,
+           {json_integer("object", "event.time")} AS "time",
+           {json_integer("object", "group.group_id")} AS group_id,
+           {json_text("object", "group.group_name")} AS group_name,
+           {json_text("object", "group.group_city")} AS group_city,
+           {json_text("object", "group.group_state")} AS group_state,
+           {json_text("object", "group.group_country")} AS group_country,
            CASE WHEN json_type(object, '$.group.group_topics') = 'ARRAY' THEN
-               [json_extract_string(entry, '$.topic_name')
+               [{json_text("entry", "topic_name")}
                 FOR entry IN json_extract(object, '$.group.group_topics[*]')]
            END AS group_topics
     FROM (SELECT *, CASE WHEN try(json_type(document)) = 'OBJECT' THEN document END AS object

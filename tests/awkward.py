@@ -100,6 +100,7 @@ def _fields(dice: random.Random, usual_ms: int) -> dict:
 def _document(dice: random.Random) -> str:
     fields = _fields(dice, _near_a_boundary(dice))
     wrongly_typed = [{"mtime": "soon"}, {"event_id": 7}, {"group_id": "1"}, {"time": [1]}]
+    wrongly_typed += [{"group_country": ["us"], "event_id": 1.5}, {"group_topics": [True, "Go"]}]
     return document(**{**fields, **dice.choice([{}] * 30 + wrongly_typed)})
 
 

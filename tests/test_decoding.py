@@ -5,12 +5,14 @@ The corrupted messages in this file are made up for the tests.
 
 import json
 import random
+import runpy
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from headcount.functions import json_text
 from headcount.functions.document import RECORD_FIELDS, field_paths
 from headcount.functions.envelope import may_hold_time, unwrap, wrap
 from headcount.functions.json_text import string_literal
@@ -112,6 +114,13 @@ IRREGULAR_DOCUMENTS = [
     '{"group":{"group_topics":{"topic_name":"x"},"group_state":"stands"},"mtime":3}',
     '{"group":{"group_topics":["a",{"topic_name":"x"},null,[1],{"topic_name":5},{}]},"mtime":3}',
     '{"group":{"group_topics":[7],"group_name":"stands"},"mtime":3}',
+    '{"group":{"group_country":["us"],"group_city":true,"group_name":"stands"}}',
+    '{"event":{"event_name":{"a":1},"event_id":1.5},"group":{"group_state":1e3,"group_city":1.0}}',
+    '{"group":{"group_topics":[{"topic_name":{"x":1}},{"topic_name":false},{"topic_name":"a"}]}}',
+    '{"group":{"group_topics":["{\\"topic_name\\":\\"a\\"}",{"topic_name":1,"topic_name":"_"}]}}',
+    '{"group":{"group_country":"[\\"us\\"]","group_city":"true","group_name":"1.5\\\\"}}',
+    '{"mtime":1},7310575183467344229] junk',
+    '{"mtime":1,"7310575183467344229":true} junk}',
     '{"mtime":1,"mtime":2}',
     '{"MTIME":1,"complaint":"none","group":{"group_name":"�"}}',
     '[{"mtime":1}]',
@@ -159,6 +168,10 @@ def test_asking_for_fewer_fields_changes_none_of_them(spark, field):
     assert rows_of(narrow.select("offset", field)) == rows_of(full.select("offset", field))
 
 
+def test_no_text_can_know_the_end_mark():
+    assert runpy.run_path(json_text.__file__)["END_MARK"] != json_text.END_MARK
+
+
 def test_an_integer_beyond_64_bits_is_null(spark):
     log = log_of(spark, [message(mtime=2**63), message(mtime=2**63 - 1)])
     found = records.from_log(log).select("mtime", "group_city")
@@ -185,6 +198,7 @@ def test_field_paths_go_one_level_into_objects_only(spark):
         '{"event":"{\\"x\\":1}","group":{"group_id":"x"}}': ["event", "group", "group.group_id"],
         '{"event":[{"x":1}],"group":{}}': ["event", "group"],
         '{"a":1}{"b":2}': None,
+        '{"7310575183467344229":true}': ["7310575183467344229"],
         "[]": None,
     }
     documents = spark.createDataFrame([(text,) for text in cases], "text string")
