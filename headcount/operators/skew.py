@@ -165,6 +165,15 @@ def salted_join(
     return HotKeys.of(rows, keys).join(rows, other, deal_by, how)
 
 
+def look_up(
+    rows: DataFrame, other: DataFrame, keys: list[str], deal_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join to a table that is cheap to read twice: broadcast if it measures small, else salted."""
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), keys, how)
+    return salted_join(rows, other, keys, deal_by, how)
+
+
 def repeated_join(
     rows: DataFrame, example: DataFrame, key: str, deal_by: str, gather: bool = False
 ) -> Callable[[DataFrame], DataFrame]:

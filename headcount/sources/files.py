@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it doesn't exist."""
     return [status.getPath().getName() for status in _matches(spark, f"{folder}/*")]
@@ -30,16 +42,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
-    matches = _matches(spark, pattern)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = _matches(spark, pattern)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return b"".join(read_pieces(spark, path)).decode()
+
+
+def read_pieces(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """The bytes of a file, a megabyte at a time."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        while piece := stream.readNBytes(1 << 20):
+            yield bytes(piece)
     finally:
         stream.close()
 
@@ -59,7 +77,16 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was created by another writer")
+        system.delete(draft, False)
+        if system.exists(location):
+            raise FileExistsError(f"{path} was created by another writer")
+        raise OSError(f"{path} couldn't be created")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has made itself."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:

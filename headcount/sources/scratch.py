@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -37,3 +40,12 @@ def settle(rows: DataFrame, purpose: str = "step") -> DataFrame:
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run Spark jobs at the same time; wait for them all, then raise any error."""
+    in_this_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(in_this_job_group(action)) for action in actions]
+    for job in started:
+        job.result()
