@@ -1,53 +1,185 @@
-"""Segments of groups with similar interests, by k-means on their topic sets."""
+"""Segments of groups with similar interests, by k-means on their topic sets.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame
+A group is a unit vector with equal entries for its topics. The centroids are a table of segment and
+topic, so there can be any number of topics. Groups with equal sets are clustered as one.
+"""
+
+import itertools
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headcount.operators.skew import salted_join
+from headcount.operators.skew import HotKeys, fits_broadcast, look_up
 from headcount.sources.scratch import settle
 
-_HASHED_TOPICS = 1 << 13
+_SEEDS_PER_SEGMENT = 8
+_LEAST_GROWTH = 1.02
+
+
+@dataclass(frozen=True)
+class _Centroids:
+    """Each segment's ``summed`` vectors by topic, its groups and the squared norm of that sum."""
+
+    sums: DataFrame
+    groups: dict[int, int]
+    squared: dict[int, float]
+
+    @classmethod
+    def of(cls, assigned: DataFrame) -> "_Centroids":
+        # Each set also counts its groups under a null topic.
+        entries = assigned.withColumn("topic", F.explode(F.array_append("topics", F.lit(None))))
+        entry = F.when(F.col("topic").isNull(), 1).otherwise(1 / F.sqrt(F.size("topics")))
+        summed = F.sum(F.col("groups") * entry).alias("summed")
+        return cls.stored(entries.groupBy("segment", "topic").agg(summed))
+
+    @classmethod
+    def stored(cls, sums: DataFrame) -> "_Centroids":
+        sums, is_count = settle(sums), F.col("topic").isNull()
+        rows = sums.groupBy("segment").agg(
+            F.sum(F.when(is_count, F.col("summed"))), F.sum(F.when(~is_count, F.col("summed") ** 2))
+        )
+        rows = rows.collect()
+        return cls(sums, {row[0]: round(row[1]) for row in rows}, {row[0]: row[2] for row in rows})
+
+    @property
+    def spread(self) -> float:
+        """The sum of all groups' squared distances from their segment's mean."""
+        return sum(size - self.squared[segment] / size for segment, size in self.groups.items())
+
+    def distance(self, segment: Column, product: Column) -> Column:
+        """For a unit vector x and a mean m, the squared distance is 1 - 2 x.m + m.m."""
+        size = _mapped(self.groups, segment)
+        return 1 - 2 * product / size + _mapped(self.squared, segment) / size / size
 
 
 def segment_groups(
-    sets: DataFrame, segments: int = 16, passes: int = 10, seed: int = 7
+    sets: DataFrame, segments: int = 16, tolerance: float = 1e-3, seed: int = 7
 ) -> DataFrame:
     """Each group's ``segment`` and its squared ``distance`` from the segment's mean.
 
-    A group is a unit vector with equal entries for its topics. Clustering works on hashed topics,
-    so the model has a fixed size however many there are. Distances use the topics themselves.
+    The search ends when a pass no longer lowers the sum of distances by the share ``tolerance``.
     """
-    sets = settle(sets.withColumn("topic_count", F.size("topics")))
-    if sets.isEmpty():
-        return _with_distances(sets.withColumn("segment", F.lit(0)))
-    stages = [
-        HashingTF(inputCol="topics", outputCol="listed", numFeatures=_HASHED_TOPICS, binary=True),
-        Normalizer(inputCol="listed", outputCol="features"),
-        # The block solver fails when there are fewer distinct sets than segments.
-        KMeans(k=segments, maxIter=passes, seed=seed, solver="row", predictionCol="segment"),
-    ]
-    assigned = Pipeline(stages=stages).fit(sets).transform(sets)
-    return _with_distances(settle(assigned.select(*sets.columns, "segment")))
-
-
-def _with_distances(assigned: DataFrame) -> DataFrame:
-    """For a unit vector x and a mean m, the squared distance is 1 - 2 x.m + m.m."""
-    entries = assigned.withColumn("entry", 1 / F.sqrt("topic_count")).withColumn(
-        "topic", F.explode("topics")
-    )
-    sums = entries.groupBy("segment", "topic").agg(F.sum("entry").alias("summed"))
-    norms = sums.groupBy("segment").agg(F.sum(F.col("summed") ** 2).alias("squared_sum"))
-    one_row_per_segment = assigned.groupBy("segment").count().join(norms, "segment")
-    members = F.col("count")
-    distance = 1 - 2 * F.col("product") / members + F.col("squared_sum") / members / members
-    return (
-        salted_join(entries, sums, ["segment", "topic"], deal_by="group_id")
-        .groupBy("group_id", "topic_count", "segment")
-        .agg(F.sum(F.col("entry") * F.col("summed")).alias("product"))
-        .join(F.broadcast(one_row_per_segment), "segment")
-        .withColumn("distance", F.greatest(distance, F.lit(0.0)))
-        .select("group_id", "topic_count", "segment", "distance")
+    members = settle(sets.withColumn("topics", F.sort_array("topics")))
+    distinct = members.groupBy("topics").agg(F.min("group_id"), F.count("*"))
+    distinct = settle(distinct.toDF("topics", "set_id", "groups"))
+    if distinct.isEmpty():
+        unset = {"topic_count": F.lit(0), "segment": F.lit(0), "distance": F.lit(0.0)}
+        return members.select("group_id").withColumns(unset)
+
+    search = _Search(distinct)
+    centroids = search.starting_points(segments, seed)
+    spread = float("inf")
+    while True:
+        assigned = settle(search.nearest(centroids))
+        centroids = _Centroids.of(assigned)
+        if centroids.spread >= (1 - tolerance) * spread - 1e-9:
+            break
+        spread = centroids.spread
+
+    product = F.filter("products", lambda to: to["segment"] == F.col("segment"))[0]["product"]
+    distance = F.greatest(centroids.distance(F.col("segment"), product), F.lit(0.0))
+    measured = assigned.join(search.products(centroids), "set_id")
+    measured = settle(measured.select("topics", "segment", distance.alias("distance")))
+    return look_up(members, measured, ["topics"], deal_by="group_id").select(
+        "group_id", F.size("topics").alias("topic_count"), "segment", "distance"
     )
+
+
+class _Search:
+    """The steps of k-means over a stored table of distinct sets."""
+
+    def __init__(self, sets: DataFrame):
+        self.sets = sets
+        entry = (1 / F.sqrt(F.size("topics"))).alias("entry")
+        self.listings = sets.select("set_id", entry, F.explode("topics").alias("topic"))
+        # No table of centroids has more topics and segments than the sets have listings.
+        self.hot = None if fits_broadcast(self.listings) else HotKeys.of(self.listings, ["topic"])
+
+    def products(self, centroids: _Centroids) -> DataFrame:
+        """Each set's dot ``products`` with the sums that it shares a topic with."""
+        if self.hot:
+            joined = self.hot.join(self.listings, centroids.sums, deal_by="set_id")
+        else:
+            joined = self.listings.repartition("set_id").join(F.broadcast(centroids.sums), "topic")
+        return (
+            joined.groupBy("set_id", "segment")
+            .agg(F.sum(F.col("entry") * F.col("summed")).alias("product"))
+            .groupBy("set_id")
+            .agg(F.collect_list(F.struct("segment", "product")).alias("products"))
+        )
+
+    def nearest(self, centroids: _Centroids) -> DataFrame:
+        """Each set with its nearest ``segment``, which may be one that it shares nothing with."""
+        norms = {key: centroids.squared[key] / size**2 for key, size in centroids.groups.items()}
+        shortest = min(sorted(norms), key=norms.get)
+        unrelated = _option(F.lit(1 + norms[shortest]), F.lit(shortest))
+        options = F.transform(
+            "products",
+            lambda to: _option(centroids.distance(to["segment"], to["product"]), to["segment"]),
+        )
+        segment = F.least(F.array_min(options), unrelated)["segment"].alias("segment")
+        compared = self.sets.join(self.products(centroids), "set_id", "left")
+        return compared.select(*self.sets.columns, segment)
+
+    def starting_points(self, segments: int, seed: int) -> _Centroids:
+        """Grow many seeds along shared topics, and merge them until few enough are left.
+
+        Most sets share no topic at all, so distances alone can't tell where seeds should lie.
+        """
+        drawn = self.sets.select("set_id").orderBy(F.xxhash64(F.lit(seed), "set_id"))
+        seeds = {row.set_id: n for n, row in enumerate(drawn.take(_SEEDS_PER_SEGMENT * segments))}
+        seeded = self.sets.withColumn("segment", _mapped(seeds, F.col("set_id")))
+        centroids, reached = _Centroids.of(seeded.dropna(subset="segment")), 0
+        while sum(centroids.groups.values()) >= _LEAST_GROWTH * reached:
+            reached = sum(centroids.groups.values())
+            centroids = _Centroids.of(self._most_alike(centroids))
+        merged = _mapped(_merges(centroids, segments), F.col("segment")).alias("segment")
+        sums = centroids.sums.groupBy(merged, "topic").agg(F.sum("summed").alias("summed"))
+        return _Centroids.stored(sums)
+
+    def _most_alike(self, centroids: _Centroids) -> DataFrame:
+        def by_angle(to: Column) -> Column:
+            norm = F.sqrt(_mapped(centroids.squared, to["segment"]))
+            return _option(-to["product"] / norm, to["segment"])
+
+        segment = F.array_min(F.transform("products", by_angle))["segment"]
+        return self.sets.join(self.products(centroids), "set_id").withColumn("segment", segment)
+
+
+def _merges(centroids: _Centroids, wanted: int) -> dict[int, int]:
+    """A new number for each segment, from the merges that add least to the spread (Ward)."""
+    sums = F.collect_list(F.struct("segment", "summed")).alias("sums")
+    by_topic = centroids.sums.dropna(subset="topic").groupBy("topic").agg(sums)
+    paired = by_topic.withColumn("one", F.explode("sums")).withColumn("other", F.explode("sums"))
+    product = F.sum(F.col("one.summed") * F.col("other.summed"))
+    products = np.zeros((max(centroids.groups) + 1,) * 2)
+    for one, other, value in paired.groupBy("one.segment", "other.segment").agg(product).collect():
+        products[one, other] = value
+
+    parts = {segment: [segment] for segment in sorted(centroids.groups)}
+    while len(parts) > wanted:
+        left = list(parts)
+        sizes = np.array([sum(centroids.groups[old] for old in parts[key]) for key in left])
+        squared = products[left, left]
+        together = np.add.outer(squared, squared) + 2 * products[np.ix_(left, left)]
+        apart = np.add.outer(squared / sizes, squared / sizes)
+        added = apart - together / np.add.outer(sizes, sizes)
+        np.fill_diagonal(added, np.inf)
+        kept, gone = (left[place] for place in np.unravel_index(added.argmin(), added.shape))
+        parts[kept] += parts.pop(gone)
+        products[kept] += products[gone]
+        products[:, kept] += products[:, gone]
+    return {old: new for new, olds in enumerate(parts.values()) for old in olds}
+
+
+def _option(cost: Column, segment: Column) -> Column:
+    return F.struct(cost.alias("cost"), segment.alias("segment"))
+
+
+def _mapped(values: dict[int, float], key: Column) -> Column:
+    """Written as SQL, because many literals are slow to hand over one by one."""
+    literals = itertools.chain.from_iterable(values.items())
+    texts = (f"{value!r}D" if isinstance(value, float) else str(value) for value in literals)
+    return F.try_element_at(F.expr(f"map({', '.join(texts)})"), key)
