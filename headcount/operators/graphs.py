@@ -1,21 +1,13 @@
-"""Graphs in the feed: groups tied by shared events or topics, and topics tied by shared groups."""
+"""Graphs in the feed: groups tied by shared events or topics."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headcount.operators.records import having, servable_events
 from headcount.operators.skew import HotKeys, hot_key_rows, repeated_join, salted_join
-from headcount.operators.topics import (
-    both_ways,
-    group_topic_sets,
-    groups_per_topic,
-    listed_together,
-)
+from headcount.operators.topics import both_ways, group_topic_sets
 from headcount.sources.scratch import settle
 
-# What one group adds to the ties of each of its topics. Whole numbers make the sums exact.
-_TIE_PER_GROUP = 720_720
-
 # How much of an iteration goes into one plan before its result is written and the lineage cut.
 _LINKS_PER_PASS = 4
 _STEPS_PER_PLAN = 4
@@ -136,72 +128,3 @@ def _busiest_group(archived: DataFrame, among: DataFrame) -> int | None:
         .first()
     )
     return busiest.group_id if busiest else None
-
-
-def topic_families(sets: DataFrame, most_passes: int = 8, tolerance: float = 0.03) -> DataFrame:
-    """Each topic's ``family``, named after the member that most groups list.
-
-    Topics are tied by the groups that list both; a group's say is split over its list. Each topic
-    starts alone and repeatedly moves to the family whose ties to it most exceed chance, which
-    raises modularity (Barber and Clark, "Detecting network communities by propagating labels under
-    constraints", 2009). It ends when no more than ``tolerance`` of the topics still move.
-    """
-    sets = settle(sets)
-    counts = groups_per_topic(sets)
-    ties = settle(_topic_ties(sets, counts).hint("rebalance", "topic"))
-    strengths = ties.groupBy("topic").agg(F.sum("weight").alias("strength"))
-    members = settle(strengths.withColumn("family", F.xxhash64("topic")))
-    topics, all_strength = members.agg(F.count("*"), F.sum("strength")).first()
-    with_neighbours = repeated_join(ties, members, "neighbour", deal_by="topic")
-    for number in range(most_passes if all_strength else 0):
-        # At first topics only join stronger families, so that two of them can't just swap.
-        moved = _move_topics(with_neighbours(_as_neighbours(members)), all_strength, number < 2)
-        members = settle(moved)
-        if number >= 2 and members.where("moved").count() <= tolerance * topics:
-            break
-
-    listed = members.join(counts, "topic")
-    families = listed.groupBy("family").agg(
-        F.min_by("topic", F.struct(-F.col("groups"), "topic")).alias("name"),
-        F.count("*").alias("family_topics"),
-    )
-    return listed.join(families, "family").select(
-        "topic",
-        F.col("name").alias("family"),
-        F.col("groups").alias("topic_groups"),
-        "family_topics",
-    )
-
-
-def _topic_ties(sets: DataFrame, counts: DataFrame) -> DataFrame:
-    """Weighted edges in both directions, and one of no weight from each topic to itself."""
-    pairs = listed_together(sets, F.ceil(_TIE_PER_GROUP / (F.size("topics") - 1)))
-    loops = counts.select("topic", F.col("topic").alias("neighbour"), F.lit(0).alias("weight"))
-    return both_ways(pairs, "topic", "neighbour").unionByName(loops)
-
-
-def _as_neighbours(members: DataFrame) -> DataFrame:
-    families = members.groupBy("family").agg(F.sum("strength").alias("family_strength"))
-    neighbours = members.select(F.col("topic").alias("neighbour"), "family")
-    return neighbours.join(families, "family")
-
-
-def _move_topics(ties: DataFrame, all_strength: int, upwards_only: bool) -> DataFrame:
-    """Each topic's best family, given its ties with each neighbour's present family."""
-    topic, own = Window.partitionBy("topic"), F.col("own")
-    is_loop = F.col("topic") == F.col("neighbour")
-    options = (
-        ties.groupBy("topic", "family", "family_strength")
-        .agg(F.sum("weight").alias("tie"), F.bool_or(is_loop).alias("own"))
-        .withColumn("strength", F.sum("tie").over(topic))
-    )
-    if upwards_only:
-        standing = F.struct("family_strength", "family")
-        stronger = standing >= F.max(F.when(own, standing)).over(topic)
-        options = options.withColumn("stronger", stronger).where("stronger")
-    others = F.col("family_strength") - F.when(own, F.col("strength")).otherwise(0)
-    gain = F.col("tie") - others / all_strength * F.col("strength")
-    best = F.max(F.struct(gain.alias("gain"), own, "family"))
-    return options.groupBy("topic", "strength").agg(
-        best["family"].alias("family"), (~best["own"]).alias("moved")
-    )

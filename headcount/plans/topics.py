@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headcount.operators import graphs, topics
+from headcount.operators import families, topics
 from headcount.operators.reports import TOPICS
 from headcount.plans import common_sql as sql
 from headcount.plans.common import RUN_TIME, archived, logged_in_window
@@ -64,7 +64,7 @@ GROUP BY 1, 2, 4, 5 HAVING pair_groups >= 2
 
 def topic_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Topics folded into families that groups list together, each named after its top topic."""
-    return graphs.topic_families(topics.group_topic_sets(archived(spark, folder)))
+    return families.topic_families(topics.group_topic_sets(archived(spark, folder)))
 
 
 def topic_family_report(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
