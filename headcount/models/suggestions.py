@@ -5,11 +5,11 @@ A candidate gets the best score that any of the group's topics gives it. Popular
 and fills the list when the rules run out.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from headcount.operators.skew import repeated_join
-from headcount.operators.topics import both_ways, groups_per_topic, listed_together
+from headcount.operators.skew import HotKeys, repeated_join
+from headcount.operators.topics import groups_per_topic, listed_together, with_group_counts
 from headcount.sources.scratch import settle
 
 # Added to every topic's number of groups, so that a rule seen once or twice isn't taken as sure.
@@ -35,40 +35,59 @@ def suggest(sets: DataFrame, wanting: DataFrame, count: int = 5) -> DataFrame:
     candidates, so its best ones are among the first ``count + n`` rules of each of its topics.
     Looking no further than that gives exactly the result of using all rules.
     """
-    reach = F.size("topics") + count
-    rules = settle(_best_rules(sets, wanting.agg(F.max(reach)).first()[0] or count))
-    listings = (
-        wanting.withColumn("given", F.explode(F.array_append("topics", F.lit(None))))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), reach, F.lit(_RULES_PER_PAGE))))
-        .select(*wanting.columns, _page("given", "first"))
-    )
     kept = [name for name in wanting.columns if name != "topics"]
-    with_rules = repeated_join(listings, rules, "page", "group_id", gather=True)
+    own = wanting.select(
+        "group_id", (F.size("topics") + count).alias("reach"), F.explode("topics").alias("topic")
+    )
     return (
-        with_rules(rules)
-        .where((F.col("position") <= reach) & ~F.array_contains("topics", F.col("topic")))
-        .groupBy(*kept, "topic", "groups")
-        .agg(F.max("score").alias("score"))
-        .withColumn("suggestion_rank", _rank_within("group_id"))
+        candidates(sets, own)
+        .groupBy("group_id", "topic")
+        .agg(F.max("score").alias("score"), F.max("groups").alias("groups"))
+        .join(own, ["group_id", "topic"], "anti")
+        .withColumn("suggestion_rank", F.row_number().over(_best_first("group_id")))
         .where(F.col("suggestion_rank") <= count)
+        .join(wanting.select(*kept), "group_id")
         .select(*kept, "suggestion_rank", "topic")
     )
 
 
-def _best_rules(sets: DataFrame, per_topic: int) -> DataFrame:
-    """Rules from no ``given`` topic at all stand for plain popularity, and fit every group."""
-    counts = groups_per_topic(sets)
-    learned = (
-        both_ways(listed_together(sets), "given", "topic")
-        .join(counts.toDF("given", "given_groups"), "given")
-        .join(counts, "topic")
-        .withColumn("score", F.col("weight") / (F.col("given_groups") + _DOUBT))
-        .select("given", "topic", "groups", "score")
+def candidates(sets: DataFrame, own: DataFrame) -> DataFrame:
+    """The first ``reach`` rules from each ``topic`` of each group, and as many popular topics.
+
+    Rules from no ``given`` topic at all stand for plain popularity. No row carries a group's list.
+    """
+    givens = own.withColumnRenamed("topic", "given")
+    givens = givens.unionByName(givens.drop("given").distinct(), allowMissingColumns=True)
+    rules = settle(_best_rules(sets, givens.groupBy("given").agg(F.max("reach").alias("reach"))))
+    firsts = F.explode(F.sequence(F.lit(1), "reach", F.lit(_RULES_PER_PAGE)))
+    pages = givens.withColumn("first", firsts).select("group_id", "reach", _page("given", "first"))
+    with_rules = repeated_join(pages, rules, "page", "group_id", gather=True)
+    reached = with_rules(rules).where(F.col("position") <= F.col("reach"))
+    return reached.select("group_id", "topic", "groups", "score")
+
+
+def _best_rules(sets: DataFrame, reaches: DataFrame) -> DataFrame:
+    """The rules from each ``given`` topic, as far as any group that lists it can ``reach``."""
+    pairs = with_group_counts(listed_together(sets), sets)
+
+    def rule(start: str, end: str) -> Column:
+        score = F.col("weight") / (F.col(f"groups_{start}") + _DOUBT)
+        parts = {"given": f"topic_{start}", "topic": f"topic_{end}", "groups": f"groups_{end}"}
+        named = (F.col(old).alias(new) for new, old in parts.items())
+        return F.struct(*named, score.alias("score"))
+
+    popular = groups_per_topic(sets).withColumn("score", F.lit(0.0))
+    source = F.concat_ws(" ", F.lit("from"), "given")
+    rules = settle(
+        pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+        .unionByName(popular, allowMissingColumns=True)
+        .withColumns({"source": source, "weakness": -F.col("score"), "rarity": -F.col("groups")})
     )
+    hubs = HotKeys.of(rules, ["source"])
+    ranked = hubs.with_row_numbers(rules, ["weakness", "rarity", "topic"], "position")
     return (
-        learned.unionByName(counts.withColumn("score", F.lit(0.0)), allowMissingColumns=True)
-        .withColumn("position", _rank_within("given"))
-        .where(F.col("position") <= per_topic)
+        hubs.join(ranked, reaches.select(source.alias("source"), "reach"), deal_by="topic")
+        .where(F.col("position") <= F.col("reach"))
         .select(_page("given", "position"), "position", "topic", "groups", "score")
     )
 
@@ -82,6 +101,5 @@ def _page(topic: str, position: str) -> Column:
     return F.concat_ws(" of ", number.cast("string"), topic).alias("page")
 
 
-def _rank_within(key: str) -> Column:
-    best_first = Window.partitionBy(key).orderBy(F.desc("score"), F.desc("groups"), "topic")
-    return F.row_number().over(best_first)
+def _best_first(key: str) -> WindowSpec:
+    return Window.partitionBy(key).orderBy(F.desc("score"), F.desc("groups"), "topic")

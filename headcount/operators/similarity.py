@@ -3,21 +3,23 @@
 This is a set similarity join by prefix filtering (Wang, Li and Feng, "Can we beat the prefix
 filtering?", SIGMOD 2012). With topics ordered from rare to common, two similar sets must share two
 of their first few topics. Only sets that do are compared, so no pair is missed and the groups of a
-large city are never paired up wholesale.
+large city are never paired up wholesale. A long list has too many such twos, and is matched by
+single topics instead, so that every set has at most about as many signatures as topics.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headcount.functions.fields import topic_set
-from headcount.operators.records import having, latest
-from headcount.operators.skew import HotKeys, salted_join
+from headcount.operators.records import having, latest, with_costly_column
+from headcount.operators.skew import HotKeys, look_up
 from headcount.operators.topics import groups_per_topic
 from headcount.sources.scratch import settle
 
 _PLACE = ["group_country", "group_city"]
+_LONG_LIST = 40
 
 
 def similar_groups(records: DataFrame, threshold: float = 0.8, min_topics: int = 5) -> DataFrame:
@@ -37,42 +39,63 @@ def similar_groups(records: DataFrame, threshold: float = 0.8, min_topics: int =
         .withColumn("set_id", F.unhex(F.sha2(F.to_json(F.struct(*_PLACE, "topics")), 256)))
         .drop("group_topics")
     )
-    sets = members.drop("group_id").distinct()
+    sets = settle(members.drop("group_id").distinct())
     each_with_itself = sets.select("set_id", "set_id", F.lit(1.0))
     return _pairs_of_members(members, _similar_sets(sets, exact).union(each_with_itself))
 
 
-def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per set and ``signature``: a hash of two of its rarest topics."""
+def signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per ``set_id`` and ``signature``, with nothing else of the set but its ``size``.
+
+    Two sets meet by pairs of rare topics if neither is long, and otherwise by single ones.
+    """
     listings = sets.select("set_id", *_PLACE, F.explode("topics").alias("topic"))
     rarest_first = F.sort_array(F.collect_list(F.struct("groups", "topic")))["topic"]
     size = F.size("topics").cast("long")
     may_lack = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
-    after_first = F.slice("rarest", F.col("position") + 2, F.size("rarest"))
+
+    def rarest(skipped: Column | int, extra: int) -> Column:
+        return F.slice("topics", skipped + 1, may_lack.cast("int") + extra - skipped)
+
+    def with_later_ones(first: Column, position: Column) -> Column:
+        return F.transform(rarest(position + 1, 2), lambda later: F.xxhash64(*_PLACE, first, later))
+
+    pairs = F.flatten(F.transform(rarest(0, 1), with_later_ones))
+    singles = F.transform(rarest(0, 1), lambda topic: F.xxhash64(*_PLACE, topic))
+    may_match_long = size * threshold.denominator > _LONG_LIST * threshold.numerator
+    both = F.array(F.when(size <= _LONG_LIST, pairs), F.when(may_match_long, singles))
     return (
-        salted_join(listings, groups_per_topic(sets), ["topic"], deal_by="set_id")
+        look_up(listings, groups_per_topic(sets), ["topic"], deal_by="set_id")
         .groupBy("set_id", *_PLACE)
         .agg(rarest_first.alias("topics"))
-        .withColumn("rarest", F.slice("topics", 1, may_lack.cast("int") + 2))
-        .select("*", F.posexplode("rarest").alias("position", "first"))
-        .withColumn("second", F.explode(after_first))
-        .select(*_PLACE, F.xxhash64("first", "second").alias("signature"), "set_id", "topics")
+        .select("set_id", size.alias("size"), F.explode(F.flatten(F.array_compact(both))))
+        .toDF("set_id", "size", "signature")
     )
 
 
 def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    signed = settle(_signatures(sets, threshold))
-    others = signed.withColumnsRenamed({"set_id": "other_id", "topics": "other_topics"})
-    keys = ["signature", *_PLACE]
-    candidates = HotKeys.of(signed, keys, paired=True).join(signed, others, deal_by="set_id")
-    shared = F.size(F.array_intersect("topics", "other_topics")).cast("long")
-    both = (F.size("topics") + F.size("other_topics")).cast("long")
+    signed = settle(signatures(sets, threshold))
+    others = signed.toDF("other_id", "other_size", "signature")
+    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
+    candidates = settle(
+        HotKeys.of(signed, ["signature"], paired=True)
+        .join(signed, others, deal_by="set_id")
+        .where(F.col("set_id") < F.col("other_id"))
+        .where(smaller * threshold.denominator >= larger * threshold.numerator)
+        .select("set_id", "other_id")
+        .distinct()
+    )
+    lists = sets.select("set_id", "topics")
+    with_one = look_up(candidates, lists, ["set_id"], deal_by="other_id")
+    with_both = look_up(with_one, lists.toDF("other_id", "other_topics"), ["other_id"], "set_id")
+    intersection = F.size(F.array_intersect("topics", "other_topics")).cast("long")
+    shared, both = F.col("shared"), (F.size("topics") + F.size("other_topics")).cast("long")
     # shared / (both - shared) >= threshold, rearranged to stay in integers.
     close = shared * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
     return (
-        candidates.where((F.col("set_id") < F.col("other_id")) & close)
+        with_costly_column(with_both, "shared", intersection)
+        .where(close)
         .select("set_id", "other_id", (shared / (both - shared)).alias("similarity"))
-        .distinct()
     )
 
 

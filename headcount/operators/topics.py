@@ -7,7 +7,7 @@ from headcount.functions.clock import DAY_MS, floor_div
 from headcount.functions.fields import topic_set
 from headcount.operators import reports
 from headcount.operators.records import each_message_once, having, latest
-from headcount.operators.skew import HotKeys
+from headcount.operators.skew import HotKeys, fits_broadcast, salted_join
 from headcount.sources.scratch import settle
 
 _POSITIONS_PER_TASK = 64
@@ -110,6 +110,19 @@ def listed_together(sets: DataFrame, weight: Column | int = 1) -> DataFrame:
     )
 
 
+def with_group_counts(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``groups_a`` and ``groups_b``. A popular topic is in many pairs, which are split."""
+    counts = settle(groups_per_topic(sets))
+    is_small = fits_broadcast(counts)
+    for end, other_end in ("ab", "ba"):
+        named = counts.toDF(f"topic_{end}", f"groups_{end}")
+        if is_small:
+            pairs = pairs.join(F.broadcast(named), f"topic_{end}")
+        else:
+            pairs = salted_join(settle(pairs), named, [f"topic_{end}"], f"topic_{other_end}")
+    return pairs
+
+
 def both_ways(pairs: DataFrame, start: str, end: str) -> DataFrame:
     """The pair in the first two columns as ``start`` and ``end``, once in either direction."""
     one, other, *rest = pairs.columns
@@ -121,15 +134,11 @@ def both_ways(pairs: DataFrame, start: str, end: str) -> DataFrame:
 def pair_lifts(sets: DataFrame, min_groups: int = 2) -> DataFrame:
     """Pairs of topics that ``min_groups`` groups share, and how much more often than by chance."""
     sets = settle(sets)
-    counts = groups_per_topic(sets)
     together = F.col("weight")
     by_chance = F.col("groups_a").cast("double") * F.col("groups_b")
     lift = together.cast("double") * sets.count() / by_chance
     return (
-        listed_together(sets)
-        .where(together >= min_groups)
-        .join(counts.toDF("topic_a", "groups_a"), "topic_a")
-        .join(counts.toDF("topic_b", "groups_b"), "topic_b")
+        with_group_counts(listed_together(sets).where(together >= min_groups), sets)
         .withColumns({"pair_groups": together, "lift": lift})
         .select("topic_a", "topic_b", "pair_groups", "groups_a", "groups_b", "lift")
     )

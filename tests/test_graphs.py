@@ -1,12 +1,14 @@
 """Graph and similarity operators against brute force."""
 
 import itertools
+import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
-from headcount.operators import graphs, records, similarity, topics
+from headcount.operators import families, graphs, records, similarity, topics
 from headcount.plans.topics import topic_family_report, topic_ranking
 from tests.builders import archive_of, bag, rows_of
 
@@ -60,7 +62,7 @@ def test_families_recover_planted_themes(spark, request, large):
     sets = [{*dice.sample(dice.choice(themes), 5), dice.choice(strays)} for _ in range(400)]
     sets += [{"alone"}, {"", "twin"}]
 
-    found = graphs.topic_families(topic_sets(spark, map(sorted, sets))).collect()
+    found = families.topic_families(topic_sets(spark, map(sorted, sets))).collect()
     expected = [*themes, ["alone"], ["", "twin"]]
     assert partition_of(row[:2] for row in found) == set(map(frozenset, expected))
     listed = Counter(itertools.chain(*sets))
@@ -70,11 +72,33 @@ def test_families_recover_planted_themes(spark, request, large):
         assert (row.topic_groups, row.family_topics) == (listed[row.topic], len(family))
 
 
+def test_no_topic_can_gain_by_changing_its_family(spark):
+    dice = random.Random(4)
+    sets = [{f"t{int(dice.gauss(n % 50, 4))}" for _ in range(n % 6 + 1)} for n in range(150)]
+    found = families.topic_families(topic_sets(spark, map(sorted, sets))).collect()
+    family_of = {row.topic: row.family for row in found}
+
+    ties, strengths, family_strengths = Counter(), Counter(), Counter()
+    for names in sets:
+        for topic, other in itertools.permutations(names, 2):
+            ties[topic, family_of[other]] += Fraction(1, len(names) - 1)
+            strengths[topic] += Fraction(1, len(names) - 1)
+            family_strengths[family_of[topic]] += Fraction(1, len(names) - 1)
+
+    def worth(topic: str, family: str) -> Fraction:
+        others = family_strengths[family] - strengths[topic] * (family == family_of[topic])
+        return ties[topic, family] - strengths[topic] * others / strengths.total()
+
+    assert len(family_strengths) > 2
+    for topic, family in family_of.items():
+        assert worth(topic, family) >= max(worth(topic, other) for other in family_strengths)
+
+
 def test_a_family_report_adds_up_its_topics_and_keeps_unknown_ones(spark):
-    families = spark.createDataFrame([("a", "b"), ("b", "b"), ("c", "c")], ["topic", "family"])
+    known = spark.createDataFrame([("a", "b"), ("b", "b"), ("c", "c")], ["topic", "family"])
     lists = [["a", "a", "b", None], ["b", "new"], None]
     rows = [{"group_topics": names} for names in lists] + [{"group_country": None}]
-    found = topics.family_shares(records.from_archive(archive_of(spark, rows)), families)
+    found = topics.family_shares(records.from_archive(archive_of(spark, rows)), known)
     assert rows_of(found) == bag(("us", "b", 4, 2, "a"), ("us", "new", 1, 1, "new"))
 
 
@@ -114,6 +138,17 @@ def test_no_similar_pair_is_missed(spark, threshold, min_topics):
     assert len(expected) > 100
 
 
+def test_a_long_list_has_few_signatures_and_is_still_matched(spark):
+    lists = [[f"t{n}" for n in range(first, first + 1000)] for first in (0, 100)]
+    changes = [{"group_id": n, "group_topics": names} for n, names in enumerate(lists)]
+    archived = records.from_archive(archive_of(spark, changes))
+    (pair,) = similarity.similar_groups(archived).collect()
+    assert math.isclose(pair.similarity, 900 / 1100)
+    sets = archived.withColumnsRenamed({"group_id": "set_id", "group_topics": "topics"})
+    signed = similarity.signatures(sets, Fraction(4, 5))
+    assert (signed.columns, signed.count()) == (["set_id", "size", "signature"], 2 * 201)
+
+
 def test_a_threshold_that_the_filter_cannot_serve_is_refused():
     with pytest.raises(ValueError, match="two shared topics"):
         similarity.similar_groups(None, threshold=0.2, min_topics=5)

@@ -8,7 +8,7 @@ from statistics import fmean
 import pytest
 
 from headcount.functions.clock import DAY_MS, HOUR_MS, WEEK_MS, to_ms
-from headcount.models import country, forecast, segments, turnout
+from headcount.models import country, forecast, segments, suggestions, turnout
 from headcount.operators import records
 from headcount.plans import common_sql as sql
 from headcount.plans import predictions
@@ -175,6 +175,24 @@ def test_fewer_distinct_sets_than_segments(spark):
     assert [row.distance for row in found] == pytest.approx([0, 0, 0])
 
 
+def test_planted_segments_are_recovered_from_100_000_topics(spark):
+    own = "transform(sequence(0, 59), n -> concat(id % 8, '/', pmod(xxhash64(id, n), 12500)))"
+    sets = spark.range(8000).selectExpr("id AS group_id", f"array_distinct({own}) AS topics")
+    found = segments.segment_groups(sets, segments=8).selectExpr("group_id % 8", "segment")
+    assert list(rows_of(found).values()) == [1000] * 8
+    assert len(rows_of(found.select("segment"))) == 8
+
+
+def test_a_long_list_costs_its_square_and_burdens_no_other_group(spark):
+    lists = [[f"t{n}" for n in range(300)], ["t0", "other"]]
+    sets = spark.createDataFrame(list(enumerate(lists)), ["group_id", "topics"])
+    own = sets.selectExpr("group_id", "size(topics) + 5 AS reach", "explode(topics) AS topic")
+    found = suggestions.candidates(sets, own)
+    assert not [kind for _, kind in found.dtypes if "array" in kind]
+    rows = dict(found.groupBy("group_id").count().collect())
+    assert rows[0] <= 301 * 305 and rows[1] <= 3 * 7
+
+
 def test_suggestions_are_those_of_all_rules(spark, folder, sample_tables):
     lists = topic_lists(folder)
     hidden = {group: names.pop() for group, names in lists.items() if len(names) >= 3}
