@@ -12,6 +12,7 @@ from headcount.sources import files
 from headcount.sources.log import LOG_COLUMNS
 from headcount.sources.tables import SCHEMAS
 
+_BLOCK_BITS = 14
 _FOLDERS = ["status", "message_date"]
 _SCHEMA = ", ".join(
     [
@@ -68,10 +69,20 @@ class RecordTable:
         return self._read().where(F.col("status") == "quarantined").select(*LOG_COLUMNS)
 
     def _new_messages(self, log: DataFrame) -> DataFrame:
-        """Positions alone show when the first new message came, so older values aren't shuffled."""
+        """Both sides sum up their positions by block, so only blocks that differ are compared."""
         position, known = ["partition", "offset"], self._read()
-        new = log.join(known, position, "anti")
-        first_us = new.agg(F.min(F.unix_micros("timestamp"))).first()[0]
+
+        def summaries(rows: DataFrame) -> DataFrame:
+            blocks = rows.groupBy("partition", F.shiftright("offset", _BLOCK_BITS).alias("block"))
+            return blocks.agg(
+                F.count("*").alias("messages"),
+                F.bit_xor(F.xxhash64("offset")).alias("checksum"),
+                F.min(F.unix_micros("timestamp")).alias("first_us"),
+            )
+
+        same = ["partition", "block", "messages", "checksum"]
+        changed = summaries(log).join(summaries(known), same, "anti")
+        first_us = changed.agg(F.min("first_us")).first()[0]
         recent = F.col("timestamp") >= F.timestamp_micros(F.lit(first_us).cast("long"))
         return log.where(recent).join(known.where(recent), position, "anti")
 

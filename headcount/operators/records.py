@@ -84,12 +84,9 @@ def from_log_between(
 
 
 def messages_near(log: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
-    """All messages of a window and few others, found without parsing; for a long window, all.
-
-    They lie together in a few files, so they are dealt out to be parsed on all cores.
-    """
+    """All messages of a window and few others, found without parsing; for a long window, all."""
     candidate = may_hold_time(F.col("value"), start_ms, end_ms)
-    return log if candidate is None else log.where(candidate).repartition("partition", "offset")
+    return log if candidate is None else log.where(candidate)
 
 
 def from_archive(archive: DataFrame) -> DataFrame:
