@@ -13,6 +13,7 @@ from headcount.sources.tables import SCHEMAS, on_all_cores, stream_files
 
 LOG_COLUMNS = ["offset", "partition", "timestamp", "value"]
 _POSITION = ["partition", "offset"]
+_BATCH_MESSAGES_PER_CORE = 100_000
 
 
 class MessageLog(Protocol):
@@ -93,7 +94,9 @@ class KafkaLog:
         return self._subscribe(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._subscribe(self.spark.readStream)
+        """A backlog is taken in batches that grow with the cores, unless the options set a size."""
+        batch = _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self._subscribe(self.spark.readStream, maxOffsetsPerTrigger=str(batch))
 
     def end_offset(self) -> int:
         return 0
@@ -104,8 +107,8 @@ class KafkaLog:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._connect(messages.select("value").writeStream, topic=self.topic)
 
-    def _subscribe(self, reader) -> DataFrame:
-        reader = self._connect(reader, subscribe=self.topic, startingOffsets="earliest")
+    def _subscribe(self, reader, **defaults: str) -> DataFrame:
+        reader = self._connect(reader, subscribe=self.topic, startingOffsets="earliest", **defaults)
         return reader.load().select(*LOG_COLUMNS)
 
     def _connect(self, builder, **defaults: str):

@@ -17,8 +17,7 @@ _OUTCOMES = ["hits", "misses", "bad_requests"]
 class LookupHitRates(CheckedResult):
     """Hits, misses and bad requests per route and hour, from a stream of requests.
 
-    Spark's state remembers every request with the first and last batch that held it, so a copy is
-    dropped however late it comes. Unlike ``dropDuplicates`` this folds copies before the shuffle.
+    Spark's state remembers every request's id, so a copy is dropped however late it comes.
     """
 
     schema = "route string, hour_ms bigint, " + ", ".join(f"{name} bigint" for name in _OUTCOMES)
@@ -44,9 +43,8 @@ class LookupHitRates(CheckedResult):
         hour = hour_start(F.unix_millis("requested_at"))
         return (
             stream.where(route.isin([lookup.route for lookup in KEYED_LOOKUPS]))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("request_id", route, hour.alias("hour_ms"), F.coalesce(*keys).alias("key"))
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .select("request_id", route, hour.alias("hour_ms"), F.coalesce(*keys).alias("key"))
+            .dropDuplicates(["request_id"])
         )
 
     def prepare(self, batch: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ class LookupHitRates(CheckedResult):
             name: F.when(condition, F.col("count")).otherwise(0)
             for name, condition in zip(_OUTCOMES, (known, ~known & ~bad, bad))
         }
-        asked = batch.where("is_new").groupBy(*self.keys, "key").count()
+        asked = batch.groupBy(*self.keys, "key").count()
         return self.mark_known(asked).withColumns(outcomes)
 
     def merge(self, rows: DataFrame) -> DataFrame:
