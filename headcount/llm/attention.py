@@ -179,7 +179,8 @@ class _Pass:
         self.values = self._overlapping(self.embedded @ weights.values)
 
         scores = self.queries @ self.keys.mT
-        self.attention = np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+        scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+        self.attention = np.exp(scores, out=scores)
         self.attention *= np.exp(weights.distance_bias)[shape.distances] * (shape.distances >= 0)
         self.attention[windows.starts_text, :, : shape.stride] = 0
         ones = np.ones((2 * shape.stride, shape.dimensions), scores.dtype)

@@ -60,7 +60,8 @@ def _segments(markers: Markers, template: Template) -> Column:
         (F.col("text"), markers.loss_on_text),
         (F.lit(markers.suffix), markers.loss_on_suffix),
     ]
-    return F.array(*(F.struct(text.alias("text"), F.lit(loss).alias("loss")) for text, loss in parts))
+    segments = [F.struct(text.alias("text"), F.lit(loss).alias("loss")) for text, loss in parts]
+    return F.array(*segments)
 
 
 def _verdicts(numbered: DataFrame, template: Template) -> DataFrame:
@@ -98,8 +99,9 @@ def _verdicts(numbered: DataFrame, template: Template) -> DataFrame:
     )
     beginning = run(F.lit(states[template.start]), F.lit(0))
     return (
-        numbered.groupBy("conv_id", F.floor(F.col("position") / _TURNS_PER_STRETCH).alias("stretch"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", moves.alias("moves")))).alias("turns"))
+        numbered.withColumn("moves", moves)
+        .groupBy("conv_id", F.floor(F.col("position") / _TURNS_PER_STRETCH).alias("stretch"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "moves"))).alias("turns"))
         .groupBy("conv_id")
         .agg(F.aggregate(stretches, beginning, take_stretch).alias("end"))
         .select("conv_id", F.col("end.allowed").alias("allowed_turns"), status.alias("status"))

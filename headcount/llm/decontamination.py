@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headcount.llm.joins import look_up, without_ids
+from headcount.llm.joins import without_ids
 from headcount.llm.shingles import hash_of, hashed_shingles, shingles_of
 from headcount.llm.tables import texts_by_id
+from headcount.operators.skew import look_up
 from headcount.sources.scratch import settle
 
 _USUAL_SKETCH_LENGTH = 32

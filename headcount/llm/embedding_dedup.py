@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headcount.llm.joins import look_up
 from headcount.llm.links import (
     Pairs,
     Tile,
@@ -28,6 +27,7 @@ from headcount.llm.links import (
     link_classes,
     with_blocks,
 )
+from headcount.operators.skew import look_up
 from headcount.sources.scratch import settle
 from headcount.sources.tasks import Batches, map_batches
 
@@ -103,7 +103,9 @@ class CollisionSearch:
         return counts
 
 
-def similar_vectors(embeddings: DataFrame, search: CollisionSearch = CollisionSearch()) -> DataFrame:
+def similar_vectors(
+    embeddings: DataFrame, search: CollisionSearch = CollisionSearch()
+) -> DataFrame:
     """Each ``vec_id`` with its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
     Vectors of one ``label`` and length are linked if their cosine, in double precision, reaches the
@@ -143,7 +145,8 @@ def _in_cells(originals: DataFrame, search: CollisionSearch) -> DataFrame:
     """One row for each vector and ``table``, with its cell as its ``home``."""
     sizes = originals.groupBy("group").agg(F.ceil(F.log2(F.count("*"))).alias("size_class"))
     large = settle(sizes.where(F.pow(F.lit(2), "size_class") > search.block_rows))
-    sized = look_up(originals.drop("digest"), large, ["group"], "id", "left").fillna(0, "size_class")
+    sized = look_up(originals.drop("digest"), large, ["group"], deal_by="id", how="left")
+    sized = sized.fillna(0, "size_class")
     schema = f"{sized.schema.toNullable().toDDL()}, cells array<long>"
     return (
         settle(map_batches(sized, partial(_with_cells, search), schema), "cells")

@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headcount.llm.joins import look_up, with_ids, without_ids
+from headcount.llm.joins import with_ids, without_ids
 from headcount.llm.links import compare_in_tiles, fold_copies, link_classes, with_blocks
 from headcount.llm.lsh_forest import Forest
 from headcount.llm.tables import texts_by_id
 from headcount.llm.workers import in_slices
+from headcount.operators.skew import look_up
 from headcount.sources.scratch import settle
 from headcount.sources.tasks import Batches, map_batches
 

@@ -1,18 +1,9 @@
-"""Joins of a corpus to a stored table that is usually, but not always, much smaller."""
+"""Filter a corpus by a stored table of ids, which is usually, but not always, much smaller."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headcount.operators.skew import fits_broadcast, salted_join
-
-
-def look_up(
-    rows: DataFrame, index: DataFrame, keys: list[str], deal_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to ``index``: broadcast if it measures small enough, and otherwise salted."""
-    if fits_broadcast(index):
-        return rows.join(F.broadcast(index), keys, how)
-    return salted_join(rows, index, keys, deal_by, how)
+from headcount.operators.skew import look_up
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.llm.joins import look_up
 from headcount.llm.license_notices import NOTICES
 from headcount.llm.shingles import hash_of, hashed_shingles, shingles_of
 from headcount.llm.tables import texts_by_id
+from headcount.operators.skew import look_up
 from headcount.sources.scratch import settle
 
 _ROWS_PER_BAND = 2

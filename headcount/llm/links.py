@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headcount.llm.joins import look_up
 from headcount.operators.graphs import connected_components
-from headcount.operators.skew import task_count
+from headcount.operators.skew import look_up, task_count
 from headcount.sources.scratch import settle
 from headcount.sources.tasks import release_memory, supply_library
 
@@ -70,9 +69,9 @@ def with_blocks(rows: DataFrame, share_of_block: Column) -> DataFrame:
 def compare_in_tiles(
     rows: DataFrame, find_links: Callable[[Tile], Pairs], apart_by: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Compare each block of a row's ``home`` with each of the ``partner_blocks`` of its ``partner``.
+    """Compare each block of a row's ``home`` with all ``partner_blocks`` of its ``partner``.
 
-    ``find_links`` gives the linked positions of a tile. Rows that differ in ``apart_by`` never meet.
+    ``find_links`` gives a tile's linked positions. Rows that differ in ``apart_by`` never meet.
     """
 
     def block(home: str, number: Column) -> Column:

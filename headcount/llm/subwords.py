@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from headcount.llm.words import Ragged, offsets_of, split_words
+from headcount.llm.words import Ragged, split_words
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -127,7 +127,8 @@ class _Encoder:
 
 
 def _size_of(entries: dict[str, bytes]) -> int:
-    return sum(map(len, entries)) + sum(map(len, entries.values())) + _BYTES_PER_ENTRY * len(entries)
+    content = sum(map(len, entries)) + sum(map(len, entries.values()))
+    return content + _BYTES_PER_ENTRY * len(entries)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

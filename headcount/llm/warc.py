@@ -54,7 +54,7 @@ class Record:
 
     def __bytes__(self) -> bytes:
         """Line breaks in values are percent-encoded, so that no value can forge a field."""
-        lines = [f"{name}: {value}" for name, value in self.fields if name.lower() != "content-length"]
+        lines = [f"{key}: {value}" for key, value in self.fields if key.lower() != "content-length"]
         safe = (line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
         head = "\r\n".join(["WARC/1.1", *safe, f"Content-Length: {len(self.block)}"])
         return b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), self.block)

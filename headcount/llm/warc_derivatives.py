@@ -124,7 +124,8 @@ def _metadata(links: Fields, facts: dict) -> Record:
 def _derived(record_type: str, links: Fields, content_type: str, block: bytes) -> Record:
     record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{record_type} {links}")
     fields = [("WARC-Type", record_type), ("WARC-Record-ID", f"<{record_id.urn}>"), *links]
-    return Record([*fields, ("WARC-Block-Digest", digest(block)), ("Content-Type", content_type)], block)
+    fields += [("WARC-Block-Digest", digest(block)), ("Content-Type", content_type)]
+    return Record(fields, block)
 
 
 def _describe(batches: Batches) -> Batches:
@@ -133,4 +134,4 @@ def _describe(batches: Batches) -> Batches:
         found = [{name.lower(): value for name, value in record.fields} for record in records]
         columns = {column: [own.get(name) for own in found] for column, name in _DESCRIBED.items()}
         columns["content"] = [record.block.decode(errors="replace") for record in records]
-        yield pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
+        yield pa.record_batch({name: pa.array(own, pa.string()) for name, own in columns.items()})

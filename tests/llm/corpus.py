@@ -10,7 +10,7 @@ import pyarrow as pa
 from headcount.llm.subwords import Vocabulary
 from headcount.llm.tables import SCHEMAS
 
-WORDS = ["".join(parts) for parts in product("ba de ki lo mu ne po ra si tu vé zo".split(), repeat=3)]
+WORDS = list(map("".join, product("ba de ki lo mu ne po ra si tu vé zo".split(), repeat=3)))
 
 # Names that the operators use for their own columns.
 CLASHING = (
@@ -50,7 +50,7 @@ def documents(spark, rows):
 
 def classes_of(ids, are_linked) -> dict[int, tuple[int, int]]:
     """By brute force, each id's smallest reachable id and its number of links."""
-    partners = {one: [other for other in ids if one != other and are_linked(one, other)] for one in ids}
+    partners = {a: [b for b in ids if a != b and are_linked(a, b)] for a in ids}
     smallest = {}
     for first in sorted(ids):
         pending = [first]

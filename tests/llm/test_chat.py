@@ -49,7 +49,7 @@ def test_every_order_of_roles_is_judged_like_one_turn_at_a_time(spark, request,
             states.append(INSTRUCT.transitions.get(states[-1], {}).get(ROLES[letter]))
         status = {None: "out_of_order", "answered": "complete"}.get(states[-1], "unfinished")
         expected += [(conv_id, n, bool(state), status) for n, state in enumerate(states[1:], 1)]
-    rows = [(key, n, ROLES[role], "") for key, own in enumerate(orders) for n, role in enumerate(own)]
+    rows = [(key, n, ROLES[r], "") for key, own in enumerate(orders) for n, r in enumerate(own)]
     texts = chat.format_conversations(turns(spark, rows[::-1]), INSTRUCT).where("part = 1")
     assert rows_of(texts.select("conv_id", "position", "in_order", "status")) == bag(*expected)
 

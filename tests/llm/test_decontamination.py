@@ -60,7 +60,8 @@ def test_only_leaking_documents_are_dropped(spark):
 def test_empty_tables_give_no_leaks(spark):
     row = [(1, "one two three four five")]
     for texts, items in ((row, []), ([], row)):
-        assert decontamination.find_leaks(documents(spark, texts), benchmark(spark, items)).isEmpty()
+        found = decontamination.find_leaks(documents(spark, texts), benchmark(spark, items))
+        assert found.collect() == []
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])

@@ -79,7 +79,12 @@ def test_prefixes_match_as_often_as_the_recall_assumes():
 
 def test_a_tile_with_more_links_climbs_to_shorter_prefixes(monkeypatch):
     dice, climbed, meet = random.Random(5), [], lsh_forest._Tries.meet
-    monkeypatch.setattr(lsh_forest._Tries, "meet", lambda *own: climbed.append(own[3]) or meet(*own))
+
+    def noted(tries, left, right, prefix: int):
+        climbed.append(prefix)
+        return meet(tries, left, right, prefix)
+
+    monkeypatch.setattr(lsh_forest._Tries, "meet", noted)
 
     def shortest_prefix(near_copies: int) -> int:
         base = prose(dice, 300)

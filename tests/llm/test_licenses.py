@@ -25,7 +25,7 @@ def by_brute_force(rows) -> list[tuple]:
             wanted = set(shingles(template))
             stride = 2 ** math.ceil(math.log2(len(shingles(template)) / 0.8))
             hits = [(position, shingle) for position, shingle in placed if shingle in wanted]
-            for start in {(position // stride - back) * stride for position, _ in hits for back in (0, 1)}:
+            for start in range(-stride, len(placed), stride) if hits else ():
                 window = [hit for hit in hits if start <= hit[0] < start + 2 * stride]
                 share = len({shingle for _, shingle in window}) / len(wanted)
                 if share >= 0.8:

@@ -42,20 +42,20 @@ def plain_log_chance(model: Model, before: list[int], token: int) -> float:
 def baseline(rows, is_held_out) -> dict:
     tokens = [(doc_id, [*(text or "").encode().lower().split(), None]) for doc_id, text in rows]
     counts = Counter(token for doc_id, own in tokens if not is_held_out(doc_id) for token in own)
-    total = counts.total()
+    total, smoothed = counts.total(), counts.total() + len(counts) + 1
     return {
         doc_id: (
             len(own),
             sum(token in counts for token in own),
             total,
-            pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)),
+            pytest.approx(sum(math.log10((counts[token] + 1) / smoothed) for token in own)),
         )
         for doc_id, own in tokens
     }
 
 
 def baseline_columns(rows) -> dict:
-    return {row.doc_id: (row.n_tokens, row.n_known, row.train_tokens, row.base_score) for row in rows}
+    return {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows}
 
 
 def test_batched_windows_score_each_token_once_from_its_own_past(model, monkeypatch):
@@ -103,7 +103,8 @@ def test_odd_rows_are_scored_and_held_out_ones_teach_nothing(spark):
 
     def scored(unseen: str) -> list:
         given = documents(spark, [*rows, (99, unseen), (None, "no id")])
-        return sorted(lm_scoring.score_documents(given, vocabulary(), F.expr("doc_id = 99")).collect())
+        found = lm_scoring.score_documents(given, vocabulary(), F.expr("doc_id = 99"))
+        return sorted(found.collect())
 
     one, other = scored("one new word"), scored("two " * 500)
     assert baseline_columns(one) == baseline([*rows, (99, "one new word")], lambda key: key == 99)

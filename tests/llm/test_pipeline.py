@@ -27,7 +27,8 @@ def test_each_stage_drops_just_its_own_cases(spark, tmp_path):
 
     docs = given = documents(spark, [*enumerate(texts), (1, texts[1])])
     left = set(range(len(texts)))
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [range(0, 400, 5), [401, 402, 405], [403]]):
+    planted = [range(0, 400, 5), [401, 402, 405], [403]]
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES, planted):
         docs = settle(stage(spark, docs, str(tmp_path)))
         left -= set(dropped)
         assert docs.columns == given.columns

@@ -53,7 +53,8 @@ def test_words_end_at_ascii_white_space_only(texts):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "bounds"), [([], []), ([0, 0], [(0, 2)]), ([3, 50, 2, 4, 9, 1], [(0, 2), (2, 5), (5, 6)])]
+    ("sizes", "bounds"),
+    [([], []), ([0, 0], [(0, 2)]), ([3, 50, 2, 4, 9, 1], [(0, 2), (2, 5), (5, 6)])],
 )
 def test_spans_cover_every_item_once(sizes, bounds):
     assert [(span.start, span.stop) for span in spans(np.array(sizes, int), 10)] == bounds

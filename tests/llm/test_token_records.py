@@ -54,7 +54,7 @@ def test_any_changed_byte_is_noticed():
     (framed,) = token_records.frame([b"made-up payload"])
     for place in range(len(framed)):
         with pytest.raises(token_records.CorruptRecordError):
-            token_records.unframe([framed[:place] + bytes([framed[place] ^ 4]) + framed[place + 1 :]])
+            token_records.unframe([bytes(own ^ (n == place) for n, own in enumerate(framed))])
 
 
 def test_records_come_back_in_order_and_in_any_shuffle(spark, tmp_path):
@@ -66,7 +66,8 @@ def test_records_come_back_in_order_and_in_any_shuffle(spark, tmp_path):
 
     expected = expected_records(rows)
     assert sorted(map(tuple, token_records.read_records(spark, folder).collect())) == expected
-    first, again, other = (token_records.read_shuffled(spark, folder, n).collect() for n in (1, 1, 2))
+    epochs = (token_records.read_shuffled(spark, folder, seed) for seed in (1, 1, 2))
+    first, again, other = (epoch.collect() for epoch in epochs)
     assert first == again != other
     assert sorted(map(tuple, other)) == sorted((doc_id, ids) for doc_id, _, ids in expected)
     with pytest.raises(AnalysisException, match="already exists"):
@@ -89,6 +90,7 @@ def test_no_documents_give_no_records(spark, tmp_path):
 
 
 def test_the_digests_of_the_sample(spark, sample_tables):
-    records = expected_records(duck(sample_tables).sql("SELECT doc_id, text FROM documents").fetchall())
+    rows = duck(sample_tables).sql("SELECT doc_id, text FROM documents").fetchall()
+    records = expected_records(rows)
     found = sorted(map(tuple, queries.token_record_digests(spark, sample_tables).collect()))
     assert found == [(key, start, len(ids) // 4, zlib.crc32(ids)) for key, start, ids in records]

@@ -84,7 +84,7 @@ def test_every_kind_of_body_has_its_text_or_a_stated_problem(spark):
     values = [response(name, *rest) for name, (_, *rest) in cases.items()]
     found = derived(spark, *values, None, b"junk", values[0][:-9])
     texts = {r["WARC-Refers-To"]: r.block.decode() for r in found if r["WARC-Type"] == "conversion"}
-    assert texts == {f"<urn:test:{name}>": own[0] for name, own in cases.items() if own[0] is not None}
+    assert [texts.get(f"<urn:test:{name}>") for name in cases] == [own[0] for own in cases.values()]
     facts = [json.loads(record.block) for record in found if record["WARC-Type"] == "metadata"]
     assert ["problem" in own for own in facts] == [False] * 9 + [True] * 4
 
