@@ -1,21 +1,25 @@
 """Reports, serving tables and analyses over a feed of event RSVPs."""
 
 import argparse
+import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headcount.functions.clock import HOUR_MS
 from headcount.jobs import hourly, relay, upkeep
 from headcount.jobs.record_table import RecordTable
-from headcount.operators import lookups
+from headcount.jobs.retention import REPORT_REACH_HOURS, Retention
+from headcount.operators import answers
 from headcount.operators.reports import report_numbered, run_at
-from headcount.operators.serving import CITIES, EVENTS_BY_ID, SERVING_TABLES
+from headcount.operators.serving import EVENTS_BY_ID, SERVING_TABLES
 from headcount.plans.catalog import all_queries
+from headcount.sources.housekeeping import Housekeeper
 from headcount.sources.log import open_log
 from headcount.sources.report_store import ReportStore
-from headcount.sources.serving_store import FileStore, Releases, for_each_table, open_store
+from headcount.sources.serving_store import Releases, ServingStore, for_each_table, open_store
 from headcount.sources.tables import SCHEMAS, read_table, stream_files
 from headcount.streaming.events import EventBursts, EventTallies
 from headcount.streaming.hit_rates import LookupHitRates
@@ -27,12 +31,7 @@ from headcount.streaming.runner import DEFAULT_INTERVAL, LiveResult
 
 Arguments = argparse.Namespace
 
-_LOOKUPS = {
-    "cities": lookups.CITIES_OF_COUNTRY,
-    "event": lookups.EVENT_BY_ID,
-    "groups": lookups.GROUPS_OF_CITY,
-    "events": lookups.EVENTS_OF_GROUP,
-}
+_ROUTES = {"countries": "q1", "cities": "q2", "event": "q3", "groups": "q4", "events": "q5"}
 _LIVE_RESULTS = {
     "countries": CountryWindows,
     "states": StateWindows,
@@ -46,6 +45,8 @@ _LOCATIONS = {
     "copy": "the log to copy to",
     "records": "the record table's folder",
     "archive": "archived messages, in Parquet",
+    "quarantine": "the folder for expired messages that can't be read",
+    "trimmed": "a new folder for the messages that stay in the log",
     "requests": "lookup requests, in Parquet",
     "reports": "the report store's folder",
     "tables": "the serving tables: a folder or cassandra://keyspace",
@@ -79,12 +80,29 @@ def _decode(spark: SparkSession, given: Arguments) -> None:
     RecordTable(spark, given.records).add(open_log(spark, given.log).read())
 
 
+def _retire(spark: SparkSession, given: Arguments) -> None:
+    """Move the messages that no report needs any more to the archive, and write a trimmed log."""
+    retention = Retention(spark, given.archive, given.quarantine, given.trimmed)
+    retention.run(open_log(spark, given.log).read(), given.run_time, given.hours)
+
+
 def _report(spark: SparkSession, given: Arguments) -> None:
     """Compute and store the three reports of one hour, from the log or from a record table."""
     source = open_log(spark, given.log).read() if given.log else RecordTable(spark, given.records)
     hourly.run_hourly_reports(given.run_time, source, ReportStore(spark, given.reports))
 
 
+def _clock(spark: SparkSession, given: Arguments) -> None:
+    """Store the three reports of an hour of the day, over all dates in the log."""
+    log = open_log(spark, given.log).read()
+    hourly.store_clock_hour(given.hour, log, ReportStore(spark, given.reports))
+
+
+def _render(spark: SparkSession, given: Arguments) -> None:
+    """Store the JSON documents of every run and of every hour of the day that the log covers."""
+    hourly.publish_documents(open_log(spark, given.log).read(), ReportStore(spark, given.reports))
+
+
 def _backfill(spark: SparkSession, given: Arguments) -> None:
     """Store one report for every hour of the archive."""
     archive = _read(spark, given.archive, "rsvp_archive")
@@ -92,51 +110,57 @@ def _backfill(spark: SparkSession, given: Arguments) -> None:
 
 
 def _fetch(spark: SparkSession, given: Arguments) -> str | None:
-    """Print a stored report as JSON."""
+    """Print a stored JSON document: that of a run, or that of an hour of the day."""
     store = ReportStore(spark, given.reports)
-    lines = store.document_lines(run_at(given.run_time), report_numbered(given.question))
-    if lines.isEmpty():
-        return f"no report {given.question} is stored for {given.run_time:%Y-%m-%d %H:00}"
-    return _print(lines)
+    if given.clock_hour is None:
+        slot = f"{given.run_time:%Y-%m-%d %H:00}"
+        pieces = store.documents.fetch(given.question, run_at(given.run_time))
+    else:
+        slot = f"{given.clock_hour}:00"
+        pieces = store.clock_documents.fetch(given.question, given.clock_hour * HOUR_MS)
+    if pieces is None:
+        return f"no report {given.question} is stored for {slot}"
+    return sys.stdout.buffer.writelines(pieces)
 
 
 def _ingest(spark: SparkSession, given: Arguments) -> None:
     """Keep the four serving tables up to date from the log."""
-    log, store = open_log(spark, given.log), open_store(spark, given.tables)
+    housekeeper = Housekeeper(given.reclaim_after)
+    log, store = open_log(spark, given.log), _store(spark, given, housekeeper)
     start_ingest(log, store, given.progress, given.interval).awaitTermination()
+    housekeeper.wait()
 
 
 def _seed(spark: SparkSession, given: Arguments) -> None:
     """Load the stored tables of earlier runs into the serving tables."""
-    store = FileStore(spark, given.tables)
-    for table in SERVING_TABLES:
-        upkeep.seed(store, table, read_table(spark, given.data, table.stored_as))
+    for store in Releases(spark, given.tables, dict(given.table_name)).live():
+        for table in SERVING_TABLES:
+            upkeep.seed(store, table, read_table(spark, given.data, table.stored_as))
 
 
 def _rebuild(spark: SparkSession, given: Arguments) -> None:
     """Build the serving tables anew from the archive and the log, and publish them together."""
-    archive, log = _read(spark, given.archive, "rsvp_archive"), open_log(spark, given.log).read()
-    upkeep.rebuild(archive, log, Releases(spark, given.releases))
+    archive, log = _read(spark, given.archive, "rsvp_archive"), open_log(spark, given.log)
+    upkeep.rebuild(archive, log, Releases(spark, given.releases, dict(given.table_name)))
 
 
 def _compact(spark: SparkSession, given: Arguments) -> None:
-    """Compact the serving tables, and print the folders that are no longer in use."""
-    store = Releases(spark, given.tables).current() or FileStore(spark, given.tables)
+    """Compact the serving tables, and print the files and folders that are no longer in use."""
+    store = Releases(spark, given.tables, dict(given.table_name)).current()
     for_each_table(spark, lambda table: store.table(table).compact())
     for table in SERVING_TABLES:
-        for folder in store.table(table).unused_folders():
-            print(folder)
+        for path in store.table(table).superseded():
+            print(path)
 
 
 def _lookup(spark: SparkSession, given: Arguments) -> str | None:
     """Print all countries, a country's cities, an event, a city's groups or a group's events."""
-    store = open_store(spark, given.tables)
-    if given.what == "countries":
-        return _print(_as_json(lookups.countries(store.read(CITIES))))
-    if given.key is None:
+    request = (_store(spark, given).read, _ROUTES[given.what], given.key)
+    if given.key is None and given.what != "countries":
         return f"the lookup of {given.what} needs a key"
-    lookup = _LOOKUPS[given.what]
-    return _print(_as_json(lookup.one(store.read(lookup.table), given.key)))
+    if given.list:
+        return sys.stdout.writelines(answers.reply(*request))
+    return _print(_as_json(answers.rows_for(*request)))
 
 
 def _follow(spark: SparkSession, given: Arguments) -> None:
@@ -147,14 +171,14 @@ def _follow(spark: SparkSession, given: Arguments) -> None:
 
 def _tally(spark: SparkSession, given: Arguments) -> None:
     """Keep a running count per event, marking the events that the serving tables lack."""
-    stored = open_store(spark, given.tables).read(EVENTS_BY_ID)
+    stored = _store(spark, given).read(EVENTS_BY_ID)
     result = EventTallies(spark, given.destination, stored)
     _keep_current(result, open_log(spark, given.log).stream(), given)
 
 
 def _watch(spark: SparkSession, given: Arguments) -> None:
     """Keep hourly hit rates of the lookup requests against the serving tables."""
-    result = LookupHitRates(spark, given.destination, open_store(spark, given.tables).read)
+    result = LookupHitRates(spark, given.destination, _store(spark, given).read)
     _keep_current(result, stream_files(spark, given.requests, SCHEMAS["api_requests"]), given)
 
 
@@ -168,11 +192,19 @@ def _query(spark: SparkSession, given: Arguments) -> None:
 
 
 def _keep_current(result: LiveResult, stream: DataFrame, given: Arguments) -> None:
+    result.table.housekeeper.grace = given.reclaim_after
     result.start(stream, given.interval).awaitTermination()
+    result.table.housekeeper.wait()
     if given.show:
         _print(_as_json(result.read()))
 
 
+def _store(
+    spark: SparkSession, given: Arguments, housekeeper: Housekeeper | None = None
+) -> ServingStore:
+    return open_store(spark, given.tables, dict(given.table_name), housekeeper)
+
+
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
@@ -201,17 +233,29 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for location in locations:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        if {"tables", "releases"} & {*locations}:
+            command.add_argument(
+                "--table-name",
+                type=lambda text: text.split("=", 1),
+                action="append",
+                default=[],
+                metavar="TABLE=NAME",
+                help="what one of the serving tables is called in the store",
+            )
         return command
 
     add(_publish, "lines", "log")
     streams = [add(_relay, "lines", "log", "progress"), add(_mirror, "log", "copy", "progress")]
     add(_decode, "log", "records")
+    retire = add(_retire, "log", "archive", "quarantine", "trimmed")
     report = add(_report, "reports")
     report_source = report.add_mutually_exclusive_group(required=True)
     for location in ("log", "records"):
         report_source.add_argument(f"--{location}", help=_LOCATIONS[location])
     backfill, fetch = add(_backfill, "archive", "reports"), add(_fetch, "reports")
-    streams.append(add(_ingest, "log", "tables", "progress"))
+    add(_clock, "log", "reports").add_argument("hour", type=int, choices=range(24))
+    add(_render, "log", "reports")
+    streams.append(ingest := add(_ingest, "log", "tables", "progress"))
     add(_seed, "data", "tables")
     add(_rebuild, "archive", "log", "releases")
     add(_compact, "tables")
@@ -232,7 +276,14 @@ def _parser() -> argparse.ArgumentParser:
             default=DEFAULT_INTERVAL,
             help="work off what is there, then end",
         )
-    for command in (report, fetch):
+    for command in (ingest, *live_results):
+        command.add_argument(
+            "--reclaim-after",
+            type=lambda text: timedelta(minutes=float(text)),
+            metavar="MINUTES",
+            help="remove this run's own files so long after they were superseded (default: never)",
+        )
+    for command in (report, fetch, retire):
         command.add_argument(
             "--run-time",
             type=datetime.fromisoformat,
@@ -241,7 +292,10 @@ def _parser() -> argparse.ArgumentParser:
         )
     for command in (backfill, fetch):
         command.add_argument("question", choices=["1", "2", "3"])
-    lookup.add_argument("what", choices=["countries", *_LOOKUPS])
+    fetch.add_argument("--clock-hour", type=int, choices=range(24), help="in place of a run time")
+    retire.add_argument("--hours", type=int, default=REPORT_REACH_HOURS, help="hours to keep")
+    lookup.add_argument("--list", action="store_true", help="print one JSON list, not rows")
+    lookup.add_argument("what", choices=list(_ROUTES))
     lookup.add_argument("key", nargs="?", help="a country, event id, city or group id")
     follow.add_argument("what", choices=list(_LIVE_RESULTS))
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")

@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.functions.clock import HOUR_MS
+from headcount.functions.clock import DAY_MS, HOUR_MS, hour_number
 from headcount.jobs.record_table import RecordTable
 from headcount.operators import records, reports
 from headcount.operators.reports import REPORTS, Report
 from headcount.sources.report_store import ReportStore
+from headcount.sources.scratch import settle
 
 # The raw log is scanned from its start. Of a record table only the window's dates are read.
 Source = DataFrame | RecordTable
@@ -20,8 +21,9 @@ def run_hourly_reports(
     run_time: datetime | str, source: Source, store: ReportStore, which: Sequence[Report] = REPORTS
 ) -> None:
     """The hourly job: store the three reports of ``run_time``'s hour, as rows and as JSON."""
-    store_run(run_time, source, store, which)
-    store.write_documents(reports.run_at(run_time), which)
+    run_ms = reports.run_at(run_time)
+    slots = _slots(store.spark, "run_ms", range(run_ms, run_ms + 1), which)
+    store.write(compute_run(run_time, source, which), slots)
 
 
 def compute_run(
@@ -32,15 +34,6 @@ def compute_run(
     return reports.for_run(_records_for(source, run_ms, run_ms, which), run_ms, which)
 
 
-def store_run(
-    run_time: datetime | str, source: Source, store: ReportStore, which: Sequence[Report] = REPORTS
-) -> None:
-    """Store one run's rows."""
-    run_ms = reports.run_at(run_time)
-    slots = _slots(store.spark, "run_ms", range(run_ms, run_ms + 1), which)
-    store.write(compute_run(run_time, source, which), slots)
-
-
 def store_runs(
     first: datetime | str, last: datetime | str, source: Source, store: ReportStore
 ) -> None:
@@ -68,6 +61,22 @@ def store_clock_hour(run_hour: int, log: DataFrame, store: ReportStore) -> None:
     store.write_by_clock_hour(rows, slots)
 
 
+def publish_documents(log: DataFrame, store: ReportStore) -> tuple[DataFrame, DataFrame]:
+    """Store, only as JSON, the reports of every run with a message and of every hour of the day.
+
+    Returns the slots of both kinds. The log is parsed once, and counted by the hour for both.
+    """
+    readable = settle(records.from_log(log, reports.fields_of()).select(*reports.fields_of()))
+    hours = readable.select(hour_number(F.col("mtime")).alias("hour")).dropna().distinct()
+    runs = reports.spread_over_runs(hours, max(report.hours for report in REPORTS))
+    dated = settle(_for_each(runs.select("run_ms").distinct(), REPORTS))
+    by_clock = _slots(store.spark, "run_ms", range(0, DAY_MS, HOUR_MS), REPORTS)
+    hourly = settle(reports.hourly_totals(readable))
+    store.documents.write(reports.summed_by_run(hourly), dated)
+    store.clock_documents.write(reports.summed_by_run(hourly, by_clock=True), by_clock)
+    return dated, by_clock
+
+
 def _records_for(source: Source, first_ms: int, last_ms: int, which: Sequence[Report]) -> DataFrame:
     start_ms, end_ms = reports.covered_by(first_ms, last_ms, which)
     if isinstance(source, RecordTable):
@@ -76,6 +85,9 @@ def _records_for(source: Source, first_ms: int, last_ms: int, which: Sequence[Re
 
 
 def _slots(spark: SparkSession, name: str, runs: range, which: Sequence[Report]) -> DataFrame:
-    questions = F.explode(F.lit([report.question for report in which]))
     numbered = spark.range(runs.start, runs.stop, runs.step, numPartitions=1).toDF(name)
-    return numbered.withColumn("question", questions)
+    return _for_each(numbered, which)
+
+
+def _for_each(runs: DataFrame, which: Sequence[Report]) -> DataFrame:
+    return runs.withColumn("question", F.explode(F.lit([report.question for report in which])))

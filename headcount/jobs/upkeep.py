@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from headcount.functions.clock import utc_date
 from headcount.operators import records
 from headcount.operators.serving import EVENT_DETAILS, ServingTable
+from headcount.sources.log import MessageLog
 from headcount.sources.scratch import settle
 from headcount.sources.serving_store import FileStore, Releases, for_each_table
 
@@ -38,20 +39,30 @@ def load_daily_batches(store: FileStore, table: ServingTable, archive: DataFrame
     return store.table(table).load_batches(daily, "day")
 
 
-def rebuild(archive: DataFrame, log: DataFrame, releases: Releases) -> None:
+def apply_log(store: FileStore, log: DataFrame) -> None:
+    """Upsert a whole log into all four tables of a store, parsing it once."""
+    _load_all(store, records.from_log(log))
+
+
+def rebuild(archive: DataFrame, log: MessageLog, releases: Releases) -> None:
     """Build all four tables anew from the archive and the log, and publish them together.
 
-    Every table's key is part of event, group, country and city, so the latest message for each
-    such combination is all that the tables need. The inputs are read and reduced to that once.
+    Ingest can go on meanwhile, and keeps its progress.
+    """
+    with releases.draft() as draft:
+        load_history(draft, archive, log.read())
+
+
+def load_history(store: FileStore, archive: DataFrame, log: DataFrame) -> None:
+    """Upsert the archive and the log into all four tables of a store."""
+    _load_all(store, records.from_archive(archive).unionByName(records.from_log(log), True))
+
+
+def _load_all(store: FileStore, changes: DataFrame) -> None:
+    """Every table's key is part of event, group, country and city, so the latest message for each
+    such combination is all that the tables need. The changes are read and reduced to that once.
     """
     finest_key = ["event_id", "group_id", "group_country", "group_city"]
     others = [*(name for name in EVENT_DETAILS if name not in finest_key), "arrival"]
-    everything = (
-        records.from_archive(archive)
-        .select(*finest_key, *others)
-        .unionByName(records.from_log(log).select(*finest_key, *others))
-    )
-    survivors = settle(records.latest(everything, finest_key, others))
-    draft = releases.draft()
-    for_each_table(releases.spark, lambda table: draft.table(table).load(table.writes(survivors)))
-    releases.publish(draft)
+    survivors = settle(records.latest(changes, finest_key, others))
+    for_each_table(store.spark, lambda table: store.table(table).load(table.writes(survivors)))

@@ -112,7 +112,7 @@ def replay_event_requests(requests: DataFrame, stored: DataFrame, records: DataF
     )
 
 
-def answer_report_requests(requests: DataFrame, stored_reports: DataFrame) -> DataFrame:
+def answer_report_requests(requests: DataFrame, report_sizes: DataFrame) -> DataFrame:
     """Each report request with the labels and size of the report stored for its date and hour.
 
     ``status`` is ok, missing (that hour has no report) or wrong_question.
@@ -123,11 +123,7 @@ def answer_report_requests(requests: DataFrame, stored_reports: DataFrame) -> Da
         hour_start(F.unix_millis("requested_at")).alias("run_ms"),
         F.when(is_question, F.col("argument").try_cast("int")).alias("question"),
     )
-    summaries = (
-        stored_reports.groupBy("question", "run_ms")
-        .agg(F.count_distinct("place").alias("entries"))
-        .select("*", *window_labels())
-    )
+    summaries = report_sizes.select("*", *window_labels())
     status = (
         F.when(F.col("question").isNull(), "wrong_question")
         .when(F.col("entries").isNull(), "missing")

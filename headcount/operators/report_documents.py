@@ -5,83 +5,64 @@
     {"time_start":"22:00","time_end":"4:00","statistics":[{"us":{"Hiking":9}}]}
 
 The state report lists one name per message, so it grows with the traffic. A document is therefore
-never gathered in one row. It is produced as short lines that spell it when put in order.
+never gathered in one row. Each row is rendered on its own, as fragments of bounded size.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headcount.functions.json_text import string_literal
 from headcount.operators.reports import STATES, TOPICS, window_labels
 
-LINE_ORDER = ["section", "place", "item", "repeats_before"]
-NAMES_PER_LINE = 1000
+FRAGMENT_ORDER = ["section", "place", "step", "item"]
+NAMES_PER_FRAGMENT = 1000
 
-_HEAD, _BODY, _TAIL = range(3)
+_OPENING, _CONTENT, _CLOSING = range(3)
 
 
-def document_lines(reports: DataFrame, names_per_line: int = NAMES_PER_LINE) -> DataFrame:
-    """The ``text`` lines of each ``question`` and ``run_ms``, to be sorted by ``LINE_ORDER``.
+def fragments(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """The ``text`` fragments of each of the ``slots``, to be sorted by ``FRAGMENT_ORDER``.
 
-    ``reports`` are stored rows: the long form, plus one row with a null place for every report.
+    A slot is a ``question`` and a ``run_ms``, and ``rows`` are its report in the long form.
     """
-    start, end = window_labels()
-    head = F.format_string('{"time_start":"%s","time_end":"%s","statistics":[', start, end)
-    frames = (
-        reports.where(F.col("place").isNull())
-        .withColumn("section", F.explode(F.lit([_HEAD, _TAIL])))
-        .withColumn("text", F.when(F.col("section") == _HEAD, head).otherwise("]}"))
-    )
-    entries = _entry_lines(reports.where(F.col("place").isNotNull()), names_per_line)
-    lines = frames.unionByName(entries, allowMissingColumns=True)
-    return lines.select("question", "run_ms", *LINE_ORDER, "text")
-
-
-def approximate_bytes(reports: DataFrame) -> int:
-    """About how large the documents of ``reports`` are together."""
-    line = F.coalesce(F.octet_length("item"), F.lit(0)) + len('"",')
-    return reports.agg(F.sum(line * _repeats())).first()[0] or 0
-
-
-def _entry_lines(rows: DataFrame, names_per_line: int) -> DataFrame:
-    report, entry = ["question", "run_ms"], ["question", "run_ms", "place"]
-    bounds = (
-        rows.groupBy(*entry)
-        .agg(F.min("item").alias("first_item"), F.max("item").alias("last_item"))
-        .withColumn("first_place", F.min("place").over(Window.partitionBy(*report)))
+    head = F.format_string('{"time_start":"%s","time_end":"%s","statistics":[', *window_labels())
+    key = F.concat(F.lit("{"), string_literal(F.col("place")), F.lit(":"))
+    is_list, total = F.col("question") == STATES.question, F.col("total")
+    lists = rows.where(is_list).select("question", "run_ms", "place").distinct()
+
+    last = F.when(is_list, total - 1).otherwise(0)
+    firsts = F.sequence(F.lit(0), last, F.lit(NAMES_PER_FRAGMENT))
+    top_topic = F.format_string("%s{%s:%s}}", "key", "quoted", total)
+    repeats = F.least(total - F.col("first"), F.lit(NAMES_PER_FRAGMENT)).cast("int")
+    text = (
+        F.when(is_list, F.concat_ws(",", F.array_repeat("quoted", repeats)))
+        .when(F.col("question") == TOPICS.question, top_topic)
+        .otherwise(F.format_string("%s%s}", "key", total))
     )
-    line_starts = F.sequence(F.lit(0), _repeats() - 1, F.lit(names_per_line))
-    lines = (
-        rows.join(bounds, entry)
-        .where(F.col("item").isNotNull() | F.col("first_item").isNull())
-        .withColumn("repeats_before", F.explode(line_starts))
+    contents = (
+        rows.dropna(subset="item")
+        .withColumns({"key": F.when(~is_list, key), "quoted": string_literal(F.col("item"))})
+        .withColumn("first", F.explode(firsts))
+        .withColumns({"section": F.lit(_CONTENT), "step": F.lit(_CONTENT), "text": text})
     )
-
-    item, total, nothing = F.col("item"), F.col("total").cast("string"), F.lit("")
-    repeats_left = _repeats() - F.col("repeats_before")
-    opens = item.eqNullSafe(F.col("first_item")) & (F.col("repeats_before") == 0)
-    closes = item.eqNullSafe(F.col("last_item")) & (repeats_left <= names_per_line)
-    quoted = string_literal(item)
-    names = F.array_repeat(quoted, F.least(repeats_left, F.lit(names_per_line)).cast("int"))
-    key = F.concat(F.lit("{"), string_literal(F.col("place")), F.lit(":"))
-    text = F.concat(
-        F.when(opens & (F.col("place") == F.col("first_place")), nothing).otherwise(","),
-        F.when(opens, F.concat(key, _by_question("", "[", "{"))).otherwise(nothing),
-        _by_question(total, F.concat_ws(",", names), F.concat_ws(":", quoted, total)),
-        F.when(closes, _by_question("}", "]}", "}}")).otherwise(nothing),
+    around_lists = _brackets(lists, "step", F.concat(key, F.lit("[")))
+    return (
+        contents.unionByName(around_lists.withColumn("section", F.lit(_CONTENT)), True)
+        .unionByName(_brackets(slots, "section", head), allowMissingColumns=True)
+        .select("question", "run_ms", *FRAGMENT_ORDER, "text")
     )
-    return lines.withColumns({"section": F.lit(_BODY), "text": text})
 
 
-def _repeats() -> Column:
-    is_listed = (F.col("question") == STATES.question) & F.col("item").isNotNull()
-    return F.when(is_listed, F.col("total")).otherwise(1)
+def with_commas(texts: Iterable[str]) -> Iterator[str]:
+    """One document's sorted fragments, with commas between the members of its lists."""
+    previous = "["
+    for text in texts:
+        yield text if previous.endswith("[") or text.startswith("]") else f",{text}"
+        previous = text
 
 
-def _by_question(countries: Column | str, states: Column | str, topics: Column | str) -> Column:
-    question = F.col("question")
-    return (
-        F.when(question == STATES.question, states)
-        .when(question == TOPICS.question, topics)
-        .otherwise(countries)
-    )
+def _brackets(rows: DataFrame, order: str, opening: Column) -> DataFrame:
+    both = rows.withColumn(order, F.explode(F.lit([_OPENING, _CLOSING])))
+    return both.withColumn("text", F.when(F.col(order) == _OPENING, opening).otherwise("]}"))

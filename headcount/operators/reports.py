@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headcount.functions.clock import HOUR_MS, hour_label, hour_number, hour_of_day, to_ms
+from headcount.functions.clock import DAY_MS, HOUR_MS, hour_label, hour_number, hour_of_day, to_ms
 from headcount.functions.fields import topic_list
 
 # Full hours between the end of a window and its run.
@@ -85,10 +85,24 @@ def for_every_run(records: DataFrame, reports: Sequence[Report] = REPORTS) -> Da
 
     Messages are counted by the hour first, so only those counts are copied to several runs.
     """
-    hourly = totals(mentions(records, reports), "hour")
+    return summed_by_run(hourly_totals(records, reports), reports)
+
+
+def hourly_totals(records: DataFrame, reports: Sequence[Report] = REPORTS) -> DataFrame:
+    """What each ``hour`` adds to the reports."""
+    return totals(mentions(records, reports), "hour")
+
+
+def summed_by_run(
+    hourly: DataFrame, reports: Sequence[Report] = REPORTS, by_clock: bool = False
+) -> DataFrame:
+    """The reports that hourly totals give. ``by_clock`` pools all dates on the first of 1970."""
+    if by_clock:
+        hourly = hourly.withColumn("hour", F.pmod("hour", F.lit(24)))
+    run_ms = F.col("run_ms") % DAY_MS if by_clock else F.col("run_ms")
     by_run = (
         spread_over_runs(hourly, _window_hours())
-        .groupBy("question", "run_ms", "place", "item")
+        .groupBy("question", run_ms.alias("run_ms"), "place", "item")
         .agg(F.sum("total").alias("total"))
     )
     return keep_top_topics(by_run, reports)

@@ -1,4 +1,4 @@
-"""From the log's bytes to documents and records."""
+"""From the log's bytes to documents, records and the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from headcount.functions.clock import hour_of_day, in_calendar, utc_text
 from headcount.functions.fields import numeric_id
 from headcount.jobs.record_table import RecordTable
+from headcount.jobs.retention import REPORT_REACH_HOURS, Retention
 from headcount.operators import records
 from headcount.plans import common_sql as sql
-from headcount.plans.common import log_in, shown
+from headcount.plans.common import RUN_TIME, log_in, shown
 from headcount.sources.scratch import new_folder
+from headcount.sources.tables import read_table
 
 
 def envelope_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +66,44 @@ UNION ALL BY NAME
 SELECT log_partition, log_offset, 'quarantined' AS status
 FROM envelopes ANTI JOIN logged USING (log_partition, log_offset)
 """
+
+
+def log_retention(
+    spark: SparkSession, folder: str, run_time: str = RUN_TIME, hours: int = REPORT_REACH_HOURS
+) -> DataFrame:
+    """Trim the log into a copy of the archive, and return where each message ended up."""
+    work = new_folder(spark, "retention")
+    retention = Retention(spark, f"{work}/archive", f"{work}/quarantine", f"{work}/log")
+    read_table(spark, folder, "rsvp_archive").write.parquet(retention.archive)
+    retention.run(log_in(spark, folder).read(), run_time, hours)
+
+    def found_in(rows: DataFrame, destination: str, arrived: str, *columns: str) -> DataFrame:
+        placed = {"destination": F.lit(destination), "arrived_ms": F.unix_millis(arrived)}
+        return shown(rows.withColumns(placed).select("partition", "offset", *placed, *columns))
+
+    moved = records.having(retention.archived(), "partition")
+    return (
+        found_in(moved, "archive", "arrived_at", "msg_id", "mtime", "event_id", "group_id")
+        .unionByName(found_in(retention.quarantined(), "quarantine", "timestamp"), True)
+        .unionByName(found_in(retention.kept(), "log", "timestamp"), True)
+    )
+
+
+MESSAGE_DESTINATIONS_SQL = f"""
+WITH {sql.LOGGED},
+starts AS (
+    SELECT log_partition, min(log_offset) AS start FROM envelopes
+    WHERE {sql.ms("arrived_at")} >= {sql.at("2024-01-15 22:00")} GROUP BY 1),
+moved AS (
+    FROM logged LEFT JOIN starts USING (log_partition) WHERE coalesce(log_offset < start, true))
+SELECT log_partition, log_offset, 'archive' AS destination, {sql.ms("arrived_at")} AS arrived_ms,
+       (SELECT coalesce(max(msg_id), 0) FROM rsvp_archive)
+           + row_number() OVER (ORDER BY log_partition, log_offset) AS msg_id,
+       mtime, event_id, group_id
+FROM moved
+UNION ALL BY NAME
+SELECT log_partition, log_offset, if(log_offset >= start, 'log', 'quarantine') AS destination,
+       {sql.ms("arrived_at")} AS arrived_ms
+FROM envelopes ANTI JOIN moved USING (log_partition, log_offset)
+LEFT JOIN starts USING (log_partition)
+"""

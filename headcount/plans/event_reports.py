@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headcount.operators import event_reports
+from headcount.operators import attendance, event_reports
 from headcount.operators.reports import STATES, TOPICS
 from headcount.plans import common_sql as sql
-from headcount.plans.common import RUN_TIME, archived, logged_in_window
+from headcount.plans.common import RUN_TIME, archived, logged, logged_in_window
 from headcount.sources.tables import read_table
 
 
@@ -71,3 +71,26 @@ SELECT group_country, topic, count(DISTINCT event_id) AS topic_events, events
 FROM {sql.occurrences("counted")} GROUP BY group_country, topic, events
 QUALIFY row_number() OVER (PARTITION BY group_country ORDER BY topic_events DESC, topic) = 1
 """
+
+
+def event_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """The people to expect at each event, from every member's latest answer and their guests."""
+    return attendance.expected_attendance(logged(spark, folder, *attendance.FIELDS))
+
+
+EVENT_ATTENDANCE_SQL = f"""
+WITH {sql.LOGGED},
+standing AS (
+    SELECT event_id, document ->> '$.response' AS response,
+           {sql.json_integer("document", "member.member_id")} AS member_id,
+           greatest(try_cast({sql.json_integer("document", "guests")} AS INT), 0) AS brought
+    FROM logged
+    WHERE event_id IS NOT NULL AND mtime IS NOT NULL AND member_id IS NOT NULL
+      AND response IN ('yes', 'no')
+    QUALIFY row_number() OVER (
+        PARTITION BY event_id, member_id ORDER BY mtime DESC, {sql.NEWEST_LOGGED}) = 1)
+SELECT event_id, count(*) FILTER (response = 'yes') AS yes_members,
+       count(*) FILTER (response = 'no') AS no_members,
+       sum(if(response = 'yes', brought, 0))::BIGINT AS guests, yes_members + guests AS attendance
+FROM standing GROUP BY 1
+"""

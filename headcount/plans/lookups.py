@@ -1,14 +1,27 @@
 """The five lookups, answered for a whole table of requests at once."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.operators import lookups
+from headcount.jobs import upkeep
+from headcount.operators import answers, lookups
 from headcount.operators.serving import CITIES
+from headcount.operators.skew import look_up
 from headcount.plans import common_sql as sql
-from headcount.plans.common import logged, shown
+from headcount.plans.common import log_in, logged, shown
+from headcount.sources.scratch import new_folder
+from headcount.sources.serving_store import FileStore, for_each_table
 from headcount.sources.tables import read_table
 
+# What the tables are called in the keyspace that earlier runs wrote to.
+KEYSPACE_NAMES = {
+    "events_by_id": "event_by_event_id",
+    "groups_by_city": "groups_by_city_and_group_id",
+    "events_by_group": "event_by_group_id",
+}
+
 _KNOWN_CITIES = f"""{sql.LOGGED},
 known AS (
     SELECT group_country, group_city FROM stored_cities
@@ -37,7 +50,8 @@ COUNTRIES_SQL = f"WITH {_KNOWN_CITIES} SELECT DISTINCT group_country FROM known"
 def cities_of_country(spark: SparkSession, folder: str) -> DataFrame:
     """The known cities, stored or in the log, of every requested country."""
     cities = CITIES.merge(_city_sightings(spark, folder))
-    return cities.join(lookups.CITIES_OF_COUNTRY.demand(_requests(spark, folder)), "group_country")
+    demand = lookups.CITIES_OF_COUNTRY.demand(_requests(spark, folder))
+    return look_up(cities, demand, ["group_country"], deal_by="group_city")
 
 
 CITIES_OF_COUNTRY_SQL = f"""
@@ -115,6 +129,59 @@ WHERE asked.event_id IS NOT NULL
 """
 
 
+def _served_sql(stored: str, writes: str, keys: str, columns: str) -> str:
+    return f"""(
+    SELECT {columns} FROM {stored} ANTI JOIN {writes} USING ({keys})
+    UNION ALL SELECT {columns} FROM {sql.winners(writes, keys)})"""
+
+
+def lookup_service_run(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    names: Mapping[str, str] = KEYSPACE_NAMES,
+) -> DataFrame:
+    """Load the stored tables into a store, apply the log, and answer every lookup as JSON."""
+    store = FileStore(spark, root or new_folder(spark, "tables"), names)
+    for_each_table(
+        spark, lambda table: upkeep.seed(store, table, read_table(spark, folder, table.stored_as))
+    )
+    upkeep.apply_log(store, log_in(spark, folder).read())
+    return answers.replies(store.read, _requests(spark, folder))
+
+
+_ENTRY = 'event_id, event_name, "time", group_topics, group_name, group_country, group_city'
+_LISTING = "group_city, group_name, group_id"
+LOOKUP_REPLIES_SQL = f"""
+WITH {_KNOWN_CITIES},
+listed AS (FROM logged WHERE group_city IS NOT NULL AND group_id IS NOT NULL),
+hosted AS (
+    SELECT * REPLACE ({sql.numeric("event_id")} AS event_id,
+                      coalesce(group_topics, []) AS group_topics)
+    FROM logged WHERE {sql.numeric("event_id")} IS NOT NULL AND group_id IS NOT NULL),
+entries (route, key, entry) AS (
+    SELECT DISTINCT 'q1', '', to_json(group_country) FROM known
+    UNION ALL SELECT 'q2', group_country, to_json(group_city) FROM known
+    UNION ALL SELECT 'q3', event_id::VARCHAR, to_json(served)
+    FROM {_served_sql("stored_events", "hosted", "event_id", _ENTRY)} AS served
+    UNION ALL SELECT 'q4', group_city, to_json(served)
+    FROM {_served_sql("stored_city_groups", "listed", "group_city, group_id", _LISTING)} AS served
+    UNION ALL SELECT 'q5', group_id::VARCHAR, to_json(served)
+    FROM {_served_sql("stored_group_events", "hosted", "group_id, event_id", f"{_ENTRY}, group_id")}
+        AS served),
+asked AS (
+    SELECT route, argument, count(DISTINCT request_id) AS requests,
+           CASE WHEN route = 'q1' THEN '' WHEN route IN ('q2', 'q4') THEN argument
+                ELSE {sql.numeric("argument")}::VARCHAR END AS key
+    FROM api_requests WHERE route IN ('q1', 'q2', 'q3', 'q4', 'q5') GROUP BY 1, 2)
+SELECT route, argument, requests,
+       CASE WHEN key IS NULL THEN 'bad_request' WHEN entry IS NULL THEN 'not_found'
+            ELSE 'found' END AS status,
+       {sql.lower_case_escapes("entry")} AS entry
+FROM asked LEFT JOIN entries USING (route, key)
+"""
+
+
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_requests")
 

@@ -5,11 +5,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headcount.functions.clock import hour_number
 from headcount.jobs import hourly
 from headcount.jobs.record_table import RecordTable
 from headcount.operators import lookups
 from headcount.operators.records import having, messages_near
-from headcount.operators.reports import COUNTRIES, STATES, TOPICS, Report, covered_by, run_at
+from headcount.operators.reports import (
+    COUNTRIES,
+    REPORTS,
+    STATES,
+    TOPICS,
+    Report,
+    covered_by,
+    run_at,
+)
 from headcount.plans import common_sql as sql
 from headcount.plans.common import RUN_TIME, log_in, report_rows
 from headcount.sources.report_store import ReportStore
@@ -59,9 +68,9 @@ def hourly_report_run(spark: SparkSession, folder: str, run_time: str = RUN_TIME
     """Run the hourly job, and return its three JSON documents as read back from storage."""
     store = _new_store(spark)
     hourly.run_hourly_reports(run_time, log_in(spark, folder).read(), store)
-    entries = F.json_array_length(F.get_json_object("document", "$.statistics")).cast("long")
-    documents = store.read_documents(run_at(run_time))
-    return documents.select("question", "run_ms", entries.alias("entries"), "document")
+    documents = store.documents.read_whole(REPORTS, run_at(run_time))
+    sizes_of_three_reports = F.broadcast(store.sizes(run_at(run_time)))
+    return sizes_of_three_reports.join(documents, "question")
 
 
 REPORT_DOCUMENTS_SQL = f"""
@@ -84,6 +93,53 @@ LEFT JOIN entries USING (question) GROUP BY question, time_start
 """
 
 
+def report_document_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every dated and every clock-hour report as JSON, and fetch each for its checksum."""
+    store = _new_store(spark)
+    dated, by_clock = hourly.publish_documents(log_in(spark, folder).read(), store)
+    run_ms, described = F.col("run_ms"), ["question", "byte_count", "sha256"]
+    dated = store.documents.checksums(dated).select(F.lit("dated"), run_ms, *described)
+    by_clock = store.clock_documents.checksums(by_clock)
+    by_clock = by_clock.select(F.lit("clock"), hour_number(run_ms), *described)
+    return dated.union(by_clock).toDF("kind", "slot", *described)
+
+
+PUBLISHED_DOCUMENTS_SQL = rf"""
+WITH {sql.LOGGED}, timed AS (FROM logged WHERE mtime IS NOT NULL),
+covered AS (
+    SELECT *, mtime >= run_ms - {4 * sql.HOUR} AS is_recent, unnest(['dated', 'clock']) AS kind,
+           unnest([run_ms, {sql.clock_hour("run_ms")}]) AS slot
+    FROM {sql.in_runs("timed", 6)}),
+top_topics AS (
+    SELECT kind, slot, group_country, topic, count(*) AS total FROM {sql.occurrences("covered")}
+    WHERE group_country IS NOT NULL GROUP BY 1, 2, 3, 4
+    QUALIFY row_number() OVER (PARTITION BY kind, slot, group_country ORDER BY -total, topic) = 1),
+entries AS (
+    SELECT kind, slot, 1 AS question, group_country AS place, json_object(place, count(*)) AS entry
+    FROM covered WHERE place IS NOT NULL GROUP BY kind, slot, place
+    UNION ALL
+    SELECT kind, slot, 2, group_state, json_object(group_state, coalesce(
+        list(group_name ORDER BY group_name) FILTER (group_name IS NOT NULL), []))
+    FROM covered WHERE is_recent AND group_state IS NOT NULL GROUP BY kind, slot, group_state
+    UNION ALL
+    SELECT kind, slot, 3, group_country, json_object(group_country, json_object(topic, total))
+    FROM top_topics),
+slots AS (
+    SELECT *, unnest([1, 2, 3]) AS question, unnest([7, 4, 7]) * {sql.HOUR} AS reach
+    FROM (SELECT DISTINCT kind, slot, run_ms FROM covered WHERE kind = 'dated'
+          UNION ALL SELECT 'clock', range, range * {sql.HOUR} FROM range(24))),
+rendered AS (
+    SELECT kind, slot, question, json_object(
+        'time_start', {sql.label("run_ms - reach")},
+        'time_end', {sql.label(f"run_ms - {sql.HOUR}")},
+        'statistics', coalesce(list(entry ORDER BY place) FILTER (entry IS NOT NULL), [])) AS json
+    FROM slots LEFT JOIN entries USING (kind, slot, question)
+    GROUP BY kind, slot, question, run_ms, reach)
+SELECT kind, slot, question, strlen(document) AS byte_count, sha256(document) AS sha256
+FROM (SELECT *, {sql.lower_case_escapes("json")} AS document FROM rendered)
+"""
+
+
 def reports_from_records(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
     """Decode the log into a record table, and compute a run's reports from its dates alone."""
     table = RecordTable(spark, new_folder(spark, "records"))
@@ -132,7 +188,7 @@ def report_fetch(
     """Store the reports of a series of runs, then answer every report request from the store."""
     store = _new_store(spark)
     hourly.store_runs(first_run, last_run, log_in(spark, folder).read(), store)
-    return lookups.answer_report_requests(read_table(spark, folder, "api_requests"), store.read())
+    return lookups.answer_report_requests(read_table(spark, folder, "api_requests"), store.sizes())
 
 
 REPORT_FETCH_SQL = f"""
@@ -170,8 +226,8 @@ def report_slot_rerun(
     log, store = settle(messages_near(log_in(spark, folder).scan(), *covered)), _new_store(spark)
     for run_time in run_times:
         arrived = log.where(F.col("timestamp") < F.timestamp_millis(F.lit(run_at(run_time))))
-        hourly.store_run(run_time, arrived, store, [COUNTRIES])
-    hourly.store_run(rerun, log, store, [COUNTRIES])
+        hourly.run_hourly_reports(run_time, arrived, store, [COUNTRIES])
+    hourly.run_hourly_reports(rerun, log, store, [COUNTRIES])
     return report_rows(store.read(), COUNTRIES)
 
 

@@ -1,5 +1,6 @@
 """Keeping the four serving tables: by stream, by bulk merge, by rebuild and by compaction."""
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,21 +21,36 @@ from headcount.plans.common import log_in, shown
 from headcount.sources.scratch import new_folder
 from headcount.sources.serving_store import FileStore, Releases
 from headcount.sources.tables import read_table, table_path
-from headcount.streaming.drills import ingest_with_a_stop
+from headcount.streaming.drills import ingest_across_a_rebuild, ingest_with_a_stop
 from headcount.streaming.ingest import start_ingest
 
 _LISTED = "(FROM logged WHERE group_city IS NOT NULL AND group_id IS NOT NULL)"
 _PLACED = "(FROM logged WHERE group_country IS NOT NULL AND group_city IS NOT NULL)"
 
 
-def _winners_sql(writes: str, keys: str) -> str:
-    newest_first = f"PARTITION BY {keys} ORDER BY {sql.NEWEST_LOGGED}"
-    return f"(FROM {writes} QUALIFY row_number() OVER ({newest_first}) = 1)"
+def _all_tables_sql(messages: str, newest_first: str) -> str:
+    events = f"""(
+    SELECT * REPLACE ({sql.numeric("event_id")} AS event_id) FROM {messages}
+    WHERE {sql.numeric("event_id")} IS NOT NULL AND group_id IS NOT NULL)"""
+    listed = f"(FROM {messages} WHERE group_city IS NOT NULL AND group_id IS NOT NULL)"
+    return f"""
+SELECT 'events_by_group' AS table_name, group_id, event_id, {sql.SHOWN_EVENT_COLUMNS}
+FROM {sql.winners(events, "group_id, event_id", newest_first)}
+UNION ALL BY NAME
+SELECT 'events_by_id' AS table_name, event_id, {sql.SHOWN_EVENT_COLUMNS}
+FROM {sql.winners(events, "event_id", newest_first)}
+UNION ALL BY NAME
+SELECT 'groups_by_city' AS table_name, group_city, group_id, group_name
+FROM {sql.winners(listed, "group_city, group_id", newest_first)}
+UNION ALL BY NAME
+SELECT DISTINCT 'cities' AS table_name, group_country, group_city FROM {messages}
+WHERE group_country IS NOT NULL AND group_city IS NOT NULL
+"""
 
 
 def _upsert_sql(stored: str, writes: str, keys: str, values: str) -> str:
     return f"""
-WITH {sql.LOGGED_EVENTS}, winners AS {_winners_sql(writes, keys)}
+WITH {sql.LOGGED_EVENTS}, winners AS {sql.winners(writes, keys)}
 SELECT {keys}, {values}, 'kept' AS outcome FROM {stored} ANTI JOIN winners USING ({keys})
 UNION ALL SELECT {keys}, {values}, 'replaced' FROM winners SEMI JOIN {stored} USING ({keys})
 UNION ALL SELECT {keys}, {values}, 'inserted' FROM winners ANTI JOIN {stored} USING ({keys})
@@ -46,26 +62,11 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "ingest")
     store = FileStore(spark, f"{work}/tables")
     start_ingest(log_in(spark, folder), store, f"{work}/progress", interval=None).awaitTermination()
-    tables = [
-        shown(store.read(table).select(F.lit(table.name).alias("table_name"), *table.columns))
-        for table in reversed(SERVING_TABLES)
-    ]
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+    store.housekeeper.wait()
+    return _all_tables(store)
 
 
-SERVING_TABLES_SQL = f"""
-WITH {sql.LOGGED_EVENTS}
-SELECT 'events_by_group' AS table_name, group_id, event_id, {sql.SHOWN_EVENT_COLUMNS}
-FROM {_winners_sql("logged_events", "group_id, event_id")}
-UNION ALL BY NAME
-SELECT 'events_by_id' AS table_name, event_id, {sql.SHOWN_EVENT_COLUMNS}
-FROM {_winners_sql("logged_events", "event_id")}
-UNION ALL BY NAME
-SELECT 'groups_by_city' AS table_name, group_city, group_id, group_name
-FROM {_winners_sql(_LISTED, "group_city, group_id")}
-UNION ALL BY NAME
-SELECT DISTINCT 'cities' AS table_name, group_country, group_city FROM {_PLACED}
-"""
+SERVING_TABLES_SQL = f"WITH {sql.LOGGED} {_all_tables_sql('logged', sql.NEWEST_LOGGED)}"
 
 
 def stream_ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +84,7 @@ SOURCED_GROUP_EVENTS_SQL = f"""
 WITH {sql.LOGGED_EVENTS}
 SELECT group_id, event_id, {sql.SHOWN_EVENT_COLUMNS},
        log_partition AS source_partition, log_offset AS source_offset
-FROM {_winners_sql("logged_events", "group_id, event_id")}
+FROM {sql.winners("logged_events", "group_id, event_id")}
 """
 
 
@@ -136,9 +137,9 @@ def serving_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all four tables from archive and log, and return the published events by id."""
     releases = Releases(spark, new_folder(spark, "releases"))
     archive = read_table(spark, folder, "rsvp_archive")
-    upkeep.rebuild(archive, log_in(spark, folder).read(), releases)
+    upkeep.rebuild(archive, log_in(spark, folder), releases)
     source = F.when(F.col("arrival.era") == LOG_ERA, "log").otherwise("archive").alias("source")
-    return shown(releases.current().read(EVENTS_BY_ID).select(*EVENTS_BY_ID.columns, source))
+    return shown(releases.read(EVENTS_BY_ID).select(*EVENTS_BY_ID.columns, source))
 
 
 REBUILT_EVENTS_SQL = f"""
@@ -147,7 +148,7 @@ archived_events AS (
     SELECT * REPLACE ({sql.numeric("event_id")} AS event_id) FROM archived
     WHERE {sql.numeric("event_id")} IS NOT NULL AND group_id IS NOT NULL)
 SELECT event_id, {sql.SHOWN_EVENT_COLUMNS}, 'log' AS source
-FROM {_winners_sql("logged_events", "event_id")}
+FROM {sql.winners("logged_events", "event_id")}
 UNION ALL
 (SELECT event_id, {sql.SHOWN_EVENT_COLUMNS}, 'archive'
  FROM archived_events ANTI JOIN logged_events USING (event_id)
@@ -155,6 +156,23 @@ UNION ALL
 """
 
 
+def serving_cutover(spark: SparkSession, folder: str, grace_seconds: int | None = 0) -> DataFrame:
+    """Replace the serving tables while the log streams in, and return what is served in the end.
+
+    The tables that were replaced are removed if ``grace_seconds`` have passed by then.
+    """
+    grace = None if grace_seconds is None else timedelta(seconds=grace_seconds)
+    archive, log = read_table(spark, folder, "rsvp_archive"), table_path(folder, "rsvp_log")
+    releases = ingest_across_a_rebuild(archive, log, new_folder(spark, "cutover"), grace)
+    return _all_tables(releases.current())
+
+
+ALL_HISTORY_TABLES_SQL = f"""
+WITH {sql.LOGGED}, {sql.ARCHIVED}, history AS (FROM logged UNION ALL BY NAME FROM archived)
+{_all_tables_sql("history", f"msg_id IS NOT NULL, {sql.NEWEST_LOGGED}, msg_id DESC")}
+"""
+
+
 def serving_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Write the archive's groups by city in daily batches, compact them, and return the table."""
     store, keys = FileStore(spark, new_folder(spark, "tables")), GROUPS_BY_CITY.keys
@@ -175,6 +193,14 @@ FROM rsvp_archive WHERE group_city IS NOT NULL AND group_id IS NOT NULL GROUP BY
 """
 
 
+def _all_tables(store: FileStore) -> DataFrame:
+    tables = [
+        shown(store.read(table).select(F.lit(table.name).alias("table_name"), *table.columns))
+        for table in reversed(SERVING_TABLES)
+    ]
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def _merged(spark: SparkSession, folder: str, table: ServingTable) -> DataFrame:
     stored, log = read_table(spark, folder, table.stored_as), log_in(spark, folder).read()
     return shown(upkeep.merge_log(table, stored, log, new_folder(spark, table.name)))

@@ -25,6 +25,7 @@ from headcount.plans.common import (
 )
 from headcount.plans.reports import REPORT_DOCUMENTS_SQL
 from headcount.plans.serving import EVENTS_BY_ID_UPSERT_SQL, SERVING_TABLES_SQL
+from headcount.sources.document_store import PIECE_BYTES
 from headcount.sources.log import FileLog
 from headcount.sources.report_store import ReportStore
 from headcount.sources.scratch import new_folder
@@ -275,27 +276,41 @@ UNION ALL
 def report_write(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
     """Store one run's three reports in their long form, and read them back."""
     store = ReportStore(spark, new_folder(spark, "reports"))
-    hourly.store_run(run_time, log_in(spark, folder).read(), store)
+    hourly.run_hourly_reports(run_time, log_in(spark, folder).read(), store)
     return records.having(store.read(), "place").select(*_LONG_FORM)
 
 
 STORED_RUN_SQL = f"FROM ({EVERY_RUN_SQL}) WHERE run_ms = {sql.at(RUN_TIME)}"
 
 
+def _document_pieces_sql(question: int) -> str:
+    return f"""
+WITH letters AS (
+    SELECT run_ms, unnest(letters) AS letter, generate_subscripts(letters, 1) AS number
+    FROM (SELECT run_ms, regexp_extract_all(document, '(?s).') AS letters
+          FROM ({REPORT_DOCUMENTS_SQL}) WHERE question = {question})),
+placed AS (
+    SELECT *, sum(strlen(letter)) OVER (ORDER BY number) - strlen(letter) AS start FROM letters)
+SELECT run_ms, (start // {PIECE_BYTES})::BIGINT AS piece,
+       string_agg(letter, '' ORDER BY number) AS text
+FROM placed GROUP BY 1, 2
+"""
+
+
 def state_report(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
-    """Run only the state report, and return its stored JSON document."""
+    """Run only the state report, and return its stored JSON document in numbered pieces."""
     return _document(spark, folder, STATES, run_time)
 
 
-STATE_DOCUMENT_SQL = f"SELECT run_ms, document FROM ({REPORT_DOCUMENTS_SQL}) WHERE question = 2"
+STATE_DOCUMENT_SQL = _document_pieces_sql(STATES.question)
 
 
 def topic_report(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
-    """Run only the topic report, and return its stored JSON document."""
+    """Run only the topic report, and return its stored JSON document in numbered pieces."""
     return _document(spark, folder, TOPICS, run_time)
 
 
-TOPIC_DOCUMENT_SQL = f"SELECT run_ms, document FROM ({REPORT_DOCUMENTS_SQL}) WHERE question = 3"
+TOPIC_DOCUMENT_SQL = _document_pieces_sql(TOPICS.question)
 
 
 def _archived_table_sql(keys: str, values: str, needed: str) -> str:
@@ -394,4 +409,6 @@ def _all_time(spark: SparkSession, folder: str, report: Report) -> DataFrame:
 def _document(spark: SparkSession, folder: str, report: Report, run_time: str) -> DataFrame:
     store = ReportStore(spark, new_folder(spark, "reports"))
     hourly.run_hourly_reports(run_time, log_in(spark, folder).read(), store, [report])
-    return store.read_documents(reports.run_at(run_time), [report]).drop("question")
+    run_ms = reports.run_at(run_time)
+    pieces = store.documents.read_pieces(report, run_ms)
+    return pieces.select(F.lit(run_ms).cast("long").alias("run_ms"), "*")

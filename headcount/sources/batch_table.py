@@ -5,23 +5,29 @@ with the table's ``merge`` query: the latest row per key, a sum per key, and so
 costs what the batch holds, not what the table holds.
 
 A small version file lists the folders in use. It is written last and nothing is ever overwritten,
-so a stop at any point leaves the table as it was. A table takes one writer at a time.
+so a stop at any point leaves the table as it was. A writer that finds its version taken applies its
+change to the newer one, so loads and folds can run beside a stream.
 """
 
 import json
 import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field, replace
+from collections import Counter
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headcount.sources import files
+from headcount.sources.housekeeping import Housekeeper
 
 FAN_IN = 8
 VERSIONS_PER_SHELF = 1000
 
 # In place of a fold count, for folders that only a compaction touches.
 _UNMERGED, _COMPACTED = -2, -1
+_KEY_RANGES = "_key_ranges.json"
 
 
 @dataclass(frozen=True)
@@ -36,10 +42,17 @@ class Version:
     def needs_merging(self) -> bool:
         return len(self.folders) > 1 or _UNMERGED in self.folders.values()
 
+    @property
+    def due_for_folding(self) -> list[str]:
+        """The least folded ``FAN_IN`` or more folders that have been folded equally often."""
+        tiers = Counter(folds for folds in self.folders.values() if folds >= 0)
+        lowest = min((folds for folds, size in tiers.items() if size >= FAN_IN), default=None)
+        return [name for name, folds in self.folders.items() if folds == lowest]
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table at ``path`` whose files are sorted by ``keys``, so that lookups skip most of them.
+    """A table at ``path``. Loads, folds and compactions give each file its own range of ``keys``.
 
     ``merge`` maps rows of ``schema`` to rows of ``schema``. Merging any parts and then their
     results must give the same as merging everything at once.
@@ -50,106 +63,151 @@ class BatchTable:
     schema: str
     keys: list[str]
     merge: Callable[[DataFrame], DataFrame]
+    housekeeper: Housekeeper = field(default_factory=Housekeeper, compare=False)
+
+    def read(self, key: str | int | None = None) -> DataFrame:
+        """The table's current content, or that with one value of its first key.
 
-    def read(self) -> DataFrame:
-        """The table's current content."""
+        For one value, only the files that can hold it are opened, and the few unfolded batches.
+        """
         version = self.version()
-        rows = self._scan(list(version.folders))
+        if key is None:
+            rows = self._scan(list(version.folders))
+        else:
+            paths = [path for folder in version.folders for path in self._holding(folder, key)]
+            rows = self._scan(paths).where(F.col(self.keys[0]) == key)
         return self.merge(rows) if version.needs_merging else rows
 
-    def add(self, rows: DataFrame) -> None:
+    def add(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Merge a batch into a table whose ``merge`` doesn't mind getting the same rows twice."""
-        version = self.version()
-        self._commit(replace(version, folders=self._with_batch(version.folders, rows)))
+        folder = self._new_folder()
+        self.merge(rows).sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/{folder}")
+        if self._commit(folder, 0, batch_id=batch_id).due_for_folding:
+            self.housekeeper.in_background(self.path, self.fold)
 
     def add_once(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge a stream's batch. Returns False, and does nothing, for a replay of the last one."""
-        version = self.version()
-        if batch_id == version.last_batch:
-            return False
-        if batch_id < version.last_batch:
+        last_batch = self.version().last_batch
+        if batch_id < last_batch:
             raise ValueError(
-                f"{self.path} already holds batch {version.last_batch} and can't take {batch_id}: "
+                f"{self.path} already holds batch {last_batch} and can't take {batch_id}: "
                 "the stream's progress was lost or belongs to another table"
             )
-        folders = self._with_batch(version.folders, rows)
-        self._commit(replace(version, last_batch=batch_id, folders=folders))
-        return True
+        if batch_id > last_batch:
+            self.add(rows, batch_id)
+        return batch_id > last_batch
 
     def load(self, rows: DataFrame) -> None:
         """Merge rows in bulk. Unlike a batch, they aren't rewritten until the next compaction."""
-        version = self.version()
-        folder = self._write(self.merge(rows))
-        self._commit(replace(version, folders={**version.folders, folder: _COMPACTED}))
+        self._commit(self._write_in_ranges(rows), _COMPACTED)
 
     def load_batches(self, rows: DataFrame, batch: str) -> DataFrame:
         """Add many batches in one job, unmerged, and return their rows as read back.
 
         ``rows`` has the extra column ``batch``, and each of its values gets a subfolder.
         """
-        version, folder = self.version(), self._new_folder()
+        folder = self._new_folder()
         batches = rows.hint("rebalance", batch).sortWithinPartitions(batch, *self.keys)
         batches.write.partitionBy(batch).parquet(f"{self.path}/{folder}")
-        self._commit(replace(version, folders={**version.folders, folder: _UNMERGED}))
+        self._commit(folder, _UNMERGED)
         return self._scan([folder])
 
+    def fold(self) -> None:
+        """Merge folders of like size, beside the batches that keep coming.
+
+        The number of folders, and of times a row is rewritten, thus grows only logarithmically.
+        """
+        while peers := (version := self.version()).due_for_folding:
+            folds = version.folders[peers[0]] + 1
+            self._commit(self._write_in_ranges(self._scan(peers)), folds, replaced=peers)
+
     def compact(self) -> None:
         """Fold everything into one folder, which readers can then scan without merging."""
         version = self.version()
-        if version.needs_merging:
-            folder = self._write(self.merge(self._scan(list(version.folders))))
-            self._commit(replace(version, folders={folder: _COMPACTED}))
+        if version.needs_merging or 0 in version.folders.values():
+            folders = list(version.folders)
+            self._commit(self._write_in_ranges(self._scan(folders)), _COMPACTED, replaced=folders)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were folded away or never committed, for a retention job to remove.
+    def superseded(self) -> list[str]:
+        """The old version files, and the folders that only they name, for a retention job.
 
-        They are left in place because a reader may still be scanning them, or a writer be about
-        to commit one.
+        No writer will commit one of these, but a slow reader may still be scanning it.
         """
-        in_use = self.version().folders
-        names = [name for name in files.names_in(self.spark, self.path) if name.startswith("rows-")]
-        return [f"{self.path}/{name}" for name in names if name not in in_use]
+        current, paths = self.version(), set()
+        for path in files.matches(self.spark, f"{self.path}/_versions/*/*.json"):
+            if (old := self._read_version(path)).number < current.number:
+                paths.add(self._version_path(old.number))
+                paths |= {f"{self.path}/{name}" for name in old.folders.keys() - current.folders}
+        return sorted(path for path in paths if files.exists(self.spark, path))
 
     def version(self) -> Version:
         """The latest committed state."""
-        shelf = files.last_match(self.spark, f"{self.path}/_versions/*")
-        last_shelf = int(shelf.rpartition("/")[2]) if shelf else -1
-        # A stop can leave the newest shelf empty.
-        for number in range(last_shelf, -1, -1):
-            if newest := files.last_match(self.spark, f"{self._shelf(number)}/*.json"):
-                return Version(**json.loads(files.read_text(self.spark, newest)))
+        with self.housekeeper.lock:
+            shelf = files.last_match(self.spark, f"{self.path}/_versions/*")
+            last_shelf = int(shelf.rpartition("/")[2]) if shelf else -1
+            # A stop can leave the newest shelf empty.
+            for number in range(last_shelf, -1, -1):
+                if newest := files.last_match(self.spark, f"{self._shelf(number)}/*.json"):
+                    return self._read_version(newest)
         return Version()
 
-    def _with_batch(self, folders: dict[str, int], rows: DataFrame) -> dict[str, int]:
-        """Write a batch, and fold any ``FAN_IN`` folders that have been folded equally often.
-
-        The number of folders, and of times a row is rewritten, thus grows only logarithmically.
-        """
-        folders, folds = {**folders, self._write(self.merge(rows)): 0}, 0
-        while len(peers := [name for name in folders if folders[name] == folds]) >= FAN_IN:
-            folds += 1
-            folders = {name: count for name, count in folders.items() if name not in peers}
-            folders[self._write(self.merge(self._scan(peers)))] = folds
-        return folders
-
-    def _commit(self, changed: Version) -> None:
-        version = replace(changed, number=changed.number + 1)
-        path = f"{self._shelf(version.number // VERSIONS_PER_SHELF)}/{version.number:012d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(version)))
+    def _commit(
+        self, folder: str, folds: int, replaced: Sequence[str] = (), batch_id: int = -1
+    ) -> Version:
+        with self.housekeeper.lock:
+            while True:
+                old = self.version()
+                if not old.folders.keys() >= set(replaced):
+                    # Another writer has folded the same rows first.
+                    self._release(f"{self.path}/{folder}")
+                    return old
+                kept = {name: count for name, count in old.folders.items() if name not in replaced}
+                new = Version(old.number + 1, max(old.last_batch, batch_id), kept | {folder: folds})
+                path = self._version_path(new.number)
+                with suppress(FileExistsError):
+                    files.create_text(self.spark, path, json.dumps(asdict(new)))
+                    break
+            self.housekeeper.note_made(path)
+            self._release(self._version_path(old.number), *(f"{self.path}/{n}" for n in replaced))
+            return new
+
+    def _release(self, *paths: str) -> None:
+        for path in paths:
+            self.housekeeper.note_superseded(path)
+        self.housekeeper.reclaim(self.spark)
+
+    def _read_version(self, path: str) -> Version:
+        return Version(**json.loads(files.read_text(self.spark, path)))
+
+    def _version_path(self, number: int) -> str:
+        return f"{self._shelf(number // VERSIONS_PER_SHELF)}/{number:012d}.json"
 
     def _shelf(self, number: int) -> str:
         """Versions lie in numbered folders, so that finding the newest never lists them all."""
         return f"{self.path}/_versions/{number:09d}"
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = self._new_folder()
-        rows.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/{folder}")
+        return reader.parquet(*(f"{self.path}/{path}" for path in paths))
+
+    def _holding(self, folder: str, key: str | int) -> list[str]:
+        listing = f"{self.path}/{folder}/{_KEY_RANGES}"
+        if not files.exists(self.spark, listing):
+            return [folder]
+        ranges = json.loads(files.read_text(self.spark, listing))
+        return [f"{folder}/{name}" for name, low, high in ranges if low <= key <= high]
+
+    def _write_in_ranges(self, rows: DataFrame) -> str:
+        folder, key = self._new_folder(), self.keys[0]
+        ranged = self.merge(rows).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        ranged.write.parquet(f"{self.path}/{folder}")
+        if dict(ranged.dtypes)[key] in ("string", "int", "bigint"):
+            by_file = self._scan([folder]).groupBy("_metadata.file_name")
+            ranges = by_file.agg(F.min(key), F.max(key)).dropna().collect()
+            files.create_text(self.spark, f"{self.path}/{folder}/{_KEY_RANGES}", json.dumps(ranges))
         return folder
 
-    @staticmethod
-    def _new_folder() -> str:
-        return f"rows-{uuid.uuid4().hex}"
+    def _new_folder(self) -> str:
+        folder = f"rows-{uuid.uuid4().hex}"
+        self.housekeeper.note_made(f"{self.path}/{folder}")
+        return folder

@@ -1,140 +1,127 @@
-"""Stored reports: a folder per question, run date and run hour, replaced one by one.
+"""Stored reports, as rows and as JSON documents, each replaced on its own.
 
-    <root>/rows/question=1/run_date=2024-01-16/run_hour=5/       the long form, in Parquet
-    <root>/documents/question=1/run_date=2024-01-16/run_hour=5/  the JSON document
-    <root>/by_clock_hour/question=1/run_hour=5/                  reports over all dates
+    <root>/rows/question=1/run_date=2024-01-16/run_hour=5/   the long form, in Parquet
+    <root>/by_clock_hour/question=1/run_hour=5/              that of reports over all dates
+    <root>/documents/                                        both kinds as JSON
 
-Every report holds one row with a null place. That tells an empty report from a missing one, and
-lets a rerun that finds nothing replace an earlier run that did.
+Every report holds one row with nothing but its number of ``entries``. That tells an empty report
+from a missing one, and lets a rerun that finds nothing replace an earlier run that did.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.functions.clock import HOUR_MS, hour_of_day, utc_date
-from headcount.operators import report_documents
-from headcount.operators.report_documents import LINE_ORDER, approximate_bytes
 from headcount.operators.reports import REPORTS, Report
 from headcount.sources import files
-from headcount.sources.scratch import settle
+from headcount.sources.document_store import DocumentStore
+from headcount.sources.scratch import settle, side_by_side
 
 _FEW_ROWS = 1_000_000
 _SLOT = ["question", "run_date", "run_hour"]
-_SLOT_SCHEMA = "question int, run_date date, run_hour int"
-_ENTRY_SCHEMA = "place string, item string, total bigint"
-_ROW_SCHEMA = f"run_ms bigint, {_ENTRY_SCHEMA}, {_SLOT_SCHEMA}"
+_ENTRY_SCHEMA = "place string, item string, total bigint, entries bigint"
+_ROW_SCHEMA = f"run_ms bigint, {_ENTRY_SCHEMA}, question int, run_date date, run_hour int"
 
 
 @dataclass(frozen=True)
 class ReportStore:
-    """The reports under ``root``, which can be any Hadoop path.
-
-    A document is one file. Only when a run's documents exceed ``part_bytes`` are they written in
-    parallel as several parts, which give the document when joined in the order of their names.
-    """
+    """The reports under ``root``."""
 
     spark: SparkSession
     root: str
-    part_bytes: int = 128 << 20
+
+    @property
+    def documents(self) -> DocumentStore:
+        """The reports of dated runs as JSON."""
+        return DocumentStore(self.spark, f"{self.root}/documents")
+
+    @property
+    def clock_documents(self) -> DocumentStore:
+        """The reports by hour of day as JSON."""
+        return DocumentStore(self.spark, f"{self.root}/documents", by_clock=True)
 
     def write(self, rows: DataFrame, slots: DataFrame) -> None:
         """Replace the few reports that ``slots`` lists by ``question`` and ``run_ms``.
 
-        A small report becomes one file, and a large one is split over many tasks.
+        The rows of a small report become one file, and those of a large one many.
         """
+        rows = settle(rows)
         filed = _with_slot(_with_markers(rows, slots))
-        self._write_rows("rows", filed.hint("rebalance", *_SLOT), _SLOT)
+        self._write_dated(rows, slots, filed.hint("rebalance", *_SLOT))
 
     def write_many(self, rows: DataFrame, slots: DataFrame | None = None) -> None:
         """Like ``write``, for hundreds of reports. Without ``slots``, those that have rows."""
         rows = settle(rows)
         if slots is None:
             slots = rows.select("question", "run_ms").distinct()
-        if rows.count() > _FEW_ROWS:
-            self.write(rows, slots)
-            return
-        # Here the time goes into opening files, which Spark doesn't weigh when it sizes tasks.
-        cores = self.spark.sparkContext.defaultParallelism
         filed = _with_slot(_with_markers(rows, slots))
-        self._write_rows("rows", filed.repartition(cores, *_SLOT), _SLOT)
+        if rows.count() > _FEW_ROWS:
+            filed = filed.hint("rebalance", *_SLOT)
+        else:
+            # Here the time goes into opening files, which Spark doesn't weigh when it sizes tasks.
+            filed = filed.repartition(self.spark.sparkContext.defaultParallelism, *_SLOT)
+        self._write_dated(rows, slots, filed)
 
     def read(self) -> DataFrame:
         """The rows of all stored reports."""
-        return self._scan("rows", [""], "parquet", _ROW_SCHEMA)
+        return self._scan("rows", [""], _ROW_SCHEMA)
 
     def read_run(self, run_ms: int, reports: Sequence[Report] = REPORTS) -> DataFrame:
         """The rows of one run. No other folder is listed or opened."""
-        return self._scan("rows", _folders(run_ms, reports), "parquet", _ROW_SCHEMA)
-
-    def write_documents(self, run_ms: int, reports: Sequence[Report] = REPORTS) -> None:
-        """Render a stored run as UTF-8 JSON, replacing that run's documents."""
-        rows = self.read_run(run_ms, reports)
-        parts = max(1, math.ceil(approximate_bytes(rows) / self.part_bytes))
-        order = [*_SLOT, *LINE_ORDER]
-        lines = _with_slot(report_documents.document_lines(rows)).repartitionByRange(parts, *order)
-        ordered = lines.sortWithinPartitions(*order).select(*_SLOT, "text")
-        _replacing(ordered, _SLOT).text(f"{self.root}/documents")
-
-    def read_documents(self, run_ms: int, reports: Sequence[Report] = REPORTS) -> DataFrame:
-        """A run's ``question``, ``run_ms`` and compact ``document``; no row for a missing report.
-
-        Each document comes as one value. Where one is too large for that, use ``document_lines``.
-        """
-        schema = f"value string, {_SLOT_SCHEMA}"
-        parts = self._scan("documents", _folders(run_ms, reports), "text", schema, wholetext=True)
-        in_order = F.sort_array(F.collect_list(F.struct("_metadata.file_name", "value")))["value"]
-        return parts.groupBy("question").agg(
-            F.lit(run_ms).cast("long").alias("run_ms"),
-            F.replace(F.concat_ws("", in_order), F.lit("\n")).alias("document"),
-        )
+        days, hour = divmod(run_ms // HOUR_MS, 24)
+        run = f"run_date={date(1970, 1, 1) + timedelta(days)}/run_hour={hour}"
+        folders = [f"question={report.question}/{run}" for report in reports]
+        return self._scan("rows", folders, _ROW_SCHEMA)
 
-    def document_lines(self, run_ms: int, report: Report) -> DataFrame:
-        """Any stored report, backfilled ones too, rendered as the sorted lines of its document."""
-        lines = report_documents.document_lines(self.read_run(run_ms, [report]))
-        return lines.orderBy(*LINE_ORDER).select("text")
+    def sizes(self, run_ms: int | None = None) -> DataFrame:
+        """The ``question``, ``run_ms`` and number of ``entries`` of all reports, or of one run."""
+        rows = self.read() if run_ms is None else self.read_run(run_ms)
+        return rows.where(F.col("entries").isNotNull()).select("question", "run_ms", "entries")
 
     def write_by_clock_hour(self, rows: DataFrame, slots: DataFrame) -> None:
         """Replace the reports that ``slots`` lists by ``question`` and ``run_hour``."""
-        slot = ["question", "run_hour"]
-        self._write_rows("by_clock_hour", _with_markers(rows, slots).hint("rebalance", *slot), slot)
+        rows, slot = settle(rows), ["question", "run_hour"]
+        filed = _with_markers(rows, slots).hint("rebalance", *slot)
+        run_ms = {"run_ms": F.col("run_hour").cast("long") * HOUR_MS}
+        side_by_side(
+            self.spark,
+            lambda: self._write_rows("by_clock_hour", filed, slot),
+            lambda: self.clock_documents.write(rows.withColumns(run_ms), slots.withColumns(run_ms)),
+        )
 
     def read_by_clock_hour(self) -> DataFrame:
         """The rows of all reports that are stored by hour of day."""
-        schema = f"{_ENTRY_SCHEMA}, question int, run_hour int"
-        return self._scan("by_clock_hour", [""], "parquet", schema)
+        return self._scan("by_clock_hour", [""], f"{_ENTRY_SCHEMA}, question int, run_hour int")
+
+    def _write_dated(self, rows: DataFrame, slots: DataFrame, filed: DataFrame) -> None:
+        side_by_side(
+            self.spark,
+            lambda: self._write_rows("rows", filed, _SLOT),
+            lambda: self.documents.write(rows, slots),
+        )
 
     def _write_rows(self, area: str, rows: DataFrame, slot: list[str]) -> None:
-        ordered = rows.sortWithinPartitions(*slot, "place", "item")
-        _replacing(ordered, slot).parquet(f"{self.root}/{area}")
+        writer = rows.sortWithinPartitions(*slot, "place", "item").write.partitionBy(*slot)
+        replacing = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.parquet(f"{self.root}/{area}")
 
-    def _scan(self, area: str, folders: list[str], kind: str, schema: str, **options) -> DataFrame:
+    def _scan(self, area: str, folders: list[str], schema: str) -> DataFrame:
         base = f"{self.root}/{area}"
         paths = [f"{base}/{name}" for name in folders if files.exists(self.spark, f"{base}/{name}")]
-        if not paths:
-            return self.spark.read.schema(schema).parquet()
-        return self.spark.read.load(paths, kind, schema, basePath=base, **options)
+        reader = self.spark.read.schema(schema)
+        return reader.option("basePath", base).parquet(*paths) if paths else reader.parquet()
 
 
 def _with_markers(rows: DataFrame, slots: DataFrame) -> DataFrame:
-    return rows.unionByName(slots, allowMissingColumns=True)
+    everything = rows.unionByName(slots, allowMissingColumns=True)
+    markers = everything.groupBy(*slots.columns).agg(F.count_distinct("place").alias("entries"))
+    return rows.unionByName(markers, allowMissingColumns=True)
 
 
 def _with_slot(rows: DataFrame) -> DataFrame:
     run = F.col("run_ms")
     return rows.withColumns({"run_date": utc_date(run), "run_hour": hour_of_day(run)})
-
-
-def _folders(run_ms: int, reports: Sequence[Report]) -> list[str]:
-    days, hour = divmod(run_ms // HOUR_MS, 24)
-    run = f"run_date={date(1970, 1, 1) + timedelta(days)}/run_hour={hour}"
-    return [f"question={report.question}/{run}" for report in reports]
-
-
-def _replacing(rows: DataFrame, slot: list[str]) -> DataFrameWriter:
-    writer = rows.write.partitionBy(*slot).mode("overwrite")
-    return writer.option("partitionOverwriteMode", "dynamic")

@@ -1,28 +1,34 @@
-"""Where the four serving tables are kept: in Parquet folders or in an external keyed store."""
+"""Where the four serving tables are kept: in Parquet folders or in an external keyed store.
+
+Every store takes ``names``, which maps a table's own name to the one it has there.
+"""
 
 import time
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headcount.operators.serving import SERVING_TABLES, ServingTable
 from headcount.sources import files
 from headcount.sources.batch_table import BatchTable
+from headcount.sources.housekeeping import Housekeeper
+from headcount.sources.scratch import side_by_side
 
-_READY = "_READY"
+_OPEN, _READY, _ABANDONED = "_OPEN", "_READY", "_ABANDONED"
 
 
 class ServingStore(Protocol):
     """What the ingest job and the lookups need of a store."""
 
-    def read(self, table: ServingTable) -> DataFrame:
-        """The table's rows, one per key."""
+    def read(self, table: ServingTable, key: str | int | None = None) -> DataFrame:
+        """The table's rows, one per key; with ``key``, only those that it looks up."""
 
     def upsert(self, table: ServingTable, writes: DataFrame) -> None:
         """Apply a batch of writes. Applying the same batch again changes no row."""
@@ -34,14 +40,16 @@ class FileStore:
 
     spark: SparkSession
     root: str
+    names: Mapping[str, str] = field(default_factory=dict)
+    housekeeper: Housekeeper = field(default_factory=Housekeeper, compare=False)
 
     def table(self, table: ServingTable) -> BatchTable:
         """The files of one table, for bulk loads and upkeep."""
-        path = f"{self.root}/{table.name}"
-        return BatchTable(self.spark, path, table.write_schema, table.keys, table.merge)
+        path, schema = f"{self.root}/{self.names.get(table.name, table.name)}", table.write_schema
+        return BatchTable(self.spark, path, schema, table.keys, table.merge, self.housekeeper)
 
-    def read(self, table: ServingTable) -> DataFrame:
-        return self.table(table).read()
+    def read(self, table: ServingTable, key: str | int | None = None) -> DataFrame:
+        return self.table(table).read(key)
 
     def upsert(self, table: ServingTable, writes: DataFrame) -> None:
         self.table(table).add(writes)
@@ -58,48 +66,93 @@ class ConnectorStore:
     spark: SparkSession
     options: dict[str, str] = field(default_factory=dict)
     connector: str = "org.apache.spark.sql.cassandra"
+    names: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, table: ServingTable) -> DataFrame:
-        return self.spark.read.load(format=self.connector, table=table.name, **self.options)
+    def read(self, table: ServingTable, key: str | int | None = None) -> DataFrame:
+        rows = self.spark.read.load(**self._address(table))
+        return rows if key is None else rows.where(F.col(table.keys[0]) == key)
 
     def upsert(self, table: ServingTable, writes: DataFrame) -> None:
         rows = table.merge(writes).select(*table.columns)
-        rows.write.save(format=self.connector, mode="append", table=table.name, **self.options)
+        rows.write.save(mode="append", **self._address(table))
+
+    def _address(self, table: ServingTable) -> dict[str, str]:
+        name = self.names.get(table.name, table.name)
+        return {"format": self.connector, "table": name, **self.options}
 
 
 @dataclass(frozen=True)
 class Releases:
-    """Complete sets of serving tables under ``root``. Readers only get to see published ones."""
+    """Serving tables under ``root`` that can be replaced, all four at once, while ingest goes on.
+
+    Readers get the newest published release, and before the first one the tables in ``root``
+    itself. Writes go there and also to every release that is being built. A rebuild opens its
+    release before it reads the log, so each message reaches it one way or the other.
+    """
 
     spark: SparkSession
     root: str
+    names: Mapping[str, str] = field(default_factory=dict)
+    housekeeper: Housekeeper = field(default_factory=Housekeeper, compare=False)
 
-    def draft(self) -> FileStore:
-        """An empty store that readers don't know of yet."""
-        return FileStore(self.spark, f"{self.root}/release-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+    def read(self, table: ServingTable, key: str | int | None = None) -> DataFrame:
+        return self.current().read(table, key)
 
-    def publish(self, store: FileStore) -> None:
-        """Show readers all four tables of a draft in one step."""
+    def upsert(self, table: ServingTable, writes: DataFrame) -> None:
+        # The served release comes last, so that nothing is served which its successor lacks.
+        for store in reversed(self.live()):
+            store.upsert(table, writes)
+
+    def current(self) -> FileStore:
+        """The tables that readers are served."""
+        return self.live()[0]
+
+    def live(self) -> list[FileStore]:
+        """The served tables, followed by those that are being built."""
+        pattern = f"{self.root}/release-*/{{{_OPEN},{_READY},{_ABANDONED}}}"
+        markers = {tuple(path.split("/")[-2:]) for path in files.matches(self.spark, pattern)}
+        served = max((name for name, marker in markers if marker == _READY), default="")
+        drafts = {own for own, _ in markers if own > served and (own, _ABANDONED) not in markers}
+        return [self._release(name) for name in [served, *sorted(drafts)]]
+
+    @contextmanager
+    def draft(self) -> Iterator[FileStore]:
+        """An empty release that takes all writes from now on, and is published on leaving."""
+        store = self._release(f"release-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+        files.create_text(self.spark, f"{store.root}/{_OPEN}", "")
+        self.housekeeper.note_made(store.root)
+        try:
+            yield store
+        except BaseException:
+            files.create_text(self.spark, f"{store.root}/{_ABANDONED}", "")
+            self.housekeeper.note_superseded(store.root)
+            raise
+        served = self.current()
         files.create_text(self.spark, f"{store.root}/{_READY}", "")
-
-    def current(self) -> FileStore | None:
-        """The newest published store, if there is one."""
-        marker = files.last_match(self.spark, f"{self.root}/release-*/{_READY}")
-        return FileStore(self.spark, marker.removesuffix(f"/{_READY}")) if marker else None
-
-
-def open_store(spark: SparkSession, location: str) -> ServingStore:
-    """The store at ``cassandra://keyspace`` or in a folder; of releases, the current one."""
-    address = urlsplit(location)
+        self.housekeeper.wait()
+        self.housekeeper.note_superseded(min(served.root, store.root))
+
+    def _release(self, name: str) -> FileStore:
+        root = f"{self.root}/{name}" if name else self.root
+        return FileStore(self.spark, root, self.names, self.housekeeper)
+
+
+def open_store(
+    spark: SparkSession,
+    location: str,
+    names: Mapping[str, str] | None = None,
+    housekeeper: Housekeeper | None = None,
+) -> ServingStore:
+    """The store at ``cassandra://keyspace`` or in a folder."""
+    address, names = urlsplit(location), dict(names or {})
+    if unknown := names.keys() - {table.name for table in SERVING_TABLES}:
+        raise ValueError(f"there is no serving table called {min(unknown)}")
     if address.scheme == "cassandra":
-        return ConnectorStore(spark, {"keyspace": address.netloc, **dict(parse_qsl(address.query))})
-    return Releases(spark, location).current() or FileStore(spark, location)
+        options = {"keyspace": address.netloc, **dict(parse_qsl(address.query))}
+        return ConnectorStore(spark, options, names=names)
+    return Releases(spark, location, names, housekeeper or Housekeeper())
 
 
 def for_each_table(spark: SparkSession, action: Callable[[ServingTable], None]) -> None:
-    """Run ``action`` for all tables at once; wait for them, then raise any error."""
-    in_this_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(SERVING_TABLES)) as pool:
-        started = [pool.submit(in_this_job_group(action), table) for table in SERVING_TABLES]
-    for job in started:
-        job.result()
+    """Run ``action`` for all tables at once."""
+    side_by_side(spark, *(partial(action, table) for table in SERVING_TABLES))

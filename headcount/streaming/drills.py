@@ -5,14 +5,19 @@ They show on real data and real storage that a stop loses nothing and repeats no
 
 import math
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from headcount.jobs.upkeep import load_history
 from headcount.operators.serving import CITIES, EVENTS_BY_ID, ServingTable
 from headcount.sources import files
+from headcount.sources.housekeeping import Housekeeper
 from headcount.sources.log import FileLog
-from headcount.sources.serving_store import FileStore
+from headcount.sources.scratch import side_by_side
+from headcount.sources.serving_store import FileStore, Releases
 from headcount.sources.tables import SCHEMAS, stream_files
 from headcount.streaming.ingest import start_ingest
 from headcount.streaming.relay import start_relay
@@ -48,6 +53,34 @@ def ingest_with_a_stop(spark: SparkSession, log_path: str, folder: str) -> FileS
     return store
 
 
+def ingest_across_a_rebuild(
+    archive: DataFrame, log_path: str, folder: str, grace: timedelta | None = None
+) -> Releases:
+    """Ingest a log in three parts: before a rebuild starts, while it runs, and after the switch.
+
+    The rebuild sees only the first part, and ingest is restarted from its progress for each. With
+    a ``grace`` period, the first set of tables is removed at the end if that has passed.
+    """
+    spark, progress = archive.sparkSession, f"{folder}/progress"
+    releases = Releases(spark, f"{folder}/tables", housekeeper=Housekeeper(grace))
+    whole, so_far = FileLog(spark, log_path).scan(), FileLog(spark, f"{folder}/log")
+
+    def ingest(part: int) -> None:
+        so_far.append(whole.where(F.pmod("offset", F.lit(_BATCHES)) == part))
+        start_ingest(so_far, releases, progress, None).awaitTermination()
+
+    with releases.draft():
+        pass
+    ingest(0)
+    with releases.draft() as draft:
+        snapshot = so_far.read()
+        side_by_side(spark, lambda: load_history(draft, archive, snapshot), lambda: ingest(1))
+    ingest(2)
+    releases.housekeeper.wait()
+    releases.housekeeper.reclaim(spark)
+    return releases
+
+
 def relay_with_a_stop(spark: SparkSession, lines_path: str, folder: str) -> FileLog:
     """Relay feed lines to a new log in ``folder``, stopping after the first batch.
 

@@ -64,9 +64,9 @@ class LiveResult(ABC):
             return launch(writer, self.progress, interval)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in all that ``stream`` holds now, fold the table into one folder, and read it."""
+        """Take in all that ``stream`` holds now, and read the result."""
         self.start(stream, interval=None).awaitTermination()
-        self.table.compact()
+        self.table.housekeeper.wait()
         return self.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:

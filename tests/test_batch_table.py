@@ -1,6 +1,8 @@
 """Replays, folding and stops in a table that is written in batches."""
 
+import threading
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from headcount.sources import batch_table, files
 from headcount.sources.batch_table import BatchTable
+from headcount.sources.housekeeping import Housekeeper
 from tests.builders import bag, rows_of
 
 
@@ -48,6 +51,7 @@ def test_folders_are_folded_like_the_digits_of_a_counter(table, batch, monkeypat
     monkeypatch.setattr(batch_table, "FAN_IN", 2)
     for batches in range(1, 10):
         table.add(batch)
+        table.housekeeper.wait()
         assert len(table.version().folders) == batches.bit_count()
     assert rows_of(table.read()) == bag(("a", 18), ("b", 45))
 
@@ -63,7 +67,7 @@ def test_a_stop_before_the_commit_leaves_no_trace(table, batch, monkeypatch):
     assert rows_of(table.read()) == bag(("a", 2), ("b", 5))
     table.add_once(batch, 1)
     assert rows_of(table.read()) == bag(("a", 4), ("b", 10))
-    assert len(table.unused_folders()) == 1
+    assert [Path(path).name for path in table.superseded()] == ["000000000001.json"]
 
 
 def test_the_newest_version_is_found_across_shelves(table, batch, monkeypatch):
@@ -90,11 +94,68 @@ def test_readers_are_not_disturbed_by_a_compaction_whether_it_fails_or_not(table
     assert not table.version().needs_merging
 
 
-def test_a_second_writer_is_noticed(table, batch):
-    def meanwhile(rows):
+def test_two_writers_both_keep_their_rows(table, batch, monkeypatch):
+    def after_another_writer(*arguments):
+        monkeypatch.undo()
         table.add_once(batch, 0)
+        files.create_text(*arguments)
+
+    monkeypatch.setattr(files, "create_text", after_another_writer)
+    table.add(batch)
+    assert rows_of(table.read()) == bag(("a", 4), ("b", 10))
+    assert table.version().last_batch == 0
+
+
+def test_rows_that_two_writers_fold_count_once(table, batch):
+    def meanwhile(rows):
+        table.compact()
         return summed(rows)
 
-    with pytest.raises(FileExistsError):
-        replace(table, merge=meanwhile).load(batch)
+    table.add(batch)
+    replace(table, merge=meanwhile).compact()
     assert rows_of(table.read()) == bag(("a", 2), ("b", 5))
+
+
+def test_a_slow_fold_holds_up_no_batch(table, batch, monkeypatch):
+    released, fold = threading.Event(), BatchTable.fold
+    monkeypatch.setattr(batch_table, "FAN_IN", 2)
+    monkeypatch.setattr(BatchTable, "fold", lambda own: released.wait(300) and fold(own))
+    for _ in range(3):
+        table.add(batch)
+    assert len(table.version().folders) == 3
+    released.set()
+    table.housekeeper.wait()
+    assert len(table.version().folders) == 1
+    assert rows_of(table.read()) == bag(("a", 6), ("b", 15))
+
+
+def test_after_compaction_a_key_is_read_from_one_file(spark, table, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for _ in range(2):
+        table.add(spark.range(5000).selectExpr("string(id) AS key", "id AS total"))
+    table.compact()
+    assert len(table.read().inputFiles()) == 8
+    assert len(table.read("1234").inputFiles()) == 1
+    assert rows_of(table.read("1234")) == bag(("1234", 2468))
+    assert table.read("x").inputFiles() == table.read("x").collect() == []
+
+
+def test_files_stay_few_over_many_batches_and_only_this_runs_are_removed(table, batch):
+    table.add(batch)
+    of_earlier_run = set(Path(table.path).rglob("*"))
+    tidy, most_files = replace(table, housekeeper=Housekeeper(grace=timedelta(0))), 0
+    for _ in range(100):
+        tidy.add(batch.coalesce(1))
+        tidy.housekeeper.wait()
+        most_files = max(most_files, len(list(Path(table.path).rglob("[!._]*.*"))))
+    assert most_files <= 20
+    assert of_earlier_run < set(Path(table.path).rglob("*"))
+    assert rows_of(table.read()) == bag(("a", 202), ("b", 505))
+
+
+def test_nothing_is_removed_within_the_grace_period(table, batch):
+    patient = replace(table, housekeeper=Housekeeper(grace=timedelta(hours=1)))
+    patient.add(batch)
+    reader = patient.read()
+    patient.compact()
+    assert rows_of(reader) == bag(("a", 2), ("b", 5))

@@ -6,8 +6,8 @@ import pytest
 
 from headcount.cli import main
 from headcount.functions.clock import HOUR_MS
-from headcount.sources.tables import table_path
-from tests.builders import RUN, document, moment, write_file
+from headcount.sources.tables import SCHEMAS, table_path
+from tests.builders import RUN, archive_rows, document, moment, write_file
 
 
 @pytest.fixture
@@ -40,6 +40,37 @@ def test_from_the_feed_to_a_report(run, tmp_path):
     assert "no report 2" in main(["fetch", "2", "--reports", str(tmp_path / "reports")])
 
 
+def test_backfilled_and_clock_hour_reports_are_fetched_as_stored(run, tmp_path):
+    write_file(tmp_path / "archive/0.parquet", "rsvp_archive", archive_rows([{"mtime": 0}]))
+    run("publish", "--lines", "@lines", "--log", "@log")
+    run("backfill", "1", "--archive", "@archive", "--reports", "@reports")
+    run("clock", "5", "--log", "@log", "--reports", "@reports")
+    assert run("fetch", "1", "--reports", "@reports", "--run-time", "1970-01-01 02:00") == (
+        '{"time_start":"19:00","time_end":"1:00","statistics":[{"us":1}]}'
+    )
+    both = '{"time_start":"22:00","time_end":"4:00","statistics":[{"fr":1},{"us":1}]}'
+    assert run("fetch", "1", "--reports", "@reports", "--clock-hour", "5") == both
+
+    run("render", "--log", "@log", "--reports", "@rendered")
+    assert (tmp_path / "rendered/documents/clock/q1_5.json").read_text() == both
+    assert run("fetch", "1", "--reports", "@rendered", "--run-time", RUN) == both
+    assert run("fetch", "3", "--reports", "@rendered", "--clock-hour", "0").endswith(":[]}")
+
+
+def test_rows_seeded_after_a_rebuild_are_served_under_the_callers_names(run, tmp_path):
+    for name in SCHEMAS:
+        rows = [{"event_id": 5}] if name == "stored_events" else []
+        write_file(tmp_path / f"data/{name}.parquet", name, rows)
+    named = ["@tables", "--table-name", "events_by_id=happenings"]
+    run("publish", "--lines", "@lines", "--log", "@log")
+    run("rebuild", "--archive", "@data/rsvp_archive.parquet", "--log", "@log", "--releases", *named)
+    run("seed", "--data", "@data", "--tables", *named)
+    for key, found in {"5": [5], "80": [80], "6": [], "x": []}.items():
+        reply = json.loads(run("lookup", "event", key, "--list", "--tables", *named))
+        assert [entry["event_id"] for entry in reply] == found
+    assert len(list(tmp_path.glob("tables/release-*/happenings"))) == 1
+
+
 def test_from_the_feed_to_the_lookups(run):
     run("relay", "--lines", "@lines", "--log", "@log", "--progress", "@relayed", "--once")
     run("mirror", "--log", "@log", "--copy", "@copy", "--progress", "@mirrored", "--once")
@@ -59,7 +90,8 @@ def test_ingest_carries_on_from_a_rebuild_or_from_stored_tables(run, awkward_tab
     run("seed", "--data", awkward_tables, "--tables", "@seeded")
     for tables in ("@rebuilt", "@seeded"):
         run("ingest", "--log", "@log", "--tables", tables, "--progress", f"{tables}-at", "--once")
-        assert len(run("compact", "--tables", tables).splitlines()) == 8
+        unused = run("compact", "--tables", tables)
+        assert (unused.count("/rows-"), unused.count(".json")) == (8, 8)
         assert parsed(run("lookup", "event", "81", "--tables", tables), "group_country") == ["fr"]
         assert parsed(run("lookup", "event", "7", "--tables", tables), "event_id") == [7]
 
@@ -80,7 +112,8 @@ def test_other_jobs_leave_their_results(run, spark, tmp_path, awkward_tables):
     run("decode", "--log", "@log", "--records", "@records")
     run("report", "--records", "@records", "--reports", "@reports", "--run-time", RUN)
     run("query", "list_countries", "--data", awkward_tables, "--output", "@countries")
-    written = {"records": 2, "reports/rows": 9, "countries": 4}
+    run("retire", "--log", "@log", "--archive", "@old", "--quarantine", "@bad", "--trimmed", "@new")
+    written = {"old": 2, "new": 0, "records": 2, "reports/rows": 9, "countries": 4}
     assert {path: spark.read.parquet(f"{tmp_path}/{path}").count() for path in written} == written
 
 

@@ -17,7 +17,7 @@ from headcount.jobs import relay
 from headcount.operators import records
 from headcount.operators.serving import GROUPS_BY_CITY
 from headcount.sources.log import LOG_COLUMNS, FileLog, KafkaLog, open_log
-from headcount.sources.serving_store import ConnectorStore, FileStore, open_store
+from headcount.sources.serving_store import ConnectorStore, Releases, open_store
 from headcount.streaming.relay import start_mirror
 from tests.builders import log_of, message, moment, table
 
@@ -79,7 +79,7 @@ def test_locations_choose_the_adapter(spark):
     assert log == KafkaLog(spark, "one:9092,two:9092", "rsvps", {"minPartitions": "64"})
     assert open_log(spark, "hdfs://cluster/log") == FileLog(spark, "hdfs://cluster/log")
     assert open_store(spark, "cassandra://rsvps") == ConnectorStore(spark, {"keyspace": "rsvps"})
-    assert open_store(spark, "tables") == FileStore(spark, "tables")
+    assert open_store(spark, "tables") == Releases(spark, "tables")
 
 
 def test_a_topic_is_read_from_its_start(spark, connector):
@@ -107,15 +107,17 @@ def test_one_topic_is_streamed_into_another(spark, connector, tmp_path):
     start_mirror(source, copy, str(tmp_path / "progress"), None).awaitTermination()
     sent = json.loads(notes.read_text())
     assert sent["options"]["topic"] == "copy"
-    assert json.loads(sent["row"].pop("value"))["subscribe"] == "rsvps"
+    read_with = json.loads(sent["row"].pop("value"))
+    assert read_with["subscribe"] == "rsvps"
+    assert int(read_with["maxoffsetspertrigger"]) > 0
     assert sent["row"] == {}
 
 
 def test_a_keyed_store_gets_one_write_per_key(spark, connector, tmp_path):
     notes = tmp_path / "notes"
     batch = records.from_log(log_of(spark, [message(), message(group_name="Renamed")]))
-    store = ConnectorStore(spark, {"notes": str(notes)}, connector)
+    store = ConnectorStore(spark, {"notes": str(notes)}, connector, {"groups_by_city": "listings"})
     store.upsert(GROUPS_BY_CITY, GROUPS_BY_CITY.writes(batch))
     sent = json.loads(notes.read_text())
-    assert sent["options"]["table"] == "groups_by_city"
+    assert sent["options"]["table"] == "listings"
     assert sent["row"] == {"group_city": "Reno", "group_id": 8, "group_name": "Renamed"}

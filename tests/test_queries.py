@@ -8,7 +8,8 @@ import pytest
 from headcount.plans.catalog import all_queries
 from tests.builders import assert_matches_sql
 
-UNWANTED_NODES = ["EvalPython", "InPandas", "InArrow", "CartesianProduct", "NestedLoopJoin"]
+# These read stored documents in pieces, which none of Spark's own readers can.
+READ_FILES_IN_PYTHON = {"state_report", "topic_report", "report_document_publish"}
 
 
 def queries_with_sql():
@@ -27,12 +28,9 @@ CASES = list(queries_with_sql())
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_the_sample(spark, sample_tables, capsys, query, statement):
-    result = query(spark, sample_tables)
-    assert_matches_sql(result, sample_tables, statement)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in UNWANTED_NODES if node in plan]
+def test_on_the_sample(spark, sample_tables, plans_run, query, statement):
+    assert_matches_sql(query(spark, sample_tables), sample_tables, statement)
+    assert plans_run() == ({"python"} if query.__name__ in READ_FILES_IN_PYTHON else set())
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)

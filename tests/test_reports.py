@@ -1,6 +1,7 @@
 """Report windows, documents and the report store."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -18,11 +19,12 @@ def entries(rows):
 
 
 def documents_in(store, run_ms=RUN_MS) -> dict[int, str]:
-    return {row.question: row.document for row in store.read_documents(run_ms).collect()}
+    fetched = {question: store.documents.fetch(question, run_ms) for question in (1, 2, 3)}
+    return {question: b"".join(pieces).decode() for question, pieces in fetched.items() if pieces}
 
 
 def files_under(folder) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in Path(folder).rglob("part-*")}
+    return {path: path.read_bytes() for path in Path(folder).rglob("[pq]*.*")}
 
 
 @pytest.mark.parametrize("report", reports.REPORTS)
@@ -92,25 +94,27 @@ def test_documents(spark, tmp_path):
     }
     assert documents_in(store) == expected
     for question, text in expected.items():
-        slot = tmp_path / f"documents/question={question}/run_date=2024-01-16/run_hour=5"
-        assert [json.loads(content) for content in files_under(slot).values()] == [json.loads(text)]
-
-
-def test_a_large_document_is_written_in_short_lines_and_several_parts(spark, tmp_path):
-    names = ["Hot"] * 2000 + ["Warm"] * 1001 + [f"Club {number}" for number in range(600)]
-    states = [("AA", name) for name in names] + [("BB", name) for name in names[1500:]]
-    log = log_of(spark, [message(group_state=state, group_name=name) for state, name in states])
-    store = ReportStore(spark, str(tmp_path), part_bytes=8000)
-    hourly.run_hourly_reports(RUN, log, store)
-
-    written = files_under(tmp_path / "documents/question=2")
-    parts = [written[path] for path in sorted(written)]
-    statistics = [{"AA": sorted(names)}, {"BB": sorted(names[1500:])}]
-    assert len(parts) > 3
-    assert json.loads(b"".join(parts))["statistics"] == statistics
-    assert json.loads(documents_in(store)[2])["statistics"] == statistics
-    longest = max(line.count(b",") for line in b"".join(parts).splitlines())
-    assert longest <= report_documents.NAMES_PER_LINE
+        assert (tmp_path / f"documents/2024-01-16/q{question}_5.json").read_bytes() == text.encode()
+    assert rows_of(store.sizes()) == bag((1, RUN_MS, 2), (2, RUN_MS, 2), (3, RUN_MS, 1))
+
+
+def test_a_large_document_is_one_compact_file_made_of_short_fragments(spark, tmp_path):
+    totals = {"Hot 😀": 300_000, "Warm [": 1001, **{f"] Club {n}": 1 for n in range(6000)}}
+    rows = [(2, RUN_MS, state, name, n) for state in ("AA", "BB") for name, n in totals.items()]
+    schema = "question int, run_ms long, place string, item string, total long"
+    rows = spark.createDataFrame(rows, schema)
+    store, slots = ReportStore(spark, str(tmp_path)), rows.select("question", "run_ms").distinct()
+    store.write(rows, slots)
+
+    names = sorted(Counter(totals).elements())
+    whole = {"time_start": "1:00", "time_end": "4:00", "statistics": [{"AA": names}, {"BB": names}]}
+    compact = json.dumps(whole, ensure_ascii=False, separators=(",", ":"))
+    assert list(files_under(tmp_path / "documents").values()) == [compact.encode()]
+    pieces = sorted(store.documents.read_pieces(STATES, RUN_MS, piece_bytes=100_001).collect())
+    assert len(pieces) > 50
+    assert "".join(piece.text for piece in pieces) == documents_in(store)[2] == compact
+    longest = max(row.text.count(",") for row in report_documents.fragments(rows, slots).collect())
+    assert longest < report_documents.NAMES_PER_FRAGMENT
 
 
 def test_a_rerun_replaces_only_its_own_reports_even_with_nothing(spark, tmp_path):

@@ -14,8 +14,9 @@ from headcount.operators.serving import (
     SERVING_TABLES,
 )
 from headcount.sources.batch_table import BatchTable
+from headcount.sources.log import FileLog
 from headcount.sources.serving_store import FileStore, Releases
-from headcount.sources.tables import read_table
+from headcount.sources.tables import read_table, table_path
 from tests.builders import IN_WINDOW_MS, archive_of, bag, log_of, message, moment, rows_of
 
 
@@ -109,7 +110,9 @@ def test_readers_see_a_rebuild_only_when_all_four_tables_are_there(spark, tmp_pa
     late_archive = archive_of(spark, [{"arrived_at": moment(IN_WINDOW_MS + DAY_MS)}])
 
     def rebuild(name: str) -> None:
-        upkeep.rebuild(late_archive, log_of(spark, [message(event_name=name)]), releases)
+        log = FileLog(spark, str(tmp_path / f"log-{name}"))
+        log.append(log_of(spark, [message(event_name=name)]))
+        upkeep.rebuild(late_archive, log, releases)
 
     def served():
         return look_up(releases.current(), lookups.EVENT_BY_ID, 80, "event_name")
@@ -119,12 +122,13 @@ def test_readers_see_a_rebuild_only_when_all_four_tables_are_there(spark, tmp_pa
             raise OSError("disk full")
         load(table, rows)
 
-    assert releases.current() is None
+    assert served() == bag()
     rebuild("first")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(BatchTable, "load", load_all_but_cities)
         rebuild("broken")
     assert served() == bag(("first",))
+    assert releases.live() == [releases.current()]
     rebuild("second")
     assert served() == bag(("second",))
 
@@ -133,7 +137,7 @@ def test_a_rebuild_gives_each_table_what_all_records_give(spark, awkward_tables,
     archive = read_table(spark, awkward_tables, "rsvp_archive")
     log = read_table(spark, awkward_tables, "rsvp_log")
     releases = Releases(spark, str(tmp_path))
-    upkeep.rebuild(archive, log, releases)
+    upkeep.rebuild(archive, FileLog(spark, table_path(awkward_tables, "rsvp_log")), releases)
     everything = records.from_archive(archive).unionByName(records.from_log(log), True)
     for table in (CITIES, GROUPS_BY_CITY, EVENTS_BY_ID, EVENTS_BY_GROUP):
         rebuilt = releases.current().read(table).select(*table.columns)

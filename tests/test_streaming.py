@@ -1,24 +1,35 @@
 """Streams give the same result however their input is cut up, ordered, stopped and replayed."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from headcount.functions.clock import MINUTE_MS
+from headcount.jobs import upkeep
 from headcount.operators import records
 from headcount.operators.serving import CITIES, SERVING_TABLES
 from headcount.plans import serving, streams
+from headcount.sources.housekeeping import Housekeeper
 from headcount.sources.log import FileLog
-from headcount.sources.serving_store import FileStore
+from headcount.sources.serving_store import FileStore, Releases
 from headcount.sources.tables import SCHEMAS, table_path
 from headcount.streaming import drills
 from headcount.streaming.events import EventBursts
 from headcount.streaming.ingest import start_ingest
 from headcount.streaming.reports import CountryWindows, TopTopics
 from headcount.streaming.resends import DistinctMessages
-from tests.builders import assert_matches_sql, bag, log_rows, message, rows_of, write_file
+from tests.builders import (
+    archive_of,
+    assert_matches_sql,
+    bag,
+    log_rows,
+    message,
+    rows_of,
+    write_file,
+)
 
 STREAMED = ("rsvp_log", "api_requests")
 CASES = [
@@ -109,6 +120,39 @@ def test_ingest_can_start_over_on_tables_that_it_has_filled(spark, inbox, tmp_pa
     assert rows_of(store.read(CITIES)) == bag(("us", "Reno"), ("us", "Ely"))
 
 
+def test_no_message_is_lost_when_the_tables_are_rebuilt_during_ingest(spark, inbox, tmp_path):
+    releases, progress = Releases(spark, str(tmp_path / "tables")), str(tmp_path / "progress")
+    archive = archive_of(spark, [{"group_city": "Archived"}])
+
+    def served_after(city: str) -> set[str]:
+        inbox.send(message(group_city=city))
+        query.processAllAvailable()
+        return {row.group_city for row in releases.read(CITIES).collect()}
+
+    query = start_ingest(inbox.log, releases, progress)
+    try:
+        assert served_after("A") == {"A"}
+        with Releases(spark, releases.root).draft() as draft:
+            snapshot = inbox.log.read()
+            assert served_after("During") == {"A", "During"}
+            upkeep.load_history(draft, archive, snapshot)
+        assert served_after("B") == {"Archived", "A", "During", "B"}
+        query.stop()
+        query = start_ingest(inbox.log, releases, progress)
+        assert served_after("C") == {"Archived", "A", "During", "B", "C"}
+    finally:
+        query.stop()
+
+
+def test_only_a_release_of_this_run_is_reclaimed(spark, tmp_path):
+    tidy, roots = Releases(spark, str(tmp_path), housekeeper=Housekeeper(timedelta(0))), []
+    for releases in (Releases(spark, str(tmp_path)), tidy, tidy):
+        with releases.draft() as draft:
+            roots.append(Path(draft.root))
+    tidy.housekeeper.reclaim(spark)
+    assert [root.exists() for root in roots] == [True, False, True]
+
+
 def test_the_relay_drill_stops_with_input_left_and_replays(spark, awkward_tables, tmp_path):
     log = drills.relay_with_a_stop(spark, table_path(awkward_tables, "feed_lines"), str(tmp_path))
     batches = {
