@@ -22,6 +22,7 @@ from numpy.lib.stride_tricks import as_strided
 from headcount.llm.words import Ragged, offsets_of, ranges
 
 _TOKENS_PER_STEP = 4096
+_TILE_ROWS = 256
 # These bounds keep every exponential within the range of float32.
 _LARGEST_SCORE = 30.0
 _LARGEST_WEIGHT = 64.0
@@ -62,6 +63,11 @@ class Shape:
         """How far each token of a window's last block lies after each token of the window."""
         return np.arange(self.stride)[:, None] + self.stride - np.arange(2 * self.stride)
 
+    @cached_property
+    def embedding_cells(self) -> np.ndarray:
+        """The flat position of each number in the table of embeddings."""
+        return np.arange(self.embeddings * self.dimensions).reshape(self.embeddings, -1)
+
     def split(self, flat: np.ndarray) -> Weights:
         parts = zip(self._bounds, self._bounds[1:], self._shapes)
         return Weights(*(flat[start:end].reshape(shape) for start, end, shape in parts))
@@ -166,29 +172,33 @@ class Trainer:
 class _Pass:
     """One forward pass over a batch of windows, kept for the backward pass.
 
-    Neither softmax is normalised as a matrix; the much smaller results are divided instead.
+    The key projection is folded into the queries and the value projection follows the mixing, so
+    the windows attend to the embeddings themselves. Neither softmax is normalised as a matrix; the
+    much smaller results are divided instead.
     """
 
     def __init__(self, model: Model, windows: _Windows):
         self.model, self.windows, shape = model, windows, model.shape
         self.weights = weights = shape.split(model.flat)
-        self.embedded = weights.embeddings.take(windows.inputs, axis=0)
-        self.own = self.embedded[shape.stride :]
-        self.queries = self._blocks(self.own @ weights.queries)
-        self.keys = self._overlapping(self.embedded @ weights.keys)
-        self.values = self._overlapping(self.embedded @ weights.values)
+        embedded = weights.embeddings.take(windows.inputs, axis=0)
+        self.own = embedded[shape.stride :]
+        self.context = self._overlapping(embedded)
+        self.context_columns = self._overlapping(np.asfortranarray(embedded)).mT
+        self.probes = self._blocks(self._times(self.own, weights.queries @ weights.keys.T))
 
-        scores = self.queries @ self.keys.mT
+        scores = self.probes @ self.context_columns
         scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
         self.attention = np.exp(scores, out=scores)
         self.attention *= np.exp(weights.distance_bias)[shape.distances] * (shape.distances >= 0)
         self.attention[windows.starts_text, :, : shape.stride] = 0
-        ones = np.ones((2 * shape.stride, shape.dimensions), scores.dtype)
-        self.attention_sums = self._rows(self.attention) @ ones
-        self.attended = self._rows(self.attention @ self.values) / self.attention_sums
-
-        self.hidden = np.tanh(self.own + self.attended)
-        logits = self.hidden @ weights.output
+        self.scale = self._widened(1 / _row_sums(self._rows(self.attention)))
+        self.mixed = self._rows(self.attention @ self.context)
+        self.mixed *= self.scale
+
+        summed = self._times(self.mixed, weights.values)
+        summed += self.own
+        self.hidden = np.tanh(summed, out=summed)
+        logits = self._times(self.hidden, weights.output)
         self.odds = np.exp(logits, out=logits)
         self.odds_sums = self.odds @ model.class_shares
         self.chosen = np.arange(0, logits.size, shape.classes) + windows.targets
@@ -200,37 +210,55 @@ class _Pass:
     def gradient(self) -> np.ndarray:
         """Backpropagation. ``by_x`` is the loss's derivative by ``x``."""
         shape, weights, shares = self.model.shape, self.weights, self.model.class_shares
-        flat = np.empty_like(self.model.flat)
+        flat = np.zeros_like(self.model.flat)
         gradient = shape.split(flat)
 
         # Scaled by a row's factor and a class's share, this is the derivative by the logits.
-        errors, factors = self.odds, (self.windows.is_real / self.odds_sums)[:, None]
+        errors, factors = self.odds, self._widened(self.windows.is_real / self.odds_sums)
         errors.reshape(-1)[self.chosen] -= self.odds_sums / shares.take(self.windows.targets)
-        gradient.output[:] = (self.hidden * factors).T @ errors * shares
-        by_sum = errors @ np.ascontiguousarray((weights.output * shares).T)
-        by_sum *= (1 - np.square(self.hidden)) * factors
-
-        by_mix = by_sum / self.attention_sums
-        by_values = self._folded(self.attention.mT @ self._blocks(by_mix))
-        by_scores = self._blocks(by_mix) @ self.values.mT
-        ones = np.ones((shape.dimensions, 2 * shape.stride), by_mix.dtype)
-        by_scores -= self._blocks((by_mix * self.attended) @ ones)
+        scaled = self.hidden * factors
+        gradient.output[:] = self._outer_sum(scaled, errors) * shares
+        scaled *= self.hidden
+        factors -= scaled
+        by_summed = self._times(errors, (weights.output * shares).T)
+        by_summed *= factors
+
+        gradient.values[:] = self._outer_sum(self.mixed, by_summed)
+        by_mixed = self._times(by_summed, weights.values.T)
+        by_mixed *= self.scale
+        by_scores = self._blocks(by_mixed) @ self.context_columns
+        by_scores -= self._blocks(_row_sums(by_mixed * self.mixed)[:, None])
         by_scores *= self.attention
-        by_queries = self._rows(by_scores @ self.keys)
-        by_keys = self._folded(by_scores.mT @ self.queries)
-        distances = shape.distances.clip(0).ravel()
-        gradient.distance_bias[:] = np.bincount(distances, by_scores.sum(axis=0).ravel())
-
-        gradient.queries[:] = self.own.T @ by_queries
-        gradient.keys[:] = self.embedded.T @ by_keys
-        gradient.values[:] = self.embedded.T @ by_values
-        by_embedded = by_keys @ weights.keys.T.copy() + by_values @ weights.values.T.copy()
-        by_embedded[shape.stride :] += by_sum + by_queries @ weights.queries.T.copy()
-        cells = (self.windows.inputs * shape.dimensions)[:, None] + np.arange(shape.dimensions)
-        table = gradient.embeddings.reshape(-1)
-        table[:] = np.bincount(cells.ravel(), by_embedded.ravel(), len(table))
+        by_distance = _row_sums(by_scores.reshape(len(by_scores), -1).T)
+        gradient.distance_bias[:] = np.bincount(shape.distances.clip(0).ravel(), by_distance)
+
+        by_probes = self._rows(by_scores @ self.context)
+        by_product = self._outer_sum(self.own, by_probes)
+        gradient.queries[:] = by_product @ weights.keys
+        gradient.keys[:] = by_product.T @ weights.queries
+        by_summed += self._times(by_probes, weights.keys @ weights.queries.T)
+        by_context = self.attention.mT @ self._blocks(by_mixed)
+        by_context += by_scores.mT @ self.probes
+        by_embedded = self._folded(by_context)
+        by_embedded[shape.stride :] += by_summed
+        cells = shape.embedding_cells.take(self.windows.inputs, axis=0)
+        np.add.at(gradient.embeddings.reshape(-1), cells.ravel(), by_embedded.ravel())
         return flat
 
+    def _widened(self, per_token: np.ndarray) -> np.ndarray:
+        return per_token.repeat(self.model.shape.dimensions).reshape(len(per_token), -1)
+
+    def _times(self, rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        return self._rows(self._in_tiles(rows) @ np.ascontiguousarray(matrix))
+
+    def _outer_sum(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (self._in_tiles(left).mT @ self._in_tiles(right)).sum(axis=0)
+
+    @staticmethod
+    def _in_tiles(rows: np.ndarray) -> np.ndarray:
+        """BLAS multiplies small matrices where they lie, but first repacks tall ones."""
+        return rows.reshape(-1, math.gcd(len(rows), _TILE_ROWS), rows.shape[1])
+
     def _blocks(self, rows: np.ndarray) -> np.ndarray:
         return rows.reshape(-1, self.model.shape.stride, rows.shape[1])
 
@@ -251,3 +279,7 @@ class _Pass:
     @staticmethod
     def _rows(blocks: np.ndarray) -> np.ndarray:
         return blocks.reshape(-1, blocks.shape[2])
+
+
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
