@@ -2,9 +2,10 @@
 
 import os
 import re
+import string
 import struct
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import batched, islice
 from pathlib import Path
 
@@ -22,6 +23,7 @@ _BYTES_PER_ENTRY = 140
 _WORDS_PER_CALL = 512
 
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_SMALL_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 # Text that shows whether a tokenizer heeds case or looks across white space or punctuation.
 _PROBE = " It's 12 34,  A\tb\nc\r\n\nd\x0be\x0cf . 's \u0301e ΟΣ Σ ! ? The End. Café, etc. "
@@ -104,11 +106,12 @@ class _Encoder:
         return found
 
     def _pack_new(self, words: list[str]) -> dict[str, bytes]:
-        """A word of only a to z needs no normalising or splitting, and goes to the model as is."""
+        """A word of small letters needs no normalising or splitting, and goes to the model."""
         packed, others, model, kind = {}, [], self.tokenizer.model, self.dtype.char
         for word in words:
-            if word.isascii() and word.isalpha() and word.islower():
-                ids = [token.id for token in model.tokenize(word)]
+            if not word.strip(_SMALL_LETTERS):
+                spelled = word if word.isascii() else word.translate(self._letters_for_model)
+                ids = [token.id for token in model.tokenize(spelled)]
                 packed[word] = struct.pack(f"<{len(ids)}{kind}", *ids)
             else:
                 others.append(word)
@@ -116,6 +119,12 @@ class _Encoder:
             packed.update(zip(some, self._pack_words(list(some))))
         return packed
 
+    @cached_property
+    def _letters_for_model(self) -> dict[int, str]:
+        if not (splitter := self.tokenizer.pre_tokenizer):
+            return {}
+        return {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _SMALL_LETTERS}
+
     def _pack_text(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, self.dtype).tobytes()

@@ -35,7 +35,9 @@ def test_any_text_gets_the_ids_of_the_library(monkeypatch):
         assert_encodes_like_the_library(vocabulary(), tokenizer, texts)
 
     check()
-    assert_encodes_like_the_library(vocabulary(), tokenizer, [*ODD_TEXTS, "<|ENDOFTEXT|>."])
+    every_letter = " ".join(f"{chr(code)}a{chr(code)}." for code in range(0x180))
+    odd_texts = [*ODD_TEXTS, "<|ENDOFTEXT|>.", every_letter]
+    assert_encodes_like_the_library(vocabulary(), tokenizer, odd_texts)
 
 
 def test_a_tokenizer_that_keeps_case_and_spaces_sees_whole_texts():
