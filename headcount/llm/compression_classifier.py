@@ -66,18 +66,17 @@ class Classifier:
         words = coded_words(texts)
         distinct = _first_of_near_copies(words)
         words, is_toxic = words.take(distinct), is_toxic[distinct]
-        prior = np.log(toxic_share / (1 - toxic_share))
         if is_toxic.all() or not is_toxic.any():
+            prior = np.log(toxic_share / (1 - toxic_share))
             return cls(Dictionaries(b"", b""), 1, np.append(prior, np.zeros(len(_STRETCHES))))
 
         sample, calibrations = _Sample(words, is_toxic), []
         for evidence in _EVIDENCE_LEVELS:
             margins, labels = sample.unseen_margins(evidence)
             least_margin = _best_cut(margins.values, labels[margins.owners()])
-            loss, weights = _logistic_fit(_features(margins, least_margin), labels)
+            loss, weights = _logistic_fit(_features(margins, least_margin), labels, toxic_share)
             calibrations.append((loss, evidence, least_margin, weights))
         _, evidence, least_margin, weights = min(calibrations)
-        weights[0] += prior - np.log(is_toxic.sum() / (~is_toxic).sum())
         return cls(sample.train(np.ones(len(words), bool), evidence), least_margin, weights)
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -185,18 +184,25 @@ def _features(margins: Ragged, least_margin: int) -> np.ndarray:
     return np.column_stack(columns)
 
 
-def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The loss and weights of a ridge logistic regression in which no evidence lowers a score."""
+def _logistic_fit(
+    features: np.ndarray, labels: np.ndarray, share: float
+) -> tuple[float, np.ndarray]:
+    """The loss and weights of a ridge logistic regression in which no evidence lowers a score.
+
+    Examples are weighted so that the true labels have this ``share``, as they do in the corpus.
+    """
+    counts = np.where(labels, share / labels.mean(), (1 - share) / (1 - labels.mean()))
     active = np.ones(features.shape[1], bool)
+    ridge = np.diag(np.append(1e-6, np.full(len(active) - 1, 0.03)))
     while True:
         used, weights = features * active, np.zeros(len(active))
-        ridge = np.diag(np.append(1e-6, np.full(len(active) - 1, 0.1)))
         for _ in range(30):
             chances = _sigmoid(used @ weights)
-            curvature = used.T * (chances * (1 - chances)) @ used + ridge
-            weights -= np.linalg.solve(curvature, used.T @ (chances - labels) + ridge @ weights)
+            slope = used.T @ (counts * (chances - labels)) + ridge @ weights
+            curvature = used.T * (counts * chances * (1 - chances)) @ used + ridge
+            weights -= np.linalg.solve(curvature, slope)
         if weights[1:].min() >= 0:
-            return np.logaddexp(0, np.where(labels, -1, 1) * (used @ weights)).sum(), weights
+            return counts @ np.logaddexp(0, np.where(labels, -1, 1) * (used @ weights)), weights
         active[1 + weights[1:].argmin()] = False
 
 

@@ -19,8 +19,8 @@ CUTOFF = 0.5
 def train(
     documents: DataFrame,
     labels: DataFrame,
-    sample_rows: int = 2500,
-    sample_bytes: int = 12 << 20,
+    sample_rows: int = 10_000,
+    sample_bytes: int = 10 << 20,
     seed: int = 0,
 ) -> Classifier:
     """Fit a classifier to the texts of the documents that ``labels`` marks as ``toxic`` 1 or 0.
