@@ -1,9 +1,12 @@
 """The corpus tables and their declared schemas."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.sources.tables import on_all_cores, table_path
+from headcount.sources import files
+from headcount.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -14,6 +17,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_SMALL_BYTES_PER_CORE = 32 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables in ``folder``."""
@@ -24,7 +29,17 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``: a null text is empty, and a row without an id is left out."""
     text = F.coalesce("text", F.lit("")).alias("text")
     texts = documents.select(F.col("doc_id").cast("long"), text).dropna(subset="doc_id")
-    return on_all_cores(texts, ["doc_id"])
+    return spread(texts, "doc_id")
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out the rows of a few small files, which would leave most cores idle."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(paths) < cores:
+        return rows
+    size = sum(files.size(spark, unquote(path)) for path in paths)
+    return rows.repartition(cores, key) if size < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.llm.compression_classifier import Classifier
+from headcount.llm.tables import spread
 from headcount.sources.scratch import settle
-from headcount.sources.tables import on_all_cores
 from headcount.sources.tasks import release_memory, supply_library
 
 CUTOFF = 0.5
@@ -70,12 +70,11 @@ def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:
     Only the text decides a score. Repeated rows and rows without an id are scored like any other,
     other columns are ignored, and no rows give no rows.
     """
-    texts = on_all_cores(documents.select("doc_id", "text"), ["doc_id"])
+    texts = spread(documents.select("doc_id", "text"), "doc_id")
     scored = texts.select("doc_id", toxicity(texts.sparkSession, classifier).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= CUTOFF).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, classifier: Classifier) -> DataFrame:
     """The rows that score below the cutoff, with all their columns."""
-    spread = on_all_cores(documents, ["doc_id"])
-    return spread.where(toxicity(documents.sparkSession, classifier) < CUTOFF)
+    return spread(documents, "doc_id").where(toxicity(documents.sparkSession, classifier) < CUTOFF)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from headcount.llm.words import Ragged, split_words
 from headcount.llm.workers import in_slices
+from headcount.operators.skew import salted_join
 from headcount.sources.scratch import settle
 from headcount.sources.tasks import Batches, map_batches
 
@@ -52,10 +53,9 @@ def score(texts: DataFrame, keys: list[str], common_words: int = 500_000) -> Dat
     schema += ", n_tokens long, n_known long, logs double, rare array<string>"
     partly = map_batches(keyed, partial(_score_common, shared), schema)
     partly = settle(partly.dropDuplicates(keys), "common-words")
-    rare = (
-        partly.select(*keys, F.explode("rare").alias("word"))
-        .join(counts, "word")
-        .select(*keys, F.lit(1).alias("n_known"), F.log10(F.col("uses") + 1).alias("logs"))
+    rare = partly.select(*keys, F.explode("rare").alias("word"))
+    rare = salted_join(rare, counts, ["word"], deal_by=keys[0]).select(
+        *keys, F.lit(1).alias("n_known"), F.log10(F.col("uses") + 1).alias("logs")
     )
     log_denominator = F.log10(F.lit(tokens + words + 1))
     return (
