@@ -4,9 +4,13 @@ Texts that share a subtree of the forest have to meet. Near copies share most of
 sending a text to each would move it dozens of times. So every text picks one *home*, named after
 the lowest-hashing text that it shares a subtree with, and travels once to each home that it has to
 meet. A group of near copies mostly has a single home.
+
+Comparing a crowded home with itself would cost the square of its size. Its texts are first held
+against one of them, and those close enough form its *core*, within which nothing is compared.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,7 @@ from headcount.sources.tasks import Batches, map_batches
 
 _SKETCHES = "id long, digest binary, shingles long, subtrees array<long>"
 _SHINGLES_PER_BLOCK_ROW = 768
+_CROWDED_BLOCKS = 4
 
 
 def similar_documents(
@@ -41,7 +46,8 @@ def similar_documents(
     smallest SHA-256. A row without an id is left out, other columns are ignored, and no rows give
     no rows.
     """
-    return _classes(documents, forest, block_rows).select("doc_id", "class_id", "n_links", "kept")
+    classes = _classes(documents, forest, block_rows, count_links=True)
+    return classes.select("doc_id", "class_id", "n_links", "kept")
 
 
 def drop_near_duplicates(
@@ -51,7 +57,7 @@ def drop_near_duplicates(
 
     If the kept id has several rows, one with the smallest text stays. Rows without an id all stay.
     """
-    classes = _classes(documents, forest, block_rows)
+    classes = _classes(documents, forest, block_rows, count_links=False)
     surplus = settle(classes.where(~F.col("kept") | (F.col("rows") > 1)))
     unique, repeated = without_ids(documents, surplus), surplus.where("kept")
     if repeated.isEmpty():
@@ -61,25 +67,35 @@ def drop_near_duplicates(
     return unique.union(chosen.select("row.*"))
 
 
-def _classes(documents: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
+def _classes(documents: DataFrame, forest: Forest, block_rows: int, count_links: bool) -> DataFrame:
+    """Unless links are counted, a core need only be connected, and ``n_links`` means nothing."""
     texts = texts_by_id(documents).toDF("id", "text")
     sketch = partial(_sketch, forest)
     members, originals = fold_copies(
         map_batches(texts.withColumn("digest", _digest()), sketch, _SKETCHES)
     )
-    travelling = (
-        look_up(texts, _itineraries(originals, block_rows), ["id"], deal_by="text")
-        .where(F.col("digest") == _digest())
-        .dropDuplicates(["id"])
-        .select("id", "copies", "text", "home", "blocks", F.inline("partners"))
-    )
-    classes = link_classes(members, originals, compare_in_tiles(travelling, forest.links))
+    share = F.greatest(F.lit(1), F.col("shingles") / _SHINGLES_PER_BLOCK_ROW) / block_rows
+    housed = _housed(originals)
+    placed, reports = with_blocks(housed, share).withColumn("in_core", F.lit(False)), []
+
+    crowded = placed.where(F.col("blocks") >= _CROWDED_BLOCKS).drop("subtrees")
+    if not crowded.isEmpty():
+        cores = _cores(_with_texts(crowded, texts), partial(forest.core, all_linked=count_links))
+        in_core = F.col("root").isNotNull()
+        moved = {"in_core": in_core, "home": F.xxhash64("home", in_core)}
+        placed = with_blocks(settle(housed.join(cores, "id", "left").withColumns(moved)), share)
+        reports.append(cores)
+
+    travelling = _with_texts(_itineraries(placed), texts)
+    travelling = travelling.select("id", "copies", "text", "home", "blocks", F.inline("partners"))
+    reports.append(compare_in_tiles(travelling, forest.links))
+    classes = link_classes(members, originals, reduce(DataFrame.unionByName, reports))
     classes = classes.withColumn("kept", F.col("id") == F.col("class_id"))
     return classes.withColumnRenamed("id", "doc_id")
 
 
-def _itineraries(originals: DataFrame, block_rows: int) -> DataFrame:
-    """The ``home`` and the ``partners`` of every text that shares a subtree with another."""
+def _housed(originals: DataFrame) -> DataFrame:
+    """Every text that shares ``subtrees`` with another, and its ``home``."""
     entries = originals.withColumn("subtree", F.explode("subtrees")).drop("subtrees")
     shared = settle(
         entries.groupBy("subtree")
@@ -87,22 +103,55 @@ def _itineraries(originals: DataFrame, block_rows: int) -> DataFrame:
         .where(F.col("texts") > 1)
         .drop("texts")
     )
-    housed = settle(
+    return settle(
         look_up(entries, shared, ["subtree"], deal_by="id")
         .groupBy("id", "digest", "copies", "shingles")
         .agg(F.min("home").alias("home"), F.collect_list("subtree").alias("subtrees"))
     )
-    share = F.greatest(F.lit(1), F.col("shingles") / _SHINGLES_PER_BLOCK_ROW) / block_rows
-    placed = with_blocks(housed, share).withColumn("subtree", F.explode("subtrees"))
+
+
+def _cores(crowded: DataFrame, find_core: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Each ``id`` in a core, with its ``links`` within the core and the ``root`` it lies around."""
+
+    def members(block: pa.Table) -> pa.Table:
+        block = block.sort_by("is_member")
+        core = block.filter(find_core(block) & block["is_member"].to_numpy())
+        root = pa.repeat(block["id"][0], len(core))
+        return core.select(["id", "copies"]).append_column("root", root)
+
+    crowded = settle(crowded.select("home", "blocks", "id", "copies", "text"))
+    roots = (
+        crowded.groupBy("home", "blocks")
+        .agg(F.min_by(F.struct("id", "copies", "text"), F.xxhash64("id")).alias("root"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("home", "root.*", "block", F.lit(False).alias("is_member"))
+    )
+    dealt = {"block": F.pmod(F.xxhash64("id", "home"), "blocks"), "is_member": F.lit(True)}
+    blocks = crowded.withColumns(dealt).drop("blocks").unionByName(roots).groupBy("home", "block")
+    cores = settle(blocks.applyInArrow(members, "id long, copies long, root long"))
+    sizes = cores.groupBy("root").agg(F.sum("copies").alias("size"))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return look_up(cores, sizes, ["root"], deal_by="id").select("id", links, "root")
+
+
+def _itineraries(placed: DataFrame) -> DataFrame:
+    """The ``partners`` of each text: the homes of those that it shares a subtree with."""
+    entries = placed.withColumn("subtree", F.explode("subtrees"))
     partner = F.struct(F.col("home").alias("partner"), F.col("blocks").alias("partner_blocks"))
-    present = settle(placed.select("subtree", partner.alias("partner")).distinct())
+    present = settle(entries.select("subtree", partner.alias("partner")).distinct())
     return settle(
-        look_up(placed, present, ["subtree"], deal_by="id")
+        look_up(entries, present, ["subtree"], deal_by="id")
+        .where(~F.col("in_core") | (F.col("partner.partner") != F.col("home")))
         .groupBy("id", "digest", "copies", "home", "blocks")
         .agg(F.collect_set("partner").alias("partners"))
     )
 
 
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    joined = look_up(texts, wanted, ["id"], deal_by="text")
+    return joined.where(F.col("digest") == _digest()).dropDuplicates(["id"])
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 

@@ -85,8 +85,7 @@ class Forest:
         The climb ends when nothing is left to meet, or when with chance ``recall`` none of the
         tile's links is missing. The more links it finds, the shorter the prefixes therefore get.
         """
-        texts = tile.rows["text"].combine_chunks()
-        shingles = Ragged.joined([self.shingles(texts[span]) for span in value_spans(texts)])
+        shingles = self._shingles_of_rows(tile.rows)
         tries, sets = _Tries(self.labels(shingles)), _Sets(shingles)
         unmet = tile.open_pairs()
         linked = np.zeros_like(unmet)
@@ -101,6 +100,23 @@ class Forest:
         rows, columns = np.nonzero(linked)
         return tile.left[rows], tile.right[columns]
 
+    def core(self, rows: pa.Table, all_linked: bool) -> np.ndarray:
+        """Which texts are connected to the first, or with ``all_linked`` each to all the others.
+
+        Jaccard distance is a metric, so two texts within half the allowed distance of the first
+        are within all of it of each other.
+        """
+        everyone = np.arange(len(rows))
+        similarity = _Sets(self._shingles_of_rows(rows)).jaccard(0 * everyone, everyone)
+        near = similarity >= ((1 + self.threshold) / 2 if all_linked else self.threshold)
+        if not (all_linked or near.all()):
+            near[self.links(Tile(rows, everyone[~near], everyone[near]))[0]] = True
+        return near
+
+    def _shingles_of_rows(self, rows: pa.Table) -> Ragged:
+        texts = rows["text"].combine_chunks()
+        return Ragged.joined([self.shingles(texts[span]) for span in value_spans(texts)])
+
     @cached_property
     def _multipliers(self) -> np.ndarray:
         random = np.random.default_rng(self.seed)

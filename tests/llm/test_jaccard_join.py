@@ -24,6 +24,7 @@ def planted_texts() -> list[str | None]:
     lists = [
         *(edited(dice, base, dice.choice([1, 1, 2, 3, 8])) for _ in range(60)),
         *[prose(dice, 30)] * 70,
+        *(chain[::-2] + prose(dice, dice.choice([1, 2, 9, 20, 30, 45])) for _ in range(70)),
         *(passage + prose(dice, dice.randrange(3, 40)) for _ in range(40)),
         *(chain[start : start + 100] for start in range(0, 300, 8)),
         *(prose(dice, dice.randrange(1, 80)) for _ in range(40)),
@@ -52,6 +53,22 @@ def test_classes_and_links_are_those_of_all_pairs(spark, request, large):
     assert rows_of(found) == bag(*((key, *own, key == own[0]) for key, own in expected.items()))
 
 
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    dice, compared, compare = random.Random(6), [], jaccard_join.compare_in_tiles
+
+    def counted(rows, find_links):
+        compared.append(rows.count())
+        return compare(rows, find_links)
+
+    monkeypatch.setattr(jaccard_join, "compare_in_tiles", counted)
+    base = prose(dice, 200)
+    lists = [*(edited(dice, base, 2) for _ in range(2000)), prose(dice, 200)]
+    given = documents(spark, enumerate(map(" ".join, lists)))
+    kept = jaccard_join.drop_near_duplicates(given, block_rows=100)
+    assert rows_of(kept.select("doc_id")) == bag((0,), (2000,))
+    assert compared == [0]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = " ".join(prose(random.Random(3), 80))
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (9, "b"), (9, "a"), (None, text)]
