@@ -57,7 +57,7 @@ def feed_catch_up(
     log.append(read_table(spark, folder, "rsvp_log"))
     first_new = relay.publish(read_table(spark, folder, "feed_lines"), log)
     store, run_ms = ReportStore(spark, new_folder(spark, "reports")), reports.run_at(run_time)
-    hourly.store_run(run_time, log.read(), store)
+    hourly.run_hourly_reports(run_time, log.read(), store)
 
     def stored(report: reports.Report) -> DataFrame:
         return report_rows(store.read_run(run_ms, [report]), report).drop("run_ms")
