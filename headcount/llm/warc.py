@@ -8,7 +8,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 from typing import BinaryIO
 
@@ -28,8 +28,12 @@ Fields = list[tuple[str, str]]
 
 INDEX = "record_id string, file string, offset long, length long"
 
-_END_OF_FIELDS = re.compile(rb"\r?\n\r?\n")
+_END_OF_FIELDS = re.compile(rb"\n\r?\n")
+_FIELD = re.compile(r"\n([^:\s]++)[ \t]*+:[ \t]*+((?:.*[^ \t\r\n])?)")
 _CONTINUATION = re.compile(r"\r?\n[ \t]+")
+_LENGTH = re.compile(rb"\ncontent-length:[ \t]*+([0-9]+)", re.IGNORECASE)
+_RECORD_ID = re.compile(rb"\n(?:warc-record-id:[ \t]*+(\S+)|\r?\n)", re.IGNORECASE)
+_BLANK_LINES = re.compile(rb"[\r\n]*+")
 _READ_BYTES = 4 << 20
 
 
@@ -50,7 +54,11 @@ class Record:
         return cls(fields, rest[: int(length)])
 
     def __getitem__(self, name: str) -> str | None:
-        return field(self.fields, name)
+        return self._by_name.get(name.lower())
+
+    @cached_property
+    def _by_name(self) -> dict[str, str]:
+        return {name.lower(): value for name, value in reversed(self.fields)}
 
     def __bytes__(self) -> bytes:
         """Line breaks in values are percent-encoded, so that no value can forge a field."""
@@ -63,10 +71,10 @@ class Record:
 def split_message(raw: bytes) -> tuple[str, Fields, bytes]:
     """The first line, the fields and the rest of a WARC record or an HTTP message."""
     head, *rest = _END_OF_FIELDS.split(raw, maxsplit=1)
-    first, *lines = _CONTINUATION.sub(" ", head.decode(errors="replace")).split("\n")
-    parts = (line.partition(":") for line in lines)
-    fields = [(name.strip(), value.strip(" \t\r")) for name, colon, value in parts if colon]
-    return first.strip(), fields, rest[0] if rest else b""
+    text = head.decode(errors="replace")
+    if "\n " in text or "\n\t" in text:
+        text = _CONTINUATION.sub(" ", text)
+    return text.partition("\n")[0].strip(), _FIELD.findall(text), rest[0] if rest else b""
 
 
 def field(fields: Fields, name: str) -> str | None:
@@ -114,7 +122,8 @@ def _write_archive(folder: str, level: int, batches: Batches) -> Batches:
             members = [zlib.compress(record, level, wbits=31) for record in records]
             offsets = written + offsets_of([len(member) for member in members])
             written += file.write(b"".join(members))
-            ids = [field(split_message(record)[1], "WARC-Record-ID") for record in records]
+            ids = [found and found[1] for found in map(_RECORD_ID.search, records)]
+            ids = [raw and raw.decode(errors="replace") for raw in ids]
             yield pa.record_batch(
                 {
                     "record_id": pa.array(ids, pa.string()),
@@ -130,29 +139,27 @@ def _read_archives(batches: Batches) -> Batches:
         with open_file(path) as file:
             stream = io.BufferedReader(file, _READ_BYTES)
             is_gzip = stream.peek(2).startswith(b"\x1f\x8b")
-            records, size = [], 0
-            for record in _records_in(gzip.GzipFile(fileobj=stream) if is_gzip else stream):
-                records.append(record)
-                size += len(record)
-                if size >= _READ_BYTES:
-                    yield pa.record_batch({"record": records})
-                    records, size = [], 0
-            yield pa.record_batch({"record": pa.array(records, pa.binary())})
-
-
-def _records_in(stream: BinaryIO) -> Iterator[bytes]:
-    lines, length = [], None
-    while line := stream.readline(_READ_BYTES):
-        if line.strip():
-            lines.append(line)
-            if line[:15].lower() == b"content-length:":
-                length = int(line[15:])
-        elif lines:
-            if not lines[0].startswith(b"WARC/") or length is None or length < 0:
+            for records in _runs_of_records(gzip.GzipFile(fileobj=stream) if is_gzip else stream):
+                yield pa.record_batch({"record": pa.array(records, pa.binary())})
+
+
+def _runs_of_records(stream: BinaryIO) -> Iterator[list[bytes]]:
+    held = b""
+    while more := stream.read(max(_READ_BYTES, len(held))):
+        held, records, start = held + more, [], 0
+        while True:
+            start = _BLANK_LINES.match(held, start).end()
+            if not b"WARC/".startswith(held[start : start + 5]):
                 raise ValueError("not a WARC record")
-            if len(block := stream.read(length)) < length:
+            if not (fields_end := _END_OF_FIELDS.search(held, start)):
+                break
+            if not (length := _LENGTH.search(held, start, fields_end.start())):
+                raise ValueError("a WARC record has no length")
+            if (end := fields_end.end() + int(length[1])) > len(held):
                 break
-            yield b"".join([*lines, line, block, b"\r\n\r\n"])
-            lines, length = [], None
-    if lines:
+            records.append(held[start:end] + b"\r\n\r\n")
+            start = end
+        held = held[start:]
+        yield records
+    if held:
         raise ValueError("the last WARC record is cut off")

@@ -56,9 +56,10 @@ def _derive(most_bytes: int, batches: Batches) -> Batches:
     for batch in in_slices(batches, "record"):
         sources = batch["record"].to_pylist()
         derived = [record for raw in sources for record in _derivatives(raw or b"", most_bytes)]
+        types = [field(record.fields, "WARC-Type") for record in derived]
         yield pa.record_batch(
             {
-                "record_type": pa.array([record["WARC-Type"] for record in derived], pa.string()),
+                "record_type": pa.array(types, pa.string()),
                 "record": pa.array([bytes(record) for record in derived], pa.binary()),
             }
         )
@@ -131,7 +132,6 @@ def _derived(record_type: str, links: Fields, content_type: str, block: bytes) -
 def _describe(batches: Batches) -> Batches:
     for batch in in_slices(batches, "record"):
         records = [Record.parse(raw) for raw in batch["record"].to_pylist()]
-        found = [{name.lower(): value for name, value in record.fields} for record in records]
-        columns = {column: [own.get(name) for own in found] for column, name in _DESCRIBED.items()}
+        columns = {column: [own[name] for own in records] for column, name in _DESCRIBED.items()}
         columns["content"] = [record.block.decode(errors="replace") for record in records]
         yield pa.record_batch({name: pa.array(own, pa.string()) for name, own in columns.items()})

@@ -1,6 +1,7 @@
 """WARC files and their derivatives. All pages and responses are made up for the tests."""
 
 import gzip
+import io
 import json
 import time
 from pathlib import Path
@@ -109,6 +110,13 @@ def test_a_plain_file_is_read_and_a_cut_off_one_fails(spark, tmp_path):
         warc.read_archives(paths).collect()
 
 
+@pytest.mark.parametrize("read_bytes", [1, 7, 100])
+def test_records_are_found_wherever_a_read_ends(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc, "_READ_BYTES", read_bytes)
+    values = [response("a", b"\r\n" * length) for length in range(40)]
+    assert sum(warc._runs_of_records(io.BytesIO(b"".join(values))), []) == values
+
+
 def test_no_responses_give_no_records(spark, tmp_path):
     index = warc.write_archives(warc_derivatives.derive(records(spark, [])), str(tmp_path))
     assert warc_derivatives.describe(warc.read_archives(index)).collect() == []
