@@ -1,5 +1,7 @@
 """From raw documents to training batches: drop toxic, duplicate and leaking texts, then pack."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headcount.llm import decontamination, jaccard_join, packing, toxicity
@@ -44,3 +46,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the batches, in Parquet")
+    given = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    run(builder.getOrCreate(), given.tables).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
