@@ -37,7 +37,7 @@ words AS (
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(greatest(len(words) - 4, 1)),
-        n -> coalesce(array_to_string(words[n + 1:n + 5], ' '), ''))) AS shingle
+        lambda n: coalesce(array_to_string(words[n + 1:n + 5], ' '), ''))) AS shingle
     FROM words
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
@@ -93,8 +93,8 @@ EMBEDDING_COMPONENTS_SQL = """
 WITH RECURSIVE
 usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-      AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ),
 links AS (
     SELECT vec_id, vec_id AS partner FROM embeddings
@@ -128,7 +128,7 @@ words AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id, item_id, unnest(list_transform(
-        range(len(words) - 4), n -> array_to_string(words[n + 1:n + 5], ' '))) AS shingle
+        range(len(words) - 4), lambda n: array_to_string(words[n + 1:n + 5], ' '))) AS shingle
     FROM words
 ),
 items AS (
