@@ -3,10 +3,10 @@
 import os
 import re
 import string
-import struct
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import batched, islice
+from functools import cached_property, lru_cache, partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from headcount.llm.words import Ragged, split_words
+from headcount.llm.word_numbers import WordNumbers
+from headcount.llm.words import Ragged, offsets_of
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 140
-_WORDS_PER_CALL = 512
+_REMEMBERED_BYTES = 160 << 20
+_WORDS_PER_CALL = 256
 
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _SMALL_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -67,57 +67,59 @@ class _Encoder:
         self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
-        added = self.tokenizer.get_added_tokens_decoder().values()
+        self._forget()
+        added, probe = self.tokenizer.get_added_tokens_decoder().values(), pa.array([_PROBE])
         self.by_word = (
             bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
             and all(re.fullmatch(r"[<\[]\S+", token.content) for token in added)
-            and self._encode_by_word(pa.array([_PROBE])).packed() == [self._pack_text(_PROBE)]
+            and self._encode_by_word(probe).packed() == self._encode_whole(probe).packed()
         )
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self.by_word:
-            return self._encode_by_word(texts)
-        return Ragged.unpacked([self._pack_text(text) for text in texts.to_pylist()], self.dtype)
+        return self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> Ragged:
+        encode = partial(self.tokenizer.encode, add_special_tokens=False)
+        rows = [np.array(encode(text).ids, self.dtype).tobytes() for text in texts.to_pylist()]
+        return Ragged.unpacked(rows, self.dtype)
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
-        spellings, words = split_words(texts)
-        # "End." and "end," share the entry of "end", which leaves far fewer to encode.
-        bare = pc.ascii_lower(spellings)
+        # A task that was broken off can leave words without their ids.
+        is_torn = self._spellings.words.count != len(self._spellings.ids)
+        if is_torn or self._spellings.nbytes + self._bare_words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        return self._spellings.encode(texts)
+
+    def _forget(self) -> None:
+        self._spellings = _Memory(self._encode_spellings, self.dtype)
+        self._bare_words = _Memory(self._encode_bare_words, self.dtype)
+
+    def _encode_spellings(self, spellings: pa.Array) -> Ragged:
+        """Both "End." and "end," need just the ids of "end", which leaves far fewer to find."""
+        bare = pc.utf8_lower(spellings)
         bare = pc.replace_substring(pc.replace_substring(bare, ".", " ."), ",", " ,")
         is_plain = pc.match_substring_regex(spellings, _PLAIN_WORD)
-        entries, parts = split_words(pc.if_else(is_plain, bare, spellings))
-        ids = self._look_up(entries.to_numpy(zero_copy_only=False).tolist())
-        return words.expand(parts.expand(Ragged.unpacked(ids, self.dtype)))
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if self.known_bytes > _REMEMBERED_BYTES:
-            # The words met first are mostly the common ones.
-            self.known = dict(islice(self.known.items(), len(self.known) * 3 // 4))
-            self.known_bytes = _size_of(self.known)
-        found = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new = self._pack_new([words[place] for place in missing])
-        for place in missing:
-            found[place] = new[words[place]]
-        self.known |= new
-        self.known_bytes += _size_of(new)
-        return found
-
-    def _pack_new(self, words: list[str]) -> dict[str, bytes]:
-        """A word of small letters needs no normalising or splitting, and goes to the model."""
-        packed, others, model, kind = {}, [], self.tokenizer.model, self.dtype.char
-        for word in words:
-            if not word.strip(_SMALL_LETTERS):
-                spelled = word if word.isascii() else word.translate(self._letters_for_model)
-                ids = [token.id for token in model.tokenize(spelled)]
-                packed[word] = struct.pack(f"<{len(ids)}{kind}", *ids)
-            else:
-                others.append(word)
-        for some in batched(others, _WORDS_PER_CALL):
-            packed.update(zip(some, self._pack_words(list(some))))
-        return packed
+        return self._bare_words.encode(pc.if_else(is_plain, bare, spellings))
+
+    def _encode_bare_words(self, words: pa.Array) -> Ragged:
+        is_simple = pc.equal(pc.utf8_trim(words, _SMALL_LETTERS), "").to_numpy(zero_copy_only=False)
+        words, parts = words.to_numpy(zero_copy_only=False), [Ragged.unpacked([], self.dtype)]
+        parts += map(self._by_model, batched(words[is_simple], _WORDS_PER_CALL))
+        parts += map(self._by_tokenizer, batched(words[~is_simple], _WORDS_PER_CALL))
+        return Ragged.joined(parts).take(np.argsort(~is_simple, kind="stable").argsort())
+
+    def _by_model(self, words: Sequence[str]) -> Ragged:
+        """Words of small letters need no normalising or splitting."""
+        letters = self._letters_for_model
+        spelled = (word if word.isascii() else word.translate(letters) for word in words)
+        tokens = list(map(self.tokenizer.model.tokenize, spelled))
+        ids = np.array([token.id for own in tokens for token in own], self.dtype)
+        return Ragged(ids, offsets_of(list(map(len, tokens))))
+
+    def _by_tokenizer(self, words: Sequence[str]) -> Ragged:
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
+        return Ragged(np.array(encoded.ids, self.dtype), offsets)
 
     @cached_property
     def _letters_for_model(self) -> dict[int, str]:
@@ -125,19 +127,22 @@ class _Encoder:
             return {}
         return {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _SMALL_LETTERS}
 
-    def _pack_text(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
 
-    def _pack_words(self, words: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return Ragged(np.array(encoded.ids, self.dtype), offsets).packed()
+class _Memory:
+    """The ids of every word met so far. Those of new words come from ``encode_new``."""
+
+    def __init__(self, encode_new: Callable[[pa.Array], Ragged], dtype: np.dtype):
+        self.encode_new = encode_new
+        self.words, self.ids = WordNumbers(), Ragged.unpacked([], dtype)
 
+    @property
+    def nbytes(self) -> int:
+        return self.words.nbytes + self.ids.values.nbytes + self.ids.offsets.nbytes
 
-def _size_of(entries: dict[str, bytes]) -> int:
-    content = sum(map(len, entries)) + sum(map(len, entries.values()))
-    return content + _BYTES_PER_ENTRY * len(entries)
+    def encode(self, texts: pa.Array) -> Ragged:
+        numbers, new = self.words.number(texts)
+        self.ids = Ragged.joined([self.ids, self.encode_new(new)])
+        return numbers.expand(self.ids)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

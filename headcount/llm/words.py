@@ -11,7 +11,9 @@ import xxhash
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a run of items starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -30,8 +32,10 @@ class Ragged:
     @classmethod
     def joined(cls, parts: list["Ragged"]) -> "Ragged":
         """The rows of all ``parts``, in order."""
-        lengths = np.concatenate([part.lengths for part in parts])
-        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+        starts = offsets_of([len(part.values) for part in parts])
+        ends = [part.offsets[1:] + start for part, start in zip(parts[1:], starts[1:])]
+        values = np.concatenate([part.values for part in parts])
+        return cls(values, np.concatenate([parts[0].offsets, *ends]))
 
     @classmethod
     def unpacked(cls, rows: list[bytes], dtype: np.dtype) -> "Ragged":
@@ -52,8 +56,9 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The rows with these numbers, or under this mask."""
-        lengths = self.lengths[rows]
-        return Ragged(self.values[ranges(self.offsets[:-1][rows], lengths)], offsets_of(lengths))
+        starts = self.offsets[:-1][rows]
+        lengths = self.offsets[1:][rows] - starts
+        return Ragged(self.values.take(ranges(starts, lengths)), offsets_of(lengths))
 
     def expand(self, table: "Ragged") -> "Ragged":
         """Replace each value with that row of ``table``."""

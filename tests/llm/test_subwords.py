@@ -1,6 +1,7 @@
 """Remembering words must never change what the tokenizer gives."""
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from headcount.llm import subwords
 from headcount.llm.subwords import Vocabulary
+from headcount.llm.word_numbers import WordNumbers
 from headcount.llm.words import split_words
 from headcount.llm.workers import spans
 from tests.llm.corpus import ODD_TEXTS, vocabulary
@@ -25,8 +27,9 @@ def assert_encodes_like_the_library(own: Vocabulary, tokenizer: Tokenizer, texts
         assert np.frombuffer(packed, own.dtype).tolist() == [*expected, own.end_id], text
 
 
-def test_any_text_gets_the_ids_of_the_library(monkeypatch):
-    monkeypatch.setattr(subwords, "_REMEMBERED_BYTES", 5000)
+@pytest.mark.parametrize("remembered_bytes", [0, 1 << 30])
+def test_any_text_gets_the_ids_of_the_library(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(subwords, "_REMEMBERED_BYTES", remembered_bytes)
     tokenizer = Tokenizer.from_str(vocabulary().definition)
 
     @settings(max_examples=150, deadline=None, database=None)
@@ -54,6 +57,17 @@ def test_words_end_at_ascii_white_space_only(texts):
     assert distinct.take(words.values).cast(pa.binary()).to_pylist() == sum(expected, [])
 
 
+def test_words_keep_their_numbers_as_the_table_grows():
+    dice, table, known = random.Random(1), WordNumbers(), []
+    for _ in range(3):
+        words = ["".join(dice.choices("ab\0é", k=dice.randrange(1, 30))) for _ in range(70_000)]
+        numbers, new = table.number(pa.array([None, words[0], "", "\r\n".join(words[1:])]))
+        known += new.to_pylist()
+        assert numbers.lengths.tolist() == [0, 1, 0, len(words) - 1]
+        assert [known[number] for number in numbers.values] == words
+    assert len(known) == len(set(known)) == table.count
+
+
 @pytest.mark.parametrize(
     ("sizes", "bounds"),
     [([], []), ([0, 0], [(0, 2)]), ([3, 50, 2, 4, 9, 1], [(0, 2), (2, 5), (5, 6)])],
