@@ -23,8 +23,10 @@ from headcount.llm.words import Ragged, offsets_of, ranges
 
 _TOKENS_PER_STEP = 4096
 _TILE_ROWS = 256
+# NumPy takes powers of two twice as fast as powers of e.
+_LOG2_E = math.log2(math.e)
 # These bounds keep every exponential within the range of float32.
-_LARGEST_SCORE = 30.0
+_LARGEST_SCORE = 30 * _LOG2_E
 _LARGEST_WEIGHT = 64.0
 
 
@@ -186,9 +188,9 @@ class _Pass:
         self.context_columns = self._overlapping(np.asfortranarray(embedded)).mT
         self.probes = self._blocks(self._times(self.own, weights.queries @ weights.keys.T))
 
-        scores = self.probes @ self.context_columns
+        scores = (self.probes * _LOG2_E) @ self.context_columns
         scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
-        self.attention = np.exp(scores, out=scores)
+        self.attention = np.exp2(scores, out=scores)
         self.attention *= np.exp(weights.distance_bias)[shape.distances] * (shape.distances >= 0)
         self.attention[windows.starts_text, :, : shape.stride] = 0
         self.scale = self._widened(1 / _row_sums(self._rows(self.attention)))
@@ -198,8 +200,8 @@ class _Pass:
         summed = self._times(self.mixed, weights.values)
         summed += self.own
         self.hidden = np.tanh(summed, out=summed)
-        logits = self._times(self.hidden, weights.output)
-        self.odds = np.exp(logits, out=logits)
+        logits = self._times(self.hidden, weights.output * _LOG2_E)
+        self.odds = np.exp2(logits, out=logits)
         self.odds_sums = self.odds @ model.class_shares
         self.chosen = np.arange(0, logits.size, shape.classes) + windows.targets
 
