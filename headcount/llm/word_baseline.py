@@ -86,8 +86,10 @@ def _count(batches: Batches) -> Batches:
 def _score_common(common: Broadcast, batches: Batches) -> Batches:
     for batch in in_slices(batches, "text"):
         distinct, tokens = _tokens(batch["text"])
-        places = pc.index_in(distinct, common.value["word"])
-        uses = common.value["uses"].take(places).fill_null(0).to_numpy()
+        # Arrow hashes the second list anew for every call, so that is the shorter one.
+        places = pc.index_in(common.value["word"], distinct)
+        uses = np.zeros(len(distinct), np.int64)
+        uses[places.drop_null()] = common.value["uses"].filter(places.is_valid())
         logs, starts = np.log10(uses + 1)[tokens.values], tokens.offsets[:-1]
         rare = np.flatnonzero(logs == 0)
         rare_offsets = np.searchsorted(rare, tokens.offsets)
