@@ -20,7 +20,7 @@ def event_versions(records: DataFrame) -> DataFrame:
     runs = _runs_within_slices(sliced)
     version = F.col("run") + F.coalesce("versions_before", F.lit(0))
     return (
-        runs.join(F.broadcast(_seams(runs)), ["event_id", "slice"], "left")
+        runs.join(_seams(runs), ["event_id", "slice"], "left")
         .groupBy("event_id", version.cast("int").alias("version"), "details")
         .agg(
             F.sum("messages").alias("messages"),

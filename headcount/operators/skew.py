@@ -100,7 +100,7 @@ class HotKeys:
         """Add ``slice``, which cuts each hot key into stretches of like size along ``order``.
 
         Slice numbers rise with ``order``; other keys get ``UNSLICED``. There are at most as many
-        slices as hot keys and tasks together, so one small row per slice can be broadcast.
+        slices as hot keys and tasks together.
         """
         whole = rows.withColumn("slice", F.lit(UNSLICED))
         if not self.hashes_by_shares:
@@ -146,7 +146,9 @@ class HotKeys:
             .withColumn("before", running("before").over(earlier))
         )
         within = sliced.withColumn("within", running(column).over(so_far))
-        return within.join(F.broadcast(one_row_per_slice), slice_key, "left")
+        if not self.hashes_by_shares:
+            return within.withColumn("before", F.lit(None))
+        return within.join(one_row_per_slice, slice_key, "left")
 
     def _shares(self) -> Column:
         """Written as SQL, because thousands of literals are slow to hand over one by one."""
