@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from headcount.llm.joins import with_ids, without_ids
 from headcount.llm.links import compare_in_tiles, fold_copies, link_classes, with_blocks
 from headcount.llm.lsh_forest import Forest
-from headcount.llm.tables import texts_by_id
+from headcount.llm.tables import texts_by_id, valid_text
 from headcount.llm.workers import in_slices
 from headcount.operators.skew import look_up
 from headcount.sources.scratch import settle
@@ -55,14 +55,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of ``similar_documents``, with all its columns.
 
-    If the kept id has several rows, one with the smallest text stays. Rows without an id all stay.
+    Of several rows of a kept id, one with the text compared stays. Rows without an id all stay.
     """
     classes = _classes(documents, forest, block_rows, count_links=False)
     surplus = settle(classes.where(~F.col("kept") | (F.col("rows") > 1)))
     unique, repeated = without_ids(documents, surplus), surplus.where("kept")
     if repeated.isEmpty():
         return unique
-    first = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
+    first = F.min_by(F.struct("*"), _digest(valid_text("text"))).alias("row")
     chosen = with_ids(documents, repeated).groupBy("doc_id").agg(first)
     return unique.union(chosen.select("row.*"))
 
@@ -152,8 +152,8 @@ def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.where(F.col("digest") == _digest()).dropDuplicates(["id"])
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
+def _digest(text: Column | str = "text") -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 def _sketch(forest: Forest, batches: Batches) -> Batches:

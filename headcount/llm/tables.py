@@ -27,9 +27,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def texts_by_id(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``: a null text is empty, and a row without an id is left out."""
-    text = F.coalesce("text", F.lit("")).alias("text")
-    texts = documents.select(F.col("doc_id").cast("long"), text).dropna(subset="doc_id")
-    return spread(texts, "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
+    return spread(texts.dropna(subset="doc_id"), "doc_id")
+
+
+def valid_text(text: Column | str) -> Column:
+    """``text`` with null as empty, and U+FFFD for bytes that aren't UTF-8, which Arrow refuses."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

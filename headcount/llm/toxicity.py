@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.llm.compression_classifier import Classifier
-from headcount.llm.tables import spread
+from headcount.llm.tables import spread, valid_text
 from headcount.sources.scratch import settle
 from headcount.sources.tasks import release_memory, supply_library
 
@@ -30,7 +30,7 @@ def train(
     ignored, and an id that is labelled both ways is toxic. If a class has no example, every text
     gets the same score, which without any labels is below the cutoff.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select("doc_id", valid_text("text").alias("text"))
     classes = labels.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")).dropna()
     sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
     labelled = settle(sizes.join(classes, "doc_id"), "labelled")
@@ -61,7 +61,7 @@ def toxicity(spark: SparkSession, classifier: Classifier, text: Column | str = "
             yield pa.array(classifier.score(texts))
             release_memory()
 
-    return chance(text)
+    return chance(valid_text(text))
 
 
 def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:

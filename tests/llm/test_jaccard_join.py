@@ -76,10 +76,16 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     kept = jaccard_join.drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert rows_of(kept.select("doc_id", "text", "kept")) == bag(
-        (3, f"{text} more", "clash"), (9, "a", "clash"), (7, None, "clash"), (None, text, "clash")
+        (3, f"{text} more", "clash"), (9, "b", "clash"), (7, None, "clash"), (None, text, "clash")
     )
 
 
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark):
+    # Made-up texts with a broken byte each.
+    given = spark.sql("VALUES (1, string(X'61FF')), (2, string(X'41FE'))").toDF("doc_id", "text")
+    assert rows_of(jaccard_join.similar_documents(given)) == bag((1, 1, 1, True), (2, 1, 1, False))
+
+
 def test_no_documents_give_no_classes(spark):
     assert jaccard_join.drop_near_duplicates(documents(spark, [])).collect() == []
 
