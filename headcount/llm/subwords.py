@@ -3,7 +3,7 @@
 import os
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
 from itertools import batched
@@ -19,7 +19,7 @@ from headcount.llm.words import Ragged, offsets_of
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_REMEMBERED_BYTES = 160 << 20
+_REMEMBERED_BYTES = 96 << 20
 _WORDS_PER_CALL = 256
 
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
@@ -85,21 +85,26 @@ class _Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         # A task that was broken off can leave words without their ids.
-        is_torn = self._spellings.words.count != len(self._spellings.ids)
-        if is_torn or self._spellings.nbytes + self._bare_words.nbytes > _REMEMBERED_BYTES:
+        is_torn = self._words.count != len(self._ids)
+        held = self._words.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes
+        if is_torn or held > _REMEMBERED_BYTES:
             self._forget()
-        return self._spellings.encode(texts)
+        numbers, new = self._words.number(texts)
+        self._learn(new)
+        return numbers.expand(self._ids)
 
     def _forget(self) -> None:
-        self._spellings = _Memory(self._encode_spellings, self.dtype)
-        self._bare_words = _Memory(self._encode_bare_words, self.dtype)
+        self._words, self._ids = WordNumbers(), Ragged.unpacked([], self.dtype)
 
-    def _encode_spellings(self, spellings: pa.Array) -> Ragged:
+    def _learn(self, new: pa.Array) -> None:
         """Both "End." and "end," need just the ids of "end", which leaves far fewer to find."""
-        bare = pc.utf8_lower(spellings)
-        bare = pc.replace_substring(pc.replace_substring(bare, ".", " ."), ",", " ,")
-        is_plain = pc.match_substring_regex(spellings, _PLAIN_WORD)
-        return self._bare_words.encode(pc.if_else(is_plain, bare, spellings))
+        bare = pc.replace_substring(pc.replace_substring(pc.utf8_lower(new), ".", " ."), ",", " ,")
+        bare = pc.if_else(pc.match_substring_regex(new, _PLAIN_WORD), bare, new)
+        parts, new_parts = self._words.number(bare)
+        of_unchanged = self._encode_bare_words(pc.if_else(pc.equal(bare, new), new, ""))
+        of_parts = self._encode_bare_words(new_parts)
+        of_new = parts.expand(Ragged.joined([self._ids, of_unchanged, of_parts]))
+        self._ids = Ragged.joined([self._ids, of_new, of_parts])
 
     def _encode_bare_words(self, words: pa.Array) -> Ragged:
         is_simple = pc.equal(pc.utf8_trim(words, _SMALL_LETTERS), "").to_numpy(zero_copy_only=False)
@@ -128,21 +133,4 @@ class _Encoder:
         return {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _SMALL_LETTERS}
 
 
-class _Memory:
-    """The ids of every word met so far. Those of new words come from ``encode_new``."""
-
-    def __init__(self, encode_new: Callable[[pa.Array], Ragged], dtype: np.dtype):
-        self.encode_new = encode_new
-        self.words, self.ids = WordNumbers(), Ragged.unpacked([], dtype)
-
-    @property
-    def nbytes(self) -> int:
-        return self.words.nbytes + self.ids.values.nbytes + self.ids.offsets.nbytes
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        numbers, new = self.words.number(texts)
-        self.ids = Ragged.joined([self.ids, self.encode_new(new)])
-        return numbers.expand(self.ids)
-
-
 _encoder = lru_cache(maxsize=1)(_Encoder)

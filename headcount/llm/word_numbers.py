@@ -95,7 +95,7 @@ class WordNumbers:
         keys = np.empty((_KEY_PARTS, capacity), np.uint64)
         if self.count:
             keys[:, : self.count] = self._keys[:, : self.count]
-        self._keys, self._slots = keys, np.full(4 * capacity, -1, np.int32)
+        self._keys, self._slots = keys, np.full(2 * capacity, -1, np.int32)
         numbers, slots = np.arange(self.count), self._first_slots(keys[:, : self.count])
         while len(numbers):
             free = self._slots[slots] < 0
