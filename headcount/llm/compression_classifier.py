@@ -16,6 +16,7 @@ import zstandard
 
 from headcount.llm.words import Ragged, hash_words, offsets_of, ranges, split_words
 from headcount.llm.workers import value_spans
+from headcount.sources.tasks import release_memory
 
 WINDOW_WORDS = 64
 
@@ -63,7 +64,9 @@ class Classifier:
 
         The thresholds are calibrated on margins from dictionaries that haven't seen those texts.
         """
-        words = coded_words(texts)
+        slices = [texts[span] for span in value_spans(texts)] or [texts]
+        words = Ragged.joined([coded_words(some) for some in slices])
+        release_memory()
         distinct = _first_of_near_copies(words)
         words, is_toxic = words.take(distinct), is_toxic[distinct]
         if is_toxic.all() or not is_toxic.any():
@@ -99,11 +102,13 @@ class _Sample:
     """Labelled texts, and which of them hold which word."""
 
     def __init__(self, words: Ragged, is_toxic: np.ndarray):
-        self.words, self.is_toxic, self.owners = words, is_toxic, words.owners()
-        codes, self.word_numbers = np.unique(words.values, return_inverse=True)
-        self.size = max(1, len(codes))
-        uses = pc.unique(pa.array(self.owners * self.size + self.word_numbers)).to_numpy()
-        self.users, self.used = np.divmod(uses, self.size)
+        self.words, self.is_toxic, self.owners = words, is_toxic, words.owners().astype(np.int32)
+        encoded = pa.array(words.values).dictionary_encode()
+        self.word_numbers, self.size = encoded.indices.to_numpy(), max(1, len(encoded.dictionary))
+        uses = self.owners * np.int64(self.size) + self.word_numbers
+        uses.sort()
+        uses = np.delete(uses, np.flatnonzero(uses[1:] == uses[:-1]))
+        self.users, self.used = (part.astype(np.int32) for part in np.divmod(uses, self.size))
 
     def train(self, chosen: np.ndarray, evidence: float) -> Dictionaries:
         classes = [chosen & self.is_toxic, chosen & ~self.is_toxic]
@@ -193,7 +198,7 @@ def _logistic_fit(
     """
     counts = np.where(labels, share / labels.mean(), (1 - share) / (1 - labels.mean()))
     active = np.ones(features.shape[1], bool)
-    ridge = np.diag(np.append(1e-6, np.full(len(active) - 1, 0.03)))
+    ridge = np.diag(np.append(0, np.full(len(active) - 1, 0.03)))
     while True:
         used, weights = features * active, np.zeros(len(active))
         for _ in range(30):

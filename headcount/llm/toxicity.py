@@ -48,7 +48,9 @@ def train(
     sample = texts.where(is_drawn).groupBy("doc_id").agg(F.min("text").alias("text"))
     sample = sample.toArrow().sort_by("doc_id")
     marks = np.array([is_toxic[key] for key in sample["doc_id"].to_pylist()], bool)
-    return Classifier.fit(sample["text"].combine_chunks(), marks, (toxic + 1) / (total + 3))
+    classifier = Classifier.fit(sample["text"].combine_chunks(), marks, (toxic + 1) / (total + 3))
+    release_memory()
+    return classifier
 
 
 def toxicity(spark: SparkSession, classifier: Classifier, text: Column | str = "text") -> Column:
