@@ -5,8 +5,10 @@ sending a text to each would move it dozens of times. So every text picks one *h
 the lowest-hashing text that it shares a subtree with, and travels once to each home that it has to
 meet. A group of near copies mostly has a single home.
 
-Comparing a crowded home with itself would cost the square of its size. Its texts are first held
-against one of them, and those close enough form its *core*, within which nothing is compared.
+Comparing a crowded home with itself would cost the square of its size, so two exact steps of linear
+cost come first. Texts that share no more than a common passage leave, because too many of their
+shingles occur nowhere else. The others are held against one of them, and those close enough form
+the home's *core*, within which nothing is compared.
 """
 
 from collections.abc import Callable
@@ -75,16 +77,18 @@ def _classes(documents: DataFrame, forest: Forest, block_rows: int, count_links:
         map_batches(texts.withColumn("digest", _digest()), sketch, _SKETCHES)
     )
     share = F.greatest(F.lit(1), F.col("shingles") / _SHINGLES_PER_BLOCK_ROW) / block_rows
-    housed = _housed(originals)
-    placed, reports = with_blocks(housed, share).withColumn("in_core", F.lit(False)), []
-
-    crowded = placed.where(F.col("blocks") >= _CROWDED_BLOCKS).drop("subtrees")
-    if not crowded.isEmpty():
-        cores = _cores(_with_texts(crowded, texts), partial(forest.core, all_linked=count_links))
+    is_crowded, reports = F.col("blocks") >= _CROWDED_BLOCKS, []
+    housed = _housed(originals).withColumn("in_core", F.lit(False))
+    placed = with_blocks(housed, share)
+    if has_crowds := not placed.where(is_crowded).isEmpty():
+        housed = settle(_linkable(housed, texts, forest))
+        placed = with_blocks(housed, share)
+    if has_crowds and not placed.where(is_crowded).isEmpty():
+        crowded = _with_texts(placed.where(is_crowded).drop("subtrees"), texts)
+        reports.append(cores := _cores(crowded, partial(forest.core, all_linked=count_links)))
         in_core = F.col("root").isNotNull()
         moved = {"in_core": in_core, "home": F.xxhash64("home", in_core)}
         placed = with_blocks(settle(housed.join(cores, "id", "left").withColumns(moved)), share)
-        reports.append(cores)
 
     travelling = _with_texts(_itineraries(placed), texts)
     travelling = travelling.select("id", "copies", "text", "home", "blocks", F.inline("partners"))
@@ -110,6 +114,21 @@ def _housed(originals: DataFrame) -> DataFrame:
     )
 
 
+def _linkable(housed: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """The texts that share enough shingles with all the others together to reach the threshold."""
+    owned = _with_texts(housed.select("id", "digest"), texts).select("id", "text")
+    unshared = (
+        map_batches(owned, partial(_shingle_owners, forest), "shingle long, id long")
+        .groupBy("shingle")
+        .agg(F.when(F.count("*") == 1, F.max("id")).alias("id"))
+        .groupBy("id")
+        .agg(F.count("*").alias("unshared"))
+    )
+    shared = F.col("shingles") - F.coalesce("unshared", F.lit(0))
+    counted = housed.join(unshared, "id", "left")
+    return counted.where(shared / F.col("shingles") >= forest.threshold).drop("unshared")
+
+
 def _cores(crowded: DataFrame, find_core: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """Each ``id`` in a core, with its ``links`` within the core and the ``root`` it lies around."""
 
@@ -169,3 +188,15 @@ def _sketch(forest: Forest, batches: Batches) -> Batches:
                 "subtrees": pa.ListArray.from_arrays(offsets, keys.ravel()),
             }
         )
+
+
+def _shingle_owners(forest: Forest, batches: Batches) -> Batches:
+    """Each slice's distinct shingles, with the ``id`` of their text if only one has them."""
+    for batch in in_slices(batches, "text"):
+        shingles = forest.shingles(batch["text"])
+        order = shingles.values.argsort(kind="stable")
+        values, owners = shingles.values[order].view(np.int64), shingles.owners()[order]
+        is_last = np.append(values[1:] != values[:-1], True)
+        first, last = owners[np.roll(is_last, 1)], owners[is_last]
+        ids = batch["id"].take(pa.array(first, mask=first != last))
+        yield pa.record_batch({"shingle": values[is_last], "id": ids})

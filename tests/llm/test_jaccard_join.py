@@ -53,7 +53,7 @@ def test_classes_and_links_are_those_of_all_pairs(spark, request, large):
     assert rows_of(found) == bag(*((key, *own, key == own[0]) for key, own in expected.items()))
 
 
-def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+def test_crowds_of_near_copies_or_around_one_passage_are_not_compared(spark, monkeypatch):
     dice, compared, compare = random.Random(6), [], jaccard_join.compare_in_tiles
 
     def counted(rows, find_links):
@@ -61,12 +61,13 @@ def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
         return compare(rows, find_links)
 
     monkeypatch.setattr(jaccard_join, "compare_in_tiles", counted)
-    base = prose(dice, 200)
-    lists = [*(edited(dice, base, 2) for _ in range(2000)), prose(dice, 200)]
+    base, passage = prose(dice, 200), prose(dice, 100)
+    quoting = [passage + prose(dice, 40) for _ in range(1500)]
+    lists = [*quoting, quoting[7][:-1], *(edited(dice, base, 2) for _ in range(2000))]
     given = documents(spark, enumerate(map(" ".join, lists)))
     kept = jaccard_join.drop_near_duplicates(given, block_rows=100)
-    assert rows_of(kept.select("doc_id")) == bag((0,), (2000,))
-    assert compared == [0]
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [*range(1500), 1501]
+    assert compared == [2]
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
