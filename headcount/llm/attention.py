@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
-from headcount.llm.words import Ragged, offsets_of, ranges
+from headcount.llm.words import Ragged, offsets_of
 
 _TOKENS_PER_STEP = 4096
 _TILE_ROWS = 256
@@ -50,6 +50,10 @@ class Shape:
     classes: int = 64
     embeddings: int = 2048
 
+    def __post_init__(self):
+        if self.dimensions % 2:
+            raise ValueError("the number of dimensions must be even")
+
     @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:
         square = (self.dimensions, self.dimensions)
@@ -67,8 +71,8 @@ class Shape:
 
     @cached_property
     def embedding_cells(self) -> np.ndarray:
-        """The flat position of each number in the table of embeddings."""
-        return np.arange(self.embeddings * self.dimensions).reshape(self.embeddings, -1)
+        """The flat position of each pair of numbers in the table of embeddings."""
+        return np.arange(self.embeddings * self.dimensions // 2).reshape(self.embeddings, -1)
 
     def split(self, flat: np.ndarray) -> Weights:
         parts = zip(self._bounds, self._bounds[1:], self._shapes)
@@ -135,10 +139,11 @@ class Model:
     def _windows(self, texts: Ragged) -> Iterator[_Windows]:
         stride = self.shape.stride
         first_blocks = offsets_of(-(-texts.lengths // stride))
-        places = ranges(first_blocks[:-1] * stride, texts.lengths)
-        ids = np.zeros(first_blocks[-1] * stride, texts.values.dtype)
-        is_real, starts_text = np.zeros(len(ids), bool), np.zeros(first_blocks[-1], bool)
-        ids[places], is_real[places], starts_text[first_blocks[:-1]] = texts.values, True, True
+        is_real = np.ones((first_blocks[-1], stride), bool)
+        is_real[first_blocks[1:] - 1] = np.arange(stride) <= (texts.lengths[:, None] - 1) % stride
+        is_real, starts_text = is_real.ravel(), np.zeros(first_blocks[-1], bool)
+        ids = np.zeros(len(is_real), texts.values.dtype)
+        ids[is_real], starts_text[first_blocks[:-1]] = texts.values, True
         previous = np.concatenate([np.zeros(stride + 1, ids.dtype), ids[:-1]])
         previous[(first_blocks[:-1] + 1) * stride] = self.start_id
         blocks = max(1, _TOKENS_PER_STEP // stride)
@@ -229,7 +234,8 @@ class _Pass:
         by_mixed = self._times(by_summed, weights.values.T)
         by_mixed *= self.scale
         by_scores = self._blocks(by_mixed) @ self.context_columns
-        by_scores -= self._blocks(_row_sums(by_mixed * self.mixed)[:, None])
+        ones = np.ones((shape.dimensions, 2 * shape.stride), flat.dtype)
+        by_scores -= self._blocks(self._times(by_mixed * self.mixed, ones))
         by_scores *= self.attention
         by_distance = _row_sums(by_scores.reshape(len(by_scores), -1).T)
         gradient.distance_bias[:] = np.bincount(shape.distances.clip(0).ravel(), by_distance)
@@ -239,12 +245,13 @@ class _Pass:
         gradient.queries[:] = by_product @ weights.keys
         gradient.keys[:] = by_product.T @ weights.queries
         by_summed += self._times(by_probes, weights.keys @ weights.queries.T)
-        by_context = self.attention.mT @ self._blocks(by_mixed)
-        by_context += by_scores.mT @ self.probes
-        by_embedded = self._folded(by_context)
-        by_embedded[shape.stride :] += by_summed
+        by_embedded = np.zeros((len(self.windows.inputs), shape.dimensions), flat.dtype)
+        by_embedded[shape.stride :] = by_summed
+        for mix, by_mix in ((self.attention, self._blocks(by_mixed)), (by_scores, self.probes)):
+            by_embedded[: -shape.stride] += self._rows(mix[:, :, : shape.stride].mT @ by_mix)
+            by_embedded[shape.stride :] += self._rows(mix[:, :, shape.stride :].mT @ by_mix)
         cells = shape.embedding_cells.take(self.windows.inputs, axis=0)
-        np.add.at(gradient.embeddings.reshape(-1), cells.ravel(), by_embedded.ravel())
+        np.add.at(_in_pairs(gradient.embeddings), cells.ravel(), _in_pairs(by_embedded))
         return flat
 
     def _widened(self, per_token: np.ndarray) -> np.ndarray:
@@ -270,14 +277,6 @@ class _Pass:
         count, stride, width = blocks.shape
         return as_strided(blocks, (count - 1, 2 * stride, width), blocks.strides, writeable=False)
 
-    def _folded(self, windows: np.ndarray) -> np.ndarray:
-        """The rows of overlapping windows, summed where they overlap."""
-        count, stride = len(windows), self.model.shape.stride
-        blocks = np.zeros((count + 1, stride, windows.shape[2]), windows.dtype)
-        blocks[:-1] = windows[:, :stride]
-        blocks[1:] += windows[:, stride:]
-        return self._rows(blocks)
-
     @staticmethod
     def _rows(blocks: np.ndarray) -> np.ndarray:
         return blocks.reshape(-1, blocks.shape[2])
@@ -285,3 +284,8 @@ class _Pass:
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+
+
+def _in_pairs(matrix: np.ndarray) -> np.ndarray:
+    """The same memory as complex numbers, which halves the steps of a scattered addition."""
+    return matrix.reshape(-1).view(np.result_type(matrix.dtype, np.complex64))
