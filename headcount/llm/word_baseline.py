@@ -54,7 +54,7 @@ def score(texts: DataFrame, keys: list[str], common_words: int = 500_000) -> Dat
     partly = map_batches(keyed, partial(_score_common, shared), schema)
     partly = settle(partly.dropDuplicates(keys), "common-words")
     rare = partly.select(*keys, F.explode("rare").alias("word"))
-    rare = salted_join(rare, counts, ["word"], deal_by=keys[0]).select(
+    rare = salted_join(rare, counts.hint("shuffle_hash"), ["word"], deal_by=keys[0]).select(
         *keys, F.lit(1).alias("n_known"), F.log10(F.col("uses") + 1).alias("logs")
     )
     log_denominator = F.log10(F.lit(tokens + words + 1))
