@@ -22,11 +22,13 @@ DEFAULT_FILE = "word_bpe_49k.json"
 _REMEMBERED_BYTES = 96 << 20
 _WORDS_PER_CALL = 256
 
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+# Letters, and then any marks that start neither a contraction nor a special token.
+_MARKS = r'[!"#$%&()*+,\-./:;=>?@]'
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_MARKS}*$"
 _SMALL_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 # Text that shows whether a tokenizer heeds case or looks across white space or punctuation.
-_PROBE = " It's 12 34,  A\tb\nc\r\n\nd\x0be\x0cf . 's \u0301e ΟΣ Σ ! ? The End. Café, etc. "
+_PROBE = " It's 12 34,  A\tb\nc\r\n\nd\x0be\x0cf . 's \u0301e ΟΣ Σ ! ? The End. Café, etc... Oh?!) "
 
 
 @dataclass(frozen=True)
@@ -98,10 +100,12 @@ class _Encoder:
 
     def _learn(self, new: pa.Array) -> None:
         """Both "End." and "end," need just the ids of "end", which leaves far fewer to find."""
-        bare = pc.replace_substring(pc.replace_substring(pc.utf8_lower(new), ".", " ."), ",", " ,")
+        bare = pc.replace_substring_regex(pc.utf8_lower(new), f"{_MARKS}+$", r" \0")
         bare = pc.if_else(pc.match_substring_regex(new, _PLAIN_WORD), bare, new)
         parts, new_parts = self._words.number(bare)
-        of_unchanged = self._encode_bare_words(pc.if_else(pc.equal(bare, new), new, ""))
+        is_unchanged = pc.equal(bare, new).to_numpy(zero_copy_only=False)
+        encoded = self._encode_bare_words(new.filter(is_unchanged))
+        of_unchanged = Ragged(encoded.values, encoded.offsets[offsets_of(is_unchanged)])
         of_parts = self._encode_bare_words(new_parts)
         of_new = parts.expand(Ragged.joined([self._ids, of_unchanged, of_parts]))
         self._ids = Ragged.joined([self._ids, of_new, of_parts])

@@ -17,7 +17,7 @@ from headcount.llm.words import split_words
 from headcount.llm.workers import spans
 from tests.llm.corpus import ODD_TEXTS, vocabulary
 
-TRICKY = st.text("aAzÉéÿßΣİ'st.,<|>1 \t\n\x0b\x1c\x85\xa0́ ", max_size=30)
+TRICKY = st.text("aAzÉéÿßΣİ'st.,!?-\"<|>1 \t\n\x0b\x1c\x85\xa0́ ", max_size=30)
 
 
 def assert_encodes_like_the_library(own: Vocabulary, tokenizer: Tokenizer, texts) -> None:
@@ -38,7 +38,7 @@ def test_any_text_gets_the_ids_of_the_library(monkeypatch, remembered_bytes):
         assert_encodes_like_the_library(vocabulary(), tokenizer, texts)
 
     check()
-    every_letter = " ".join(f"{chr(code)}a{chr(code)}." for code in range(0x180))
+    every_letter = " ".join(f"{chr(code)}a{chr(code)}. A{chr(code)}!" for code in range(0x180))
     odd_texts = [*ODD_TEXTS, "<|ENDOFTEXT|>.", every_letter]
     assert_encodes_like_the_library(vocabulary(), tokenizer, odd_texts)
 
