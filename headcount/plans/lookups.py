@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headcount.jobs import upkeep
 from headcount.operators import answers, lookups
 from headcount.operators.serving import CITIES
-from headcount.operators.skew import look_up
+from headcount.operators.skew import HotKeys
 from headcount.plans import common_sql as sql
 from headcount.plans.common import log_in, logged, shown
 from headcount.sources.scratch import new_folder
@@ -51,7 +51,9 @@ def cities_of_country(spark: SparkSession, folder: str) -> DataFrame:
     """The known cities, stored or in the log, of every requested country."""
     cities = CITIES.merge(_city_sightings(spark, folder))
     demand = lookups.CITIES_OF_COUNTRY.demand(_requests(spark, folder))
-    return look_up(cities, demand, ["group_country"], deal_by="group_city")
+    # The stored cities show which countries have many, without a second parse of the log.
+    large = HotKeys.of(read_table(spark, folder, CITIES.stored_as), ["group_country"])
+    return large.join(cities, demand, deal_by="group_city")
 
 
 CITIES_OF_COUNTRY_SQL = f"""
