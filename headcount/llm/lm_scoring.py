@@ -27,6 +27,8 @@ from headcount.sources.tasks import Batches, map_batches
 # Each stage's range of 64ths of the documents, and its learning rate. Averaging works once the
 # tasks agree on what each weight means, so the first stages are short.
 _STAGES = ((0, 1, 0.02), (1, 6, 0.02), (6, 24, 0.01), (24, 64, 0.004))
+# Averaging many tasks that took a few steps each teaches little, so a small stage gets few tasks.
+_LEAST_TOKENS_PER_TASK = 500_000
 
 
 def score_documents(
@@ -79,7 +81,9 @@ def train(tokenised: DataFrame, vocabulary: Vocabulary, shape: Shape, seed: int
     model = Model.untrained(counts, vocabulary.end_id, shape, seed)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_STAGES[-1][1]))
     for first, end, rate in _STAGES:
+        tokens = int(counts.sum()) * (end - first) // _STAGES[-1][1]
         share = tokenised.where(draw.between(first, end - 1)).select("token_ids")
+        share = share.coalesce(min(max(1, tokens // _LEAST_TOKENS_PER_TASK), 2**31 - 1))
         learn = partial(_learn, model, vocabulary.dtype, rate)
         if (sums := _sum_of_vectors(map_batches(share, learn, "vector binary"))) is not None:
             model = replace(model, flat=(sums[1:] / sums[0]).astype(np.float32))

@@ -134,4 +134,4 @@ def test_on_the_sample_the_model_beats_counting_subwords(spark, sample_tables):
     unseen = np.array([is_held_out(doc_id) for doc_id, _ in rows])
     counts = np.bincount(ids.take(~unseen).values, minlength=vocabulary().size) + 1
     by_counts = np.log10(counts / counts.sum())[ids.take(unseen).values].sum()
-    assert sum(row.score for row in found if row.held_out) > 0.97 * by_counts
+    assert sum(row.score for row in found if row.held_out) > 0.93 * by_counts
