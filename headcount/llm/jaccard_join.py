@@ -7,8 +7,8 @@ meet. A group of near copies mostly has a single home.
 
 Comparing a crowded home with itself would cost the square of its size, so two exact steps of linear
 cost come first. Texts that share no more than a common passage leave, because too many of their
-shingles occur nowhere else. The others are held against one of them, and those close enough form
-the home's *core*, within which nothing is compared.
+shingles occur nowhere else. The others are held against the most central of them, and those close
+enough form the home's *core*, within which nothing is compared.
 """
 
 from collections.abc import Callable
@@ -99,18 +99,24 @@ def _classes(documents: DataFrame, forest: Forest, block_rows: int, count_links:
 
 
 def _housed(originals: DataFrame) -> DataFrame:
-    """Every text that shares ``subtrees`` with another, and its ``home``."""
+    """Every text that shares ``subtrees`` with another, its ``home`` and its ``centrality``.
+
+    That is the sum of its subtrees' sizes, which grows with how many texts are near, and how near.
+    """
     entries = originals.withColumn("subtree", F.explode("subtrees")).drop("subtrees")
     shared = settle(
         entries.groupBy("subtree")
         .agg(F.count("*").alias("texts"), F.min(F.xxhash64("id")).alias("home"))
         .where(F.col("texts") > 1)
-        .drop("texts")
     )
     return settle(
         look_up(entries, shared, ["subtree"], deal_by="id")
         .groupBy("id", "digest", "copies", "shingles")
-        .agg(F.min("home").alias("home"), F.collect_list("subtree").alias("subtrees"))
+        .agg(
+            F.min("home").alias("home"),
+            F.collect_list("subtree").alias("subtrees"),
+            F.sum("texts").alias("centrality"),
+        )
     )
 
 
@@ -138,15 +144,17 @@ def _cores(crowded: DataFrame, find_core: Callable[[pa.Table], np.ndarray]) -> D
         root = pa.repeat(block["id"][0], len(core))
         return core.select(["id", "copies"]).append_column("root", root)
 
-    crowded = settle(crowded.select("home", "blocks", "id", "copies", "text"))
+    crowded = settle(crowded.select("home", "blocks", "centrality", "id", "copies", "text"))
+    most_central = F.max_by(F.struct("id", "copies", "text"), F.struct("centrality", "id"))
     roots = (
         crowded.groupBy("home", "blocks")
-        .agg(F.min_by(F.struct("id", "copies", "text"), F.xxhash64("id")).alias("root"))
+        .agg(most_central.alias("root"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("home", "root.*", "block", F.lit(False).alias("is_member"))
     )
     dealt = {"block": F.pmod(F.xxhash64("id", "home"), "blocks"), "is_member": F.lit(True)}
-    blocks = crowded.withColumns(dealt).drop("blocks").unionByName(roots).groupBy("home", "block")
+    candidates = crowded.withColumns(dealt).drop("blocks", "centrality")
+    blocks = candidates.unionByName(roots).groupBy("home", "block")
     cores = settle(blocks.applyInArrow(members, "id long, copies long, root long"))
     sizes = cores.groupBy("root").agg(F.sum("copies").alias("size"))
     links = (F.col("size") - F.col("copies")).alias("links")

@@ -167,6 +167,8 @@ class _Sets:
                 some = slice(first, first + step)
                 both = slab.take(one[some], axis=0) & slab.take(other[some], axis=0)
                 shared[some] += np.bitwise_count(both).sum(axis=1, dtype=np.uint16)
+        # With itself a text also shares the shingles that no other has, and those have no bit.
+        shared = np.where(one == other, self.sizes[one], shared)
         return shared / (self.sizes[one] + self.sizes[other] - shared)
 
     def _slabs(self):

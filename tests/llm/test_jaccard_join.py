@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from headcount.llm import jaccard_join, lsh_forest
 from headcount.llm.links import Tile
@@ -70,6 +71,33 @@ def test_crowds_of_near_copies_or_around_one_passage_are_not_compared(spark, mon
     assert compared == [2]
 
 
+@pytest.mark.parametrize("all_linked", [False, True])
+def test_a_text_that_is_near_no_other_is_a_core_of_its_own(all_linked):
+    dice = random.Random(7)
+    base = prose(dice, 200)
+    lists = [base + prose(dice, 60), *(edited(dice, base, 1) for _ in range(5))]
+    core = Forest().core(pa.table({"text": list(map(" ".join, lists))}), all_linked)
+    assert core.tolist() == [True, *[False] * 5]
+
+
+def test_a_crowd_named_after_a_text_at_its_edge_is_not_compared_with_itself(spark, monkeypatch):
+    dice, sent, compare = random.Random(8), [], jaccard_join.compare_in_tiles
+
+    def counted(rows, find_links):
+        sent.append(rows.agg(F.sum("partner_blocks")).first()[0])
+        return compare(rows, find_links)
+
+    monkeypatch.setattr(jaccard_join, "compare_in_tiles", counted)
+    base = prose(dice, 200)
+    at_edge = base + prose(dice, 60)
+    lists = [at_edge, at_edge[:-1], *(edited(dice, base, 1) for _ in range(400))]
+    ids = [row.id for row in spark.range(len(lists)).orderBy(F.xxhash64("id")).collect()]
+    given = documents(spark, zip(ids, map(" ".join, lists)))
+    kept = jaccard_join.drop_near_duplicates(given, block_rows=20)
+    assert rows_of(kept.select("doc_id")) == bag((min(ids[:2]),), (min(ids[2:]),))
+    assert sent[0] < 2 * len(lists)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = " ".join(prose(random.Random(3), 80))
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (9, "b"), (9, "a"), (None, text)]
